@@ -36,9 +36,8 @@ def block_of(day: str) -> Column:
 
 
 def blocks_between(first: str, last: str) -> Column:
-    """The array of blocks that an interval touches."""
-    numbers = f"sequence(unix_date({_block(first)}), unix_date({quoted(last)}), {BLOCK_DAYS})"
-    return F.expr(f"transform({numbers}, number -> date_from_unix_date(number))")
+    """The array of blocks that an interval touches, each counted in days from 1970-01-01."""
+    return F.expr(f"sequence(unix_date({_block(first)}), unix_date({quoted(last)}), {BLOCK_DAYS})")
 
 
 def only_day(day: str) -> Column:

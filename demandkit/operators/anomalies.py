@@ -8,6 +8,7 @@ outlier cannot hide behind its own weight, and short series lean on the values o
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +22,11 @@ from demandkit.operators.ordering import ascending, number_rows
 from demandkit.session import stash
 
 _STOCK_STATES = ["unknown", "out_of_stock", "in_stock"]
-_SITUATIONS = 7 * 2 * len(_STOCK_STATES)
 
-# A situation's effect and a series' own spread count fully once they rest on many more rows than this.
+# Situations are numbered by weekday, then promotion, then stock state.
+_SITUATION_SHAPE = (7, 2, len(_STOCK_STATES))
+
+# A series' own spread outweighs the common one once it has more rows than this.
 _PRIOR_ROWS = 20
 
 _MIN_VARIANCE = 1e-4
@@ -55,13 +58,23 @@ def _in_situation(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> Data
 
 
 def _situation_effects(rows: DataFrame) -> list[float]:
-    """By how much each situation lifts log shipments above the mean of their series."""
+    """By how much each situation lifts log shipments above the mean of their series.
+
+    Spark reduces the rows to one total per situation. A ridge fit on those 42 totals then gives each weekday, promotion
+    state and stock state an effect of its own, so that a rare combination learns from the common ones.
+    """
     cells = rows.groupBy(*LEAF_IDS, "situation").agg(F.count("*").alias("rows"), F.sum("log").alias("total"))
     series = Window.partitionBy(*LEAF_IDS)
     excess = F.col("total") - F.col("rows") * F.sum("total").over(series) / F.sum("rows").over(series)
-    effect = F.sum("excess") / (F.sum("rows") + _PRIOR_ROWS)
-    effects = dict(cells.withColumn("excess", excess).groupBy("situation").agg(effect).collect())
-    return [effects.get(situation, 0.0) for situation in range(_SITUATIONS)]
+    totals = cells.withColumn("excess", excess).groupBy("situation").sum("rows", "excess").collect()
+
+    positions = np.indices(_SITUATION_SHAPE).reshape(len(_SITUATION_SHAPE), -1)
+    design = np.hstack([np.eye(size)[position] for size, position in zip(_SITUATION_SHAPE, positions)])
+    counts, excesses = np.zeros((2, len(design)))
+    for situation, count, total in totals:
+        counts[situation], excesses[situation] = count, total
+    effects = np.linalg.solve(design.T * counts @ design + np.eye(design.shape[1]), design.T @ excesses)
+    return (design @ effects).tolist()
 
 
 def score_sales(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def recorded_days(table: DataFrame, keys: Sequence[str], date: str = "period_dt"
 
 def spanned_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Calendar input: every day of the intervals. Clip open ends first, for each block becomes a row."""
-    blocks = intervals.withColumn(BLOCK, F.explode(day_sets.blocks_between("first_dt", "last_dt")))
+    numbered = intervals.withColumn(BLOCK, F.explode(day_sets.blocks_between("first_dt", "last_dt")))
+    blocks = numbered.withColumn(BLOCK, F.date_from_unix_date(BLOCK))
     return blocks.select(*keys, BLOCK, day_sets.days_between(BLOCK, "first_dt", "last_dt").alias(DAYS))
 
 

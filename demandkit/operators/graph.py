@@ -1,43 +1,43 @@
 """Walks over a table of directed links, with the ``bigint`` columns ``source`` and ``target``.
 
-No algorithm here builds the transitive closure, which is quadratic for long chains, big loops and hubs. Instead, each
-pass lets a link jump over its target if only one way leads on from there. The number of links never grows, and a
-chain halves with every pass, so a thousand links in a row take about ten. Only forks are passed one at a time.
+No algorithm here builds the transitive closure, which is quadratic for long chains, big loops and hubs. Instead, a link
+jumps over its target whenever only one way leads on from there. The number of links never grows, and every pass
+shortens a chain fivefold, so a thousand links in a row take five passes. Only forks are passed one at a time.
 
-Every pass is stored in the shared folder, so a lost executor repeats one pass at most.
+Every pass is stored in the shared folder, so a lost executor repeats part of one pass at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.operators.frames import empty_table, join_on, stack
-from demandkit.session import stash
+from demandkit.operators.frames import join_on, stack
+from demandkit.session import stash, stash_flagged
 
-# No shortest path is longer than this. Links that circle a loop double their length with every pass and get dropped.
+# More jumps mean more joins in a pass, but fewer passes to store.
+_JUMPS_PER_PASS = 4
+
+# No shortest path is longer than this. Links that circle a loop grow longer with every pass and get dropped.
 _MAX_HOPS = 2**31 - 1
 
+_ONE_WAY_ON = "min(target) = max(target)"
+
 
 def _until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` until it marks no row as ``changed``."""
-    while True:
-        state = stash(step(state))
-        if state.where("changed").isEmpty():
-            return state
+    changed = True
+    while changed:
+        state, changed = stash_flagged(step(state), "changed")
+    return state
 
 
-def _shortcuts(links: DataFrame, by: Sequence[str] = (), length: str | None = None) -> DataFrame:
-    """Where a link into the node ``via`` may point instead: at its only successor or, if it forks, at ``via`` itself."""
-    single = "min(target) = max(target)"
-    columns = [F.expr(f"CASE WHEN {single} THEN min(target) WHEN count(target) > 0 THEN source END AS next")]
-    if length:
-        columns.append(F.expr(f"if({single}, min({length}), 0) AS further"))
-    if "label" in links.columns:
-        columns.append(F.expr("min(label) AS next_label"))
-    return links.groupBy(*by, "source").agg(*columns).withColumnRenamed("source", "target")
+def _shortcuts(links: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Where a link to ``target`` may point ``next``: at that node's only successor, or still at the node if it forks."""
+    onward = F.expr(f"CASE WHEN {_ONE_WAY_ON} THEN min(target) WHEN count(target) > 0 THEN source END AS next")
+    return links.groupBy(*by, "source").agg(onward, *aggregates).withColumnRenamed("source", "target")
 
 
 def reachable_ends(links: DataFrame) -> DataFrame:
@@ -46,27 +46,48 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     An end is a node that no link leaves. A node that reaches none gets one row of nulls.
     """
     sources = links.select("source").distinct()
-    inner_targets = sources.selectExpr("source AS target", "true AS goes_on")
-    start = join_on(links, inner_targets, ["target"], "left")
+    marked = join_on(links, sources.selectExpr("source AS target", "true AS goes_on"), ["target"], "left")
+    single_links = stash(marked.selectExpr("source", "target", "goes_on IS NULL AS complete", "1L AS hops"))
+    paths = _until_settled(single_links, _extend_paths)
+    return sources.join(paths.where("complete"), "source", "left").selectExpr("source", "target", "int(hops) AS hops")
 
-    def extend(paths: DataFrame) -> DataFrame:
-        complete, partial = paths.where("complete"), paths.where("NOT complete AND source <> target")
-        ways_on = complete.selectExpr("source AS target", "target AS next", "hops AS further", "true AS arrives").union(
-            _shortcuts(partial, length="hops").withColumn("arrives", F.lit(False))
-        )
-        longer = join_on(partial, ways_on, ["target"]).selectExpr(
-            "source", "next AS target", "arrives AS complete", "hops + further AS hops", "false AS known"
-        )
-        return (
-            longer.where(f"hops <= {_MAX_HOPS}")
-            .union(complete.selectExpr("source", "target", "complete", "hops", "true"))
-            .groupBy("source", "target", "complete")
-            .agg(F.min("hops").alias("hops"), F.expr("min(hops) FILTER (WHERE known) AS before"))
-            .selectExpr("source", "target", "complete", "hops", "complete AND NOT hops <=> before AS changed")
+
+def _extend_paths(paths: DataFrame) -> DataFrame:
+    """Let each partial path take over the complete paths of its target, and jump on if it can."""
+    complete, partial = paths.where("complete"), paths.where("NOT complete AND source <> target")
+    shortcuts = _shortcuts(partial, [], F.expr(f"if({_ONE_WAY_ON}, min(hops), 0) AS further"))
+    ways_on = shortcuts.withColumn("arrives", F.lit(False)).union(complete.selectExpr("source", "target", "hops", "true"))
+
+    longer = partial
+    for _ in range(_JUMPS_PER_PASS):
+        longer = join_on(longer, ways_on, ["target"], "left").selectExpr(
+            "source",
+            "coalesce(next, target) AS target",
+            "coalesce(arrives, complete) AS complete",
+            "hops + coalesce(further, 0) AS hops",
         )
+    known = complete.selectExpr("source", "target", "complete", "hops", "hops AS before")
+    return (
+        longer.where(f"hops <= {_MAX_HOPS}")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("source", "target", "complete")
+        .agg(F.min("hops").alias("hops"), F.expr("complete AND NOT min(hops) <=> min(before) AS changed"))
+    )
 
-    paths = _until_settled(stash(start.selectExpr("source", "target", "goes_on IS NULL AS complete", "1L AS hops")), extend)
-    return sources.join(paths.where("complete"), "source", "left").selectExpr("source", "target", "int(hops) AS hops")
+
+def _spread_labels(state: DataFrame) -> DataFrame:
+    """Let each link take over the smallest label that its target has seen, and jump on. At a dead end it closes."""
+    shortcuts = _shortcuts(state, ["forward"], F.min("label").alias("next_label"))
+    state = state.withColumn("changed", F.lit(False))
+    for _ in range(_JUMPS_PER_PASS):
+        state = join_on(state, shortcuts, ["forward", "target"], "left").selectExpr(
+            "forward",
+            "source",
+            "next AS target",
+            "least(label, next_label) AS label",
+            "changed OR (next_label < label) IS TRUE OR (target IS NOT NULL AND next IS NULL) AS changed",
+        )
+    return state
 
 
 def _landmarks(links: DataFrame) -> DataFrame:
@@ -79,26 +100,17 @@ def _landmarks(links: DataFrame) -> DataFrame:
     both_ways = links.selectExpr("true AS forward", "source", "target", label).union(
         links.selectExpr("false", "target", "source", label)
     )
-
-    def look_further(state: DataFrame) -> DataFrame:
-        seen = join_on(state, _shortcuts(state, by=["forward"]), ["forward", "target"], "left")
-        return seen.selectExpr(
-            "forward",
-            "source",
-            "next AS target",
-            "least(label, next_label) AS label",
-            "next_label < label OR (target IS NOT NULL AND next IS NULL) AS changed",
-        )
-
-    per_node = _until_settled(both_ways, look_further).groupBy(F.col("source").alias("node"))
     return (
-        per_node.agg(
+        _until_settled(both_ways, _spread_labels)
+        .groupBy(F.col("source").alias("node"))
+        .agg(
             F.expr("min(label) FILTER (WHERE forward) AS ahead"),
             F.expr("min(label) FILTER (WHERE NOT forward) AS behind"),
-            F.expr("bool_or(forward AND target IS NOT NULL) AND bool_or(NOT forward AND target IS NOT NULL) AS endless"),
+            F.expr("count(target) FILTER (WHERE forward) AS open_ahead"),
+            F.expr("count(target) FILTER (WHERE NOT forward) AS open_behind"),
         )
-        .where("endless")
-        .drop("endless")
+        .where("open_ahead > 0 AND open_behind > 0")
+        .select("node", "ahead", "behind")
     )
 
 
@@ -109,14 +121,15 @@ def links_on_loops(links: DataFrame) -> DataFrame:
     on no loop. Where the two labels are equal, the nodes are exactly the group of that label. The rest is searched
     again, now cut into much smaller parts.
     """
-    found = [empty_table(links.sparkSession, "source bigint, target bigint, loop bigint")]
-    undecided = links.select("source", "target").where("source <> target")
-    while not undecided.isEmpty():
+    found = []
+    undecided, any_undecided = links.select("source", "target").where("source <> target"), True
+    while any_undecided:
         marks = _landmarks(undecided)
         marked = join_on(undecided, marks.withColumnRenamed("node", "source"), ["source"])
-        alike = stash(join_on(marked, marks.withColumnRenamed("node", "target"), ["target", "ahead", "behind"]))
-        found.append(alike.where("ahead = behind").selectExpr("source", "target", "ahead AS loop"))
-        undecided = alike.where("ahead <> behind").select("source", "target")
+        alike = join_on(marked, marks.withColumnRenamed("node", "target"), ["target", "ahead", "behind"])
+        alike, any_undecided = stash_flagged(alike.withColumn("undecided", F.expr("ahead <> behind")), "undecided")
+        found.append(alike.where("NOT undecided").selectExpr("source", "target", "ahead AS loop"))
+        undecided = alike.where("undecided").select("source", "target")
     return stack(found)
 
 
@@ -143,19 +156,20 @@ def flow_to_ends(parcels: DataFrame, links: DataFrame) -> DataFrame:
     start = parcels.selectExpr("true AS parcel", "bigint(origin) AS source", "node AS target", "amount").union(
         links.selectExpr("false", "source", "target", "share")
     )
+    return _until_settled(start, _pass_on).where("parcel").selectExpr("source AS origin", "target AS node", "amount")
 
-    def pass_on(state: DataFrame) -> DataFrame:
-        network = state.where("NOT parcel")
-        ways_on = network.selectExpr("true AS parcel", "source AS target", "target AS next", "amount AS share").union(
-            _shortcuts(network).selectExpr("false", "target", "next", "1D")
-        )
-        return (
-            join_on(state, ways_on, ["parcel", "target"], "left")
-            .groupBy("parcel", "source", F.coalesce("next", "target").alias("target"))
-            .agg(
-                F.expr("sum(amount * coalesce(share, 1)) AS amount"),
-                F.expr("bool_or(parcel AND next IS NOT NULL) AS changed"),
-            )
-        )
 
-    return _until_settled(start, pass_on).where("parcel").selectExpr("source AS origin", "target AS node", "amount")
+def _pass_on(state: DataFrame) -> DataFrame:
+    """Divide each parcel among the links that leave its node, then let parcels and links jump on alike."""
+    links = state.where("NOT parcel")
+    branches = links.selectExpr("true AS parcel", "source AS target", "target AS next", "amount AS share")
+    moved = join_on(state, branches, ["parcel", "target"], "left").selectExpr(
+        "parcel", "source", "coalesce(next, target) AS target", "amount * coalesce(share, 1) AS amount"
+    )
+    shortcuts = _shortcuts(links, [])
+    for _ in range(_JUMPS_PER_PASS):
+        moved = join_on(moved, shortcuts, ["target"], "left").selectExpr(
+            "parcel", "source", "coalesce(next, target) AS target", "amount", "parcel AND next IS NOT NULL AS under_way"
+        )
+    merged = moved.groupBy("parcel", "source", "target")
+    return merged.agg(F.sum("amount").alias("amount"), F.bool_or("under_way").alias("changed"))

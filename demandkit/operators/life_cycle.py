@@ -71,7 +71,7 @@ def stop_periods(life: DataFrame) -> DataFrame:
     """The blocked and end-of-life periods per product and scope, merged, with ``period_type`` normalised."""
     rule = [PRODUCT.leaf, *[dimension.node for dimension in MARKET], "period_type"]
     typed = life.withColumn("period_type", F.lower(F.trim("period_type")))
-    stops = typed.where(F.col("period_type").isin(BLOCKED, END_OF_LIFE))
+    stops = typed.where(F.col("period_type").isin(BLOCKED, END_OF_LIFE) & F.col(PRODUCT.leaf).isNotNull())
     return stash(merge_intervals(valid_intervals(stops, rule, "period_start_dt", "period_end_dt"), rule))
 
 

@@ -17,7 +17,7 @@ from demandkit.operators.life_cycle import LifeCycle, deliverable
 from demandkit.operators.reconciliation import SplitCounts, SplitError, validate_split
 from demandkit.operators.screening import PUBLISHED, judge_forecast
 from demandkit.operators.splitting import disaccumulate, has_valid_interval
-from demandkit.session import stash
+from demandkit.session import spread, stash
 from demandkit.sources import schemas
 from demandkit.sources.versions import VersionedTable
 from demandkit.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def deliver_forecast(
     any, volumes are reconciled before them and the dates are checked once more after them.
     """
     _require_forecast_columns(forecast)
-    pieces = disaccumulate(forecast, level)
+    pieces = disaccumulate(spread(forecast), level)
     version = target.stage(deliverable(life_cycle.apply(pieces)) if life_cycle.stages else pieces)
     written = target.read(version)
 

@@ -14,6 +14,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -82,6 +84,20 @@ def stash(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stash_flagged(frame: DataFrame, flag: str) -> tuple[DataFrame, bool]:
+    """Like :func:`stash`, and also whether the boolean column ``flag`` is true in any row, without a further job."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "stash")
+    frame.write.partitionBy(flag).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).has(f"{flag}=true")
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a table with few partitions out to all cores, before a step that multiplies its rows."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
     items = list(items)
