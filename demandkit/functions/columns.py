@@ -43,6 +43,11 @@ def any_null(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in names))
 
 
+def pick(position: Column | str, values: Iterable[object]) -> Column:
+    """The one of some fixed values that stands at ``position``, counted from 0."""
+    return F.get(F.lit(list(values)), position)
+
+
 def fingerprint(names: Iterable[str]) -> Column:
     """A 64-bit hash of a tuple. Spark's hashes skip nulls, so their positions are hashed as well."""
     parts = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in names)

@@ -7,13 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.functions import day_sets
 from demandkit.functions.periods import period_start
 from demandkit.model import FORECAST_IDS, FORECAST_MEASURES, LEAF_IDS, LOCATION, MARKET, PRODUCT, PRODUCT_LOCATION
-from demandkit.operators.frames import join_on, one_row_each, stack
+from demandkit.operators.calendars import BLOCK, DAYS, MISSING, recorded_days, uncovered_days
+from demandkit.operators.frames import one_row_each, stack
 from demandkit.operators.hierarchies import lift_to_level
-from demandkit.operators.intervals import date_literal, uncovered_rows, valid_intervals
+from demandkit.operators.intervals import date_literal, merge_intervals, valid_intervals
+from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import END, PIECE_START, START, disaccumulate, split_intervals
-from demandkit.session import checkpoint
+from demandkit.session import checkpoint, stash
 
 _GROUP = PRODUCT.forecast_column
 
@@ -21,13 +24,6 @@ _GROUP = PRODUCT.forecast_column
 _COLLINEAR = 0.999999
 
 
-def _under_forecast_ids(sales: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    """The sales rows that have all ids and a date, keyed like the forecast, with the date as ``_day``."""
-    complete = sales.select(*LEAF_IDS, F.col("period_dt").alias("_day"), *columns).dropna(subset=[*LEAF_IDS, "_day"])
-    names = {dimension.leaf: dimension.forecast_column for dimension in MARKET}
-    return lift_to_level(complete, PRODUCT, products, _GROUP).withColumnsRenamed(names)
-
-
 def forecast_beside_actuals(forecast: DataFrame, sales: DataFrame, products: DataFrame, level: str) -> DataFrame:
     """The hybrid forecast and the shipments per product group, location and ``period_start``, where either exists."""
     period = period_start("period_dt", level).alias("period_start")
@@ -39,24 +35,38 @@ def forecast_beside_actuals(forecast: DataFrame, sales: DataFrame, products: Dat
     )
     shipped = sales.groupBy(*PRODUCT_LOCATION, period).agg(F.sum("shipments_qty").alias("actual_qty"))
     grain = [_GROUP, LOCATION.leaf, "period_start"]
-    both = stack([planned, lift_to_level(shipped, PRODUCT, products, _GROUP)]).dropna(subset=grain)
+    both = stack([planned, lift_to_level(shipped, PRODUCT, products, _GROUP, sales)]).dropna(subset=grain)
     return both.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in ("forecast_qty", "actual_qty")])
 
 
 def unforecast_demand(forecast: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product group, location, customer and channel: the sales on days that none of its forecasts covers."""
-    covered = valid_intervals(forecast, FORECAST_IDS, START, END, open_end=None)
-    uncovered = uncovered_rows(_under_forecast_ids(sales, products), covered, FORECAST_IDS, "_day")
-    per_key = uncovered.groupBy(*FORECAST_IDS, "_day").count().groupBy(*FORECAST_IDS)
-    return per_key.agg(
-        F.count("*").alias("uncovered_days"),
-        F.sum("count").alias("uncovered_rows"),
-        F.min("_day").alias("first_dt"),
-        F.max("_day").alias("last_dt"),
-    ).withColumnsRenamed({dimension.forecast_column: dimension.leaf for dimension in MARKET})
-
-
-def with_actuals(forecast: DataFrame, sales: DataFrame, products: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per product group, location, customer and channel: the sales on days that none of its forecasts covers.
+
+    The uncovered days are worked out on the sales calendar. The rows are read again only to count those on such days.
+    """
+    series = [_GROUP, *[dimension.leaf for dimension in MARKET]]
+    rows = recorded_days(sales.dropna(subset=[*LEAF_IDS, "period_dt"]), LEAF_IDS)
+    blocks = rows.groupBy(*LEAF_IDS, BLOCK).agg(F.bit_or(DAYS).alias(DAYS))
+    sold = lift_to_level(blocks, PRODUCT, products, _GROUP, keyed_like=sales)
+
+    intervals = valid_intervals(forecast, FORECAST_IDS, START, END, open_end=None).toDF(*series, "first_dt", "last_dt")
+    uncovered = stash(uncovered_days(sold, merge_intervals(intervals, series), series))
+    hits = look_up(rows, uncovered, [*LEAF_IDS, BLOCK], where=F.expr(f"{DAYS} & {MISSING} <> 0"))
+    day = day_sets.earliest_day(BLOCK, DAYS)
+    per_block = hits.groupBy(*series, BLOCK).agg(
+        F.bit_or(DAYS).alias(DAYS), F.count("*").alias("_rows"), F.min(day).alias("_first"), F.max(day).alias("_last")
+    )
+    return per_block.groupBy(*series).agg(
+        day_sets.day_count(DAYS).alias("uncovered_days"),
+        F.sum("_rows").alias("uncovered_rows"),
+        F.min("_first").alias("first_dt"),
+        F.max("_last").alias("last_dt"),
+    )
+
+
+def with_actuals(
+    forecast: DataFrame, sales: DataFrame, products: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
     """The fully keyed forecast rows that lie within two days, each with the positive shipments of its interval.
 
     Sales are summed per day and intervals are made distinct. The two then meet month by month, so an interval is
@@ -66,18 +76,20 @@ def with_actuals(forecast: DataFrame, sales: DataFrame, products: DataFrame, fir
     within = F.col(START).between(first_day, F.col(END)) & (F.col(END) <= last_day)
     rows = forecast.where(within).dropna(subset=FORECAST_IDS)
     interval = [*FORECAST_IDS, START, END]
-    months = split_intervals(rows.select(*interval).distinct(), "M").withColumn("_month", period_start(PIECE_START, "M"))
+    pieces = split_intervals(rows.select(*interval).distinct(), "M")
+    months = pieces.withColumn("_month", period_start(PIECE_START, "M"))
 
     shipments = sales.where((F.col("shipments_qty") > 0) & F.col("period_dt").between(first_day, last_day))
     daily = (
-        _under_forecast_ids(shipments, products, "shipments_qty")
-        .groupBy(*FORECAST_IDS, "_day")
+        lift_to_level(shipments.select(*LEAF_IDS, "period_dt", "shipments_qty"), PRODUCT, products, _GROUP)
+        .withColumnsRenamed({dimension.leaf: dimension.forecast_column for dimension in MARKET})
+        .groupBy(*FORECAST_IDS, F.col("period_dt").alias("_day"))
         .agg(F.sum("shipments_qty").alias("_shipped"))
         .withColumn("_month", period_start("_day", "M"))
     )
     matched = daily.join(months, [*FORECAST_IDS, "_month"]).where(f"_day BETWEEN {START} AND {END}")
     actuals = matched.groupBy(*interval).agg(F.sum("_shipped").alias("actual"))
-    return join_on(rows, actuals, interval, "left").withColumn("actual", F.expr("coalesce(actual, 0)"))
+    return look_up(rows, actuals, interval, "left").withColumn("actual", F.expr("coalesce(actual, 0)"))
 
 
 def accuracy_by_model(scored: DataFrame, by: str = "segment_name") -> DataFrame:

@@ -16,10 +16,10 @@ from demandkit.functions import day_sets
 from demandkit.model import LEAF_IDS, PRODUCT_LOCATION, SALES_MEASURES
 from demandkit.operators.calendars import BLOCK, Calendar
 from demandkit.operators.corrections import is_deletion
-from demandkit.operators.frames import join_on
 from demandkit.operators.intervals import covers, merge_intervals, valid_intervals
+from demandkit.operators.joins import look_up
 from demandkit.operators.ordering import ascending, number_rows
-from demandkit.session import stash
+from demandkit.session import checkpoint, stash
 
 _STOCK_STATES = ["unknown", "out_of_stock", "in_stock"]
 
@@ -35,19 +35,19 @@ _MIN_VARIANCE = 1e-4
 def _in_situation(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFrame:
     """The rows to score, with ``on_promo``, ``stock_state`` and the number of their ``situation``."""
     sound = sales.where((F.least(F.lit(0), *SALES_MEASURES) == 0) & ~is_deletion())
-    rows = sound.select(*LEAF_IDS, "period_dt", "shipments_qty").dropna()
+    days = {BLOCK: day_sets.block_of("period_dt"), "_day": day_sets.only_day("period_dt")}
+    rows = sound.select(*LEAF_IDS, "period_dt", "shipments_qty").dropna().withColumns(days)
 
     running = valid_intervals(promos.where(~is_deletion()), LEAF_IDS, "period_start_dt", "period_end_dt", open_end=None)
-    rows = join_on(rows, merge_intervals(running, LEAF_IDS), LEAF_IDS, "left", covers("period_dt"))
+    promoted = look_up(rows, merge_intervals(running, LEAF_IDS), LEAF_IDS, "left", covers("period_dt"))
 
     counted = stock.where(F.col("stock_qty").isNotNull() & ~is_deletion())
     shelves = Calendar.of_facts({"counted": counted, "filled": counted.where("stock_qty > 0")}, PRODUCT_LOCATION)
-    rows = rows.withColumns({BLOCK: day_sets.block_of("period_dt"), "_day": day_sets.only_day("period_dt")})
     state = F.expr(" + ".join(f"if({shelves.column(name)} & _day <> 0, 1, 0)" for name in shelves.tables))
 
     on_promo = F.col("first_dt").isNotNull()
     situation = (F.weekday("period_dt") * 2 + on_promo.cast("int")) * len(_STOCK_STATES) + state
-    return join_on(rows, shelves.frame, [*PRODUCT_LOCATION, BLOCK], "left").select(
+    return look_up(promoted, stash(shelves.frame), [*PRODUCT_LOCATION, BLOCK], "left", keyed_like=rows).select(
         *LEAF_IDS,
         "period_dt",
         "shipments_qty",
@@ -78,7 +78,7 @@ def _situation_effects(rows: DataFrame) -> list[float]:
 
 
 def score_sales(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFrame:
-    """Every fully keyed, undeleted sales row without negative measures, with ``expected_qty`` and a signed ``score``."""
+    """Every fully keyed, undeleted sales row without negative measures, with ``expected_qty`` and signed ``score``."""
     observed = stash(_in_situation(sales, stock, promos))
     rows = observed.withColumn("log", F.log1p("shipments_qty"))
     effect = F.get(F.lit(_situation_effects(rows)), "situation")
@@ -100,7 +100,7 @@ def score_sales(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFr
     usual = (F.expr("rows * mean - level") + prior * common_level) / weight
     other_squares = F.expr("greatest(squares - try_divide(rows, rows - 1) * pow(level - mean, 2), 0)")
     variance = (other_squares + _PRIOR_ROWS * within) / (F.expr("greatest(rows - 2, 0)") + _PRIOR_ROWS)
-    return rows.join(series, list(LEAF_IDS)).select(
+    return look_up(rows, series, LEAF_IDS).select(
         *observed.drop("situation").columns,
         F.greatest(F.expm1(usual + F.col("effect")), F.lit(0.0)).alias("expected_qty"),
         ((F.col("level") - usual) / F.sqrt(variance + within / weight)).alias("score"),
@@ -111,4 +111,4 @@ def rank_anomalies(scored: DataFrame, min_score: float = 4.0) -> DataFrame:
     """The rows at least ``min_score`` from normal, the oddest first, each a ``spike`` or a ``drop``."""
     direction = F.expr("if(score > 0, 'spike', 'drop')")
     odd = scored.where(F.abs("score") >= min_score).withColumns({"direction": direction, "score": F.abs("score")})
-    return number_rows(odd, [F.desc("score"), *ascending([*LEAF_IDS, "period_dt", "shipments_qty"])])
+    return number_rows(checkpoint(odd), [F.desc("score"), *ascending([*LEAF_IDS, "period_dt", "shipments_qty"])])

@@ -18,6 +18,7 @@ from demandkit.functions import day_sets
 from demandkit.functions.columns import column_types, quoted
 from demandkit.operators.checks import pair_label
 from demandkit.operators.frames import one_row_each, stack
+from demandkit.operators.joins import join_on
 from demandkit.session import checkpoint
 
 BLOCK = "_block"
@@ -121,6 +122,14 @@ class Calendar:
         return self.frame.select(*map(quoted, self.keys), BLOCK, one_row_each(cases)).where(f"{DAYS} <> 0")
 
 
+def uncovered_days(blocks: DataFrame, disjoint_intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The blocks with ``DAYS`` that no interval of their key covers, with those as ``MISSING`` in place of ``DAYS``."""
+    touches = F.expr(f"last_dt >= {BLOCK} AND datediff(first_dt, {BLOCK}) < {day_sets.BLOCK_DAYS}")
+    outside = day_sets.without(F.col(DAYS), day_sets.days_between(BLOCK, "first_dt", "last_dt"))
+    per_block = join_on(blocks, disjoint_intervals, keys, "left", touches).groupBy(*blocks.drop(DAYS).columns)
+    return per_block.agg(F.bit_and(outside).alias(MISSING)).where(f"{MISSING} <> 0")
+
+
 def list_days(blocks: DataFrame, days: str, into: str = "period_dt") -> DataFrame:
     """One row per day of the named set, with the day in the new column ``into``."""
     filled = blocks.where(f"{days} <> 0")

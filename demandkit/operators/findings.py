@@ -105,7 +105,7 @@ def _shared_work(check: Check) -> Hashable:
         case RangeCheck():
             return RangeCheck, check.table
         case KeyCheck():
-            return KeyCheck, frozenset(check.keys)
+            return KeyCheck
         case TimeCheck():
             return TimeCheck, frozenset(check.tables), frozenset(check.keys), check.dates
 

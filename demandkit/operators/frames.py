@@ -52,21 +52,6 @@ def in_column_order(frame: DataFrame, leading: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*[quoted(name) for name in dict.fromkeys([*leading, *names]) if name in names])
 
 
-def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join on equal keys, where null matches null, and on ``where`` if given.
-
-    This is also the join for a left side with hot keys. Adaptive execution splits an oversized partition only if both
-    sides come straight from a shuffle, and a plain join would reuse the partitioning of a right side that was just
-    grouped by the same keys. Null-safe keys are hashed differently, so both sides always get a shuffle of their own.
-    """
-    aliases = {key: f"_right_{number}" for number, key in enumerate(keys)}
-    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
-    condition = condition if where is None else condition & where
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
 def one_row_each(cases: Iterable[Mapping[str, Any]]) -> Column:
     """A generator for ``select`` that turns every row into one row per case, so many cases share a single scan.
 

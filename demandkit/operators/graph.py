@@ -14,7 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.operators.frames import join_on, stack
+from demandkit.operators.frames import stack
+from demandkit.operators.joins import join_on
 from demandkit.session import stash, stash_flagged
 
 # More jumps mean more joins in a pass, but fewer passes to store.
@@ -35,7 +36,7 @@ def _until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def _shortcuts(links: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Where a link to ``target`` may point ``next``: at that node's only successor, or still at the node if it forks."""
+    """Where a link to ``target`` may point ``next``: at that node's only successor, or at the node if it forks."""
     onward = F.expr(f"CASE WHEN {_ONE_WAY_ON} THEN min(target) WHEN count(target) > 0 THEN source END AS next")
     return links.groupBy(*by, "source").agg(onward, *aggregates).withColumnRenamed("source", "target")
 
@@ -56,7 +57,8 @@ def _extend_paths(paths: DataFrame) -> DataFrame:
     """Let each partial path take over the complete paths of its target, and jump on if it can."""
     complete, partial = paths.where("complete"), paths.where("NOT complete AND source <> target")
     shortcuts = _shortcuts(partial, [], F.expr(f"if({_ONE_WAY_ON}, min(hops), 0) AS further"))
-    ways_on = shortcuts.withColumn("arrives", F.lit(False)).union(complete.selectExpr("source", "target", "hops", "true"))
+    arrivals = complete.selectExpr("source AS target", "target AS next", "hops AS further", "true AS arrives")
+    ways_on = arrivals.unionByName(shortcuts.withColumn("arrives", F.lit(False)))
 
     longer = partial
     for _ in range(_JUMPS_PER_PASS):

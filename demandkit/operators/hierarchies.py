@@ -1,7 +1,6 @@
 """Work along dimension hierarchies, which hold one row per leaf.
 
-Hierarchies grow with the business, so none is broadcast by force. Spark broadcasts one whose size allows it, and
-otherwise joins by shuffle and splits the partitions of hot leaves.
+Hierarchies grow with the business, so one is broadcast only where its size allows it.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.model import Dimension
-from demandkit.operators.frames import empty_table, join_on, one_row_each, stack
+from demandkit.operators.frames import empty_table, one_row_each, stack
+from demandkit.operators.joins import join_on, look_up
 
 
 def roll_up(
@@ -33,20 +33,22 @@ def roll_up(
     )
 
 
-def lift_to_level(rows: DataFrame, dimension: Dimension, hierarchy: DataFrame, level_column: str) -> DataFrame:
-    """Replace each row's leaf by its node in ``level_column``. Rows that have no such node are left out."""
+def lift_to_level(
+    rows: DataFrame, dimension: Dimension, hierarchy: DataFrame, level_column: str, keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Give each row its leaf's node in ``level_column``. Rows that have no such node are left out."""
     nodes = hierarchy.select(dimension.leaf, level_column).dropna()
-    return rows.join(nodes, dimension.leaf).drop(dimension.leaf)
+    return look_up(rows, nodes, [dimension.leaf], keyed_like=keyed_like)
 
 
-def mark_known(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
+def mark_known(rows: DataFrame, column: str, members: DataFrame, flag: str, keyed_like: DataFrame) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` is filled and among ``members``, one column without repeats."""
     known = members.toDF(column).dropna().withColumn(flag, F.lit(True))
-    return join_on(rows, known, [column], "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+    return look_up(rows, known, [column], "left", keyed_like=keyed_like).withColumn(flag, F.isnotnull(flag))
 
 
 def parent_conflicts(hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Nodes filed under several parents: one row per parent, with its ``leaves`` and the node's number of ``parents``."""
+    """Nodes filed under several parents: one row per parent, with its ``leaves`` and the number of ``parents``."""
     spark = next(iter(hierarchies.values())).sparkSession
     filings = [empty_table(spark, "dimension string, lvl int, node_id bigint, parent_id bigint")]
     for dimension, hierarchy in hierarchies.items():

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.columns import column_types, quoted
 from demandkit.functions.text_dates import as_date
-from demandkit.operators.frames import join_on, stack
+from demandkit.operators.frames import stack
+from demandkit.operators.joins import join_on
 
 FOREVER = dt.date.max
 
@@ -72,11 +73,6 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_stretches(intervals.groupBy(*keys, "first_dt").agg(F.max("last_dt").alias("last_dt")), keys)
 
 
-def uncovered_rows(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], date: str = "period_dt") -> DataFrame:
-    """The rows whose date no interval of their key holds. A null date is never covered."""
-    return join_on(rows, merge_intervals(intervals, keys), keys, "left_anti", covers(date))
-
-
 def depth_timeline(layers: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """Cut each key's time, from its first day to its last, wherever an interval of any layer starts or ends.
 

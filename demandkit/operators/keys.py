@@ -6,30 +6,38 @@ then cost one shuffle, null matches null, and the rows of a hot key are combined
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import any_of, quoted
+from demandkit.functions import day_sets
+from demandkit.functions.columns import pick, quoted
 from demandkit.functions.periods import period_start
 from demandkit.operators.checks import KeyCheck, pair_label
-from demandkit.operators.frames import join_on, one_row_each, stack
+from demandkit.operators.frames import one_row_each, stack
+from demandkit.operators.joins import join_on, look_up
+from demandkit.session import stash
+
+
+def _flag(table: str) -> str:
+    return quoted(f"in_{table}")
+
+
+def _is_orphan(table: str, other: str) -> str:
+    return f"{_flag(table)} AND NOT {_flag(other)}"
 
 
 def key_presence(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per distinct key tuple of any table, with a boolean ``in_{name}`` for each table."""
     columns = [quoted(key) for key in keys]
     tagged = stack(table.selectExpr(*columns, f"{number} AS _table") for number, table in enumerate(tables.values()))
-    flags = [F.expr(f"bool_or(_table = {number}) AS {quoted(f'in_{name}')}") for number, name in enumerate(tables)]
+    flags = [F.expr(f"bool_or(_table = {number}) AS {_flag(name)}") for number, name in enumerate(tables)]
     return tagged.groupBy(*columns).agg(*flags)
 
 
-def _is_orphan(table: str, other: str) -> Column:
-    return F.expr(f"{quoted(f'in_{table}')} AND NOT {quoted(f'in_{other}')}")
-
-
 def orphan_keys(table: DataFrame, other: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """The distinct key tuples that ``table`` has and ``other`` lacks; by default on all shared id columns."""
     tables = {"first": table, "second": other}
@@ -38,23 +46,49 @@ def orphan_keys(table: DataFrame, other: DataFrame, keys: Sequence[str] | None =
 
 
 def key_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, KeyCheck]) -> DataFrame:
-    """The orphans of resolved checks that all use the same key columns, with tags and ``check_no``."""
-    keys = next(iter(checks.values())).keys
-    involved = {name: tables[name] for check in checks.values() for name in check.tables}
-    orphaned = {number: _is_orphan(*check.tables) for number, check in checks.items()}
-    cases = [
-        {
-            "input_table": pair_label(*check.tables),
-            "warning": f"IDs from {check.table} not found in {check.other}",
-            "check_no": F.when(orphaned[number], number),
-        }
-        for number, check in checks.items()
+    """The orphans of resolved checks, with tags and ``check_no``. Key columns that a check does not use are null.
+
+    Each table is scanned and shuffled once, at the finest key that any check asks of it. Checks on fewer columns are
+    answered by grouping those distinct keys once more, all in one further shuffle.
+    """
+    keys = list(dict.fromkeys(key for check in checks.values() for key in check.keys))
+    asked_of: dict[str, set[str]] = defaultdict(set)
+    grains: dict[frozenset[str], set[str]] = defaultdict(set)
+    for check in checks.values():
+        grains[frozenset(check.keys)].update(check.tables)
+        for name in check.tables:
+            asked_of[name].update(check.keys)
+
+    def only(kept: Collection[str]) -> list[str]:
+        return [quoted(key) if key in kept else f"NULL AS {quoted(key)}" for key in keys]
+
+    presence = key_presence({name: tables[name].selectExpr(*only(own)) for name, own in asked_of.items()}, keys)
+    if len(grains) == 1:
+        presence = presence.withColumn("_grain", F.lit(0))
+    else:
+        copies = [
+            f"struct(if({' OR '.join(map(_flag, sorted(names)))}, {number}, NULL) AS _grain, {', '.join(only(grain))})"
+            for number, (grain, names) in enumerate(grains.items())
+        ]
+        presence = (
+            presence.selectExpr(*map(_flag, asked_of), f"inline(array({', '.join(copies)}))")
+            .where("_grain IS NOT NULL")
+            .groupBy("_grain", *map(quoted, keys))
+            .agg(*[F.expr(f"bool_or({flag}) AS {flag}") for flag in map(_flag, asked_of)])
+        )
+
+    verdicts = [
+        f"_grain = {list(grains).index(frozenset(check.keys))} AND {_is_orphan(*check.tables)}"
+        for check in checks.values()
     ]
-    return (
-        key_presence(involved, keys)
-        .where(any_of(orphaned.values()))
-        .select(*map(quoted, keys), F.lit(KeyCheck.warning_type).alias("warning_type"), one_row_each(cases))
-        .where("check_no IS NOT NULL")
+    pairs = [check.tables for check in checks.values()]
+    orphans = presence.selectExpr(*map(quoted, keys), f"posexplode(array({', '.join(verdicts)})) AS (_check, _orphan)")
+    return orphans.where("_orphan").select(
+        *map(quoted, keys),
+        pick("_check", [pair_label(*pair) for pair in pairs]).alias("input_table"),
+        F.lit(KeyCheck.warning_type).alias("warning_type"),
+        pick("_check", [f"IDs from {table} not found in {other}" for table, other in pairs]).alias("warning"),
+        pick("_check", checks).alias("check_no"),
     )
 
 
@@ -75,37 +109,47 @@ def dangling_values(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Fore
         targets = ", ".join(map(quoted, key.target_columns))
         sides += [
             tables[key.table].selectExpr(f"{number} AS _key", f"{quoted(key.column)} AS orphan_id", "false AS _known"),
-            tables[key.target].selectExpr(f"{number} AS _key", f"explode(array({targets})) AS orphan_id", "true AS _known"),
+            tables[key.target].selectExpr(
+                f"{number} AS _key", f"explode(array({targets})) AS orphan_id", "true AS _known"
+            ),
         ]
     values = stack(sides).where("orphan_id IS NOT NULL").groupBy("_key", "orphan_id")
     return (
         values.agg(F.count("*").alias("row_count"), F.bool_or("_known").alias("_known"))
         .where("NOT _known")
         .select(
-            F.get(F.lit([key.table for key in foreign_keys]), "_key").alias("input_table"),
-            F.get(F.lit([key.column for key in foreign_keys]), "_key").alias("input_column"),
+            pick("_key", [key.table for key in foreign_keys]).alias("input_table"),
+            pick("_key", [key.column for key in foreign_keys]).alias("input_column"),
             "orphan_id",
             "row_count",
         )
     )
 
 
-def repeated_keys(table: DataFrame, keys: Sequence[str], quantity: str) -> DataFrame:
-    """Keys with more than one row, with their ``row_count``, ``distinct_rows`` and ``distinct_quantities``.
+def repeated_keys(table: DataFrame, ids: Sequence[str], quantity: str, date: str = "period_dt") -> DataFrame:
+    """Ids with more than one row on a day, with their ``row_count``, ``distinct_rows`` and ``distinct_quantities``.
 
-    A narrow count finds the few repeated keys first, so that whole rows are compared only for those.
+    Whole rows are compared only for suspect days, which a small aggregate per block of days finds. A day that occurs
+    twice is in the block's ``bit_or`` and not in its ``bit_xor``. If such pairs do not explain the block's row count,
+    some day occurs more often, and all of the block's days are suspect.
     """
-    repeated = table.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
-    versions = join_on(table, repeated, keys, "left_semi").groupBy(*map(quoted, table.columns))
-    by_quantity = (
-        versions.agg(F.count("*").alias("_rows"))
-        .groupBy(*keys, quantity)
+    rows = table.withColumns({"_block": day_sets.block_of(date), "_day": day_sets.only_day(date)})
+    twice = "bit_or(_day) & ~bit_xor(_day)"
+    suspect_days = F.expr(f"if(count(*) = bit_count(bit_or(_day)) + bit_count({twice}), {twice}, bit_or(_day))")
+    suspects = stash(rows.groupBy(*ids, "_block").agg(suspect_days.alias("_suspects")).where("_suspects <> 0"))
+    return (
+        look_up(rows, suspects, [*ids, "_block"], "left_semi", F.expr("_suspects & _day <> 0"))
+        .groupBy(*map(quoted, table.columns))
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(*ids, date, quantity)
         .agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_versions"))
-    )
-    return by_quantity.groupBy(*keys).agg(
-        F.sum("_rows").alias("row_count"),
-        F.sum("_versions").alias("distinct_rows"),
-        F.count("*").alias("distinct_quantities"),
+        .groupBy(*ids, date)
+        .agg(
+            F.sum("_rows").alias("row_count"),
+            F.sum("_versions").alias("distinct_rows"),
+            F.count("*").alias("distinct_quantities"),
+        )
+        .where("row_count > 1")
     )
 
 
@@ -137,7 +181,7 @@ def orphan_volume(
     )
     return (
         join_on(monthly, known.distinct().withColumn("_known", F.lit(True)), grain, "left")
-        .groupBy(F.get(F.lit(list(others)), "_table").alias("other_table"), "month_start")
+        .groupBy(pick("_table", others).alias("other_table"), "month_start")
         .agg(
             F.expr("sum(_rows) AS total_rows"),
             F.expr("coalesce(sum(_rows) FILTER (WHERE _known IS NULL), 0) AS orphan_rows"),

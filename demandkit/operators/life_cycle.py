@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
 from demandkit.model import CHANNEL, CUSTOMER, FORECAST_IDS, FORECAST_MEASURES, LOCATION, MARKET, PRODUCT, Dimension
-from demandkit.operators.frames import join_on, one_row_each
+from demandkit.operators.frames import one_row_each
 from demandkit.operators.hierarchies import match_scopes
 from demandkit.operators.intervals import FOREVER, date_literal, depth_timeline, merge_intervals, valid_intervals
+from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days
 from demandkit.operators.succession import heirs
 from demandkit.session import concurrently, stash
@@ -132,7 +133,7 @@ def apply_product_life(pieces: DataFrame, life: DataFrame, hierarchies: Mapping[
         _GROUP: F.coalesce("_heir_group", _GROUP),
         **{measure: F.expr(f"{measure} * coalesce(_part, 1)") for measure in FORECAST_MEASURES},
     }
-    parts = join_on(pieces, plan, FORECAST_IDS, "left", applies).withColumns(changes)
+    parts = look_up(pieces, plan, FORECAST_IDS, "left", applies).withColumns(changes)
     return allocate_by_days(parts.drop("first_dt", "last_dt", "_status", "_heir_group", "_part"))
 
 

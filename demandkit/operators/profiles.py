@@ -109,7 +109,8 @@ def approximate_missing_shares(
 
     shares = {pair: min(missing / total * 100, 100.0) if total else 0.0 for pair, (missing, total) in counts.items()}
     rows = [(pair_label(*pair), share, share > threshold) for pair, share in shares.items()]
-    return small_table(hashed.sparkSession, rows, "input_table string, approx_missing_pct double, over_threshold boolean")
+    schema = "input_table string, approx_missing_pct double, over_threshold boolean"
+    return small_table(hashed.sparkSession, rows, schema)
 
 
 def probable_orphans(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.model import LEAF_IDS, PRODUCT, PRODUCT_LOCATION, Dimension
-from demandkit.operators.frames import join_on, stack
+from demandkit.operators.calendars import MISSING, Calendar, covered_days, list_days, recorded_days
+from demandkit.operators.frames import stack_named
 from demandkit.operators.hierarchies import match_scopes
-from demandkit.operators.intervals import covers, merge_intervals, uncovered_rows, valid_intervals, value_in_force
+from demandkit.operators.intervals import covers, merge_intervals, valid_intervals, value_in_force
+from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.life_cycle import opening_days, stop_periods
+from demandkit.session import stash
 
 
 def promotion_problems(sales: DataFrame, promos: DataFrame) -> DataFrame:
-    """Key-days booked to a promotion that the key does not have (``unknown_promo``) or not then (``outside_period``)."""
+    """Days booked to a promotion that their key does not have (``unknown_promo``), or not then (``outside_period``)."""
     keys = ["promo_id", *LEAF_IDS]
     booked = sales.select(*keys, "period_dt").where("promo_id IS NOT NULL AND period_dt IS NOT NULL")
     running = valid_intervals(promos, keys, "period_start_dt", "period_end_dt", open_end=None)
+    calendar = Calendar.of({"booked": recorded_days(booked, keys), "running": covered_days(running, keys)}, keys)
+    outside = calendar.compare([("booked", "running")]).where(f"{MISSING} <> 0")
     known = promos.selectExpr(*keys, "true AS _known").distinct()
-    problems = join_on(uncovered_rows(booked, running, keys).distinct(), known, keys, "left")
+    problems = list_days(join_on(outside, known, keys, "left"), MISSING)
     return problems.selectExpr(*keys, "period_dt", "if(_known, 'outside_period', 'unknown_promo') AS problem")
 
 
@@ -30,11 +35,11 @@ def mispriced_invoices(sales: DataFrame, prices: DataFrame, tolerance: float = 0
     Prices are first reduced to disjoint stretches, so every sales row meets at most one. Rows without a price pass.
     """
     offers = valid_intervals(prices.where("price > 0"), [*LEAF_IDS, "price"], "period_start_dt", "period_end_dt")
-    in_force = value_in_force(offers.dropna(subset=LEAF_IDS), LEAF_IDS, "price")
+    in_force = stash(value_in_force(offers.dropna(subset=LEAF_IDS), LEAF_IDS, "price"))
     invoices = sales.select(*LEAF_IDS, "period_dt", "invoice_qty", "invoice_amount").where("invoice_qty > 0")
     expected = F.col("invoice_qty") * F.col("price")
     return (
-        join_on(invoices, in_force, LEAF_IDS, where=covers("period_dt"))
+        look_up(invoices, in_force, LEAF_IDS, where=covers("period_dt"))
         .where(F.abs(F.col("invoice_amount") - expected) > tolerance * expected)
         .select(*invoices.columns, "price", expected.alias("expected_amount"))
     )
@@ -44,17 +49,18 @@ def activity_outside_opening(sales: DataFrame, hierarchies: Mapping[Dimension, D
     """Members with sales rows dated before their opening day (``rows_before``) or after closing (``rows_after``)."""
 
     def offenders(dimension: Dimension, hierarchy: DataFrame) -> DataFrame:
-        dated = sales.select(dimension.leaf, "period_dt").join(opening_days(dimension, hierarchy), dimension.leaf)
+        outside = F.expr("period_dt < open_dt OR period_dt > close_dt")
+        rows = sales.select(dimension.leaf, "period_dt")
         return (
-            dated.where("period_dt < open_dt OR period_dt > close_dt")
-            .groupBy(F.lit(dimension.name).alias("dimension"), F.col(dimension.leaf).alias("member_id"), "open_dt", "close_dt")
+            look_up(rows, opening_days(dimension, hierarchy), [dimension.leaf], where=outside)
+            .groupBy(F.col(dimension.leaf).alias("member_id"), "open_dt", "close_dt")
             .agg(
                 F.expr("count_if(period_dt < open_dt) AS rows_before"),
                 F.expr("count_if(period_dt > close_dt) AS rows_after"),
             )
         )
 
-    return stack(offenders(dimension, hierarchy) for dimension, hierarchy in hierarchies.items())
+    return stack_named({each.name: offenders(each, hierarchy) for each, hierarchy in hierarchies.items()}, "dimension")
 
 
 def sales_during_stops(sales: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -64,8 +70,8 @@ def sales_during_stops(sales: DataFrame, life: DataFrame, hierarchies: Mapping[D
     merged, so a row is counted once however many periods hit it.
     """
     applicable = match_scopes(sales.select(*LEAF_IDS).distinct(), stop_periods(life), [PRODUCT.leaf], hierarchies)
-    stops = merge_intervals(applicable, [*LEAF_IDS, "period_type"])
-    hits = join_on(sales.select(*LEAF_IDS, "period_dt"), stops, LEAF_IDS, where=covers("period_dt"))
+    stops = stash(merge_intervals(applicable, [*LEAF_IDS, "period_type"]))
+    hits = look_up(sales.select(*LEAF_IDS, "period_dt"), stops, LEAF_IDS, where=covers("period_dt"))
     return hits.groupBy(*PRODUCT_LOCATION, "period_type").agg(
         F.count("*").alias("sale_rows"), F.min("period_dt").alias("first_dt"), F.max("period_dt").alias("last_dt")
     )

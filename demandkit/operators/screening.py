@@ -11,8 +11,8 @@ from demandkit.functions import day_sets
 from demandkit.functions.columns import any_null
 from demandkit.model import FORECAST_MEASURES, LEAF_IDS, PRODUCT, PRODUCT_LOCATION, Dimension
 from demandkit.operators.calendars import BLOCK, Calendar
-from demandkit.operators.frames import join_on
 from demandkit.operators.hierarchies import mark_known
+from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import has_valid_interval
 from demandkit.session import stash
 
@@ -30,9 +30,10 @@ def judge_sales(sales: DataFrame, stock: DataFrame, hierarchies: Mapping[Dimensi
     stocked = Calendar.of_facts({"stock": stock}, PRODUCT_LOCATION).frame.toDF(*PRODUCT_LOCATION, BLOCK, "_stocked")
     keys = join_on(sold, stocked, [*PRODUCT_LOCATION, BLOCK], "left")
     for dimension, hierarchy in hierarchies.items():
-        keys = mark_known(keys, dimension.leaf, hierarchy.select(dimension.leaf), f"_known_{dimension.name}")
-    unknown = " OR ".join(f"({dimension.leaf} IS NOT NULL AND NOT _known_{dimension.name})" for dimension in hierarchies)
-    verdicts = keys.selectExpr(*LEAF_IDS, BLOCK, f"{unknown} AS _unknown", "_sold & ~coalesce(_stocked, 0) AS _unstocked")
+        keys = mark_known(keys, dimension.leaf, hierarchy.select(dimension.leaf), f"_known_{dimension.name}", sales)
+    unknown = " OR ".join(f"({each.leaf} IS NOT NULL AND NOT _known_{each.name})" for each in hierarchies)
+    unstocked = "_sold & ~coalesce(_stocked, 0)"
+    verdicts = keys.selectExpr(*LEAF_IDS, BLOCK, f"{unknown} AS _unknown", f"{unstocked} AS _unstocked")
     problems = stash(verdicts.where("_unknown OR _unstocked <> 0"))
 
     measures = [name for name in map(str.lower, sales.columns) if name.endswith(("_qty", "_amount")) or name == "cost"]
@@ -42,7 +43,7 @@ def judge_sales(sales: DataFrame, stock: DataFrame, hierarchies: Mapping[Dimensi
         F.col("_unknown"),
         F.col("_unstocked").bitwiseAND(day_sets.only_day("period_dt")) != 0,
     ]
-    rows = join_on(sales.withColumn(BLOCK, day_sets.block_of("period_dt")), problems, [*LEAF_IDS, BLOCK], "left")
+    rows = look_up(sales.withColumn(BLOCK, day_sets.block_of("period_dt")), problems, [*LEAF_IDS, BLOCK], "left")
     return rows.select(*sales.columns, *[flag.eqNullSafe(True).alias(name) for name, flag in zip(SALES_FLAGS, flags)])
 
 
@@ -57,7 +58,7 @@ def judge_forecast(forecast: DataFrame, hierarchies: Mapping[Dimension, DataFram
             members = hierarchy.select(dimension.forecast_column).distinct()
         else:
             members = hierarchy.select(dimension.leaf)
-        rows = mark_known(rows, dimension.forecast_column, members, f"_known_{dimension.name}")
+        rows = mark_known(rows, dimension.forecast_column, members, f"_known_{dimension.name}", forecast)
     outcome = (
         F.when(~has_valid_interval(), "bad_interval")
         .when(F.least(*FORECAST_MEASURES) < 0, "negative_value")

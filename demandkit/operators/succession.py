@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.operators import graph
-from demandkit.operators.frames import join_on, stack
+from demandkit.operators.frames import stack
+from demandkit.operators.joins import join_on
 from demandkit.session import stash
 
 

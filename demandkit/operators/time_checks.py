@@ -30,7 +30,8 @@ def missing_totals(calendar: Calendar, pairs: Iterable[Pair]) -> dict[Pair, tupl
         F.array(day_sets.day_count(calendar.missing(table, other)), day_sets.day_count(calendar.column(table)))
         for table, other in pairs
     ]
-    return {pair: (missing or 0, total or 0) for pair, (missing, total) in zip(pairs, calendar.frame.agg(*counts).first())}
+    totals = calendar.frame.agg(*counts).first()
+    return {pair: (missing or 0, total or 0) for pair, (missing, total) in zip(pairs, totals)}
 
 
 def missing_share_findings(calendar: Calendar, checks: Mapping[int, TimeCheck], date: str = "period_dt") -> DataFrame:

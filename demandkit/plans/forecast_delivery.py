@@ -62,7 +62,7 @@ def deliver_forecast(
         counts = replace(counts, rows_out=rows_out)
 
     target.commit(version, level=level, **vars(counts))
-    log.info("Forecast at %s: %d rows in, %d out, %d dropped", level, counts.rows_in, counts.rows_out, counts.rows_dropped)
+    log.info("Published the forecast at level %s: %s", level, counts)
     return Delivery(written, counts)
 
 

@@ -16,7 +16,8 @@ _FOLDER = Path(__file__).parent
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name: whatever the modules of this package list in ``__all__``."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages([str(_FOLDER)], f"{__package__}.")]
+    found = pkgutil.walk_packages([str(_FOLDER)], f"{__package__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ def uncovered_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"sell_out": LEAF_IDS, "stock": PRODUCT_LOCATION}
     tables = Warehouse(spark, data_dir).tables(*keys, *INTERVAL_COLUMNS)
     return stack(
-        time_checks.missing_periods(coverage_calendar(tables, [name], key), [(name, other) for other in INTERVAL_COLUMNS])
+        time_checks.missing_periods(coverage_calendar(tables, [name], key), product([name], INTERVAL_COLUMNS))
         for name, key in keys.items()
     )
 
@@ -53,7 +54,8 @@ def assortment_days_without_stock(
 ) -> DataFrame:
     """Count, between two days, the days on which a product was listed at a location and had no stock record there."""
     listings, stock = Warehouse(spark, data_dir).tables("assort_matrix", "stock").values()
-    listed = clip(_active_listings(listings, PRODUCT_LOCATION), dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+    window = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    listed = clip(_active_listings(listings, PRODUCT_LOCATION), *window)
     days = {"listed": spanned_days(listed, PRODUCT_LOCATION), "stock": recorded_days(stock, PRODUCT_LOCATION)}
     coverage = time_checks.coverage_by_key(Calendar.of(days, PRODUCT_LOCATION), "listed", "stock")
     return coverage.withColumnRenamed("days", "listed_days")

@@ -85,8 +85,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, stock = Warehouse(spark, data_dir).tables("sell_out", "stock").values()
     return stack_named(
         {
-            "sell_out": keys.repeated_keys(sales, [*LEAF_IDS, "period_dt"], "shipments_qty"),
-            "stock": keys.repeated_keys(stock, [*PRODUCT_LOCATION, "period_dt"], "stock_qty"),
+            "sell_out": keys.repeated_keys(sales, LEAF_IDS, "shipments_qty"),
+            "stock": keys.repeated_keys(stock, PRODUCT_LOCATION, "stock_qty"),
         }
     )
 

@@ -13,7 +13,7 @@ WITH uses(input_table, input_column, target, orphan_id) AS (
     UNION SELECT 'product', product_id FROM product_dim
     UNION
     SELECT 'location node',
-           unnest([location_id, location_lvl_id1, location_lvl_id2, location_lvl_id3, location_lvl_id4, location_lvl_id5])
+           unnest(list_value(location_id, *COLUMNS('location_lvl_id')))
     FROM location_dim
 )
 SELECT input_table, input_column, orphan_id, count(*) AS row_count

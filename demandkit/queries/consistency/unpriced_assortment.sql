@@ -17,7 +17,8 @@ WITH spans AS (
     FROM candidates JOIN spans USING (ids), (VALUES (-1), (0), (1)) shifts(shift)
     WHERE day + shift BETWEEN first_dt AND last_dt GROUP BY ALL HAVING bool_and(listed)
 ), edges AS (
-    SELECT ids, day, min(shift) = 0 AS begins, max(shift) = 0 AS ends FROM unpriced GROUP BY ALL HAVING bool_or(shift = 0)
+    SELECT ids, day, min(shift) = 0 AS begins, max(shift) = 0 AS ends
+    FROM unpriced GROUP BY ALL HAVING bool_or(shift = 0)
 )
 SELECT ids[1] AS product_id, ids[2] AS location_id, ids[3] AS customer_id, ids[4] AS distr_channel_id,
        a.day AS first_dt, min(b.day) AS last_dt

@@ -9,16 +9,24 @@ from demandkit.functions.periods import MONDAY_WEEKS, period_start
 from demandkit.model import FORECAST_MEASURES
 from demandkit.operators import succession
 from demandkit.operators.life_cycle import STATUS, LifeCycle, deliverable
-from demandkit.operators.splitting import START, disaccumulate
+from demandkit.operators.splitting import START, disaccumulate, has_valid_interval
 from demandkit.sources.warehouse import Warehouse
 
-__all__ = ["life_cycle_stages", "life_cycle_bridge", "final_successors", "successor_cycles", "successor_demand_transfer"]
+__all__ = [
+    "life_cycle_stages",
+    "life_cycle_bridge",
+    "final_successors",
+    "successor_cycles",
+    "successor_demand_transfer",
+]
 
 
 def _adjusted_pieces(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+    """The stages and the split both share volume by days, so their order is free; before the split, rows are fewer."""
     source = Warehouse(spark, data_dir)
     forecast, life = source.tables("forecast", "product_life").values()
-    return LifeCycle.from_tables(life, source.hierarchies()).apply(disaccumulate(forecast, level))
+    stages = LifeCycle.from_tables(life, source.hierarchies())
+    return disaccumulate(stages.apply(forecast.where(has_valid_interval())), level)
 
 
 def life_cycle_stages(spark: SparkSession, data_dir: str, level: str = MONDAY_WEEKS) -> DataFrame:

@@ -3,6 +3,7 @@ WITH days AS (
     FROM (SELECT row_number() OVER () AS source_row, * EXCLUDE (modified_dttm, delete_flg) FROM prices)
 )
 SELECT * EXCLUDE (source_row, sunday) FROM (
-    SELECT * EXCLUDE (day), day - dayofweek(day)::INT AS sunday, min(day) AS out_period_dt, max(day) AS out_period_end_dt
+    SELECT * EXCLUDE (day), day - dayofweek(day)::INT AS sunday,
+           min(day) AS out_period_dt, max(day) AS out_period_end_dt
     FROM days GROUP BY ALL
 )

@@ -85,10 +85,13 @@ def checked_disaccumulation(
 def order_forecast(spark: SparkSession, data_dir: str, level: str = MONDAY_WEEKS) -> DataFrame:
     """Give the split hybrid forecast in one numbered order, by business key and date."""
     pieces = splitting.disaccumulate(_forecast(spark, data_dir), level)
-    return splitting.in_delivery_order(pieces.select(*FORECAST_IDS, *FORECAST_ATTRIBUTES, START, END, "hybrid_forecast_value"))
+    hybrid = pieces.select(*FORECAST_IDS, *FORECAST_ATTRIBUTES, START, END, "hybrid_forecast_value")
+    return splitting.in_delivery_order(hybrid)
 
 
-def allocate_by_days(spark: SparkSession, data_dir: str, first: str = "2024-05-13", last: str = "2024-08-11") -> DataFrame:
+def allocate_by_days(
+    spark: SparkSession, data_dir: str, first: str = "2024-05-13", last: str = "2024-08-11"
+) -> DataFrame:
     """Cut the forecast to a planning window, keeping the share of each volume that falls on the window's days."""
     window = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     return splitting.allocate_by_days(splitting.cut_to_window(_forecast(spark, data_dir), *window))

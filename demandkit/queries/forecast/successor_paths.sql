@@ -4,6 +4,8 @@ WITH RECURSIVE links AS ${successor_links}, paths(source, target, hops) USING KE
     UNION ALL
     SELECT DISTINCT paths.source, links.target, hops + 1
     FROM paths JOIN links ON paths.target = links.source
-    WHERE NOT EXISTS (SELECT 1 FROM recurring.paths seen WHERE seen.source = paths.source AND seen.target = links.target)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM recurring.paths seen WHERE seen.source = paths.source AND seen.target = links.target
+    )
 )
 SELECT * FROM paths

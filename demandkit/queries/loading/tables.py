@@ -9,7 +9,7 @@ from demandkit.operators.screening import SALES_FLAGS
 from demandkit.plans.loading import load_hierarchies, load_typed_table
 from demandkit.plans.sales_store import SALES_KEY, SalesStore, quarantine_sales
 from demandkit.session import fresh_folder
-from demandkit.sources import schemas
+from demandkit.sources.schemas import DECLARED_TABLES
 from demandkit.sources.typed import apply_schema
 from demandkit.sources.warehouse import Warehouse
 
@@ -25,12 +25,13 @@ def read_typed_table(
     data_dir: str,
     output_dir: str | None = None,
     table: str = "promos",
-    schema: str = schemas.PROMOS,
+    schema: str | None = None,
 ) -> DataFrame:
     """Load a raw table under its declared schema, setting aside rows with unreadable values.
 
     Returns all rows typed; those in quarantine name their faults in ``bad_columns``.
     """
+    schema = schema or DECLARED_TABLES[table]
     load = load_typed_table(Warehouse(spark, data_dir)[table], schema, _store(spark, output_dir), table)
     return stack([load.table, apply_schema(load.quarantine, schema)])
 
@@ -53,5 +54,6 @@ def sell_out_quarantine(spark: SparkSession, data_dir: str, output_dir: str | No
     """Divide sales into clean and rejected rows, store both, and list the rejected ones with their faults."""
     source = Warehouse(spark, data_dir)
     sales, stock = source.tables("sell_out", "stock").values()
-    screened = quarantine_sales(sales, stock, source.hierarchies(), _store(spark, output_dir).target("sell_out_screened"))
+    target = _store(spark, output_dir).target("sell_out_screened")
+    screened = quarantine_sales(sales, stock, source.hierarchies(), target)
     return screened.rejected.select(*SALES_KEY, "shipments_qty", *SALES_FLAGS)

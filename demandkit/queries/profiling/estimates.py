@@ -12,7 +12,13 @@ from demandkit.operators.frames import stack_named
 from demandkit.queries.consistency.days import GRAINS
 from demandkit.sources.warehouse import Warehouse
 
-__all__ = ["measure_profile", "approx_value_quantiles", "approx_key_counts", "approx_missing_share", "approx_orphan_screen"]
+__all__ = [
+    "measure_profile",
+    "approx_value_quantiles",
+    "approx_key_counts",
+    "approx_missing_share",
+    "approx_orphan_screen",
+]
 
 _DAILY_TABLES = ("sell_out", "stock")
 _CHECKED_MEASURES = {
@@ -39,7 +45,8 @@ def approx_value_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of the checked measures, to propose thresholds for them."""
     opened = Warehouse(spark, data_dir).tables(*columns)
-    return stack_named({name: profiles.approximate_quantiles(opened[name], columns[name], percentiles) for name in opened})
+    quantiles = {name: profiles.approximate_quantiles(opened[name], columns[name], percentiles) for name in opened}
+    return stack_named(quantiles)
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str, tables: Sequence[str] = _DAILY_TABLES) -> DataFrame:

@@ -75,7 +75,8 @@ def preview_findings(
 
 def findings_by_hierarchy(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
     """Roll a run's findings up the product hierarchy, to see which branches have the problems."""
-    return reports.issues_by_level(_findings(spark, data_dir, config), PRODUCT, Warehouse(spark, data_dir)[PRODUCT.table])
+    products = Warehouse(spark, data_dir)[PRODUCT.table]
+    return reports.issues_by_level(_findings(spark, data_dir, config), PRODUCT, products)
 
 
 def location_scorecard(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:

@@ -97,7 +97,8 @@ def union_findings(spark: SparkSession, data_dir: str, config: QualityConfig = S
 
 def label_hierarchy_levels(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
     """Give a run's findings with all their columns, each leaf id named after its hierarchy level."""
-    return findings.label_hierarchy_levels(union_findings(spark, data_dir, config), Warehouse(spark, data_dir).hierarchies())
+    hierarchies = Warehouse(spark, data_dir).hierarchies()
+    return findings.label_hierarchy_levels(union_findings(spark, data_dir, config), hierarchies)
 
 
 def standard_report(

@@ -13,7 +13,8 @@ WITH spans AS (
     )
     FROM ${compared_days} d, (VALUES ('prices'), ('assort_matrix')) o(other)
 ), shares AS (
-    SELECT name, other, count(*) FILTER (missing) AS absent, absent / count(*) * 100 AS pct FROM days GROUP BY name, other
+    SELECT name, other, count(*) FILTER (missing) AS absent, absent / count(*) * 100 AS pct
+    FROM days GROUP BY name, other
 ), findings AS (
     SELECT * FROM ${dated_range_findings}
     UNION ALL BY NAME

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandkit.model import LEAF_IDS, SALES_MEASURES
 from demandkit.operators.checks import RangeCheck
 from demandkit.session import fresh_folder
-from demandkit.sources import schemas
+from demandkit.sources.schemas import DECLARED_TABLES
 from demandkit.sources.warehouse import Warehouse
 from demandkit.streaming import forecasts, monitors, stock_levels
 from demandkit.streaming.sinks import Destination
@@ -26,14 +26,12 @@ __all__ = [
     "stream_forecast_totals",
 ]
 
-_SCHEMAS = {"sell_out": schemas.SELL_OUT, "stock": schemas.STOCK, "forecast": schemas.FORECAST}
-
 # A backlog is worked off in batches of this many files, each committed on its own.
 _FILES_PER_BATCH = 1000
 
 
 def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return Warehouse(spark, data_dir).stream(table, _SCHEMAS[table], _FILES_PER_BATCH)
+    return Warehouse(spark, data_dir).stream(table, DECLARED_TABLES[table], _FILES_PER_BATCH)
 
 
 def _into(spark: SparkSession, output_dir: str | None) -> Destination:

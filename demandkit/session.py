@@ -29,6 +29,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -92,6 +98,12 @@ def stash_flagged(frame: DataFrame, flag: str) -> tuple[DataFrame, bool]:
     return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).has(f"{flag}=true")
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a table with few partitions out to all cores, before a step that multiplies its rows."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from enum import IntFlag, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,18 @@ _EXPORT_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_REAL_NUMBER = r"\A[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity|NaN)\z"
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_WHOLE_NUMBER = "[+-]?+[0-9]++"
+_REAL_NUMBER = "[+-]?+(?:(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|Infinity|NaN)"
+_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# Unquoted fields that certainly fit a type.
+_PLAIN_FIELDS = {
+    "int": "[+-]?+[0-9]{1,8}+",
+    "bigint": "[+-]?+[0-9]{1,18}+",
+    "double": _REAL_NUMBER,
+    "string": '[^,"]++',
+}
+_ROWS_FOR_A_GUESS = 1000
 
 _ID_NAME = re.compile(r"(^|_)id\d*$")
 _FLAG_NAME = re.compile(r"_flg$")
@@ -49,52 +59,69 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**_EXPORT_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with every column as text under its lower-case name.
+def read_inferred_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file, or a folder of them, with lower-case names and with types that fit all of its content.
+
+    Empty fields are null. Line ends may be LF or CRLF, and the files' headers may differ in case only. Where content
+    leaves a choice, the name decides: ids are ``bigint`` however small and measures are ``double`` even if whole, so a
+    table keeps its types when it is empty. ISO dates become dates; other date text stays as written.
 
-    Empty fields are null. Line ends may be LF or CRLF, and the files' headers may differ in case only.
+    Parsing every field just to learn its type costs several times as much as the read itself. Types are therefore
+    guessed from the first rows, and one pattern then proves the guess on every line. Only if a line does not match,
+    for whatever reason, is each field examined.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=_has_multiline_fields(spark, path))
-    frame = reader.csv(path)
+    text, lines = _read_as_text(spark, path, multiline=False), spark.read.text(path)
+    if not text.columns:
+        return text
+    types = _infer_types(spark.createDataFrame(text.limit(_ROWS_FOR_A_GUESS).toArrow(), text.schema))
+    if not lines.where(~F.col("value").rlike(_line_pattern(types))).isEmpty():
+        text = _read_as_text(spark, path, multiline=_any_ends_inside_quotes(lines))
+        types = _infer_types(text)
+    return text.select(*[F.col(quoted(name)).cast(kind or "string").alias(name) for name, kind in types.items()])
+
+
+def _read_as_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    frame = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
     return frame.toDF(*[name.strip().lower() for name in frame.columns])
 
 
-def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    """Spark cannot split files whose fields span lines, so that mode is used only where a line ends inside quotes."""
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return not lines.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1).isEmpty()
+def _any_ends_inside_quotes(lines: DataFrame) -> bool:
+    """Spark cannot split files whose fields span lines, so that mode is used only where it is needed."""
+    has_open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    return not lines.where(has_open_quote).isEmpty()
 
 
-def read_inferred_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV table and type its columns from all of their content, in one extra pass.
+def _line_pattern(types: Mapping[str, str | None]) -> str:
+    """Matches headers, blank lines, and rows that cannot change any of the types."""
+    header = ",".join(map(re.escape, types))
+    row = ",".join(f"(?:{_PLAIN_FIELDS.get(kind, '')})?+" for kind in types.values())
+    return rf"\A(?:{row}|(?i:{header})|)\z"
 
-    Where content leaves a choice, the name decides: ids are ``bigint`` however small, measures are ``double`` even if
-    whole, and so a table keeps its types when it is empty. ISO dates become dates; other date text stays as written.
-    """
-    text = read_text_table(spark, path)
-    if not text.columns:
-        return text
-    found = text.agg(*[F.bit_or(_content_of(F.col(quoted(name)))) for name in text.columns]).first()
-    types = {name: _type_for(name, _Content(content or 0)) for name, content in zip(text.columns, found)}
-    return text.select(*[F.col(quoted(name)).cast(data_type).alias(name) for name, data_type in types.items()])
 
+def _infer_types(text: DataFrame) -> dict[str, str | None]:
+    """The type of each text column; None if neither content nor name says anything."""
+    found = text.agg(*[_content_of(name) for name in text.columns]).first()
+    return {name: _type_for(name, _Content(content or 0)) for name, content in zip(text.columns, found)}
 
-def _content_of(value: Column) -> Column:
-    whole_number = (
-        F.when(F.octet_length(value) < 10, _Content.INT.value)
-        .when(value.try_cast("bigint").isNotNull(), _Content.BIGINT.value)
-        .otherwise(_Content.TEXT.value)
-    )
-    return (
-        F.when(value.isNull(), 0)
-        .when(value.rlike(_WHOLE_NUMBER), whole_number)
-        .when(value.rlike(_REAL_NUMBER), _Content.DOUBLE.value)
-        .when(value.rlike(_ISO_DATE) & value.try_cast("date").isNotNull(), _Content.DATE.value)
-        .otherwise(_Content.TEXT.value)
+
+def _content_of(name: str) -> Column:
+    value = quoted(name)
+    return F.expr(
+        rf"""bit_or(CASE
+            WHEN {value} IS NULL THEN 0
+            WHEN {value} RLIKE r'\A{_WHOLE_NUMBER}\z' THEN CASE
+                WHEN octet_length({value}) < 10 THEN {_Content.INT}
+                WHEN try_cast({value} AS bigint) IS NOT NULL THEN {_Content.BIGINT}
+                ELSE {_Content.TEXT}
+            END
+            WHEN {value} RLIKE r'\A{_REAL_NUMBER}\z' THEN {_Content.DOUBLE}
+            WHEN {value} RLIKE r'\A{_ISO_DATE}\z' AND try_cast({value} AS date) IS NOT NULL THEN {_Content.DATE}
+            ELSE {_Content.TEXT}
+        END)"""
     )
 
 
-def _type_for(name: str, content: _Content) -> str:
+def _type_for(name: str, content: _Content) -> str | None:
     if content == _Content.DATE:
         return "date"
     if content & (_Content.TEXT | _Content.DATE):
@@ -105,4 +132,4 @@ def _type_for(name: str, content: _Content) -> str:
         return "bigint"
     if content & _Content.INT or _FLAG_NAME.search(name):
         return "int"
-    return "string"
+    return None

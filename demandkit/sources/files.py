@@ -24,6 +24,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._path_class(self.child(name)))
 
+    def has_file(self, name: str) -> bool:
+        """Whether a single file of that name exists."""
+        return self._system.isFile(self._path_class(self.child(name)))
+
     def names(self) -> list[str]:
         """The names of the entries, sorted."""
         if not self._system.exists(self._location):

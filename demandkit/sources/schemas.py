@@ -26,6 +26,8 @@ PROMOS = f"""
     promo_price double, promo_type int, promo_mechanics string, {_LOAD_MARKS}
 """
 
+ASSORT_MATRIX = f"{_IDS}, start_dt date, end_dt date, status string"
+
 FORECAST = """
     product_lvl_id6 bigint, location_lvl_id8 bigint, customer_lvl_id6 bigint, distr_channel_lvl_id6 bigint,
     period_dt date, period_end_dt date, segment_name string, vf_forecast_value double, demand_type int,
@@ -56,6 +58,17 @@ def life_cycle_schema(dimension: Dimension) -> str:
     )
 
 
+# The fact tables of the standard warehouse, as typed loads and streams expect them.
+DECLARED_TABLES = {
+    "sell_out": SELL_OUT,
+    "stock": STOCK,
+    "prices": PRICES,
+    "promos": PROMOS,
+    "assort_matrix": ASSORT_MATRIX,
+    "forecast": FORECAST,
+    "product_life": life_cycle_schema(PRODUCT),
+}
+
 # The sixteen tables that every warehouse must have.
 REQUIRED_TABLES = {
     **{f"in_{dimension.name}_attr": attribute_schema(dimension.name) for dimension in DIMENSIONS},

@@ -69,13 +69,14 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet table ``name`` as a stream of its present and future files, under a declared schema."""
-        if not self.folder.has(f"{name}.parquet"):
+        entry = f"{name}.parquet"
+        if not self.folder.has(entry):
             raise MissingTableError(f"Table {name} not found as Parquet in {self.folder.path}")
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(self.folder.child(f"{{{name}.parquet}}"))
+        # Spark streams a single file only if its path is written as a pattern.
+        return reader.parquet(self.folder.child(f"{{{entry}}}" if self.folder.has_file(entry) else entry))
 
     def _open(self, name: str) -> DataFrame:
         if self.folder.has(f"{name}.parquet"):

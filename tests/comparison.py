@@ -27,7 +27,8 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
     def order(row: tuple) -> list:
-        return [(1, 0) if value is None else (0, float(f"{value:.8g}") if isinstance(value, float) else value) for value in row]
+        coarse = [float(f"{value:.8g}") if isinstance(value, float) else value for value in row]
+        return [(1, 0) if value is None else (0, value) for value in coarse]
 
     return sorted(zip(*[table[name].to_pylist() for name in names]), key=order)
 

@@ -13,11 +13,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ROWS = {"sell_out": 900, "stock": 500, "prices": 250, "promos": 150, "assort_matrix": 150, "forecast": 400, "product_life": 40}
+ROWS = {
+    "sell_out": 900,
+    "stock": 500,
+    "prices": 250,
+    "promos": 150,
+    "assort_matrix": 150,
+    "forecast": 400,
+    "product_life": 40,
+}
 MEMBERS = {"product": 12, "location": 4, "customer": 3, "distr_channel": 2}
-HIERARCHIES = {"product_dim": "product", "location_dim": "location", "customer_dim": "customer", "channel_dim": "distr_channel"}
+HIERARCHIES = dict(zip(["product_dim", "location_dim", "customer_dim", "channel_dim"], MEMBERS))
 
-AWKWARD_TEXTS = ["", " padded ", 'a, "b"', "line\nbreak", "crlf\r\nbreak", "lone\rreturn", "back\\slash", "#1", "é新😀", "￮"]
+_LINE_BREAKS = ["line\nbreak", "crlf\r\nbreak", "lone\rreturn"]
+AWKWARD_TEXTS = ["", " padded ", 'a, "b"', *_LINE_BREAKS, "back\\slash", "#1", "é新😀", "￮"]
 
 _FIRST_DAY = dt.date(2024, 2, 20)
 _NUMBERS = [0.0, 1.0, 2.0, 2.0, 5.0, 5.0, 7.5, 10.0, 1 / 3, 100000.0, 123456.785]
@@ -28,8 +37,10 @@ _WORDS = {
     "segment_name": ["steady"] * 6 + ["STEADY "] * 3 + ["😀", "￮"],
     "assortment_type": ["new", "old"],
 }
-_BAD_DATES = ["", "  ", "tbd", "31-Feb-24", "7/Mar/24", "2024-03-07", "7-March-24", "7-Mar-2024", "0-Mar-24", "7-Mar-24\n"]
-_BAD_STAMPS = ["", " ", "30FEB2024:00:00:00", "07MAR2024:24:00:00", "7MAR2024:02:15:09", "07MAR2024", "07XXX2024:02:15:09"]
+_BAD_DATES = ["", "  ", "tbd", "31-Feb-24", "7/Mar/24", "2024-03-07"]
+_BAD_DATES += ["7-March-24", "7-Mar-2024", "0-Mar-24", "7-Mar-24\n"]
+_BAD_STAMPS = ["", " ", "30FEB2024:00:00:00", "07MAR2024:24:00:00"]
+_BAD_STAMPS += ["7MAR2024:02:15:09", "07MAR2024", "07XXX2024:02:15:09"]
 
 
 class _Generator:
@@ -100,7 +111,8 @@ class _Generator:
 
     def parameters(self) -> list[dict]:
         pick = self.random.choice
-        tables = ["sell_out", "stock"] * 4 + ["prices", "promos", "assort_matrix", "customer_dim", "location_dim", "Stock", None]
+        tables = ["sell_out", "stock"] * 4
+        tables += ["prices", "promos", "assort_matrix", "customer_dim", "location_dim", "Stock", None]
         values = {
             "column": ["stock_qty", "cost", "delete_flg", "product_id", "status", "nothing"],
             "threshold": ["0", "1", "2", "-0.5", "60", "3.5", "1e3", " 2", None],

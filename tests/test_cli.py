@@ -17,7 +17,8 @@ def test_list_names_every_query_with_its_purpose(capsys):
 def test_run_takes_parameters_and_a_configuration_and_stores_the_result(spark, monkeypatch, messy_dir, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     config = tmp_path / "run.json"
-    config.write_text(json.dumps({"range_columns": [["stock", "stock_qty"], ["prices", "price"]], "range_threshold": 1e9}))
+    columns = [["stock", "stock_qty"], ["prices", "price"]]
+    config.write_text(json.dumps({"range_columns": columns, "range_threshold": 1e9}))
     cli.main(["run", "top_tables", messy_dir, "--set", "count=1", "--config", str(config), "--output", str(tmp_path)])
     assert bag(Warehouse(spark, tmp_path)["top_tables_result"], "place", "input_table") == {(1, "stock"): 1}
 

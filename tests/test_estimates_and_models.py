@@ -27,7 +27,8 @@ def test_key_counts_are_within_two_percent(spark, data_dir):
     assert len(rows) == 8
     for row in rows:
         keys = ", ".join("period_dt" if part == "date" else f"{part}_id" for part in row.grain.split("_"))
-        [(total, distinct)] = connection.sql(f"SELECT count(*), count(DISTINCT row({keys})) FROM {row.input_table}").fetchall()
+        exact = f"SELECT count(*), count(DISTINCT row({keys})) FROM {row.input_table}"
+        [(total, distinct)] = connection.sql(exact).fetchall()
         assert (row.row_count, row.approx_keys) == (total, pytest.approx(distinct, rel=0.02))
 
 
@@ -42,14 +43,18 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
 
 
 def test_missing_shares_of_small_tables_are_exact(spark, data_dir):
-    exact = expand_sql("SELECT input_table, avg(missing::INT) * 100 AS approx_missing_pct, approx_missing_pct > 2 AS over_threshold FROM ${compared_days} GROUP BY 1")
+    exact = expand_sql(
+        """SELECT input_table, avg(missing::INT) * 100 AS approx_missing_pct, approx_missing_pct > 2 AS over_threshold
+        FROM ${compared_days} GROUP BY 1"""
+    )
     assert_matches_sql(estimates.approx_missing_share(spark, data_dir), exact, data_dir)
 
 
 def test_missing_shares_of_large_lopsided_and_empty_tables(spark):
     spans = {"large": (0, 400_000), "shifted": (40_000, 440_000), "tiny": (-3, 7), "empty": (0, 0)}
-    tables = {name: spark.range(*span).selectExpr("id", "DATE '2024-01-01' AS period_dt") for name, span in spans.items()}
-    shares = {row.input_table: row.approx_missing_pct for row in approximate_missing_shares(tables, ["id"], 2).collect()}
+    columns = "id", "DATE '2024-01-01' AS period_dt"
+    tables = {name: spark.range(*span).selectExpr(*columns) for name, span in spans.items()}
+    shares = dict(approximate_missing_shares(tables, ["id"], 2).drop("over_threshold").collect())
     assert shares["large && shifted"] == pytest.approx(10, abs=0.5)
     assert (shares["tiny && large"], shares["empty && large"], shares["tiny && empty"]) == (30, 0, 100)
 
@@ -71,7 +76,7 @@ def test_learned_limits_beat_one_common_limit_on_later_rows(spark, larger_sample
         WHERE order_qty > 0 AND product_id IS NOT NULL AND period_dt IS NOT NULL"""
     )
     miscounted = """SELECT product_id FROM judged GROUP BY product_id, train_rows, later_rows, flagged_rows
-        HAVING (count(*) FILTER (NOT later), count(*) FILTER (later), count(*) FILTER (later AND order_qty > upper_limit))
+        HAVING (count_if(NOT later), count_if(later), count_if(later AND order_qty > upper_limit))
             IS DISTINCT FROM (train_rows, later_rows, flagged_rows) OR (min(upper_limit) > 0) IS NOT TRUE"""
     assert connection.sql(miscounted).fetchall() == []
 
@@ -99,12 +104,14 @@ def test_planted_anomalies_are_found_and_explained_peaks_are_not(table):
         for offset in range(60):
             day, sold_out = first + dt.timedelta(offset), offset == 30 + product
             factor = (5 if 20 <= offset < 25 else 1) * (2 if day.weekday() == 5 else 1) * (0.2 if sold_out else 1)
-            quantity = 100 * (product + 1) * factor * math.exp(generator.gauss(0, 0.1)) * planted.get((product, offset), 1)
+            noise = math.exp(generator.gauss(0, 0.1))
+            quantity = 100 * (product + 1) * factor * noise * planted.get((product, offset), 1)
             sales.append((product, 1, 1, 1, day, 0, *[quantity] * len(SALES_MEASURES)))
             stock.append((product, 1, day, 0.0 if sold_out else 9.0, None, 0))
     promos = [(1, product, 1, 1, 1, first + dt.timedelta(20), first + dt.timedelta(24)) for product in range(20)]
 
-    schema = [*(f"{name} bigint" for name in LEAF_IDS), "period_dt date, delete_flg int", *(f"{name} double" for name in SALES_MEASURES)]
+    schema = [f"{name} bigint" for name in LEAF_IDS] + ["period_dt date", "delete_flg int"]
+    schema += [f"{name} double" for name in SALES_MEASURES]
     scored = score_sales(table(", ".join(schema), *sales), table(schemas.STOCK, *stock), table(schemas.PROMOS, *promos))
     ranked = sorted(rank_anomalies(scored).collect())
     found = {(row.product_id, (row.period_dt - first).days): row.direction for row in ranked}
@@ -114,7 +121,8 @@ def test_planted_anomalies_are_found_and_explained_peaks_are_not(table):
 
 def test_anomaly_scores_cope_with_messy_tables(spark, messy_dir):
     ranked = sorted(models.sell_out_anomaly_scores(spark, messy_dir, min_score=0).collect())
-    sound = f"""SELECT count(*) FROM sell_out WHERE least({", ".join(SALES_MEASURES)}) >= 0 AND delete_flg IS DISTINCT FROM 1
+    sound = f"""SELECT count(*) FROM sell_out
+        WHERE least({", ".join(SALES_MEASURES)}) >= 0 AND delete_flg IS DISTINCT FROM 1
         AND list_count([{", ".join(LEAF_IDS)}]) = 4 AND period_dt IS NOT NULL AND shipments_qty IS NOT NULL"""
     [(expected,)] = open_duckdb(messy_dir).sql(sound).fetchall()
     assert [row.place for row in ranked] == list(range(1, expected + 1))

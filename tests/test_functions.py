@@ -33,7 +33,8 @@ def test_period_bounds_across_leap_days_year_ends_and_1970(table):
 
 def test_periods_between_is_negative_for_reversed_dates(table):
     rows = table("first date, last date", (dt.date(2024, 4, 1), dt.date(2024, 3, 31)))
-    assert rows.select(*[periods_between("first", "last", level) for level in ("D", "W.1", "W.2", "M")]).first() == (-1, 0, -1, -1)
+    distances = [periods_between("first", "last", level) for level in ("D", "W.1", "W.2", "M")]
+    assert rows.select(*distances).first() == (-1, 0, -1, -1)
 
 
 @pytest.mark.parametrize("code", ["", "Q", "w", "W.", "W.x", "W.2.1", "WEEKLY", "M.1", " D"])
@@ -47,7 +48,8 @@ def test_date_text(table, configure, policy):
     configure({"spark.sql.legacy.timeParserPolicy": policy})
     # The unreadable texts are made up for the test.
     expected = {"7-Mar-24": dt.date(2024, 3, 7), " 29-FEB-00 ": dt.date(2000, 2, 29), "01-dec-99": dt.date(2099, 12, 1)}
-    expected |= dict.fromkeys(["29-Feb-23", "7-Mar-2024", "007-Mar-24", "7-Mrz-24", "\t7-Mar-24", "7-Mar-24\n", "", None])
+    unreadable = ["29-Feb-23", "7-Mar-2024", "007-Mar-24", "7-Mrz-24", "\t7-Mar-24", "7-Mar-24\n", "", None]
+    expected |= dict.fromkeys(unreadable)
     assert dict(table("text string", *zip(expected)).select("text", parse_date("text")).collect()) == expected
 
 
@@ -58,7 +60,8 @@ def test_stamp_text_keeps_an_hour_that_the_session_zone_skips(table, configure):
         "10MAR2024:02:15:09": "2024-03-10 02:15:09",
         " 01jan1960:00:00:01": "1960-01-01 00:00:01",
         "31DEC5999:23:59:59": "5999-12-31 23:59:59",
-        **dict.fromkeys(["10MAR2024:24:00:00", "10MAR2024:02:15:60", "31APR2024:00:00:00", "01JAN0000:00:00:00", "10MAR2024"]),
+        **dict.fromkeys(["10MAR2024:24:00:00", "10MAR2024:02:15:60", "31APR2024:00:00:00"]),
+        **dict.fromkeys(["01JAN0000:00:00:00", "10MAR2024"]),
     }
     parsed = table("text string", *zip(expected)).select("text", parse_stamp("text").cast("string"))
     assert dict(parsed.collect()) == expected
@@ -66,7 +69,8 @@ def test_stamp_text_keeps_an_hour_that_the_session_zone_skips(table, configure):
 
 def test_two_decimals_equals_python_formatting(table):
     generator = random.Random(1)
-    values = [number / 1000 for number in range(-3000, 3000, 5)] + [-2.675, 1e15 + 0.125, -1e13 - 0.998046875, 1e23, 2.0**62]
+    values = [-2.675, 1e15 + 0.125, -1e13 - 0.998046875, 1e23, 2.0**62]
+    values += [number / 1000 for number in range(-3000, 3000, 5)]
     values += [generator.uniform(-1, 1) * 10.0 ** generator.randrange(-5, 36) for _ in range(2000)]
     for value, text in table("value double", *zip(values)).select("value", two_decimals("value")).collect():
         assert text == f"{value:.2f}"
@@ -74,7 +78,8 @@ def test_two_decimals_equals_python_formatting(table):
 
 def test_severity_boundaries(table):
     expected = {0: None, 1: "LOW", 10: "LOW", 11: "MEDIUM", 100: "MEDIUM", 101: "HIGH", 1000: "HIGH", 1001: "CRITICAL"}
-    assert dict(table("issues bigint", *zip(expected)).select("issues", severity(F.col("issues"))).collect()) == expected
+    graded = table("issues bigint", *zip(expected)).select("issues", severity(F.col("issues")))
+    assert dict(graded.collect()) == expected
 
 
 def test_fingerprints_tell_the_position_of_a_null(table):

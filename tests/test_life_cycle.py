@@ -11,7 +11,7 @@ from demandkit.operators.life_cycle import withhold_closed_days
 from demandkit.queries.catalogue import equivalent_sql
 from demandkit.queries.forecast.life_cycles import life_cycle_bridge, life_cycle_stages
 from demandkit.sources import schemas
-from tests.comparison import bag, open_duckdb
+from tests.comparison import open_duckdb
 
 
 class DayByDay:
@@ -23,7 +23,8 @@ class DayByDay:
 
         self.days = [row for row in rows(equivalent_sql("forecast_days")) if row["hybrid_forecast_value"]]
         self.rules = rows("FROM product_life WHERE period_start_dt IS NOT NULL AND period_type IS NOT NULL")
-        self.groups = {row["product_id"]: row["product_lvl_id6"] for row in rows("FROM product_dim WHERE product_lvl_id6 IS NOT NULL")}
+        grouped = rows("FROM product_dim WHERE product_lvl_id6 IS NOT NULL")
+        self.groups = {row["product_id"]: row["product_lvl_id6"] for row in grouped}
         self.members = {(row["dimension"], row["member_id"]): row for row in rows(equivalent_sql("load_dimensions"))}
         self.ancestors = {
             (dimension, row[dimension.leaf]): [value for name, value in row.items() if "_lvl_id" in name]
@@ -43,7 +44,10 @@ class DayByDay:
             for rule in self.rules
             if rule["product_id"] == product
             and rule["period_start_dt"] <= day <= (rule["period_end_dt"] or dt.date.max)
-            and all(rule[each.node] in [None, leaf, *self.ancestors.get((each, leaf), [])] for each, leaf in zip(MARKET, market))
+            and all(
+                rule[each.node] in [None, leaf, *self.ancestors.get((each, leaf), [])]
+                for each, leaf in zip(MARKET, market)
+            )
         }
 
     def heirs(self, product, share):
@@ -71,7 +75,8 @@ class DayByDay:
     def closure(self, market, day):
         for dimension, leaf in zip(MARKET, market):
             member = self.members.get((dimension.name, leaf), {})
-            if not (member.get("open_dttm") or dt.datetime.min).date() <= day <= (member.get("close_dttm") or dt.datetime.max).date():
+            opens, closes = member.get("open_dttm") or dt.datetime.min, member.get("close_dttm") or dt.datetime.max
+            if not opens.date() <= day <= closes.date():
                 return f"{dimension.name}_closed"
         return None
 
@@ -117,14 +122,16 @@ def test_the_bridge_accounts_for_all_volume(spark, sample_dir, expected):
 
 
 def test_a_week_is_cut_at_opening_and_closing(table):
-    week = [(1, location, 1, 1, dt.date(2024, 1, 1), dt.date(2024, 1, 7), "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]
+    days = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
+    week = [(1, location, 1, 1, *days, "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]
     locations = table(
         "location_id bigint, open_dttm string, close_dttm string",
         (1, "03JAN2024:23:00:00", "06JAN2024:01:00:00"),
         (2, "05JAN2024:00:00:00", "02JAN2024:00:00:00"),
     )
     cut = withhold_closed_days(table(schemas.FORECAST, *week), LOCATION, locations)
-    assert sorted(bag(cut.selectExpr("location_lvl_id8", "day(period_dt)", "life_cycle", "vf_forecast_value")).elements()) == [
+    parts = cut.selectExpr("location_lvl_id8", "day(period_dt)", "life_cycle", "vf_forecast_value")
+    assert sorted(parts.collect()) == [
         (1, 1, "location_closed", 2),
         (1, 3, "active", 4),
         (1, 7, "location_closed", 1),

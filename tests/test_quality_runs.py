@@ -116,7 +116,8 @@ def test_checks_that_cannot_run_are_reported_or_raise(spark, table, tables, capl
 
 
 def test_clashing_types_widen_or_become_text(table):
-    stacked = stack([table("id int, day date", (1, JAN_1)), table("ID double, day string, note string", (1.5, "tbd", "x"))])
+    typed, raw = table("id int, day date", (1, JAN_1)), table("ID double, day string, note string", (1.5, "tbd", "x"))
+    stacked = stack([typed, raw])
     assert bag(stacked) == {(1.0, "2024-01-01", None): 1, (1.5, "tbd", "x"): 1}
 
 
@@ -143,7 +144,9 @@ def test_csv_and_parquet_tables_are_checked_together(spark, data_dir):
 
 
 def test_a_run_does_only_configured_stages_and_a_rerun_replaces_its_export(spark, data_dir, tmp_path):
-    ranges = replace(CONFIG, range_columns=[("stock", "stock_qty")], key_tables=["stock", "absent"], time_threshold=None)
+    ranges = replace(
+        CONFIG, range_columns=[("stock", "stock_qty")], key_tables=["stock", "absent"], time_threshold=None
+    )
     first = run_quality_checks(spark, data_dir, tmp_path, replace(ranges, range_threshold=10))
     assert first.counts == {"val_range": 5, "cross_consistency": 0}
     assert [skipped.status for skipped in first.skipped] == ["missing_table"] * 2
@@ -156,7 +159,8 @@ def test_a_run_does_only_configured_stages_and_a_rerun_replaces_its_export(spark
 
 
 def test_the_audit_completes_its_own_store_and_takes_parameters(spark, sample_dir, tmp_path):
-    report = audit_warehouse(spark, sample_dir, tmp_path, range_threshold=1, time_threshold=100, time_level="M").collect()
+    parameters = {"range_threshold": 1, "time_threshold": 100, "time_level": "M"}
+    report = audit_warehouse(spark, sample_dir, tmp_path, **parameters).collect()
     assert len(Warehouse(spark, tmp_path)) == 10 and "in_sales" in Warehouse(spark, tmp_path)
     assert {(row.warning_type, row.input_value) for row in report} == {("val_range", 1), ("cross_consistency", None)}
     assert {row.period_dt.day for row in report if row.period_dt} == {1}

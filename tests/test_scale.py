@@ -3,18 +3,20 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from demandkit.operators.calendars import Calendar
-from demandkit.operators.frames import join_on
 from demandkit.operators.intervals import conflicting_overlaps
+from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.ordering import ascending, number_rows
 from demandkit.operators.reports import examples_by_type
 from demandkit.operators.splitting import disaccumulate
-from demandkit.queries.catalogue import all_queries
+from demandkit.queries.catalogue import all_queries, equivalent_sql
 from demandkit.sources.warehouse import Warehouse
+from tests.comparison import assert_matches_sql, bag
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,14 +37,23 @@ def test_range_checks_reach_the_scan(spark, sample_dir):
     assert "Exchange" not in plan and plan.count("FileScan") == 4 and "LessThan(stock_qty,0.0)" in plan
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("cross_consistency", 3), ("missing_periods", 1), ("distinct_keys", 1)])
+@pytest.mark.parametrize(("name", "shuffles"), [("cross_consistency", 2), ("missing_periods", 1), ("distinct_keys", 1)])
 def test_comparisons_share_their_shuffles_and_read_only_keys(spark, sample_dir, name, shuffles):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert plan.count("Exchange") == shuffles and "Join" not in plan and "_qty" not in plan
 
 
 @pytest.mark.parametrize(
-    "name", ["uncovered_periods", "invoice_price_check", "price_overlaps", "forecast_accuracy", "unforecast_demand", "orphan_volume"]
+    "name",
+    [
+        "uncovered_periods",
+        "promo_window_check",
+        "invoice_price_check",
+        "price_overlaps",
+        "forecast_accuracy",
+        "unforecast_demand",
+        "orphan_volume",
+    ],
 )
 def test_joins_are_on_equal_keys_when_nothing_is_small(spark, configure, sample_dir, name):
     configure(NO_BROADCASTS)
@@ -70,6 +81,40 @@ def test_a_hot_key_is_split_even_against_a_side_grouped_by_it(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_slices_hot_keys_and_gives_the_same_rows(spark, configure, how):
+    configure({**NO_BROADCASTS, "spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE pmod(id, 3) WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr(key, "pmod(id, 2) AS kind")
+    table = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "1 AS wanted")
+    arguments = ["key"], how, F.expr("kind = wanted")
+
+    found = look_up(rows, table, *arguments).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == bag(join_on(rows, table, *arguments))
+    for hot_key in (7, None):
+        tasks = Counter(row.task for row in found if row.key == hot_key)
+        assert max(tasks.values()) < tasks.total() / 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "activity_outside_opening",
+        "blocked_product_sales",
+        "checked_disaccumulation",
+        "duplicate_keys",
+        "forecast_accuracy",
+        "invoice_price_check",
+        "sell_out_quarantine",
+        "unforecast_demand",
+    ],
+)
+def test_results_are_the_same_when_hot_keys_are_sliced(spark, configure, monkeypatch, messy_dir, name):
+    configure({**NO_BROADCASTS, "spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr("demandkit.operators.joins._PROBED_SHARE", 1.0)
+    assert_matches_sql(QUERIES[name](spark, messy_dir), equivalent_sql(name), messy_dir)
+
+
 def test_a_hot_key_shrinks_to_a_few_calendar_rows(spark):
     sales = spark.range(200_000).selectExpr("1 AS key", "date_add(DATE '2024-01-01', int(pmod(id, 366))) AS period_dt")
     assert Calendar.of_facts({"sales": sales}, ["key"]).frame.count() <= 7

@@ -24,7 +24,8 @@ from tests.messy_warehouse import AWKWARD_TEXTS
 def test_csv_types_come_from_content_in_files_of_any_line_end_and_header_case(spark, tmp_path):
     header = "Product_ID,period_dt,loaded_dt,sales_qty,promo_flg,rate,note"
     (tmp_path / "sales.csv").mkdir()
-    (tmp_path / "sales.csv/a.csv").write_bytes(f"{header.upper()}\r\n9007199254740993,7-Mar-24,2024-03-08,3,1,1,7\r\n".encode())
+    line = "9007199254740993,7-Mar-24,2024-03-08,3,1,1,7"
+    (tmp_path / "sales.csv/a.csv").write_bytes(f"{header.upper()}\r\n{line}\r\n".encode())
     (tmp_path / "sales.csv/b.csv").write_bytes(f'{header.lower()}\n,,,4,,1e-3,"a, ""b"""\n'.encode())
     (tmp_path / "sales.csv/c.csv").write_bytes(f"{header}\n".encode())
     sales = Warehouse(spark, tmp_path)["sales"]
@@ -35,6 +36,19 @@ def test_csv_types_come_from_content_in_files_of_any_line_end_and_header_case(sp
     }
 
 
+@pytest.mark.parametrize(
+    ("last_line", "types"),
+    [
+        ("1,2,", "int int string"),
+        ("1.5,12345678901,3", "double bigint int"),
+        ("n/a,99999999999999999999,", "string string string"),
+    ],
+)
+def test_the_last_line_of_a_long_file_still_decides_the_types(spark, tmp_path, last_line, types):
+    (tmp_path / "long.csv").write_text("a,b,c\n" + "1,2,\n" * 5000 + last_line)
+    assert [kind for _, kind in Warehouse(spark, tmp_path)["long"].dtypes] == types.split()
+
+
 def test_a_header_only_file_is_an_empty_table_with_fitting_types(spark, tmp_path):
     (tmp_path / "stock.csv").write_bytes(b"PRODUCT_ID,PERIOD_DT,STOCK_QTY,DELETE_FLG\r\n")
     stock = Warehouse(spark, tmp_path)["stock"]
@@ -53,14 +67,16 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_an_export_reads_back_unchanged(spark, table, tmp_path):
     texts = [text for text in AWKWARD_TEXTS if text] + ['"', "\r", "\n", " ", "\\", '\\"', "null", "end\r", None]
-    rows = [(text, 2**63 - 1, 0.1 + 0.2, dt.date(5999, 1, 1), dt.datetime(1960, 1, 1, 0, 0, 1, 5), text) for text in texts]
+    extremes = 2**63 - 1, 0.1 + 0.2, dt.date(5999, 1, 1), dt.datetime(1960, 1, 1, 0, 0, 1, 5)
+    rows = [(text, *extremes, text) for text in texts]
     frame = table("first string, id bigint, value double, day date, moment timestamp_ntz, last string", *rows)
     assert bag(VersionedTable(spark, tmp_path).publish(frame, "csv")) == bag(frame)
 
 
 def test_typed_load_matches_by_name_and_quarantines_original_text(spark, table, tmp_path):
     # The bad values are made up for the test.
-    raw = table("END_DT string, Qty string, id double", ("7-Mar-24", "1.5", 1.0), (" ", None, 2.0), ("tbd", "many", 3.5))
+    rows = [("7-Mar-24", "1.5", 1.0), (" ", None, 2.0), ("tbd", "many", 3.5)]
+    raw = table("END_DT string, Qty string, id double", *rows)
     schema = "id bigint, qty double, end_dt date"
     load = load_typed_table(raw, schema, Warehouse(spark, tmp_path), "plans")
     assert set(bag(load.table)) == {(1, 1.5, dt.date(2024, 3, 7)), (2, None, None)}
@@ -71,7 +87,8 @@ def test_typed_load_matches_by_name_and_quarantines_original_text(spark, table,
 
 def test_misnamed_level_columns_get_their_dimension_back(spark, sample_dir):
     typed = typed_hierarchy(Warehouse(spark, sample_dir)["customer_dim"], CUSTOMER)
-    assert {f"customer_lvl_{part}{level}" for part in ("id", "nm", "desc") for level in range(1, 6)} < set(typed.columns)
+    levels = {f"customer_lvl_{part}{level}" for part in ("id", "nm", "desc") for level in range(1, 6)}
+    assert levels < set(typed.columns)
     assert not [name for name in typed.columns if name.startswith("location")]
 
 
@@ -120,7 +137,8 @@ def test_upserts_and_withdrawals_survive_a_snapshot(spark, table, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

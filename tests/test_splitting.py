@@ -73,7 +73,8 @@ def test_a_one_day_row_already_has_every_grain(table):
 @given(
     level=st.sampled_from(["W.2", "M", "D", "W.7"]),
     rows=st.lists(
-        st.tuples(st.dates(day("1965-01-01"), day("2105-01-01")), st.integers(0, 400), st.floats(-1e9, 1e9)), min_size=20
+        st.tuples(st.dates(day("1965-01-01"), day("2105-01-01")), st.integers(0, 400), st.floats(-1e9, 1e9)),
+        min_size=20,
     ),
 )
 def test_pieces_tile_their_interval_keep_its_total_and_do_not_split_again(table, level, rows):
@@ -116,7 +117,8 @@ def test_a_lost_piece_is_noticed(three_months):
 
 
 def test_large_values_that_cancel_out_do_not_fail_validation(table):
-    rows = [forecast_row(1, day("2024-01-01"), day(last), value) for last, value in [("2024-01-31", 1e15), ("2024-03-07", -1e15)]]
+    ends = {day("2024-01-31"): 1e15, day("2024-03-07"): -1e15}
+    rows = [forecast_row(1, day("2024-01-01"), last, value) for last, value in ends.items()]
     forecast = table(schemas.FORECAST, *rows)
     assert validate_split(forecast, disaccumulate(forecast, "D")) == SplitCounts(2, 98, 0)
 
@@ -133,7 +135,8 @@ def test_stages_run_in_order_and_a_bad_one_leaves_the_last_delivery(spark, tmp_p
         return lambda pieces: pieces.withColumn("segment_name", F.concat("segment_name", F.lit(mark)))
 
     target = VersionedTable(spark, tmp_path)
-    deliver_forecast(three_months, "M", target, LifeCycle(customer=signed("C"), product=signed("P"), location=signed("L")))
+    signatures = LifeCycle(customer=signed("C"), product=signed("P"), location=signed("L"))
+    deliver_forecast(three_months, "M", target, signatures)
     reverses = LifeCycle(location=lambda pieces: pieces.withColumn("period_end_dt", F.date_sub("period_dt", 1)))
     with pytest.raises(SplitError, match="invalid dates"):
         deliver_forecast(three_months, "D", target, reverses)

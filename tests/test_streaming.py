@@ -50,7 +50,10 @@ def test_deleting_the_latest_day_brings_back_the_one_before(spark, table, tmp_pa
     levels = keep_stock_levels(stream, Destination(f"{tmp_path}/output", every="100 milliseconds"))
 
     def after(*readings):
-        rows = [(product, 1, dt.date(2024, 1, day), qty, dt.datetime(2024, 2, loaded), flag) for product, day, qty, loaded, flag in readings]
+        rows = [
+            (product, 1, dt.date(2024, 1, day), quantity, dt.datetime(2024, 2, loaded), flag)
+            for product, day, quantity, loaded, flag in readings
+        ]
         table(schemas.STOCK, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/stock.parquet")
         for query in levels.queries:
             query.processAllAvailable()

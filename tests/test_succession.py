@@ -20,13 +20,13 @@ def tangled_dir(tmp_path_factory):
         "loop with a tail and an exit": [*pairwise([*range(9), 2]), (5, 20), (20, 21)],
         "loops in a row": [(0, 1), (1, 0), (1, 2), (2, 3), (3, 4), (4, 3), (4, 5), (5, 5)],
         "self-link with an exit": [(0, 0), (0, 1)],
-        "diamonds": [link for n in range(0, 12, 3) for link in [(n, n + 1), (n, n + 2), (n + 1, n + 3), (n + 2, n + 3)]],
+        "diamonds": [(n + a, n + b) for n in range(0, 12, 3) for a, b in [(0, 1), (0, 2), (1, 3), (2, 3)]],
         "long and short way": [*pairwise(range(12)), (1, 10)],
         "hub": [*product(range(1, 9), [0]), *product([0], range(10, 15))],
         "everything replaces everything": list(permutations(range(5), 2)),
         "random": [(generator.randrange(40), generator.randrange(50)) for _ in range(60)],
     }
-    links = [(100 * number + source, 100 * number + target) for number, shape in enumerate(shapes.values()) for source, target in shape]
+    links = [(100 * number + a, 100 * number + b) for number, shape in enumerate(shapes.values()) for a, b in shape]
     shares = [generator.choice([None, -1.0, 0.25, 1.5]) for _ in links]
     sources, targets = zip(*links)
 
