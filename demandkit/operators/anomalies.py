@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions import day_sets
+from demandkit.functions.columns import pick
 from demandkit.model import LEAF_IDS, PRODUCT_LOCATION, SALES_MEASURES
 from demandkit.operators.calendars import BLOCK, Calendar
 from demandkit.operators.corrections import is_deletion
@@ -52,7 +53,7 @@ def _in_situation(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> Data
         "period_dt",
         "shipments_qty",
         on_promo.alias("on_promo"),
-        F.get(F.lit(_STOCK_STATES), state).alias("stock_state"),
+        pick(state, _STOCK_STATES).alias("stock_state"),
         situation.alias("situation"),
     )
 
@@ -81,7 +82,7 @@ def score_sales(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFr
     """Every fully keyed, undeleted sales row without negative measures, with ``expected_qty`` and signed ``score``."""
     observed = stash(_in_situation(sales, stock, promos))
     rows = observed.withColumn("log", F.log1p("shipments_qty"))
-    effect = F.get(F.lit(_situation_effects(rows)), "situation")
+    effect = pick("situation", _situation_effects(rows))
     rows = rows.withColumns({"effect": effect, "level": F.col("log") - effect})
 
     series = stash(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from demandkit.functions.columns import column_types, fingerprint, quoted
+from demandkit.functions.columns import column_types, fingerprint, pick, quoted
 from demandkit.operators.calendars import Calendar
 from demandkit.operators.checks import pair_label
 from demandkit.operators.frames import one_row_each, small_table, stack
@@ -43,7 +43,7 @@ def measure_profile(table: DataFrame) -> DataFrame:
         for value in map(quoted, measures)
     ]
     per_measure = table.agg(F.array(*statistics).alias("_all")).selectExpr("posexplode(_all) AS (_number, _one)")
-    return per_measure.select(F.get(F.lit(measures), "_number").alias("input_column"), "_one.*")
+    return per_measure.select(pick("_number", measures).alias("input_column"), "_one.*")
 
 
 def approximate_quantiles(table: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import any_of, quoted
+from demandkit.functions.columns import any_of, pick, quoted
 from demandkit.functions.wording import two_decimals
 from demandkit.operators.checks import RangeCheck
-from demandkit.operators.frames import one_row_each
 
 
 def violates(check: RangeCheck) -> Column:
@@ -21,24 +19,32 @@ def violates(check: RangeCheck) -> Column:
     return (value > check.threshold) & ~F.isnan(value) if check.upper else value < check.threshold
 
 
-def range_tags(check: RangeCheck) -> dict[str, Any]:
-    """The columns that turn an offending row into a finding. The warning quotes the row's own value."""
-    side = "above" if check.upper else "below"
-    return {
-        "input_column": check.column,
-        "input_table": check.table,
-        "input_value": float(check.threshold),
-        "warning_type": check.warning_type,
-        "warning": F.concat(
-            F.lit(f"Value {check.column}="),
-            two_decimals(check.column),
-            F.lit(f" is {side} threshold {check.threshold} in {check.table}"),
-        ),
+def range_findings(table: DataFrame, checks: Mapping[int, RangeCheck], value_column: str | None = None) -> DataFrame:
+    """The whole offending rows, once per check they fail, with tags and ``check_no``. All checks share one scan.
+
+    The warning quotes the row's own value. With ``value_column``, that value also gets a column of that name.
+    """
+    listed = list(checks.values())
+    values = F.array(*[F.when(violates(check), F.expr(f"double({quoted(check.column)})")) for check in listed])
+    offending = table.where(any_of(map(violates, listed)))
+    failures = offending.select("*", F.posexplode(values).alias("_check", "_value")).where("_value IS NOT NULL")
+
+    warning = F.concat(
+        pick("_check", [f"Value {check.column}=" for check in listed]),
+        two_decimals("_value"),
+        pick("_check", [f" is {_side(check)} threshold {check.threshold} in {check.table}" for check in listed]),
+    )
+    tags = {
+        "input_column": pick("_check", [check.column for check in listed]),
+        "input_table": pick("_check", [check.table for check in listed]),
+        "input_value": pick("_check", [float(check.threshold) for check in listed]),
+        "warning_type": F.lit(RangeCheck.warning_type),
+        "warning": warning,
+        "check_no": pick("_check", checks),
     }
+    shown_value = {value_column: F.col("_value")} if value_column else {}
+    return failures.withColumns(shown_value | tags).drop("_check", "_value")
 
 
-def range_findings(table: DataFrame, checks: Mapping[int, RangeCheck]) -> DataFrame:
-    """The whole offending rows, once per check they fail, with tags and ``check_no``. All checks share one scan."""
-    failing = {number: violates(check) for number, check in checks.items()}
-    cases = [{**range_tags(check), "check_no": F.when(failing[number], number)} for number, check in checks.items()]
-    return table.where(any_of(failing.values())).select("*", one_row_each(cases)).where("check_no IS NOT NULL")
+def _side(check: RangeCheck) -> str:
+    return "above" if check.upper else "below"

@@ -60,14 +60,16 @@ def audit_warehouse(
 ) -> DataFrame:
     """Audit the tables in ``data_dir``, which stay unchanged, and publish ``data_quality_output`` in ``store_dir``.
 
-    Required tables that neither folder has are created empty in ``store_dir``. Sales (``sell_out``) and stock are each
-    compared with the other, with the listings and with the prices. The report's dates are at ``time_level``.
+    Required tables that neither folder has are created empty in ``store_dir``, and audited as such. Sales
+    (``sell_out``) and stock are each compared with the other, with the listings and with the prices. The report's dates
+    are at ``time_level``.
     """
     source, store = Warehouse(spark, data_dir), Warehouse(spark, store_dir)
     supplied = {name for name in REQUIRED_TABLES if SOURCE_OF_REQUIRED.get(name, name) in source}
     ensure_tables(store, {name: schema for name, schema in REQUIRED_TABLES.items() if name not in supplied})
 
-    tables = source.tables(*_KEY_TABLES, *INTERVAL_COLUMNS, "promos")
+    stand_ins = {name: store[required] for required, name in SOURCE_OF_REQUIRED.items() if required not in supplied}
+    tables = stand_ins | source.tables(*{*_KEY_TABLES, *INTERVAL_COLUMNS, "promos"} - set(stand_ins))
     ranges = [RangeCheck(table, column, range_threshold) for table, column in _RANGE_COLUMNS]
     results = evaluate_checks(spark, tables, [*ranges, *leaf_key_checks(tables, permutations(_KEY_TABLES, 2))])
 
@@ -75,5 +77,6 @@ def audit_warehouse(
     pairs = [(table, other) for table in DAILY_TABLES for other in calendar.tables if other != table]
     gaps = missing_share_findings(calendar, dict(enumerate(TimeCheck(*pair, time_threshold) for pair in pairs)))
 
-    report = standard_report(CheckResults([*results.parts, gaps], results.skipped), source.hierarchies(), time_level)
+    hierarchies = {dimension: tables[dimension.table] for dimension in DIMENSIONS}
+    report = standard_report(CheckResults([*results.parts, gaps], results.skipped), hierarchies, time_level)
     return store.target(OUTPUT_TABLE).publish(report)

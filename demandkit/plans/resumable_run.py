@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.functions.columns import pick
 from demandkit.operators.checks import Check
 from demandkit.operators.findings import evaluate_checks
 from demandkit.operators.frames import small_table, stack
@@ -45,7 +46,7 @@ class ResumableRun:
 
     def attempts(self) -> list[Attempt]:
         """The attempts that ran to their end, oldest first."""
-        names = [name for name in self._journal.names() if name.endswith(".json")]
+        names = [name for name in sorted(self._journal.names()) if name.endswith(".json")]
         return [Attempt(**json.loads(self._journal.read_text(name))) for name in names]
 
     def attempt(self, tables: Mapping[str, DataFrame]) -> Attempt:
@@ -84,10 +85,8 @@ class ResumableRun:
             results = evaluate_checks(self._spark, tables, [self._checks[name] for name in names])
             attempt.failed |= {repr(skipped.check): skipped.reason for skipped in results.skipped}
             if completed := [name for name in names if name not in attempt.failed]:
-                named = results.numbered_findings().withColumn("check", F.get(F.lit(list(names)), "check_no"))
-                self._findings.commit(
-                    self._findings.stage(named.drop("check_no")), attempt=attempt.number, completed=completed
-                )
+                named = results.numbered_findings().withColumn("check", pick("check_no", names))
+                self._findings.publish(named.drop("check_no"), attempt=attempt.number, completed=completed)
                 attempt.completed += completed
         except (PySparkException, Py4JJavaError) as error:
             if len(names) == 1:

@@ -38,8 +38,10 @@ _EXPORTED_COLUMNS = """
 
 
 def configured_results(spark: SparkSession, data_dir: str, config: QualityConfig) -> CheckResults:
-    """The results of a run's checks, without storing them."""
-    return evaluate_checks(spark, Warehouse(spark, data_dir), config.checks())
+    """The results of a run's checks, unstored. A missing table raises here, or a report on it would look clean."""
+    checks = config.checks()
+    tables = Warehouse(spark, data_dir).tables(*[name for check in checks for name in check.tables])
+    return evaluate_checks(spark, tables, checks)
 
 
 def run_checks(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,11 @@ class Folder:
         """Whether a single file of that name exists."""
         return self._system.isFile(self._path_class(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted."""
-        if not self._system.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+    def names(self) -> Iterator[str]:
+        """The names of the entries, in no particular order. They are fetched as they are asked for."""
+        if self._system.isDirectory(self._location):
+            entries = self._system.listStatus(self._location)
+            yield from (entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

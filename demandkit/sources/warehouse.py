@@ -17,8 +17,9 @@ from demandkit.sources.versions import MissingTableError, VersionedTable, read_s
 class Warehouse(Mapping[str, DataFrame]):
     """The tables of a folder by name, with lower-case column names.
 
-    The table ``sales`` is ``sales.parquet`` or ``sales.csv``, each a file or a folder of files, or the folder ``sales``
-    as a job of this library stored it. A table is opened once, so all checks of a run see the same files.
+    The table ``sales`` is ``sales.parquet`` or ``sales.csv``, each a file or a folder of files, or else the folder
+    ``sales``, whether Spark wrote it directly or a job of this library did. A table is opened once, so all checks of a
+    run see the same files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -34,9 +35,7 @@ class Warehouse(Mapping[str, DataFrame]):
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        if self.folder.has(f"{name}.parquet") or self.folder.has(f"{name}.csv"):
-            return True
-        return self.target(str(name)).current() is not None
+        return self._locate(str(name)) is not None
 
     def __iter__(self) -> Iterator[str]:
         names = {re.sub(r"\.(parquet|csv)$", "", entry) for entry in self.folder.names()}
@@ -78,11 +77,23 @@ class Warehouse(Mapping[str, DataFrame]):
         # Spark streams a single file only if its path is written as a pattern.
         return reader.parquet(self.folder.child(f"{{{entry}}}" if self.folder.has_file(entry) else entry))
 
+    def _locate(self, name: str) -> tuple[str, str] | None:
+        """The format and path of a table."""
+        path = self.folder.child(name)
+        for file_format in ("parquet", "csv"):
+            if self.folder.has(f"{name}.{file_format}"):
+                return file_format, f"{path}.{file_format}"
+        for entry in Folder(self.spark, path).names():
+            if re.match(r"[^._].*(\.parquet|\.csv|=)", entry):
+                return "csv" if ".csv" in entry else "parquet", path
+        return ("versioned", path) if self.target(name).current() else None
+
     def _open(self, name: str) -> DataFrame:
-        if self.folder.has(f"{name}.parquet"):
-            return self.spark.read.parquet(self.folder.child(f"{name}.parquet"))
-        if self.folder.has(f"{name}.csv"):
-            return csv_files.read_inferred_table(self.spark, self.folder.child(f"{name}.csv"))
-        if name in self:
-            return read_stored(self.spark, self.folder.child(name))
+        match self._locate(name):
+            case "parquet", path:
+                return self.spark.read.parquet(path)
+            case "csv", path:
+                return csv_files.read_inferred_table(self.spark, path)
+            case "versioned", path:
+                return read_stored(self.spark, path)
         raise MissingTableError(f"Table {name} not found in {self.folder.path}")

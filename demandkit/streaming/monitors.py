@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import quoted
 from demandkit.functions.periods import MONDAY_WEEKS, period_start
 from demandkit.model import PRODUCT_LOCATION, Dimension
 from demandkit.operators.checks import RangeCheck
@@ -23,10 +22,8 @@ def watch_ranges(
     stream: DataFrame, checks: Sequence[RangeCheck], keep: Sequence[str], destination: Destination
 ) -> LiveTable:
     """Append one finding per row and failed check to ``range_findings``: the columns ``keep``, ``bad_value``, tags."""
-    values = F.array(*[F.col(quoted(check.column)).cast("double") for check in checks])
-    findings = range_findings(stream, dict(enumerate(checks)))
-    shown = findings.select(*keep, F.get(values, "check_no").alias("bad_value"), *TAG_COLUMNS)
-    return append_rows(shown, destination, "range_findings")
+    findings = range_findings(stream, dict(enumerate(checks)), value_column="bad_value")
+    return append_rows(findings.select(*keep, "bad_value", *TAG_COLUMNS), destination, "range_findings")
 
 
 def watch_weekly_severity(

@@ -62,7 +62,7 @@ def append_rows(stream: DataFrame, destination: Destination, name: str) -> LiveT
     query = destination.start(stream.writeStream.format("parquet").option("path", path), name)
 
     def read() -> DataFrame:
-        if not Folder(spark, path).names():
+        if not any(Folder(spark, path).names()):
             return empty_table(spark, stream.schema.toDDL())
         return spark.read.schema(stream.schema).parquet(path)
 

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,15 @@ def larger_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: str) -> str:
+    """A warehouse whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(sample_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: str) -> str:
     """A generated warehouse in which every kind of defect is common."""

@@ -1,5 +1,6 @@
 """Reading, typing and storing tables."""
 
+import csv
 import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
@@ -60,6 +61,16 @@ def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
     assert dict(Warehouse(spark, tmp_path)["notes"].collect()) == {1: "two\nlines", 2: "one"}
 
 
+def test_folders_that_spark_wrote_directly_are_tables_too(spark, table, tmp_path):
+    rows = table("product_id bigint, part int", (1, 2))
+    rows.write.csv(f"{tmp_path}/as_csv", header=True)
+    rows.write.partitionBy("part").parquet(f"{tmp_path}/in_sales")
+    (tmp_path / "notes").mkdir()
+    store = Warehouse(spark, tmp_path)
+    assert {name: bag(stored) for name, stored in store.items()} == dict.fromkeys(["as_csv", "in_sales"], {(1, 2): 1})
+    assert ensure_tables(store, {"in_sales": REQUIRED_TABLES["in_sales"]}) == {"in_sales": True}
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="Table sell_in not found"):
         Warehouse(spark, tmp_path).tables("sell_in")
@@ -70,7 +81,9 @@ def test_an_export_reads_back_unchanged(spark, table, tmp_path):
     extremes = 2**63 - 1, 0.1 + 0.2, dt.date(5999, 1, 1), dt.datetime(1960, 1, 1, 0, 0, 1, 5)
     rows = [(text, *extremes, text) for text in texts]
     frame = table("first string, id bigint, value double, day date, moment timestamp_ntz, last string", *rows)
-    assert bag(VersionedTable(spark, tmp_path).publish(frame, "csv")) == bag(frame)
+    assert bag(VersionedTable(spark, tmp_path).publish(frame.coalesce(1), "csv")) == bag(frame)
+    with next(tmp_path.rglob("*.csv")).open(newline="", encoding="utf-8") as export:
+        assert [record["first"] or None for record in csv.DictReader(export)] == texts
 
 
 def test_typed_load_matches_by_name_and_quarantines_original_text(spark, table, tmp_path):
