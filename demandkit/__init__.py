@@ -8,4 +8,29 @@
 * ``queries``: ready-made entry points over the standard warehouse tables.
 """
 
+from demandkit.operators.checks import KeyCheck, RangeCheck, TimeCheck
+from demandkit.operators.findings import evaluate_checks
+from demandkit.operators.life_cycle import LifeCycle
+from demandkit.operators.reports import summarize
+from demandkit.operators.splitting import disaccumulate
+from demandkit.plans.forecast_delivery import deliver_forecast
+from demandkit.plans.quality_run import QualityConfig, run_quality_checks
+from demandkit.session import build_session
+from demandkit.sources.warehouse import Warehouse
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "KeyCheck",
+    "LifeCycle",
+    "QualityConfig",
+    "RangeCheck",
+    "TimeCheck",
+    "Warehouse",
+    "build_session",
+    "deliver_forecast",
+    "disaccumulate",
+    "evaluate_checks",
+    "run_quality_checks",
+    "summarize",
+]

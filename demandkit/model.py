@@ -70,6 +70,9 @@ SALES_MEASURES = (
     "cost",
 )
 
+# The tables that say on which days a product may be sold, with their first and last day.
+INTERVAL_COLUMNS = {"assort_matrix": ("start_dt", "end_dt"), "prices": ("period_start_dt", "period_end_dt")}
+
 # Source systems write a date in this year where an interval has no end.
 OPEN_END_YEAR = 5999
 

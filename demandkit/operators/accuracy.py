@@ -7,16 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import checkpoint, stash
 from demandkit.functions import day_sets
-from demandkit.functions.periods import period_start
+from demandkit.functions.periods import date_literal, period_start
 from demandkit.model import FORECAST_IDS, FORECAST_MEASURES, LEAF_IDS, LOCATION, MARKET, PRODUCT, PRODUCT_LOCATION
 from demandkit.operators.calendars import BLOCK, DAYS, MISSING, recorded_days, uncovered_days
 from demandkit.operators.frames import one_row_each, stack
 from demandkit.operators.hierarchies import lift_to_level
-from demandkit.operators.intervals import date_literal, merge_intervals, valid_intervals
+from demandkit.operators.intervals import merge_intervals, valid_intervals
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import END, PIECE_START, START, disaccumulate, split_intervals
-from demandkit.session import checkpoint, stash
 
 _GROUP = PRODUCT.forecast_column
 
@@ -114,7 +114,9 @@ def blend_weights(scored: DataFrame, by: str = "segment_name", min_rows: int = 3
     The normal equations need only five sums per group. The error is then measured on the rows themselves, because
     deriving it from those sums would lose all precision exactly where the fit is good.
     """
-    rows = checkpoint(scored.select(by, *FORECAST_MEASURES, "actual").toDF(by, *"vmha").dropna(subset=list("vmh")))
+    # In the formulas, v, m and h are the three forecasts and a is the actual.
+    complete = scored.dropna(subset=FORECAST_MEASURES).select(by, *FORECAST_MEASURES, "actual")
+    rows = checkpoint(complete.toDF(by, "v", "m", "h", "a"))
     products = [F.expr(f"sum({left} * {right}) AS {left}{right}") for left, right in ("vv", "vm", "mm", "va", "ma")]
     sums = rows.groupBy(by).agg(F.count("*").alias("train_rows"), *products).where(F.col("train_rows") >= min_rows)
     determinant = F.when(F.expr("vm * vm") < _COLLINEAR * F.col("vv") * F.col("mm"), F.expr("vv * mm - vm * vm"))

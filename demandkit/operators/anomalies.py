@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.execution import checkpoint, stash
 from demandkit.functions import day_sets
 from demandkit.functions.columns import pick
 from demandkit.model import LEAF_IDS, PRODUCT_LOCATION, SALES_MEASURES
@@ -20,7 +21,6 @@ from demandkit.operators.corrections import is_deletion
 from demandkit.operators.intervals import covers, merge_intervals, valid_intervals
 from demandkit.operators.joins import look_up
 from demandkit.operators.ordering import ascending, number_rows
-from demandkit.session import checkpoint, stash
 
 _STOCK_STATES = ["unknown", "out_of_stock", "in_stock"]
 

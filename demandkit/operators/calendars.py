@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from demandkit.execution import checkpoint
 from demandkit.functions import day_sets
 from demandkit.functions.columns import column_types, quoted
+from demandkit.model import INTERVAL_COLUMNS
 from demandkit.operators.checks import pair_label
 from demandkit.operators.frames import one_row_each, stack
+from demandkit.operators.intervals import valid_intervals
 from demandkit.operators.joins import join_on
-from demandkit.session import checkpoint
 
 BLOCK = "_block"
 DAYS = "_days"
@@ -122,6 +124,16 @@ class Calendar:
         return self.frame.select(*map(quoted, self.keys), BLOCK, one_row_each(cases)).where(f"{DAYS} <> 0")
 
 
+def coverage_calendar(tables: Mapping[str, DataFrame], daily: Iterable[str], keys: Sequence[str]) -> Calendar:
+    """The days of some daily tables beside the days that listings and prices cover, from one shuffle."""
+    recorded = {name: recorded_days(tables[name], keys) for name in daily}
+    covered = {
+        name: covered_days(valid_intervals(tables[name], keys, start, end), keys)
+        for name, (start, end) in INTERVAL_COLUMNS.items()
+    }
+    return Calendar.of(recorded | covered, keys)
+
+
 def uncovered_days(blocks: DataFrame, disjoint_intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The blocks with ``DAYS`` that no interval of their key covers, with those as ``MISSING`` in place of ``DAYS``."""
     touches = F.expr(f"last_dt >= {BLOCK} AND datediff(first_dt, {BLOCK}) < {day_sets.BLOCK_DAYS}")

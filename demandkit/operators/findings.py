@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+from demandkit.execution import concurrently
 from demandkit.functions.columns import column_types, quoted
 from demandkit.functions.periods import period_start
 from demandkit.functions.text_dates import as_date, parse_date
@@ -20,7 +21,6 @@ from demandkit.operators.frames import conform, empty_table, stack
 from demandkit.operators.keys import key_findings
 from demandkit.operators.ranges import range_findings
 from demandkit.operators.time_checks import time_findings
-from demandkit.session import concurrently
 
 log = logging.getLogger(__name__)
 

@@ -14,9 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash, stash_flagged
 from demandkit.operators.frames import stack
 from demandkit.operators.joins import join_on
-from demandkit.session import stash, stash_flagged
 
 # More jumps mean more joins in a pass, but fewer passes to store.
 _JUMPS_PER_PASS = 4

@@ -14,18 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.columns import column_types, quoted
+from demandkit.functions.periods import date_literal
 from demandkit.functions.text_dates import as_date
 from demandkit.operators.frames import stack
-from demandkit.operators.joins import join_on
+from demandkit.operators.joins import join_on, look_up
 
 FOREVER = dt.date.max
 
 
-def date_literal(day: dt.date) -> Column:
-    """A date as a column. Passing it as text keeps the JVM's time zone and calendar out of the conversion."""
-    return F.lit(day.isoformat()).cast("date")
-
-
 def valid_intervals(
     table: DataFrame, keep: Sequence[str], start: str, end: str, open_end: dt.date | None = FOREVER
 ) -> DataFrame:
@@ -110,11 +106,9 @@ def value_in_force(intervals: DataFrame, keys: Sequence[str], value: str) -> Dat
     When a short interval ends, the longer one that it interrupted rules again. The ruling start is settled first and
     the value second, so both joins pair dates with dates, never intervals with intervals.
     """
-    offers = (
-        intervals.groupBy(*keys, F.col("first_dt").alias("_start"), F.col("last_dt").alias("_end"))
-        .agg(F.min(value).alias(value))
-    )
-    starts = intervals.groupBy(*keys, F.col("first_dt").alias("_start")).agg(F.max("last_dt").alias("_reach"))
+    spans = intervals.withColumnsRenamed({"first_dt": "_start", "last_dt": "_end"})
+    offers = spans.groupBy(*keys, "_start", "_end").agg(F.min(value).alias(value))
+    starts = spans.groupBy(*keys, "_start").agg(F.max("_end").alias("_reach"))
     stretches = depth_timeline({"depth": intervals}, keys).where("depth > 0")
     ruled = (
         join_on(stretches, starts, keys, where=F.expr("first_dt BETWEEN _start AND _reach"))
@@ -140,7 +134,7 @@ def conflicting_overlaps(intervals: DataFrame, keys: Sequence[str], value: str)
         F.min(value).alias("_lowest"), F.max(value).alias("_highest")
     )
     differs = F.expr(f"{value} <> _lowest OR {value} <> _highest")
-    earlier = join_on(records, starts, keys, where=covers("_start") & differs)
+    earlier = look_up(records, starts, keys, where=covers("_start") & differs, keyed_like=intervals)
     later = records.selectExpr(*keys, "first_dt AS _start", "last_dt AS _end", f"{value} AS _other")
     # Records that start on the same day hold each other's start; the one with the lower value reports the pair.
     once = F.expr(f"{value} < _other OR ({value} > _other AND first_dt < _start)")

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import fits_broadcast
 from demandkit.functions.columns import column_types, fingerprint, quoted
-from demandkit.session import fits_broadcast
 
 # Hot keys are looked for in this share of the rows. It only steers how rows are spread; all of them are joined.
 _PROBED_SHARE = 0.005

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.functions import day_sets
 from demandkit.functions.columns import pick, quoted
 from demandkit.functions.periods import period_start
 from demandkit.operators.checks import KeyCheck, pair_label
 from demandkit.operators.frames import one_row_each, stack
 from demandkit.operators.joins import join_on, look_up
-from demandkit.session import stash
 
 
 def _flag(table: str) -> str:
@@ -45,6 +45,28 @@ def orphan_keys(table: DataFrame, other: DataFrame, keys: Sequence[str] | None =
     return key_presence(tables, check.keys).where(_is_orphan(*tables)).select(*map(quoted, check.keys))
 
 
+def _only(kept: Collection[str], keys: Sequence[str]) -> list[str]:
+    """Expressions for all ``keys``, with null in place of those that are not kept."""
+    return [quoted(key) if key in kept else f"NULL AS {quoted(key)}" for key in keys]
+
+
+def _presence_by_grain(finest: DataFrame, keys: Sequence[str], grains: Mapping[frozenset[str], set[str]]) -> DataFrame:
+    """Regroup a key presence at each subset of its keys, numbered by ``_grain``, for the tables compared there."""
+    if len(grains) == 1:
+        return finest.withColumn("_grain", F.lit(0))
+    flags = [_flag(name) for name in sorted(set().union(*grains.values()))]
+    copies = []
+    for number, (grain, names) in enumerate(grains.items()):
+        is_needed = " OR ".join(map(_flag, sorted(names)))
+        copies.append(f"struct(if({is_needed}, {number}, NULL) AS _grain, {', '.join(_only(grain, keys))})")
+    return (
+        finest.selectExpr(*flags, f"inline(array({', '.join(copies)}))")
+        .where("_grain IS NOT NULL")
+        .groupBy("_grain", *map(quoted, keys))
+        .agg(*[F.expr(f"bool_or({flag}) AS {flag}") for flag in flags])
+    )
+
+
 def key_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, KeyCheck]) -> DataFrame:
     """The orphans of resolved checks, with tags and ``check_no``. Key columns that a check does not use are null.
 
@@ -59,24 +81,8 @@ def key_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, KeyCheck]
         for name in check.tables:
             asked_of[name].update(check.keys)
 
-    def only(kept: Collection[str]) -> list[str]:
-        return [quoted(key) if key in kept else f"NULL AS {quoted(key)}" for key in keys]
-
-    presence = key_presence({name: tables[name].selectExpr(*only(own)) for name, own in asked_of.items()}, keys)
-    if len(grains) == 1:
-        presence = presence.withColumn("_grain", F.lit(0))
-    else:
-        copies = [
-            f"struct(if({' OR '.join(map(_flag, sorted(names)))}, {number}, NULL) AS _grain, {', '.join(only(grain))})"
-            for number, (grain, names) in enumerate(grains.items())
-        ]
-        presence = (
-            presence.selectExpr(*map(_flag, asked_of), f"inline(array({', '.join(copies)}))")
-            .where("_grain IS NOT NULL")
-            .groupBy("_grain", *map(quoted, keys))
-            .agg(*[F.expr(f"bool_or({flag}) AS {flag}") for flag in map(_flag, asked_of)])
-        )
-
+    finest = key_presence({name: tables[name].selectExpr(*_only(own, keys)) for name, own in asked_of.items()}, keys)
+    presence = _presence_by_grain(finest, keys, grains)
     verdicts = [
         f"_grain = {list(grains).index(frozenset(check.keys))} AND {_is_orphan(*check.tables)}"
         for check in checks.values()

@@ -13,15 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import concurrently, stash
+from demandkit.functions.periods import date_literal
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
 from demandkit.model import CHANNEL, CUSTOMER, FORECAST_IDS, FORECAST_MEASURES, LOCATION, MARKET, PRODUCT, Dimension
-from demandkit.operators.frames import one_row_each
+from demandkit.operators.frames import one_row_each, stack
 from demandkit.operators.hierarchies import match_scopes
-from demandkit.operators.intervals import FOREVER, date_literal, depth_timeline, merge_intervals, valid_intervals
+from demandkit.operators.intervals import FOREVER, depth_timeline, merge_intervals, valid_intervals
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days
 from demandkit.operators.succession import heirs
-from demandkit.session import concurrently, stash
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -150,15 +151,15 @@ def _product_plan(series: DataFrame, life: DataFrame, hierarchies: Mapping[Dimen
     stopped, shares = concurrently(series.sparkSession, lambda task: task(), [own_stops, lambda: heirs(life)])
     heir_groups = shares.join(members.toDF("heir_id", "_heir_group"), "heir_id", "left")
 
+    # Volume is counted in products first. What stays active is the group's size less its stopped products; an interval
+    # over all time makes that count exist on every day, also before the first stop and after the last.
     stretch = [*_SERIES, "first_dt", "last_dt"]
     held = stopped.where("retired = 0").selectExpr(*stretch, "'blocked' AS _status", "1D AS _products")
     handed = _hand_over(stopped.where("retired > 0"), heir_groups, rules, market)
     all_time = stopped.select(*_SERIES, date_literal(dt.date.min), date_literal(FOREVER)).toDF(*stretch)
-    rest = depth_timeline({"stopped": stopped, "all_time": all_time}, _SERIES)
+    counted = depth_timeline({"stopped": stopped, "all_time": all_time}, _SERIES)
+    moves = stack([held, handed, counted.selectExpr(*stretch, "'active' AS _status", "-stopped AS _products")])
 
-    moves = held.unionByName(handed, allowMissingColumns=True).unionByName(
-        rest.selectExpr(*stretch, "'active' AS _status", "-stopped AS _products"), allowMissingColumns=True
-    )
     totals = moves.groupBy(*stretch, "_status", "_heir_group").agg(F.sum("_products").alias("_products"))
     sizes = members.groupBy(_GROUP).agg(F.count("*").alias("_size"))
     part = "(_products + if(_status = 'active', _size, 0)) / _size AS _part"

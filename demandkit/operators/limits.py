@@ -12,9 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.operators.frames import small_table, stack
 from demandkit.operators.joins import join_on
-from demandkit.session import stash
 
 # A key's own history outweighs the common values once it has more rows than this.
 _PRIOR_ROWS = 20

@@ -8,9 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.execution import checkpoint
 from demandkit.functions.columns import quoted
 from demandkit.operators.frames import small_table
-from demandkit.session import checkpoint
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits, and the row's position below.
 _POSITION_BITS = 33

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.wording import severity
@@ -56,7 +56,7 @@ def examples_by_type(findings: DataFrame, shown: Sequence[str], count: int = 3)
 
 def preview(findings: DataFrame, shown: Sequence[str], count: int = 10) -> DataFrame:
     """The first findings by stage (range, key, time) and then by the ``shown`` columns, numbered by ``place``."""
-    stage: Column = F.array_position(F.lit(list(WARNING_TYPES)), F.col("warning_type"))
+    stage = F.array_position(F.lit(list(WARNING_TYPES)), F.col("warning_type"))
     return first_rows(findings.select("warning_type", *shown), [stage, *ascending(shown)], count)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.model import LEAF_IDS, PRODUCT, PRODUCT_LOCATION, Dimension
 from demandkit.operators.calendars import MISSING, Calendar, covered_days, list_days, recorded_days
 from demandkit.operators.frames import stack_named
@@ -14,7 +15,6 @@ from demandkit.operators.hierarchies import match_scopes
 from demandkit.operators.intervals import covers, merge_intervals, valid_intervals, value_in_force
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.life_cycle import opening_days, stop_periods
-from demandkit.session import stash
 
 
 def promotion_problems(sales: DataFrame, promos: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def promotion_problems(sales: DataFrame, promos: DataFrame) -> DataFrame:
     running = valid_intervals(promos, keys, "period_start_dt", "period_end_dt", open_end=None)
     calendar = Calendar.of({"booked": recorded_days(booked, keys), "running": covered_days(running, keys)}, keys)
     outside = calendar.compare([("booked", "running")]).where(f"{MISSING} <> 0")
-    known = promos.selectExpr(*keys, "true AS _known").distinct()
+    known = promos.select(*keys).distinct().withColumn("_known", F.lit(True))
     problems = list_days(join_on(outside, known, keys, "left"), MISSING)
     return problems.selectExpr(*keys, "period_dt", "if(_known, 'outside_period', 'unknown_promo') AS problem")
 

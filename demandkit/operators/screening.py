@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.functions import day_sets
 from demandkit.functions.columns import any_null
 from demandkit.model import FORECAST_MEASURES, LEAF_IDS, PRODUCT, PRODUCT_LOCATION, Dimension
@@ -14,7 +15,6 @@ from demandkit.operators.calendars import BLOCK, Calendar
 from demandkit.operators.hierarchies import mark_known
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import has_valid_interval
-from demandkit.session import stash
 
 SALES_FLAGS = ("missing_key", "negative_value", "unknown_member", "no_stock")
 PUBLISHED = "published"

@@ -13,10 +13,9 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.periods import periods_between, time_level
+from demandkit.functions.periods import date_literal, periods_between, time_level
 from demandkit.model import FORECAST_ATTRIBUTES, FORECAST_MEASURES
 from demandkit.operators.frames import one_row_each
-from demandkit.operators.intervals import date_literal
 from demandkit.operators.ordering import ascending, number_rows
 
 START = "period_dt"

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.operators import graph
 from demandkit.operators.frames import stack
 from demandkit.operators.joins import join_on
-from demandkit.session import stash
 
 
 def successor_links(life: DataFrame) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.model import DIMENSIONS, LEAF_IDS, PRODUCT_LOCATION
-from demandkit.operators.calendars import Calendar, covered_days, recorded_days
-from demandkit.operators.checks import KeyCheck, RangeCheck, TimeCheck, shared_columns
+from demandkit.model import DIMENSIONS, INTERVAL_COLUMNS, PRODUCT_LOCATION
+from demandkit.operators.calendars import coverage_calendar
+from demandkit.operators.checks import RangeCheck, TimeCheck, leaf_key_checks
 from demandkit.operators.findings import CheckResults, evaluate_checks, standard_report
-from demandkit.operators.intervals import valid_intervals
 from demandkit.operators.time_checks import missing_share_findings
 from demandkit.plans.loading import ensure_tables
 from demandkit.plans.quality_run import OUTPUT_TABLE
@@ -19,7 +17,6 @@ from demandkit.sources.schemas import REQUIRED_TABLES
 from demandkit.sources.warehouse import Warehouse
 
 DAILY_TABLES = ("sell_out", "stock")
-INTERVAL_COLUMNS = {"assort_matrix": ("start_dt", "end_dt"), "prices": ("period_start_dt", "period_end_dt")}
 
 # The required tables that a source table stands for.
 SOURCE_OF_REQUIRED = {
@@ -33,23 +30,6 @@ _RANGE_COLUMNS = (("prices", "price"), ("promos", "promo_price"), ("sell_out", "
 _KEY_TABLES = ("sell_out", "stock", "prices", *[dimension.table for dimension in DIMENSIONS])
 
 
-def leaf_key_checks(tables: Mapping[str, DataFrame], pairs: Iterable[tuple[str, str]]) -> list[KeyCheck]:
-    """A check on the shared leaf ids, and no other columns, for each pair that shares any."""
-    shared = {pair: shared_columns(tables[pair[0]], tables[pair[1]]) for pair in pairs}
-    keys = {pair: tuple(leaf for leaf in LEAF_IDS if leaf in columns) for pair, columns in shared.items()}
-    return [KeyCheck(*pair, leaves) for pair, leaves in keys.items() if leaves]
-
-
-def coverage_calendar(tables: Mapping[str, DataFrame], daily: Iterable[str], keys: tuple[str, ...]) -> Calendar:
-    """The days of some daily tables beside the days that listings and prices cover, from one shuffle."""
-    recorded = {name: recorded_days(tables[name], keys) for name in daily}
-    covered = {
-        name: covered_days(valid_intervals(tables[name], keys, start, end), keys)
-        for name, (start, end) in INTERVAL_COLUMNS.items()
-    }
-    return Calendar.of(recorded | covered, keys)
-
-
 def audit_warehouse(
     spark: SparkSession,
     data_dir: str,

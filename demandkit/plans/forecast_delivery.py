@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandkit.execution import spread, stash
 from demandkit.functions.columns import require_columns
 from demandkit.model import Dimension
 from demandkit.operators.frames import stack
@@ -17,7 +18,6 @@ from demandkit.operators.life_cycle import LifeCycle, deliverable
 from demandkit.operators.reconciliation import SplitCounts, SplitError, validate_split
 from demandkit.operators.screening import PUBLISHED, judge_forecast
 from demandkit.operators.splitting import disaccumulate, has_valid_interval
-from demandkit.session import spread, stash
 from demandkit.sources import schemas
 from demandkit.sources.versions import VersionedTable
 from demandkit.sources.warehouse import Warehouse

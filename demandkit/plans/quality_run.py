@@ -8,11 +8,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.execution import checkpoint, concurrently
 from demandkit.model import DIMENSIONS, Dimension
 from demandkit.operators.checks import Check, RangeCheck, TimeCheck, key_checks
 from demandkit.operators.findings import SkippedCheck, evaluate_checks, label_hierarchy_levels
 from demandkit.operators.reports import count_issues
-from demandkit.session import checkpoint, concurrently
 from demandkit.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

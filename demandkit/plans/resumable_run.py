@@ -86,7 +86,9 @@ class ResumableRun:
             attempt.failed |= {repr(skipped.check): skipped.reason for skipped in results.skipped}
             if completed := [name for name in names if name not in attempt.failed]:
                 named = results.numbered_findings().withColumn("check", pick("check_no", names))
-                self._findings.publish(named.drop("check_no"), attempt=attempt.number, completed=completed)
+                earlier = [version.name for version in self._findings.history()]
+                notes = {"attempt": attempt.number, "completed": completed, "builds_on": earlier}
+                self._findings.publish(named.drop("check_no"), **notes)
                 attempt.completed += completed
         except (PySparkException, Py4JJavaError) as error:
             if len(names) == 1:

@@ -13,68 +13,64 @@ from demandkit.model import LEAF_IDS, Dimension
 from demandkit.operators.corrections import is_deletion, latest_versions
 from demandkit.operators.frames import stack
 from demandkit.operators.screening import SALES_FLAGS, judge_sales
-from demandkit.session import concurrently
 from demandkit.sources.versions import PartitionedTable, VersionedTable
 
 SALES_KEY = (*LEAF_IDS, "period_dt")
 _TIE_BREAKERS = ("shipments_qty", "shipments_amount")
+_REJECTED = "rejected-"
 
 
 def _month_of(column: str) -> Column:
-    return F.expr(f"coalesce(string(year({column}) * 100 + month({column})), '0')")
+    """The month as a number like 202403, or 0 for null."""
+    return F.expr(f"coalesce(year({column}) * 100 + month({column}), 0)")
 
 
-def _months_in(rows: DataFrame, column: str) -> list[str]:
-    """The months that occur, oldest first, after the one that stands for null. The calendar bounds their number."""
-    return sorted((month for (month,) in rows.select(_month_of(column)).distinct().collect()), key=int)
+def _values_of(rows: DataFrame, monthly: Column) -> list:
+    """The sorted values of a column that has no more of them than the calendar has months."""
+    return sorted(value for (value,) in rows.select(monthly).distinct().collect())
 
 
 class SalesStore:
     """A stored table with one current row, in all its columns, per product, location, customer, channel and day.
 
     It is partitioned by the month of the sales day, and a merge rewrites only the months that its rows fall into.
-    Deletions are kept as hidden rows, so a late or repeated delivery cannot bring a deleted row back.
+    Deletions are kept as hidden rows, so a late or repeated delivery cannot bring a deleted row back. Rows with a null
+    in their key are quarantined in partitions of their own, in the same pass and the same commit.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._winners = PartitionedTable(spark, f"{folder}/sell_out_versions")
-        self._rejects = PartitionedTable(spark, f"{folder}/sell_out_rejects")
+        self._table = PartitionedTable(spark, f"{folder}/sell_out_versions")
 
     def merge(self, *deliveries: DataFrame) -> None:
         """Merge one or more deliveries in one step. Their order does not matter, and neither does a replay."""
         for delivery in deliveries:
             require_columns(delivery, [*SALES_KEY, *_TIE_BREAKERS, "modified_dttm", "delete_flg"], "A delivery")
         rows, keyless = stack(deliveries), any_null(SALES_KEY)
+        quarantine = F.concat(F.lit(_REJECTED), _month_of("modified_dttm").cast("string"))
+        partition = F.when(keyless, quarantine).otherwise(_month_of("period_dt").cast("string"))
+        if self._table.partitions():
+            rows = self._table.read(_values_of(rows, partition)).unionByName(rows)
 
-        def merge_winners() -> None:
-            candidates = self._with_stored(self._winners, rows.where(~keyless), "period_dt")
-            winners = latest_versions(candidates, SALES_KEY, _TIE_BREAKERS)
-            self._winners.replace(winners.withColumn("month", _month_of("period_dt")), "month")
-
-        def merge_rejects() -> None:
-            rejects = self._with_stored(self._rejects, rows.where(keyless), "modified_dttm").distinct()
-            self._rejects.replace(rejects.withColumn("month", _month_of("modified_dttm")), "month")
-
-        concurrently(rows.sparkSession, lambda task: task(), [merge_winners, merge_rejects])
+        # A row without a key competes only with its exact copies.
+        keyed = rows.withColumn("_keyless", F.when(keyless, F.struct(*rows.columns)))
+        winners = latest_versions(keyed, [*SALES_KEY, "_keyless"], _TIE_BREAKERS).drop("_keyless")
+        self._table.replace(winners.withColumn("month", partition), "month")
 
     def backfill(self, history: DataFrame, months_per_merge: int = 12) -> None:
         """Merge a history as its deliveries, one per month of ``modified_dttm`` and one for rows without that time."""
-        months = _months_in(history, "modified_dttm")
+        delivery = _month_of("modified_dttm")
+        months = _values_of(history, delivery)
         for first in range(0, max(len(months), 1), months_per_merge):
-            self.merge(history.where(_month_of("modified_dttm").isin(months[first : first + months_per_merge])))
+            self.merge(history.where(delivery.isin(months[first : first + months_per_merge])))
 
     def current(self) -> DataFrame:
         """The current rows."""
-        return self._winners.read().where(~is_deletion())
+        months = [name for name in self._table.partitions() if not name.startswith(_REJECTED)]
+        return self._table.read(months).where(~is_deletion())
 
     def quarantine(self) -> DataFrame:
         """The distinct rows that were turned away for a null in their key."""
-        return self._rejects.read()
-
-    @staticmethod
-    def _with_stored(table: PartitionedTable, rows: DataFrame, dated_by: str) -> DataFrame:
-        """The new rows together with the stored ones of the months they touch."""
-        return table.read(_months_in(rows, dated_by)).unionByName(rows) if table.partitions() else rows
+        return self._table.read(name for name in self._table.partitions() if name.startswith(_REJECTED))
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,19 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.model import HISTORY_END, HISTORY_START, LEAF_IDS, MARKET, OPEN_END_YEAR, PRODUCT_LOCATION
+from demandkit.model import (
+    HISTORY_END,
+    HISTORY_START,
+    INTERVAL_COLUMNS,
+    LEAF_IDS,
+    MARKET,
+    OPEN_END_YEAR,
+    PRODUCT_LOCATION,
+)
 from demandkit.operators import sales_checks, time_checks
-from demandkit.operators.calendars import Calendar, recorded_days, spanned_days
+from demandkit.operators.calendars import Calendar, coverage_calendar, recorded_days, spanned_days
 from demandkit.operators.frames import stack
 from demandkit.operators.intervals import clip, conflicting_overlaps, subtract_intervals, valid_intervals
-from demandkit.plans.audit import INTERVAL_COLUMNS, coverage_calendar
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = [

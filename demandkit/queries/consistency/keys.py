@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from demandkit.model import CUSTOMER, DIMENSIONS, LEAF_IDS, LOCATION, MARKET, PRODUCT, PRODUCT_LOCATION
 from demandkit.operators import keys
-from demandkit.operators.checks import key_checks
+from demandkit.operators.checks import key_checks, leaf_key_checks
 from demandkit.operators.findings import evaluate_checks
 from demandkit.operators.frames import in_column_order, stack_named
 from demandkit.operators.hierarchies import parent_conflicts
 from demandkit.operators.keys import ForeignKey
-from demandkit.plans.audit import leaf_key_checks
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = [

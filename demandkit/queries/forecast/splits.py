@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.execution import fresh_folder
 from demandkit.functions import periods
 from demandkit.functions.periods import MONDAY_WEEKS
 from demandkit.model import FORECAST_ATTRIBUTES, FORECAST_IDS, FORECAST_MEASURES, LOCATION, PRODUCT_LOCATION
@@ -17,7 +18,6 @@ from demandkit.operators.intervals import gaps_and_overlaps, valid_intervals
 from demandkit.operators.reconciliation import reconcile_volumes
 from demandkit.operators.splitting import END, START
 from demandkit.plans.forecast_delivery import FORECAST_OUTPUT, deliver_checked_forecast, deliver_forecast
-from demandkit.session import fresh_folder
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = [

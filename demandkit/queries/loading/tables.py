@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.execution import fresh_folder
 from demandkit.operators.frames import stack
 from demandkit.operators.screening import SALES_FLAGS
 from demandkit.plans.loading import load_hierarchies, load_typed_table
 from demandkit.plans.sales_store import SALES_KEY, SalesStore, quarantine_sales
-from demandkit.session import fresh_folder
 from demandkit.sources.schemas import DECLARED_TABLES
 from demandkit.sources.typed import apply_schema
 from demandkit.sources.warehouse import Warehouse

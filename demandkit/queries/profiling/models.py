@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.execution import fresh_folder, stash
+from demandkit.functions.periods import date_literal
 from demandkit.operators.anomalies import rank_anomalies, score_sales
-from demandkit.operators.intervals import date_literal
 from demandkit.operators.limits import learn_upper_limits, with_upper_limit
-from demandkit.session import fresh_folder, stash
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = ["learned_range_limits", "sell_out_anomaly_scores"]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.execution import fresh_folder
 from demandkit.model import DIMENSIONS, PRODUCT_LOCATION
 from demandkit.operators import findings, time_checks
 from demandkit.operators.calendars import Calendar
@@ -15,7 +16,6 @@ from demandkit.plans.audit import audit_warehouse
 from demandkit.plans.control_table import CONTROL_TABLE, checkable_tables, plan_checks, run_client_checks
 from demandkit.plans.ledger import loaded_before, merge_into_ledger
 from demandkit.plans.quality_run import STANDARD_RUN, QualityConfig, export_findings, run_quality_checks
-from demandkit.session import fresh_folder
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = [

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.execution import fresh_folder
 from demandkit.model import LEAF_IDS, SALES_MEASURES
 from demandkit.operators.checks import RangeCheck
-from demandkit.session import fresh_folder
 from demandkit.sources.schemas import DECLARED_TABLES
 from demandkit.sources.warehouse import Warehouse
 from demandkit.streaming import forecasts, monitors, stock_levels

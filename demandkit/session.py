@@ -1,41 +1,28 @@
-"""Spark session set-up, and intermediate storage that outlives any single executor."""
+"""The recommended Spark session."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from demandkit.sources.files import Folder
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 8
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split oversized join partitions, and join by hashing wherever a partition is measured to be small enough.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state grows with the history, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,77 +31,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session with the recommended settings. The library works with any other session too."""
     builder = SparkSession.builder.appName("demandkit").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors of the cluster share")
-    return _own_temporary_folder()
-
-
-@cache
-def _own_temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="demandkit-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it in the shared folder, for plans that use it several times."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
-
-
-def stash(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table, so that Spark plans later joins from its true size.
-
-    Loops need this. A checkpoint inherits the size estimate of its plan, and estimates multiply at every join.
-    """
-    path = fresh_folder(frame.sparkSession, "stash")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def stash_flagged(frame: DataFrame, flag: str) -> tuple[DataFrame, bool]:
-    """Like :func:`stash`, and also whether the boolean column ``flag`` is true in any row, without a further job."""
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "stash")
-    frame.write.partitionBy(flag).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).has(f"{flag}=true")
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a table with few partitions out to all cores, before a step that multiplies its rows."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
-
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
-    items = list(items)
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]

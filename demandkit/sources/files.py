@@ -35,6 +35,10 @@ class Folder:
             entries = self._system.listStatus(self._location)
             yield from (entry.getPath().getName() for entry in entries)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._system.getContentSummary(self._path_class(self.child(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path_class(self.child(name)))

@@ -107,11 +107,11 @@ class VersionedTable:
         self.commit(version, **notes)
         return self.read(version)
 
-    def superseded(self, in_use: Iterable[str] = ()) -> list[str]:
-        """The folders older than the current version, except the versions named in ``in_use``."""
-        current, names, kept = self.current(), self._version_names(), set(in_use)
+    def superseded(self) -> list[str]:
+        """The folders older than the current version, except those that its note ``builds_on`` names."""
+        current, names = self.current(), self._version_names()
         older = names[: names.index(current.name)] if current else []
-        return [self.folder.child(name) for name in older if name not in kept]
+        return [self.folder.child(name) for name in older if name not in current.notes.get("builds_on", ())]
 
     def _version_names(self) -> list[str]:
         return sorted(filter(_VERSION_NAME.fullmatch, self.folder.names()), key=lambda name: int(name[1:]))
@@ -149,25 +149,23 @@ class PartitionedTable:
         for entry in Folder(self._versions.spark, self._versions.location(version)).names():
             if entry.startswith(f"{column}="):
                 partitions[entry.removeprefix(f"{column}=")] = f"{version.name}/{entry}"
-        self._versions.commit(version, column=column, partitions=partitions)
-
-    def superseded(self) -> list[str]:
-        """The version folders that hold no current partition."""
-        return self._versions.superseded(folder.split("/")[0] for folder in self.partitions().values())
+        in_use = sorted({folder.partition("/")[0] for folder in partitions.values()})
+        self._versions.commit(version, column=column, partitions=partitions, builds_on=in_use)
 
 
 class KeyedTable:
     """A table with one row per key, for frequent small upserts such as those of a stream.
 
-    An upsert stores only the changed rows. Readers lay them over the last full snapshot, and a new snapshot is taken
-    once ``max_changes`` upserts have piled up. Storing the same changes twice in a row has no further effect.
+    An upsert stores only the changed rows, as a layer that readers put over the older ones. Beyond ``max_layers``, the
+    newest layers are folded together, but never into one much larger than themselves. The bulk of the table is thus
+    rewritten only once a good part of it has changed. Storing the same changes twice in a row has no further effect.
     """
 
     LIVE = "_live"
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = 8) -> None:
         self._versions = VersionedTable(spark, path)
-        self._max_changes = max_changes
+        self._max_layers = max_layers
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -177,40 +175,41 @@ class KeyedTable:
         """Store at most one row per key. Where the optional column ``LIVE`` is false, the key is withdrawn."""
         if self.LIVE not in changes.columns:
             changes = changes.withColumn(self.LIVE, F.lit(True))
-        layers = self._layers()
-        if 0 < len(layers) <= self._max_changes:
-            self._versions.publish(changes, keys=list(keys), snapshot=False)
-        else:
-            merged = self._overlay([changes, *map(self._versions.read, layers)], keys)
-            self._versions.publish(merged, keys=list(keys), snapshot=True)
+        kept, folded = self._layer_sizes(), {}
+        if len(kept) >= self._max_layers:
+            for name in list(kept):
+                if folded and kept[name] > 2 * sum(folded.values()):
+                    break
+                folded[name] = kept.pop(name)
+
+        rows = self._overlay([changes, *self._read_layers(folded, changes.schema)], keys)
+        version = self._versions.stage(rows if kept else rows.where(self.LIVE))
+        layers = {version.name: self._versions.folder.size_of(version.name), **kept}
+        self._versions.commit(version, keys=list(keys), layers=layers, builds_on=list(kept))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that match one of its rows on its (key) columns."""
-        keys = self._versions.require_current().notes["keys"]
-        frames = [self._versions.read(layer) for layer in self._layers()]
+        current = self._versions.require_current()
+        frames = self._read_layers(current.notes["layers"], current.schema)
         if only is not None:
             frames = [frame.join(only, only.columns, "left_semi") for frame in frames]
-        return self._overlay(frames, keys).drop(self.LIVE)
+        return self._overlay(frames, current.notes["keys"]).where(self.LIVE).drop(self.LIVE)
 
-    def superseded(self) -> list[str]:
-        """The version folders from before the last snapshot."""
-        return self._versions.superseded(layer.name for layer in self._layers())
-
-    def _layers(self) -> list[Version]:
-        layers = []
-        for version in self._versions.history():
-            layers.append(version)
-            if version.notes["snapshot"]:
-                break
-        return layers
-
-    def _overlay(self, newest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-        rows = newest_first[0]
-        if len(newest_first) > 1:
-            aged = [frame.withColumn("_age", F.lit(age)) for age, frame in enumerate(newest_first)]
-            newest = F.min_by(F.struct(*rows.columns), "_age").alias("_row")
-            rows = reduce(DataFrame.unionByName, aged).groupBy(*keys).agg(newest).select("_row.*")
-        return rows.where(self.LIVE)
+    def _layer_sizes(self) -> dict[str, int]:
+        """The bytes of each layer in use, newest first."""
+        current = self._versions.current()
+        return current.notes["layers"] if current else {}
+
+    def _read_layers(self, names: Iterable[str], schema: StructType) -> list[DataFrame]:
+        return [self._versions.read(Version(name, schema)) for name in names]
+
+    @staticmethod
+    def _overlay(newest_first: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        aged = [frame.withColumn("_age", F.lit(age)) for age, frame in enumerate(newest_first)]
+        newest = F.min_by(F.struct(*newest_first[0].columns), "_age").alias("_row")
+        return reduce(lambda newer, older: newer.unionByName(older), aged).groupBy(*keys).agg(newest).select("_row.*")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -219,6 +218,6 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     current = table.require_current()
     if "partitions" in current.notes:
         return PartitionedTable(spark, path).read()
-    if "snapshot" in current.notes:
+    if "layers" in current.notes:
         return KeyedTable(spark, path).read()
     return table.read(current)

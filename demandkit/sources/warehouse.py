@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.execution import concurrently
 from demandkit.model import DIMENSIONS, Dimension
-from demandkit.session import concurrently
 from demandkit.sources import csv_files
 from demandkit.sources.files import Folder
 from demandkit.sources.versions import MissingTableError, VersionedTable, read_stored

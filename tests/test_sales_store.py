@@ -27,7 +27,8 @@ def test_replays_change_nothing_and_only_touched_months_are_rewritten(spark, tab
     store.merge(winter)
     store.merge(table(SCHEMA, sale(2, 2, 6.0, 3, deleted=1)), table(SCHEMA, sale(3, 2, 1.0, 4)))
     folders = PartitionedTable(spark, tmp_path / "sell_out_versions").partitions()
-    assert folders == {"202401": "v000001/month=202401", "202402": "v000002/month=202402"}
+    versions = {month: folder.partition("/")[0] for month, folder in folders.items()}
+    assert versions == {"202401": "v000001", "202402": "v000002", "rejected-202402": "v000001"}
 
     store.merge(winter)
     assert bag(store.current()) == {sale(1, 1, 5.0, 1): 1, sale(3, 2, 1.0, 4): 1}

@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from demandkit.execution import shared_folder
 from demandkit.functions.columns import MissingColumnsError
 from demandkit.model import CUSTOMER
 from demandkit.plans.loading import describe_tables, ensure_tables, load_typed_table
-from demandkit.session import shared_folder
 from demandkit.sources.schemas import REQUIRED_TABLES
 from demandkit.sources.typed import apply_schema, typed_hierarchy
 from demandkit.sources.versions import KeyedTable, MissingTableError, PartitionedTable, VersionedTable
@@ -136,16 +136,19 @@ def test_partitions_are_replaced_one_by_one(spark, table, tmp_path):
     stored.replace(table(schema, (4, "b")), "part")
     stored.replace(table(schema, (5, "b")), "part", also_clear=["c"])
     assert set(bag(stored.read())) == {(1,), (5,)} and set(bag(stored.read(["a", "c"]))) == {(1,)}
-    assert [Path(folder).name for folder in stored.superseded()] == ["v000002"]
+    assert [Path(folder).name for folder in VersionedTable(spark, tmp_path).superseded()] == ["v000002"]
 
 
-def test_upserts_and_withdrawals_survive_a_snapshot(spark, table, tmp_path):
-    stored, expected = KeyedTable(spark, tmp_path, max_changes=2), {}
-    for step, (key, live) in enumerate([(1, True), (None, True), (1, False), (None, True), (1, True)]):
+@pytest.mark.parametrize("bulk", [2, 50_000])
+def test_upserts_and_withdrawals_survive_folding_and_leave_a_large_base_alone(spark, table, tmp_path, bulk):
+    stored, expected = KeyedTable(spark, tmp_path, max_layers=3), {0: -1, 1: -1}
+    stored.upsert(spark.range(bulk).selectExpr("int(id) AS key", "-1 AS step"), ["key"])
+    for step, (key, live) in enumerate([(0, False), (None, True), (1, False), (None, True), (1, True)]):
         stored.upsert(table(f"key int, step int, {KeyedTable.LIVE} boolean", (key, step, live)), ["key"])
         expected = {other: value for other, value in expected.items() if other != key} | ({key: step} if live else {})
-        assert dict(stored.read().collect()) == expected
-    assert len(stored.superseded()) == 3
+        assert dict(stored.read().where("key IS NULL OR key < 2").collect()) == expected
+    superseded = [Path(folder).name for folder in VersionedTable(spark, tmp_path).superseded()]
+    assert superseded and ("v000001" in superseded) == (bulk == 2)
 
 
 def test_a_cluster_must_name_its_shared_folder():
