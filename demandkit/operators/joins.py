@@ -31,9 +31,20 @@ def join_on(
     would reuse the partitioning of a right side that was just grouped by the same keys. Null-safe keys are hashed
     differently, so here both sides get a shuffle of their own and the split remains possible.
     """
+    aliases, equalities = _paired(keys)
+    return _join(left, right, aliases, " AND ".join(equalities), how, where)
+
+
+def _paired(keys: Sequence[str]) -> tuple[dict[str, str], list[str]]:
+    """Names for the right side's keys, and the conditions that they equal the left side's."""
     aliases = {key: f"_right_{number}" for number, key in enumerate(keys)}
-    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
-    condition = condition if where is None else condition & where
+    return aliases, [f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()]
+
+
+def _join(
+    left: DataFrame, right: DataFrame, aliases: dict[str, str], on: str, how: str, where: Column | None
+) -> DataFrame:
+    condition = F.expr(on) if where is None else F.expr(on) & where
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -47,26 +58,35 @@ def look_up(
 ) -> DataFrame:
     """:func:`join_on` for fact rows that cannot be aggregated first, against a table with few rows per key.
 
-    A table within Spark's broadcast limit is broadcast. Beyond it, the hot keys of ``rows`` are cut into slices, and
-    the table's rows for just those keys are copied to every slice. Finding the hot keys runs a small job at once; if
-    ``rows`` is costly to compute, pass a table with much the same keys, such as its source, as ``keyed_like``.
+    A table within Spark's broadcast limit is broadcast. Beyond it, both sides are shuffled and sorted by one number,
+    the fingerprint of their keys, which is much faster than by several columns; the keys are then compared exactly.
 
-    A row's slice follows from the partition it is in, so a task that is run again sends its rows the same way.
+    The hot keys of ``rows`` are cut into slices, and the table's rows for just those keys are copied to every slice. A
+    row's slice follows from the partition it is in, so a task that is run again sends its rows the same way. Finding
+    the hot keys runs a small job at once; if ``rows`` is costly to compute, pass a table with much the same keys, such
+    as its source, as ``keyed_like``.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, where)
     probed = rows if keyed_like is None else keyed_like
+    row_types, table_types = column_types(rows), column_types(table)
     # Equal keys have equal fingerprints only if their types are equal too.
-    comparable = all(column_types(rows)[key] == column_types(table)[key] for key in keys)
-    hot = _slices_by_fingerprint(probed, keys) if comparable and not fits_broadcast(probed) else {}
-    if not hot:
+    if fits_broadcast(probed) or any(row_types[key.lower()] != table_types[key.lower()] for key in keys):
         return join_on(rows, table, keys, how, where)
 
-    slice_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    slices = F.coalesce(F.try_element_at(slice_counts, fingerprint(keys)), F.lit(1))
-    sliced = rows.withColumn("_slice", F.spark_partition_id() % slices)
-    copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_on(sliced, copied, [*keys, "_slice"], how, where).drop("_slice")
+    row_route = table_route = fingerprint(keys)
+    if hot := _slices_by_fingerprint(probed, keys):
+        slice_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        slices = F.coalesce(F.try_element_at(slice_counts, fingerprint(keys)), F.lit(1))
+        table = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        row_route = row_route.bitwiseXOR(F.spark_partition_id() % slices)
+        table_route = table_route.bitwiseXOR(F.col("_slice"))
+
+    aliases, equalities = _paired(keys)
+    # Inside ``least``, the comparisons filter the matches and are not taken for further keys to sort by.
+    on = f"_route = _table_route AND least(true, {', '.join(equalities)})"
+    routed = rows.withColumn("_route", row_route), table.withColumn("_table_route", table_route)
+    return _join(*routed, aliases, on, how, where).drop("_route", "_table_route", "_slice")
 
 
 def _slices_by_fingerprint(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -45,11 +45,16 @@ class LifeCycle:
     customer: Stage | None = None
 
     @classmethod
-    def from_tables(cls, product_life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> LifeCycle:
-        """The standard stages. The customer stage also looks after the channel through which a customer buys."""
+    def from_tables(
+        cls, product_life: DataFrame, hierarchies: Mapping[Dimension, DataFrame], forecast: DataFrame | None = None
+    ) -> LifeCycle:
+        """The standard stages. The customer stage also looks after the channel through which a customer buys.
+
+        Given the source ``forecast``, later stages find its hot keys there, without running the earlier ones twice.
+        """
 
         def closures(pieces: DataFrame, dimension: Dimension) -> DataFrame:
-            return withhold_closed_days(pieces, dimension, hierarchies[dimension])
+            return withhold_closed_days(pieces, dimension, hierarchies[dimension], keyed_like=forecast)
 
         return cls(
             product=lambda pieces: apply_product_life(pieces, product_life, hierarchies),
@@ -93,11 +98,14 @@ def deliverable(pieces: DataFrame) -> DataFrame:
     return pieces.where(_status(pieces).isin(*DELIVERABLE_STATUSES))
 
 
-def withhold_closed_days(pieces: DataFrame, dimension: Dimension, hierarchy: DataFrame) -> DataFrame:
+def withhold_closed_days(
+    pieces: DataFrame, dimension: Dimension, hierarchy: DataFrame, keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Cut off the days before a member opens and after it closes, as rows with the status ``{dimension}_closed``."""
-    limits = opening_days(dimension, hierarchy).withColumnRenamed(dimension.leaf, "_member")
+    limits = opening_days(dimension, hierarchy).withColumnRenamed(dimension.leaf, dimension.forecast_column)
     pieces = pieces.withColumn(STATUS, _status(pieces))
-    applies = (F.col(dimension.forecast_column) == F.col("_member")) & F.col(STATUS).isin(*DELIVERABLE_STATUSES)
+    still_sold = F.col(STATUS).isin(*DELIVERABLE_STATUSES)
+    limited = look_up(pieces, limits, [dimension.forecast_column], "left", still_sold, keyed_like)
 
     opens, closes = F.greatest(START, "open_dt"), F.least(END, "close_dt")
     parts = [
@@ -105,7 +113,7 @@ def withhold_closed_days(pieces: DataFrame, dimension: Dimension, hierarchy: Dat
         {PIECE_START: opens, PIECE_END: closes, "_open": True},
         {PIECE_START: F.greatest(opens, F.date_add(closes, 1)), PIECE_END: F.col(END), "_open": False},
     ]
-    cut = pieces.join(limits, applies, "left").select(*pieces.columns, one_row_each(parts))
+    cut = limited.select(*pieces.columns, one_row_each(parts))
     labelled = cut.withColumn(STATUS, F.when(F.col("_open"), F.col(STATUS)).otherwise(f"{dimension.name}_closed"))
     return allocate_by_days(labelled.where(f"{PIECE_START} <= {PIECE_END}").drop("_open"))
 

@@ -25,7 +25,7 @@ def _adjusted_pieces(spark: SparkSession, data_dir: str, level: str) -> DataFram
     """The stages and the split both share volume by days, so their order is free; before the split, rows are fewer."""
     source = Warehouse(spark, data_dir)
     forecast, life = source.tables("forecast", "product_life").values()
-    stages = LifeCycle.from_tables(life, source.hierarchies())
+    stages = LifeCycle.from_tables(life, source.hierarchies(), forecast)
     return disaccumulate(stages.apply(forecast.where(has_valid_interval())), level)
 
 
