@@ -15,7 +15,7 @@ from demandkit.operators.calendars import BLOCK, DAYS, MISSING, recorded_days, u
 from demandkit.operators.frames import one_row_each, stack
 from demandkit.operators.hierarchies import lift_to_level
 from demandkit.operators.intervals import merge_intervals, valid_intervals
-from demandkit.operators.joins import join_on, look_up
+from demandkit.operators.joins import look_up
 from demandkit.operators.splitting import END, PIECE_START, START, disaccumulate, split_intervals
 
 _GROUP = PRODUCT.forecast_column
@@ -127,7 +127,7 @@ def blend_weights(scored: DataFrame, by: str = "segment_name", min_rows: int = 3
         "(ma * vv - va * vm) / determinant AS ml_weight",
     )
     return (
-        join_on(rows, weights, [by])
+        look_up(rows, stash(weights), [by])
         .groupBy(*weights.columns)
         .agg(
             F.expr("sqrt(avg(pow(a - vf_weight * v - ml_weight * m, 2))) AS blend_rmse"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.functions.columns import any_null
 from demandkit.model import PRODUCT_LOCATION
 from demandkit.operators.corrections import is_deletion, latest_versions
@@ -46,15 +47,16 @@ def keep_stock_levels(stock: DataFrame, destination: Destination) -> LiveTable:
 def _changed_levels(changed: DataFrame, days: KeyedTable, levels: KeyedTable) -> DataFrame:
     """The new level of every pair with a changed day.
 
-    It is the latest of the changed days and the stored level. Only a deletion can bring an earlier day back, so the
-    stored history is searched only for the pairs that have one in this batch.
+    It is the latest of the changed days and the stored level. An earlier day can come back only if the stored level's
+    own day was deleted, so the history is searched just for those pairs, and not at all in a batch without any.
     """
     candidates = [changed]
     if levels.exists():
-        candidates.append(levels.read(only=changed.select(*_PAIR).distinct()).join(changed, _DAY, "left_anti"))
-        with_deletions = changed.where(f"NOT {KeyedTable.LIVE}").select(*_PAIR)
-        if not with_deletions.isEmpty():
-            candidates.append(days.read(only=with_deletions.distinct()))
+        stored = levels.read(only=changed.select(*_PAIR).distinct())
+        candidates.append(stored.join(changed, _DAY, "left_anti"))
+        deleted = stash(stored.join(changed.where(f"NOT {KeyedTable.LIVE}"), _DAY, "left_semi").select(*_PAIR))
+        if not deleted.isEmpty():
+            candidates.append(days.read(only=deleted))
     remaining = F.when(F.coalesce(KeyedTable.LIVE, F.lit(True)), F.struct(*_READING))
     latest = stack(candidates).groupBy(*_PAIR).agg(F.max(remaining).alias("_latest"))
     return latest.select(*_PAIR, "_latest.*", F.isnotnull("_latest").alias(KeyedTable.LIVE))

@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import shutil
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -18,8 +19,9 @@ from demandkit.plans.audit import audit_warehouse
 from demandkit.plans.ledger import merge_into_ledger
 from demandkit.plans.quality_run import QualityConfig, run_quality_checks
 from demandkit.plans.resumable_run import ResumableRun
+from demandkit.queries.quality.reports import findings_summary
 from demandkit.queries.quality.runs import run_checks
-from demandkit.sources.versions import VersionedTable
+from demandkit.sources.versions import MissingTableError, VersionedTable
 from demandkit.sources.warehouse import Warehouse
 from tests.comparison import bag
 
@@ -158,10 +160,18 @@ def test_a_run_does_only_configured_stages_and_a_rerun_replaces_its_export(spark
     assert list(csv.reader(export.read_text().splitlines())) == [second.findings.columns]
 
 
+def test_a_report_on_missing_tables_fails_instead_of_looking_clean(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        findings_summary(spark, str(tmp_path))
+
+
 def test_the_audit_completes_its_own_store_and_takes_parameters(spark, sample_dir, tmp_path):
     parameters = {"range_threshold": 1, "time_threshold": 100, "time_level": "M"}
-    report = audit_warehouse(spark, sample_dir, tmp_path, **parameters).collect()
-    assert len(Warehouse(spark, tmp_path)) == 10 and "in_sales" in Warehouse(spark, tmp_path)
+    without_channels = shutil.copytree(sample_dir, tmp_path / "source", ignore=shutil.ignore_patterns("channel_dim*"))
+    report = audit_warehouse(spark, without_channels, tmp_path / "store", **parameters).collect()
+    stored = set(Warehouse(spark, tmp_path / "store"))
+    assert len(stored) == 11 and {"in_sales", "in_distr_channel", "data_quality_output"} < stored
+    assert "prices && channel_dim" in {row.input_table for row in report}
     assert {(row.warning_type, row.input_value) for row in report} == {("val_range", 1), ("cross_consistency", None)}
     assert {row.period_dt.day for row in report if row.period_dt} == {1}
 
