@@ -6,35 +6,24 @@ changes and says in ``life_cycle`` what became of each part. :func:`deliverable`
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import concurrently, stash
-from demandkit.functions.periods import date_literal
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
-from demandkit.model import CHANNEL, CUSTOMER, FORECAST_IDS, FORECAST_MEASURES, LOCATION, MARKET, PRODUCT, Dimension
-from demandkit.operators.frames import one_row_each, stack
-from demandkit.operators.hierarchies import match_scopes
-from demandkit.operators.intervals import FOREVER, depth_timeline, merge_intervals, valid_intervals
-from demandkit.operators.joins import join_on, look_up
+from demandkit.model import CHANNEL, CUSTOMER, FORECAST_IDS, FORECAST_MEASURES, LOCATION, Dimension
+from demandkit.operators.frames import one_row_each
+from demandkit.operators.joins import look_up
+from demandkit.operators.product_life import GROUP, SERIES, volume_plan
 from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days
-from demandkit.operators.succession import heirs
 
 Stage = Callable[[DataFrame], DataFrame]
 
 STATUS = "life_cycle"
 DELIVERABLE_STATUSES = ("active", "inherited")
 
-BLOCKED = "blocked"
-END_OF_LIFE = "end-of-life"
-
-_GROUP = PRODUCT.forecast_column
-_SERIES = [_GROUP, *[dimension.leaf for dimension in MARKET]]
-
 
 @dataclass(frozen=True)
 class LifeCycle:
@@ -74,14 +63,6 @@ class LifeCycle:
         return pieces
 
 
-def stop_periods(life: DataFrame) -> DataFrame:
-    """The blocked and end-of-life periods per product and scope, merged, with ``period_type`` normalised."""
-    rule = [PRODUCT.leaf, *[dimension.node for dimension in MARKET], "period_type"]
-    typed = life.withColumn("period_type", F.lower(F.trim("period_type")))
-    stops = typed.where(F.col("period_type").isin(BLOCKED, END_OF_LIFE) & F.col(PRODUCT.leaf).isNotNull())
-    return stash(merge_intervals(valid_intervals(stops, rule, "period_start_dt", "period_end_dt"), rule))
-
-
 def opening_days(dimension: Dimension, hierarchy: DataFrame) -> DataFrame:
     """Each leaf with ``open_dt`` and ``close_dt``. Null means no limit: nothing readable was given, or an open end."""
     types = dict(hierarchy.select("open_dttm", "close_dttm").dtypes)
@@ -121,82 +102,18 @@ def withhold_closed_days(
 def apply_product_life(pieces: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Withhold the volume of blocked products and hand that of retired products to their successors.
 
-    A forecast is made for a product group, so each of the group's products is taken to carry an equal part of it. On
-    a day, and in a scope, in which a product is
-
-    * at its end of life, its part goes to the groups of the products at the ends of its successor chains, by relation
-      share (``inherited``). It is ``discontinued`` if there is no heir, or the heir is unknown or retired too, and
-      ``blocked`` while the heir is;
-    * merely blocked, its part is withheld (``blocked``).
-
-    The rest stays ``active``. ``source_product_lvl_id6`` names the group for which the volume was forecast.
+    ``operators.product_life`` has the rules. ``source_product_lvl_id6`` names the group that a row was forecast for.
     """
-    plan = _product_plan(pieces.select(*FORECAST_IDS).distinct().toDF(*_SERIES), life, hierarchies)
-    plan = plan.withColumnsRenamed(dict(zip(_SERIES, FORECAST_IDS)))
-    applies = F.expr(f"first_dt <= {END} AND last_dt >= {START}") & _status(pieces).isin(*DELIVERABLE_STATUSES)
+    plan = volume_plan(pieces.select(*FORECAST_IDS).distinct().toDF(*SERIES), life, hierarchies)
+    plan = plan.toDF(*FORECAST_IDS, "_first", "_last", "_status", "_heir_group", "_part")
+    applies = F.expr(f"_first <= {END} AND _last >= {START}") & _status(pieces).isin(*DELIVERABLE_STATUSES)
     changes = {
-        PIECE_START: F.greatest(START, "first_dt"),
-        PIECE_END: F.least(END, "last_dt"),
+        PIECE_START: F.greatest(START, "_first"),
+        PIECE_END: F.least(END, "_last"),
         STATUS: F.coalesce("_status", _status(pieces)),
-        f"source_{_GROUP}": F.col(_GROUP),
-        _GROUP: F.coalesce("_heir_group", _GROUP),
+        f"source_{GROUP}": F.col(GROUP),
+        GROUP: F.coalesce("_heir_group", GROUP),
         **{measure: F.expr(f"{measure} * coalesce(_part, 1)") for measure in FORECAST_MEASURES},
     }
     parts = look_up(pieces, plan, FORECAST_IDS, "left", applies).withColumns(changes)
-    return allocate_by_days(parts.drop("first_dt", "last_dt", "_status", "_heir_group", "_part"))
-
-
-def _product_plan(series: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """For each series that a stop touches: stretches whose ``_part`` adds up to 1 on every day."""
-    market = {dimension: hierarchies[dimension] for dimension in MARKET}
-    members = hierarchies[PRODUCT].select(PRODUCT.leaf, _GROUP).dropna()
-    rules = stop_periods(life)
-
-    def own_stops() -> DataFrame:
-        matched = stash(match_scopes(series, rules.join(members, PRODUCT.leaf), [_GROUP], market))
-        return stash(depth_timeline(_by_type(matched), [*_SERIES, PRODUCT.leaf]).where("retired + blocked > 0"))
-
-    stopped, shares = concurrently(series.sparkSession, lambda task: task(), [own_stops, lambda: heirs(life)])
-    heir_groups = shares.join(members.toDF("heir_id", "_heir_group"), "heir_id", "left")
-
-    # Volume is counted in products first. What stays active is the group's size less its stopped products; an interval
-    # over all time makes that count exist on every day, also before the first stop and after the last.
-    stretch = [*_SERIES, "first_dt", "last_dt"]
-    held = stopped.where("retired = 0").selectExpr(*stretch, "'blocked' AS _status", "1D AS _products")
-    handed = _hand_over(stopped.where("retired > 0"), heir_groups, rules, market)
-    all_time = stopped.select(*_SERIES, date_literal(dt.date.min), date_literal(FOREVER)).toDF(*stretch)
-    counted = depth_timeline({"stopped": stopped, "all_time": all_time}, _SERIES)
-    moves = stack([held, handed, counted.selectExpr(*stretch, "'active' AS _status", "-stopped AS _products")])
-
-    totals = moves.groupBy(*stretch, "_status", "_heir_group").agg(F.sum("_products").alias("_products"))
-    sizes = members.groupBy(_GROUP).agg(F.count("*").alias("_size"))
-    part = "(_products + if(_status = 'active', _size, 0)) / _size AS _part"
-    return join_on(totals, sizes, [_GROUP]).selectExpr(*stretch, "_status", "_heir_group", part).where("_part > 0")
-
-
-def _by_type(periods: DataFrame) -> dict[str, DataFrame]:
-    kind = F.col("period_type")
-    return {"retired": periods.where(kind == END_OF_LIFE), "blocked": periods.where(kind == BLOCKED)}
-
-
-def _hand_over(
-    retired: DataFrame, heir_groups: DataFrame, rules: DataFrame, market: Mapping[Dimension, DataFrame]
-) -> DataFrame:
-    """What becomes of each retired product's part, in stretches, measured in ``_products``."""
-    route = [*_SERIES, PRODUCT.leaf, "heir_id", "_heir_group", "share"]
-    offered = stash(retired.join(heir_groups, PRODUCT.leaf, "left").select(*route, "first_dt", "last_dt"))
-    heir_rules = rules.withColumnRenamed(PRODUCT.leaf, "heir_id")
-    heir_stops = stash(match_scopes(offered.select(*route), heir_rules, ["heir_id"], market))
-    status = F.expr(
-        "CASE WHEN _heir_group IS NULL OR retired > 0 THEN 'discontinued' WHEN blocked > 0 THEN 'blocked' "
-        "ELSE 'inherited' END"
-    )
-    stretches = depth_timeline({"offered": offered, **_by_type(heir_stops)}, route).where("offered > 0")
-    return stretches.withColumn("_status", status).selectExpr(
-        *_SERIES,
-        "first_dt",
-        "last_dt",
-        "_status",
-        "if(_status = 'inherited', _heir_group, NULL) AS _heir_group",
-        "coalesce(share, 1) AS _products",
-    )
+    return allocate_by_days(parts.drop(*plan.drop(*FORECAST_IDS).columns))

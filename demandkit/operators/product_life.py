@@ -1,0 +1,119 @@
+"""What blocked and retired products mean for a forecast that was made for their product groups.
+
+Each product of a group is taken to carry an equal part of the group's volume. On a day, and in a scope, in which a
+product is
+
+* at its end of life, its part goes to the successors that the periods then in force name, by relation share. If such a
+  successor has retired too, its portion goes on to the ends of its own successor chains;
+* merely blocked, its part is withheld.
+
+A handed-over part is ``inherited`` by the heir's group. It is ``blocked`` while the heir is, and ``discontinued`` if
+there is no heir, or the heir is unknown or retired. Everything else stays ``active``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from demandkit.execution import concurrently, stash
+from demandkit.functions.periods import date_literal
+from demandkit.model import MARKET, PRODUCT, Dimension
+from demandkit.operators.frames import stack
+from demandkit.operators.hierarchies import match_scopes
+from demandkit.operators.intervals import FOREVER, depth_timeline, merge_intervals, valid_intervals
+from demandkit.operators.joins import join_on
+from demandkit.operators.succession import heirs
+
+BLOCKED = "blocked"
+END_OF_LIFE = "end-of-life"
+
+GROUP = PRODUCT.forecast_column
+SERIES = [GROUP, *[dimension.leaf for dimension in MARKET]]
+_STRETCH = [*SERIES, "first_dt", "last_dt"]
+
+
+def stop_periods(life: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The blocked and end-of-life periods per product, scope and ``details``, merged, with a normalised type."""
+    rule = [PRODUCT.leaf, *[dimension.node for dimension in MARKET], "period_type", *details]
+    typed = life.withColumn("period_type", F.lower(F.trim("period_type")))
+    stops = typed.where(F.col("period_type").isin(BLOCKED, END_OF_LIFE) & F.col(PRODUCT.leaf).isNotNull())
+    return stash(merge_intervals(valid_intervals(stops, rule, "period_start_dt", "period_end_dt"), rule))
+
+
+def volume_plan(series: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """What becomes of the volume of each of the distinct ``SERIES`` that a stop touches.
+
+    Each row is a stretch of days with a ``status``, the ``heir_group`` if inherited, and the ``part`` of the volume
+    concerned. A series' parts add up to 1 on every day.
+    """
+    market = {dimension: hierarchies[dimension] for dimension in MARKET}
+    members = hierarchies[PRODUCT].select(PRODUCT.leaf, GROUP).dropna()
+    rules = stop_periods(life, details=["product_successor_id", "relation_share"])
+
+    def first_handover() -> tuple[DataFrame, DataFrame]:
+        periods = stash(match_scopes(series, rules.join(members, PRODUCT.leaf), [GROUP], market))
+        stops = stash(depth_timeline(_by_type(periods), [*SERIES, PRODUCT.leaf]).where("retired + blocked > 0"))
+        return stops, stash(_with_heir_state(_to_successors(stops.where("retired > 0"), periods), rules, market))
+
+    tasks = [first_handover, lambda: heirs(life).toDF("via_id", "heir_id", "further_share")]
+    (stopped, handed), chain_ends = concurrently(series.sparkSession, lambda task: task(), tasks)
+
+    refused = handed.where("retired > 0").withColumnRenamed("heir_id", "via_id").drop("retired", "blocked")
+    share = F.expr("share * coalesce(further_share, 1)")
+    offered_on = refused.join(chain_ends, "via_id", "left").withColumn("share", share).drop("further_share")
+    handed_on = _with_heir_state(offered_on, rules, market)
+
+    withheld = stopped.where("retired = 0").selectExpr(*_STRETCH, "'blocked' AS status", "1D AS share")
+    moves = stack([withheld, _outcomes(stack([handed.where("retired = 0"), handed_on]), members), _shortfall(stopped)])
+    totals = moves.groupBy(*_STRETCH, "status", "heir_group").agg(F.sum("share").alias("products"))
+    sizes = members.groupBy(GROUP).agg(F.count("*").alias("size"))
+    part = "(products + if(status = 'active', size, 0)) / size AS part"
+    return join_on(totals, sizes, [GROUP]).selectExpr(*_STRETCH, "status", "heir_group", part).where("part > 0")
+
+
+def _by_type(periods: DataFrame) -> dict[str, DataFrame]:
+    kind = F.col("period_type")
+    return {"retired": periods.where(kind == END_OF_LIFE), "blocked": periods.where(kind == BLOCKED)}
+
+
+def _to_successors(retired: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each retired stretch once per successor in force (``heir_id``), with its ``share``; with null if none is."""
+    product = [*SERIES, PRODUCT.leaf]
+    named = periods.where(F.col("period_type") == END_OF_LIFE).selectExpr(
+        *product, "first_dt AS _from", "last_dt AS _to", "product_successor_id AS heir_id", "relation_share"
+    )
+    weights = (
+        join_on(retired, named.where("heir_id IS NOT NULL"), product, "left", F.expr("first_dt BETWEEN _from AND _to"))
+        .groupBy(*product, "first_dt", "last_dt", "heir_id")
+        .agg(F.expr("coalesce(max(relation_share) FILTER (WHERE relation_share > 0), 1) AS share"))
+    )
+    return weights.withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy(*product, "first_dt")))
+
+
+def _with_heir_state(offers: DataFrame, rules: DataFrame, market: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Cut offers of volume wherever the heir's own state changes, adding its ``retired`` and ``blocked`` periods."""
+    offers = stash(offers)
+    route = offers.drop("first_dt", "last_dt")
+    periods = stash(match_scopes(route, rules.withColumnRenamed(PRODUCT.leaf, "heir_id"), ["heir_id"], market))
+    return depth_timeline({"offered": offers, **_by_type(periods)}, route.columns).where("offered > 0").drop("offered")
+
+
+def _outcomes(offers: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``status`` and ``heir_group`` of offers that go no further."""
+    status = F.expr(
+        "CASE WHEN heir_group IS NULL OR retired > 0 THEN 'discontinued' WHEN blocked > 0 THEN 'blocked' "
+        "ELSE 'inherited' END"
+    )
+    judged = offers.join(members.toDF("heir_id", "heir_group"), "heir_id", "left").withColumn("status", status)
+    return judged.selectExpr(*_STRETCH, "status", "if(status = 'inherited', heir_group, NULL) AS heir_group", "share")
+
+
+def _shortfall(stopped: DataFrame) -> DataFrame:
+    """Minus the number of a series' stopped products, on every day, also before its first stop and after its last."""
+    all_time = stopped.select(*SERIES, date_literal(dt.date.min), date_literal(FOREVER)).toDF(*_STRETCH)
+    counted = depth_timeline({"stopped": stopped, "all_time": all_time}, SERIES)
+    return counted.selectExpr(*_STRETCH, "'active' AS status", "-stopped AS share")

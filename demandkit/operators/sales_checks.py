@@ -14,7 +14,8 @@ from demandkit.operators.frames import stack_named
 from demandkit.operators.hierarchies import match_scopes
 from demandkit.operators.intervals import covers, merge_intervals, valid_intervals, value_in_force
 from demandkit.operators.joins import join_on, look_up
-from demandkit.operators.life_cycle import opening_days, stop_periods
+from demandkit.operators.life_cycle import opening_days
+from demandkit.operators.product_life import stop_periods
 
 
 def promotion_problems(sales: DataFrame, promos: DataFrame) -> DataFrame:

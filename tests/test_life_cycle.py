@@ -6,8 +6,8 @@ from functools import cache
 
 import pytest
 
-from demandkit.model import FORECAST_IDS, LOCATION, MARKET
-from demandkit.operators.life_cycle import withhold_closed_days
+from demandkit.model import FORECAST_IDS, LOCATION, MARKET, PRODUCT
+from demandkit.operators.life_cycle import apply_product_life, withhold_closed_days
 from demandkit.queries.catalogue import equivalent_sql
 from demandkit.queries.forecast.life_cycles import life_cycle_bridge, life_cycle_stages
 from demandkit.sources import schemas
@@ -36,19 +36,31 @@ class DayByDay:
         for link in rows(equivalent_sql("successor_links")):
             if (link["target"], link["source"]) not in reaches:
                 self.links[link["source"]][link["target"]] = link["weight"]
-        self.states = cache(self._states)
+        self.in_force = cache(self._in_force)
 
-    def _states(self, product, market, day):
-        return {
-            rule["period_type"].strip().lower()
+    def _in_force(self, kind, product, market, day):
+        return [
+            rule
             for rule in self.rules
-            if rule["product_id"] == product
+            if (rule["period_type"].strip().lower(), rule["product_id"]) == (kind, product)
             and rule["period_start_dt"] <= day <= (rule["period_end_dt"] or dt.date.max)
             and all(
                 rule[each.node] in [None, leaf, *self.ancestors.get((each, leaf), [])]
                 for each, leaf in zip(MARKET, market)
             )
-        }
+        ]
+
+    def receivers(self, product, part, market, day):
+        shares = defaultdict(list)
+        for rule in self.in_force("end-of-life", product, market, day):
+            shares[rule["product_successor_id"]].append(max(rule["relation_share"] or 0, 0))
+        weights = {successor: max(given) or 1 for successor, given in shares.items() if successor is not None}
+        if not weights:
+            yield None, part
+        for successor, weight in weights.items():
+            share = part * weight / sum(weights.values())
+            passes_on = self.links[successor] and self.in_force("end-of-life", successor, market, day)
+            yield from self.heirs(successor, share) if passes_on else [(successor, share)]
 
     def heirs(self, product, share):
         for successor, weight in self.links[product].items():
@@ -60,14 +72,14 @@ class DayByDay:
         if not products:
             yield group, "active", 1
         for product in products:
-            states, part = self.states(product, market, day), 1 / len(products)
-            if "end-of-life" not in states:
-                yield group, "blocked" if "blocked" in states else "active", part
+            part = 1 / len(products)
+            if not self.in_force("end-of-life", product, market, day):
+                yield group, "blocked" if self.in_force("blocked", product, market, day) else "active", part
                 continue
-            for heir, share in list(self.heirs(product, part)) or [(None, part)]:
-                if heir not in self.groups or "end-of-life" in self.states(heir, market, day):
+            for heir, share in self.receivers(product, part, market, day):
+                if heir not in self.groups or self.in_force("end-of-life", heir, market, day):
                     yield group, "discontinued", share
-                elif "blocked" in self.states(heir, market, day):
+                elif self.in_force("blocked", heir, market, day):
                     yield group, "blocked", share
                 else:
                     yield self.groups[heir], "inherited", share
@@ -121,6 +133,26 @@ def test_the_bridge_accounts_for_all_volume(spark, sample_dir, expected):
     assert {(row.month_start, row.life_cycle): row.hybrid_forecast_value for row in bridge} == pytest.approx(monthly)
 
 
+def test_a_successor_keeps_the_volume_until_it_retires_itself(table):
+    def january(day):
+        return dt.date(2024, 1, day)
+
+    hierarchies = {each: table(f"{each.leaf} bigint, {each.node}1 bigint", (1, 100)) for each in MARKET}
+    hierarchies[PRODUCT] = table("product_id bigint, product_lvl_id6 bigint", (1, 10), (2, 20), (3, 30), (4, 40))
+    life = table(
+        schemas.life_cycle_schema(PRODUCT),
+        (1, 100, None, None, january(3), None, 2, 0.5, "End-of-life"),
+        (1, 999, None, None, january(3), None, 4, 0.5, "End-of-life"),
+        (2, None, None, None, january(6), None, 3, 1.0, "End-of-life"),
+        (3, None, 1, None, january(7), january(7), None, None, "Blocked"),
+    )
+    week = table(schemas.FORECAST, (10, 1, 1, 1, january(1), january(7), "s", 7.0, 0, "new", 7.0, 7.0))
+    adjusted = apply_product_life(week, life, hierarchies)
+    parts = adjusted.selectExpr("day(period_dt)", "life_cycle", "product_lvl_id6", "vf_forecast_value")
+    expected = [(1, "active", 10, 2), (3, "inherited", 20, 3), (6, "inherited", 30, 1), (7, "blocked", 10, 1)]
+    assert sorted(parts.collect()) == expected
+
+
 def test_a_week_is_cut_at_opening_and_closing(table):
     days = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
     week = [(1, location, 1, 1, *days, "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]

@@ -115,6 +115,18 @@ def test_results_are_the_same_when_hot_keys_are_sliced(spark, configure, monkeyp
     assert_matches_sql(QUERIES[name](spark, messy_dir), equivalent_sql(name), messy_dir)
 
 
+def test_sliced_and_numbered_rows_are_the_same_after_shuffle_output_is_lost(spark, configure):
+    configure({**NO_BROADCASTS, "spark.sql.shuffle.partitions": "12"})
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(pmod(id, 3) = 0, 7, id) AS key")
+    numbered = number_rows(rows, ascending(["key"]))
+    result = look_up(numbered, spark.range(20_000).selectExpr("id AS key", "-id AS value"), ["key"], "left")
+    before = bag(result)
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(result) == before and before.total() == 30_000
+
+
 def test_a_hot_key_shrinks_to_a_few_calendar_rows(spark):
     sales = spark.range(200_000).selectExpr("1 AS key", "date_add(DATE '2024-01-01', int(pmod(id, 366))) AS period_dt")
     assert Calendar.of_facts({"sales": sales}, ["key"]).frame.count() <= 7
