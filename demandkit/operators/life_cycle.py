@@ -104,7 +104,8 @@ def apply_product_life(pieces: DataFrame, life: DataFrame, hierarchies: Mapping[
 
     ``operators.product_life`` has the rules. ``source_product_lvl_id6`` names the group that a row was forecast for.
     """
-    plan = volume_plan(pieces.select(*FORECAST_IDS).distinct().toDF(*SERIES), life, hierarchies)
+    series = pieces.groupBy(*FORECAST_IDS).agg(F.min(START), F.max(END)).toDF(*SERIES, "first_dt", "last_dt")
+    plan = volume_plan(series, life, hierarchies)
     plan = plan.toDF(*FORECAST_IDS, "_first", "_last", "_status", "_heir_group", "_part")
     applies = F.expr(f"_first <= {END} AND _last >= {START}") & _status(pieces).isin(*DELIVERABLE_STATUSES)
     changes = {

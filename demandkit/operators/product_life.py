@@ -45,7 +45,7 @@ def stop_periods(life: DataFrame, details: Sequence[str] = ()) -> DataFrame:
 
 
 def volume_plan(series: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """What becomes of the volume of each of the distinct ``SERIES`` that a stop touches.
+    """What becomes of the volume of those series that a stop touches between their ``first_dt`` and ``last_dt``.
 
     Each row is a stretch of days with a ``status``, the ``heir_group`` if inherited, and the ``part`` of the volume
     concerned. A series' parts add up to 1 on every day.
@@ -55,7 +55,7 @@ def volume_plan(series: DataFrame, life: DataFrame, hierarchies: Mapping[Dimensi
     rules = stop_periods(life, details=["product_successor_id", "relation_share"])
 
     def first_handover() -> tuple[DataFrame, DataFrame]:
-        periods = stash(match_scopes(series, rules.join(members, PRODUCT.leaf), [GROUP], market))
+        periods = _periods_during(series, rules.join(members, PRODUCT.leaf), GROUP, market)
         stops = stash(depth_timeline(_by_type(periods), [*SERIES, PRODUCT.leaf]).where("retired + blocked > 0"))
         return stops, stash(_with_heir_state(_to_successors(stops.where("retired > 0"), periods), rules, market))
 
@@ -75,6 +75,16 @@ def volume_plan(series: DataFrame, life: DataFrame, hierarchies: Mapping[Dimensi
     return join_on(totals, sizes, [GROUP]).selectExpr(*_STRETCH, "status", "heir_group", part).where("part > 0")
 
 
+def _periods_during(
+    stretches: DataFrame, rules: DataFrame, on: str, market: Mapping[Dimension, DataFrame]
+) -> DataFrame:
+    """The rules whose scope holds a stretch's series, cut to the days that they share with the stretch."""
+    bounded = stretches.withColumnsRenamed({"first_dt": "_from", "last_dt": "_to"})
+    shared = {"first_dt": F.greatest("first_dt", "_from"), "last_dt": F.least("last_dt", "_to")}
+    matched = match_scopes(bounded, rules, [on], market).withColumns(shared)
+    return stash(matched.where("first_dt <= last_dt").drop("_from", "_to"))
+
+
 def _by_type(periods: DataFrame) -> dict[str, DataFrame]:
     kind = F.col("period_type")
     return {"retired": periods.where(kind == END_OF_LIFE), "blocked": periods.where(kind == BLOCKED)}
@@ -97,9 +107,9 @@ def _to_successors(retired: DataFrame, periods: DataFrame) -> DataFrame:
 def _with_heir_state(offers: DataFrame, rules: DataFrame, market: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Cut offers of volume wherever the heir's own state changes, adding its ``retired`` and ``blocked`` periods."""
     offers = stash(offers)
-    route = offers.drop("first_dt", "last_dt")
-    periods = stash(match_scopes(route, rules.withColumnRenamed(PRODUCT.leaf, "heir_id"), ["heir_id"], market))
-    return depth_timeline({"offered": offers, **_by_type(periods)}, route.columns).where("offered > 0").drop("offered")
+    periods = _periods_during(offers, rules.withColumnRenamed(PRODUCT.leaf, "heir_id"), "heir_id", market)
+    route = offers.drop("first_dt", "last_dt").columns
+    return depth_timeline({"offered": offers, **_by_type(periods)}, route).where("offered > 0").drop("offered")
 
 
 def _outcomes(offers: DataFrame, members: DataFrame) -> DataFrame:

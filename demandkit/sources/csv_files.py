@@ -68,20 +68,20 @@ def read_inferred_table(spark: SparkSession, path: str) -> DataFrame:
 
     Parsing every field just to learn its type costs several times as much as the read itself. Types are therefore
     guessed from the first rows, and one pattern then proves the guess on every line. Only if a line does not match,
-    for whatever reason, is each field examined.
+    for whatever reason, is each field examined. A row with too few or too many fields then fails the load.
     """
-    text, lines = _read_as_text(spark, path, multiline=False), spark.read.text(path)
+    text, lines = _read_as_text(spark, path), spark.read.text(path)
     if not text.columns:
         return text
     types = _infer_types(spark.createDataFrame(text.limit(_ROWS_FOR_A_GUESS).toArrow(), text.schema))
     if not lines.where(~F.col("value").rlike(_line_pattern(types))).isEmpty():
-        text = _read_as_text(spark, path, multiline=_any_ends_inside_quotes(lines))
+        text = _read_as_text(spark, path, multiLine=_any_ends_inside_quotes(lines), mode="FAILFAST")
         types = _infer_types(text)
     return text.select(*[F.col(quoted(name)).cast(kind or "string").alias(name) for name, kind in types.items()])
 
 
-def _read_as_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    frame = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
+def _read_as_text(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
+    frame = spark.read.options(**_DIALECT, **options, enforceSchema=False).csv(path)
     return frame.toDF(*[name.strip().lower() for name in frame.columns])
 
 

@@ -13,6 +13,9 @@ from demandkit.sources import csv_files
 from demandkit.sources.files import Folder
 from demandkit.sources.versions import MissingTableError, VersionedTable, read_stored
 
+# A data file or a partition folder, as Spark writes them.
+_DATA_ENTRY = re.compile(r"[^._].*(\.parquet|\.csv|=)")
+
 
 class Warehouse(Mapping[str, DataFrame]):
     """The tables of a folder by name, with lower-case column names.
@@ -35,7 +38,7 @@ class Warehouse(Mapping[str, DataFrame]):
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return self._locate(str(name)) is not None
+        return bool(self._plain_files(str(name)) or VersionedTable(self.spark, self.folder.child(str(name))).current())
 
     def __iter__(self) -> Iterator[str]:
         names = {re.sub(r"\.(parquet|csv)$", "", entry) for entry in self.folder.names()}
@@ -56,7 +59,9 @@ class Warehouse(Mapping[str, DataFrame]):
         return {dimension: tables[dimension.table] for dimension in dimensions}
 
     def target(self, name: str) -> VersionedTable:
-        """The place to publish the table ``name``."""
+        """The place to publish the table ``name``. Plain files of that name, such as a job's input, are protected."""
+        if self._plain_files(name):
+            raise FileExistsError(f"Table {name} in {self.folder.path} consists of plain files and cannot be replaced")
         return VersionedTable(self.spark, self.folder.child(name))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -77,23 +82,23 @@ class Warehouse(Mapping[str, DataFrame]):
         # Spark streams a single file only if its path is written as a pattern.
         return reader.parquet(self.folder.child(f"{{{entry}}}" if self.folder.has_file(entry) else entry))
 
-    def _locate(self, name: str) -> tuple[str, str] | None:
-        """The format and path of a table."""
+    def _plain_files(self, name: str) -> tuple[str, str] | None:
+        """The format and path of a table that is not versioned."""
         path = self.folder.child(name)
         for file_format in ("parquet", "csv"):
             if self.folder.has(f"{name}.{file_format}"):
                 return file_format, f"{path}.{file_format}"
         for entry in Folder(self.spark, path).names():
-            if re.match(r"[^._].*(\.parquet|\.csv|=)", entry):
+            if _DATA_ENTRY.match(entry):
                 return "csv" if ".csv" in entry else "parquet", path
-        return ("versioned", path) if self.target(name).current() else None
+        return None
 
     def _open(self, name: str) -> DataFrame:
-        match self._locate(name):
+        match self._plain_files(name):
             case "parquet", path:
                 return self.spark.read.parquet(path)
             case "csv", path:
                 return csv_files.read_inferred_table(self.spark, path)
-            case "versioned", path:
-                return read_stored(self.spark, path)
-        raise MissingTableError(f"Table {name} not found in {self.folder.path}")
+        if name not in self:
+            raise MissingTableError(f"Table {name} not found in {self.folder.path}")
+        return read_stored(self.spark, self.folder.child(name))

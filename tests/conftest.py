@@ -61,7 +61,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """A sample warehouse with enough rows to judge estimates and models."""
+    """A sample warehouse with enough rows to measure estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,10 +1,12 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from demandkit import cli
+from demandkit.queries.catalogue import all_queries
 from demandkit.sources.warehouse import Warehouse
 from tests.comparison import bag
 
@@ -14,6 +16,11 @@ def test_list_names_every_query_with_its_purpose(capsys):
     assert "disaccumulate_daily            Publish the forecast day by day" in capsys.readouterr().out
 
 
+def test_the_documentation_names_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in documentation] == []
+
+
 def test_run_takes_parameters_and_a_configuration_and_stores_the_result(spark, monkeypatch, messy_dir, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     config = tmp_path / "run.json"

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -71,6 +72,18 @@ def test_folders_that_spark_wrote_directly_are_tables_too(spark, table, tmp_path
     assert ensure_tables(store, {"in_sales": REQUIRED_TABLES["in_sales"]}) == {"in_sales": True}
 
 
+def test_a_row_with_too_many_fields_fails_the_load(spark, tmp_path):
+    # The broken row is made up for the test.
+    (tmp_path / "sales.csv").write_text("product_id,sales_qty\n1,2\n2,3,5\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
+        Warehouse(spark, tmp_path).tables("sales")
+
+
+def test_an_input_table_cannot_be_published_over(spark, sample_dir):
+    with pytest.raises(FileExistsError, match="promos"):
+        Warehouse(spark, sample_dir).target("promos")
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="Table sell_in not found"):
         Warehouse(spark, tmp_path).tables("sell_in")

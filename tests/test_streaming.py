@@ -55,7 +55,8 @@ def test_deleting_the_latest_day_brings_back_the_one_before(spark, table, tmp_pa
             for product, day, quantity, loaded, flag in readings
         ]
         table(schemas.STOCK, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/stock.parquet")
-        for query in levels.queries:
+        # Twice, because the first wait may end on a trigger that listed the folder before the file was there.
+        for query in 2 * list(levels.queries):
             query.processAllAvailable()
         return dict(levels.read().select("product_id", "stock_qty").collect())
 
