@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import fits_broadcast
+from demandkit.execution import fits_broadcast, shuffle_partitions
 from demandkit.functions.columns import column_types, fingerprint, quoted
 
 # Hot keys are looked for in this share of the rows. It only steers how rows are spread; all of them are joined.
@@ -91,7 +91,7 @@ def look_up(
 
 def _slices_by_fingerprint(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of slices for each key that would fill a shuffle partition on its own."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     probe = rows.sample(_PROBED_SHARE, seed=0).select(fingerprint(keys).alias("key"))
     # The roll-up adds the total, under a null key.
     counts = dict(probe.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))

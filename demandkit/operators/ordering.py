@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.execution import checkpoint
+from demandkit.execution import checkpoint, shuffle_partitions
 from demandkit.functions.columns import quoted
 from demandkit.operators.frames import small_table
 
@@ -34,7 +34,13 @@ def number_rows(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
     before it. Equal rows are told apart by the partition they came from, so a mass of copies spreads over many ranges.
     The checkpoint fixes the ranges: a task that is run again cannot number its rows differently.
     """
-    in_ranges = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    # The number of ranges is fixed. Copies compress so well that adaptive execution would join their ranges again.
+    in_ranges = (
+        frame.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(frame.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
+        .drop("_origin")
+    )
     numbered = checkpoint(in_ranges.withColumn("_row", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_range", F.shiftright("_row", _POSITION_BITS))
 

@@ -75,20 +75,34 @@ def read_inferred_table(spark: SparkSession, path: str) -> DataFrame:
         return text
     types = _infer_types(spark.createDataFrame(text.limit(_ROWS_FOR_A_GUESS).toArrow(), text.schema))
     if not lines.where(~F.col("value").rlike(_line_pattern(types))).isEmpty():
-        text = _read_as_text(spark, path, multiLine=_any_ends_inside_quotes(lines), mode="FAILFAST")
+        text = _read_as_text(spark, path, **_quoting(lines), mode="FAILFAST")
         types = _infer_types(text)
     return text.select(*[F.col(quoted(name)).cast(kind or "string").alias(name) for name, kind in types.items()])
 
 
 def _read_as_text(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
-    frame = spark.read.options(**_DIALECT, **options, enforceSchema=False).csv(path)
+    frame = spark.read.options(**_DIALECT | options, enforceSchema=False).csv(path)
     return frame.toDF(*[name.strip().lower() for name in frame.columns])
 
 
-def _any_ends_inside_quotes(lines: DataFrame) -> bool:
-    """Spark cannot split files whose fields span lines, so that mode is used only where it is needed."""
-    has_open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
-    return not lines.where(has_open_quote).isEmpty()
+def _quoting(lines: DataFrame) -> dict[str, bool | str]:
+    """Reader options for how the files escape quotes, and for whether fields span lines.
+
+    A lone quote after a backslash, in the middle of a field, shows Spark's own default of escaping by backslash. Files
+    whose fields span lines cannot be split, so that mode is used only if some line ends inside quotes.
+    """
+
+    def ends_inside_quotes(line: Column) -> Column:
+        return F.bool_or(F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1)
+
+    line = F.col("value")
+    signs = lines.where(line.contains('"')).agg(
+        F.bool_or(line.rlike(r'\\"[^",]')),
+        ends_inside_quotes(F.regexp_replace(line, r"\\.", "")),
+        ends_inside_quotes(line),
+    )
+    by_backslash, open_if_backslash, open_if_doubled = map(bool, signs.first())
+    return {"escape": "\\", "multiLine": open_if_backslash} if by_backslash else {"multiLine": open_if_doubled}
 
 
 def _line_pattern(types: Mapping[str, str | None]) -> str:
@@ -110,7 +124,7 @@ def _content_of(name: str) -> Column:
         rf"""bit_or(CASE
             WHEN {value} IS NULL THEN 0
             WHEN {value} RLIKE r'\A{_WHOLE_NUMBER}\z' THEN CASE
-                WHEN octet_length({value}) < 10 THEN {_Content.INT}
+                WHEN try_cast({value} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_Content.INT}
                 WHEN try_cast({value} AS bigint) IS NOT NULL THEN {_Content.BIGINT}
                 ELSE {_Content.TEXT}
             END

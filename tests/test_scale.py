@@ -133,7 +133,7 @@ def test_a_hot_key_shrinks_to_a_few_calendar_rows(spark):
 
 
 def test_a_mass_of_copies_is_numbered_by_many_tasks(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "8"})
     rows = spark.range(0, 16_000, numPartitions=16).selectExpr("if(pmod(id, 4) = 0, id, 8000) AS value")
     numbered = number_rows(rows, ascending(["value"])).withColumn("task", F.spark_partition_id()).toPandas()
     assert list(numbered.place) == list(range(1, 16_001)) and numbered.value.is_monotonic_increasing

@@ -63,12 +63,13 @@ def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
 
 
 def test_folders_that_spark_wrote_directly_are_tables_too(spark, table, tmp_path):
-    rows = table("product_id bigint, part int", (1, 2))
+    row = 1, 'a "quoted", two-line\nnote \\ end', 2
+    rows = table("product_id bigint, note string, part int", row)
     rows.write.csv(f"{tmp_path}/as_csv", header=True)
     rows.write.partitionBy("part").parquet(f"{tmp_path}/in_sales")
     (tmp_path / "notes").mkdir()
     store = Warehouse(spark, tmp_path)
-    assert {name: bag(stored) for name, stored in store.items()} == dict.fromkeys(["as_csv", "in_sales"], {(1, 2): 1})
+    assert {name: bag(stored) for name, stored in store.items()} == dict.fromkeys(["as_csv", "in_sales"], {row: 1})
     assert ensure_tables(store, {"in_sales": REQUIRED_TABLES["in_sales"]}) == {"in_sales": True}
 
 
@@ -91,6 +92,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_an_export_reads_back_unchanged(spark, table, tmp_path):
     texts = [text for text in AWKWARD_TEXTS if text] + ['"', "\r", "\n", " ", "\\", '\\"', "null", "end\r", None]
+    texts += ['""', '"quoted"', "\t", "\r\n", "\n\r", "\ufeffmark", "a\u2028b\x85c", "nul\x00byte", "long " * 20_000]
     extremes = 2**63 - 1, 0.1 + 0.2, dt.date(5999, 1, 1), dt.datetime(1960, 1, 1, 0, 0, 1, 5)
     rows = [(text, *extremes, text) for text in texts]
     frame = table("first string, id bigint, value double, day date, moment timestamp_ntz, last string", *rows)
