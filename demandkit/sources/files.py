@@ -48,13 +48,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file, which appears complete or not at all. An existing file is never replaced."""
+        """Like :meth:`create_file`, for UTF-8 text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears complete or not at all. An existing file is never replaced."""
         if self.has(name):
             raise FileExistsError(self.child(name))
         draft = self._path_class(self.child(f"{name}.{uuid.uuid4().hex}.draft"))
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._system.rename(draft, self._path_class(self.child(name))):
