@@ -29,6 +29,7 @@ _IMPLIED_ENDS = {
     "a": (("a",), ()),
     "body": (("head",), ()),
 }
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,6 +54,13 @@ class Block:
     link_share: float
     element: Element
 
+    def box(self) -> Element:
+        """The element that holds the block, not counting a few inline ones around its whole text."""
+        element = self.element
+        while element.tag in _INLINE and element.depth > self.element.depth - 4:
+            element = element.parent
+        return element
+
 
 @dataclass
 class Page:
@@ -66,8 +74,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Read a page, however malformed. References are decoded, and white space in a block becomes single spaces."""
     reader = _BlockReader()
-    # The standard parser rejects unknown marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<!-["))
+    # The standard parser rejects unknown marked sections and endless numbers, which browsers take in their stride.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     reader.close()
     return reader.finish()
 

@@ -46,13 +46,14 @@ def main_text(html: str) -> str:
 
 def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
     last_child: dict[Element | None, int] = {}
-    for number, block in enumerate(blocks):
+    boxes = [block.box() for block in blocks]
+    for number, box in enumerate(boxes):
         if number:
-            yield number - 1, number, _ADJACENT_COSTS[_distance(blocks[number - 1].element, block.element)]
-        sibling = last_child.get(block.element.parent, number)
+            yield number - 1, number, _ADJACENT_COSTS[_distance(boxes[number - 1], box)]
+        sibling = last_child.get(box.parent, number)
         if sibling < number - 1:
             yield sibling, number, _SIBLING_COST
-        last_child[block.element.parent] = number
+        last_child[box.parent] = number
 
 
 def _distance(one: Element, other: Element) -> int:

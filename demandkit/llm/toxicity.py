@@ -1,7 +1,8 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and over all words they would drown in its topic and language. Texts are therefore
-compared on the terms that the labelled examples show to be telling.
+compared on the terms that the labelled examples show to be telling. A cosine ignores how much of a text these make up,
+so the votes count in proportion to their density: one stray match in a long text decides nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from demandkit.llm.shingles import ShingleSets
 from demandkit.llm.tables import ids_and_texts, settle
 from demandkit.llm.tasks import Columns, map_slices, with_computed
 from demandkit.llm.terms import TermCounts, inverse_frequencies, select_terms
+from demandkit.llm.texts import Texts
 from demandkit.operators.frames import small_table
 
 _ADDED = "score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>, terms array<string>"
@@ -27,6 +29,8 @@ _ADDED = "score double, evidence array<struct<doc_id: long, toxic: int, similari
 _LEAST_DISTANCE = 0.1
 # Examples that agree in any of this many MinHash values of their five-word shingles count as copies.
 _COPY_HASHES = 4
+# Density is telling terms per hundred bytes, as if every text had this many more, so that tiny texts do not excel.
+_PADDING_BYTES = 300
 _RIDGE = 0.1
 
 
@@ -60,24 +64,24 @@ class ToxicityModel:
             found.similarities[row, : len(wanted)] = similarities[wanted]
         return found
 
-    def votes(self, neighbours: Neighbours) -> np.ndarray:
+    def votes(self, neighbours: Neighbours, density: np.ndarray) -> np.ndarray:
         """Per text: a constant, and the logarithms of the distance-weighted votes for clean and for toxic."""
         row, place = np.nonzero(neighbours.similarities)
         similarities, labels = neighbours.similarities[row, place], self.example_labels[neighbours.examples[row, place]]
         votes = np.zeros((len(neighbours.examples), 2))
         np.add.at(votes, (row, labels), similarities / np.maximum(1 - similarities, _LEAST_DISTANCE))
-        return np.column_stack([np.ones(len(votes)), np.log1p(votes)])
+        return np.column_stack([np.ones(len(votes)), np.log1p(votes * density[:, None])])
 
     def judge(self, column: pa.Array) -> Columns:
         """The score, the evidence and the telling terms of each text."""
-        vectors = TermCounts.of(column, self.vocabulary).tf_idf(self.idf, len(column))
+        vectors, density = _vectorise(column, self.vocabulary, self.idf)
         neighbours = self.nearest(vectors)
         used = neighbours.similarities > 0
         examples = neighbours.examples[used]
         fields = [self.example_ids[examples], self.example_labels[examples], neighbours.similarities[used]]
         evidence = pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "similarity"])
         return [
-            _logistic(self.votes(neighbours) @ self.curve),
+            _logistic(self.votes(neighbours, density) @ self.curve),
             as_lists(offsets_of(used.sum(axis=1)), evidence),
             as_lists(vectors.offsets, self.vocabulary.take(vectors.terms)),
         ]
@@ -100,16 +104,17 @@ def fit_toxicity(
     idf = inverse_frequencies(texts, vocabulary)
 
     def vectorise(column: pa.Array) -> Columns:
-        terms, weights, offsets = TermCounts.of(column, vocabulary).tf_idf(idf, len(column))
-        return [as_lists(offsets, terms), as_lists(offsets, weights)]
+        (terms, weights, offsets), density = _vectorise(column, vocabulary, idf)
+        return [as_lists(offsets, terms), as_lists(offsets, weights), density]
 
-    vectorised = with_computed(examples, "text", vectorise, "terms array<int>, weights array<double>", keep_source=False)
-    table = vectorised.toArrow().sort_by("doc_id")
+    added = "terms array<int>, weights array<double>, density double"
+    table = with_computed(examples, "text", vectorise, added, keep_source=False).toArrow().sort_by("doc_id")
     terms, weights = table["terms"].combine_chunks(), table["weights"].combine_chunks()
     vectors = SparseRows(terms.flatten().to_numpy(), weights.flatten().to_numpy(), offsets_of(list_sizes(terms)))
     ids, classes = table["doc_id"].to_numpy(), table["label"].to_numpy()
     model = ToxicityModel(vocabulary, idf, BlockMaxIndex(vectors, len(vocabulary)), ids, classes, k, np.zeros(3))
-    return replace(model, curve=_fit_curve(model.votes(model.nearest(vectors, skip_own=True)), classes))
+    votes = model.votes(model.nearest(vectors, skip_own=True), table["density"].to_numpy())
+    return replace(model, curve=_fit_curve(votes, classes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -122,6 +127,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, "text", model.judge, _ADDED)
 
 
+def _vectorise(column: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    counts = TermCounts.of(column, vocabulary)
+    sizes = np.diff(Texts.of(column).offsets) + _PADDING_BYTES
+    return counts.tf_idf(idf, len(column)), 100 * np.bincount(counts.rows, counts.counts, len(column)) / sizes
+
+
 def _sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.selectExpr("doc_id", "CAST(toxic AS INT) AS label").where("label IN (0, 1)")
     present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(texts, "doc_id", "left_semi")
