@@ -1,4 +1,4 @@
-"""Run any query from the command line."""
+"""Run any query, or one of the jobs that maintain a warehouse, from the command line."""
 
 from __future__ import annotations
 
@@ -10,7 +10,12 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
-from demandkit.plans.quality_run import QualityConfig
+from pyspark.sql import DataFrame, SparkSession
+
+from demandkit.plans.csv_load import load_csv_folder
+from demandkit.plans.loading import describe_tables, ensure_tables
+from demandkit.plans.quality_run import STANDARD_RUN, QualityConfig
+from demandkit.plans.resumable_run import ResumableRun
 from demandkit.queries.catalogue import all_queries
 from demandkit.session import build_session
 from demandkit.sources.warehouse import Warehouse
@@ -24,12 +29,29 @@ def _parser(query_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("query", choices=query_names, metavar="QUERY")
     run.add_argument("data_dir", help="the warehouse folder")
     run.add_argument("--output", help="the folder for the query's tables and for its result, QUERY_result")
-    run.add_argument("--config", type=Path, help="a JSON file with the fields of QualityConfig")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, as text or JSON")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+
+    load = commands.add_parser("load", help="load a folder of CSV tables into a typed warehouse")
+    ensure = commands.add_parser("ensure", help="create the missing ones of the required tables, empty")
+    resume = commands.add_parser("resume", help="start a quality run, or finish the checks that it still lacks")
+    for command in (load, ensure, resume):
+        command.add_argument("data_dir", help="the folder of the tables")
+    load.add_argument("--output", required=True, help="the folder of the typed warehouse")
+    resume.add_argument("--output", required=True, help="the folder that keeps the run's findings and progress")
+    for command in (run, resume):
+        command.add_argument("--config", type=_config, help="a JSON file with the fields of QualityConfig")
+    for command in (run, load, ensure, resume):
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     return parser
 
 
+def _config(path: str) -> QualityConfig:
+    try:
+        return QualityConfig(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _options(query: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     options: dict[str, Any] = {}
@@ -37,16 +59,29 @@ def _options(query: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
         is_text = name not in parameters or parameters[name].annotation in ("str", "str | None")
         options[name] = text if is_text else json.loads(text)
     if arguments.config:
-        options["config"] = QualityConfig(**json.loads(arguments.config.read_text(encoding="utf-8")))
-    if arguments.output and "output_dir" in parameters:
+        options["config"] = arguments.config
+    if "output_dir" in parameters:
+        if not arguments.output:
+            raise ValueError(f"{arguments.query} stores tables, so it needs --output")
         options["output_dir"] = arguments.output
     if unknown := [name for name in options if name not in parameters]:
         raise ValueError(f"{arguments.query} has no parameter {unknown[0]}; it has: {', '.join(parameters) or 'none'}")
     return options
 
 
+def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    source = Warehouse(spark, arguments.data_dir)
+    if arguments.command == "load":
+        return load_csv_folder(source, Warehouse(spark, arguments.output))
+    if arguments.command == "ensure":
+        return describe_tables(source, ensure_tables(source))
+    run = ResumableRun(spark, arguments.output, (arguments.config or STANDARD_RUN).checks())
+    run.attempt(source)
+    return run.progress()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """List the queries, or run one, print its first rows and optionally store its result."""
+    """List the queries, or run a query or job, print its first rows and optionally store a query's result."""
     queries = all_queries()
     parser = _parser(sorted(queries))
     arguments = parser.parse_args(argv)
@@ -55,14 +90,17 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("demandkit").setLevel(logging.INFO)
+    if arguments.command != "run":
+        _maintain(build_session(), arguments).show(arguments.show, truncate=False)
+        return
+
     query = queries[arguments.query]
     try:
         options = _options(query, arguments)
-    except (OSError, TypeError, ValueError) as error:
+    except ValueError as error:
         parser.error(str(error))
-
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("demandkit").setLevel(logging.INFO)
     spark = build_session()
     result = query(spark, arguments.data_dir, **options)
     if arguments.output:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_stash_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -62,17 +65,28 @@ def stash(frame: DataFrame) -> DataFrame:
 
     Loops need this. A checkpoint inherits the size estimate of its plan, and estimates multiply at every join.
     """
-    path = fresh_folder(frame.sparkSession, "stash")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stash(frame)
 
 
 def stash_flagged(frame: DataFrame, flag: str) -> tuple[DataFrame, bool]:
     """Like :func:`stash`, and also whether the boolean column ``flag`` is true in any row, without a further job."""
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "stash")
-    frame.write.partitionBy(flag).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).has(f"{flag}=true")
+    stored = _stash(frame, flag)
+    return stored, Folder(frame.sparkSession, _stash_folders[stored]).has(f"{flag}=true")
+
+
+def _stash(frame: DataFrame, *partition_by: str) -> DataFrame:
+    path = fresh_folder(frame.sparkSession, "stash")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _stash_folders[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of stashes that nothing will read again. Any other table is left alone."""
+    for frame in frames:
+        if path := _stash_folders.pop(frame, None):
+            Folder(frame.sparkSession, path).remove()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -86,12 +100,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a table with few partitions out to all cores, before a step that multiplies its rows."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
-
-
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
     items = list(items)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
+from demandkit.functions.columns import column_types, quoted
 from demandkit.model import OPEN_END_YEAR
 
 DATE_FORMAT = "d-MMM-yy"
@@ -13,6 +16,8 @@ STAMP_FORMAT = "ddMMMyyyy:HH:mm:ss"
 
 # Text is tested for its shape first. That keeps lenient parser settings out, and a failed parse is slow.
 _DATE_SHAPE = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z"
+_ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_STAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9:.]+\z"
 _STAMP_SHAPE = r"\A[0-9]{2}[A-Za-z]{3}(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
@@ -22,6 +27,12 @@ def parse_date(text: Column | str) -> Column:
     return F.when(trimmed.rlike(_DATE_SHAPE), F.try_to_date(trimmed, DATE_FORMAT))
 
 
+def parse_any_date(text: Column | str) -> Column:
+    """Like :func:`parse_date`, and also for ``2024-03-07``, which exports need for years outside 2000 to 2099."""
+    trimmed = F.trim(text)
+    return F.coalesce(parse_date(text), F.when(trimmed.rlike(_ISO_DATE_SHAPE), trimmed.try_cast("date")))
+
+
 def parse_stamp(text: Column | str) -> Column:
     """The zoneless timestamp that text like ``07MAR2024:02:15:09`` names, or null.
 
@@ -46,3 +57,23 @@ def unless_open_ended(moment: Column) -> Column:
 def as_date(column: Column, data_type: DataType) -> Column:
     """The day of a date, a timestamp or date text."""
     return parse_date(column) if isinstance(data_type, StringType) else column.cast("date")
+
+
+def with_dates(table: DataFrame, days: Iterable[str], stamps: Iterable[str] = ()) -> DataFrame:
+    """The table with the columns ``days`` as dates and ``stamps`` as timestamps, where they are text or finer times.
+
+    Text may be in the export format or in ISO form. Blank text is null. Any other text fails the job when it is read,
+    naming the column and the value, because a quiet null would make findings appear or vanish.
+    """
+    types, parsed = column_types(table), {}
+    for name, is_day in (dict.fromkeys(days, True) | dict.fromkeys(stamps, False)).items():
+        value, kind = F.col(quoted(name)), types.get(name.lower())
+        if isinstance(kind, StringType):
+            iso_stamp = F.when(F.trim(value).rlike(_ISO_STAMP_SHAPE), value.try_cast("timestamp_ntz"))
+            stamp = F.coalesce(parse_stamp(value), iso_stamp)
+            forms = [parse_any_date(value), stamp.cast("date")] if is_day else [stamp]
+            complaint = F.raise_error(F.concat(F.lit(f"Unreadable date in {name}: "), value))
+            parsed[name] = F.coalesce(*forms, F.when(F.trim(value) != "", complaint))
+        elif is_day and isinstance(kind, (TimestampType, TimestampNTZType)):
+            parsed[name] = value.cast("date")
+    return table.withColumns(parsed).toDF(*table.columns) if parsed else table

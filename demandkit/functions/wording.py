@@ -10,8 +10,9 @@ from demandkit.functions.columns import quoted
 # Each grade applies to more than this many findings. No findings, no grade.
 SEVERITY_GRADES = (("CRITICAL", 1000), ("HIGH", 100), ("MEDIUM", 10), ("LOW", 0))
 
-# The largest power of two that fits a bigint.
-_WORD = 2**62
+# Any finite double has at most 37 binary digits of the first base, and at most 35 decimal ones of the second.
+_BINARY_BASE, _BINARY_DIGITS = 2**28, 37
+_DECIMAL_BASE, _DECIMAL_DIGITS = 10**9, 35
 
 
 def severity(issues: Column) -> Column:
@@ -28,13 +29,29 @@ def two_decimals(name: str) -> Column:
     """The named number as text with two decimals: its exact binary value, ties to even, without separators.
 
     ``format_number`` starts from the shortest decimal form of a double, which drops digits of large values. Those are
-    put together from exact parts instead, as far as a ``decimal`` reaches; beyond it, 17 significant digits remain.
+    put together from exact parts instead.
     """
     value = f"double({quoted(name)})"
-    high = f"cast(bigint({value} / {_WORD}D) AS decimal(19, 0)) * {_WORD}"
-    low = f"bigint({value} % {_WORD}D)"
-    cents = f"int(rint({value} % 1 * 100)) * 0.01"
     return F.expr(
-        f"CASE WHEN abs({value}) BETWEEN 1e13 AND 1e35 THEN string({high} + {low} + {cents}) "
-        f"ELSE format_number({value}, '0.00') END"
+        f"""CASE
+            WHEN abs({value}) < 1e13 OR abs({value}) >= double('infinity') THEN format_number({value}, '0.00')
+            WHEN abs({value}) < 1e18 THEN string(bigint({value}) + int(rint({value} % 1 * 100)) * 0.01)
+            ELSE concat(if({value} < 0, '-', ''), {_all_digits(f"abs({value})")}, '.00')
+        END"""
     )
+
+
+def _all_digits(whole: str) -> str:
+    """SQL for the decimal digits of a positive whole double, by Horner's rule on long numbers."""
+    digit = f"bigint({whole} / pow({_BINARY_BASE}, place) % {_BINARY_BASE})"
+    binary = f"transform(sequence({_BINARY_DIGITS - 1}, 0), place -> {digit})"
+    total = f"(part * {_BINARY_BASE} + done.carry)"
+    shifted = f"""aggregate(
+        parts,
+        named_struct('parts', CAST(array() AS array<bigint>), 'carry', digit),
+        (done, part) -> named_struct(
+            'parts', concat(done.parts, array({total} % {_DECIMAL_BASE})), 'carry', {total} DIV {_DECIMAL_BASE}
+        )
+    ).parts"""
+    decimal = f"aggregate({binary}, array_repeat(0L, {_DECIMAL_DIGITS}), (parts, digit) -> {shifted})"
+    return f"trim(LEADING '0' FROM array_join(transform(reverse({decimal}), part -> lpad(string(part), 9, '0')), ''))"

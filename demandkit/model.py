@@ -31,6 +31,20 @@ class Dimension:
         """The column that holds a level number."""
         return f"{self.name}_lvl"
 
+    @property
+    def life_table(self) -> str:
+        """The table of the leaves' life-cycle periods."""
+        return f"{self.name}_life"
+
+    @property
+    def successor(self) -> str:
+        """The column of the life-cycle table that names who takes over."""
+        return f"{self.name}_successor_id"
+
+    def others(self) -> list[Dimension]:
+        """The three dimensions that scope this one's life-cycle periods."""
+        return [dimension for dimension in DIMENSIONS if dimension != self]
+
     def level_columns(self, hierarchy: DataFrame) -> list[str]:
         """The id columns above the leaf, from the top down."""
         matches = (re.fullmatch(rf"{self.node}(\d+)", column.lower()) for column in hierarchy.columns)
@@ -50,9 +64,17 @@ DIMENSIONS = (PRODUCT, LOCATION, CUSTOMER, CHANNEL)
 # Where and to whom a product is sold. These three open and close, and they scope a product's life cycle.
 MARKET = (LOCATION, CUSTOMER, CHANNEL)
 
+# The dimensions that have a life-cycle table, and the period types that stop a member, in lower case.
+LIVING = (PRODUCT, LOCATION, CUSTOMER)
+BLOCKED = "blocked"
+END_OF_LIFE = "end-of-life"
+
 LEAF_IDS = tuple(dimension.leaf for dimension in DIMENSIONS)
 PRODUCT_LOCATION = (PRODUCT.leaf, LOCATION.leaf)
 
+# The keys at which the days of two tables are compared.
+GRAINS = {"product": (PRODUCT.leaf,), "location": (LOCATION.leaf,), "product_location": PRODUCT_LOCATION}
+
 # A forecast names a level-6 product group. Its other three ids are leaves, whatever their numbers suggest.
 FORECAST_IDS = tuple(dimension.forecast_column for dimension in DIMENSIONS)
 FORECAST_ATTRIBUTES = ("segment_name", "demand_type", "assortment_type")
@@ -70,6 +92,9 @@ SALES_MEASURES = (
     "cost",
 )
 
+# Between two versions of a sales row that were loaded together, the greater of these wins.
+SALES_TIE_BREAKERS = ("shipments_qty", "shipments_amount")
+
 # The tables that say on which days a product may be sold, with their first and last day.
 INTERVAL_COLUMNS = {"assort_matrix": ("start_dt", "end_dt"), "prices": ("period_start_dt", "period_end_dt")}
 

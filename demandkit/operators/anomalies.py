@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from demandkit.execution import checkpoint, stash
 from demandkit.functions import day_sets
 from demandkit.functions.columns import pick
-from demandkit.model import LEAF_IDS, PRODUCT_LOCATION, SALES_MEASURES
+from demandkit.model import LEAF_IDS, PRODUCT_LOCATION, SALES_MEASURES, SALES_TIE_BREAKERS
 from demandkit.operators.calendars import BLOCK, Calendar
-from demandkit.operators.corrections import is_deletion
+from demandkit.operators.corrections import is_deletion, latest_versions
 from demandkit.operators.intervals import covers, merge_intervals, valid_intervals
 from demandkit.operators.joins import look_up
 from demandkit.operators.ordering import ascending, number_rows
@@ -34,13 +34,18 @@ _MIN_VARIANCE = 1e-4
 
 
 def _in_situation(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFrame:
-    """The rows to score, with ``on_promo``, ``stock_state`` and the number of their ``situation``."""
-    sound = sales.where((F.least(F.lit(0), *SALES_MEASURES) == 0) & ~is_deletion())
+    """The current rows to score, with ``on_promo``, ``stock_state`` and the number of their ``situation``."""
+    day, marks = ["period_dt"], ["modified_dttm", "delete_flg"]
+    is_sound = (F.least(F.lit(0), *SALES_MEASURES) == 0).alias("_sound")
+    versions = sales.select(*LEAF_IDS, *day, *marks, *SALES_TIE_BREAKERS, is_sound)
+    sound = latest_versions(versions, [*LEAF_IDS, *day], SALES_TIE_BREAKERS).where(F.col("_sound") & ~is_deletion())
+    stock_day = [*PRODUCT_LOCATION, *day]
+    stock = latest_versions(stock.select(*stock_day, *marks, "stock_qty"), stock_day, ["stock_qty"])
     days = {BLOCK: day_sets.block_of("period_dt"), "_day": day_sets.only_day("period_dt")}
     rows = sound.select(*LEAF_IDS, "period_dt", "shipments_qty").dropna().withColumns(days)
 
     running = valid_intervals(promos.where(~is_deletion()), LEAF_IDS, "period_start_dt", "period_end_dt", open_end=None)
-    promoted = look_up(rows, merge_intervals(running, LEAF_IDS), LEAF_IDS, "left", covers("period_dt"))
+    promoted = look_up(rows, merge_intervals(running, LEAF_IDS), LEAF_IDS, "left", covers("period_dt"), sales)
 
     counted = stock.where(F.col("stock_qty").isNotNull() & ~is_deletion())
     shelves = Calendar.of_facts({"counted": counted, "filled": counted.where("stock_qty > 0")}, PRODUCT_LOCATION)
@@ -48,7 +53,8 @@ def _in_situation(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> Data
 
     on_promo = F.col("first_dt").isNotNull()
     situation = (F.weekday("period_dt") * 2 + on_promo.cast("int")) * len(_STOCK_STATES) + state
-    return look_up(promoted, stash(shelves.frame), [*PRODUCT_LOCATION, BLOCK], "left", keyed_like=rows).select(
+    stocked = look_up(promoted, stash(shelves.frame), [*PRODUCT_LOCATION, BLOCK], "left", None, sales.withColumns(days))
+    return stocked.select(
         *LEAF_IDS,
         "period_dt",
         "shipments_qty",
@@ -79,7 +85,7 @@ def _situation_effects(rows: DataFrame) -> list[float]:
 
 
 def score_sales(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFrame:
-    """Every fully keyed, undeleted sales row without negative measures, with ``expected_qty`` and signed ``score``."""
+    """Every current, fully keyed sales row without negative measures, with ``expected_qty`` and signed ``score``."""
     observed = stash(_in_situation(sales, stock, promos))
     rows = observed.withColumn("log", F.log1p("shipments_qty"))
     effect = pick("situation", _situation_effects(rows))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType
 from demandkit.execution import checkpoint
 from demandkit.functions import day_sets
 from demandkit.functions.columns import column_types, quoted
+from demandkit.functions.text_dates import with_dates
 from demandkit.model import INTERVAL_COLUMNS
 from demandkit.operators.checks import pair_label
 from demandkit.operators.frames import one_row_each, stack
@@ -30,7 +31,8 @@ _REACH = "_reach"
 
 
 def recorded_days(table: DataFrame, keys: Sequence[str], date: str = "period_dt") -> DataFrame:
-    """Calendar input: the days on which a key has rows. Values that are not dates are compared as they are."""
+    """Calendar input: the days on which a key has rows. Date text is parsed; codes like 202403 stay as they are."""
+    table = with_dates(table, [date])
     if isinstance(column_types(table)[date.lower()], DateType):
         block, days = day_sets.block_of(date), day_sets.only_day(date)
     else:
@@ -65,16 +67,33 @@ class Calendar:
     tables: tuple[str, ...]
 
     @classmethod
-    def of(cls, inputs: Mapping[str, DataFrame], keys: Sequence[str]) -> Calendar:
-        """Combine results of :func:`recorded_days`, :func:`spanned_days` and :func:`covered_days`."""
-        parts, aggregates, carried = [], [], []
+    def of(
+        cls, inputs: Mapping[str, DataFrame], keys: Sequence[str], grains: Mapping[str, Sequence[str]] | None = None
+    ) -> Calendar:
+        """Combine results of :func:`recorded_days`, :func:`spanned_days` and :func:`covered_days`.
+
+        With ``grains``, which are named subsets of the keys, the calendar holds all of these at once. They are told
+        apart by the further key ``grain``, and keys outside a grain are null.
+        """
+        if len({isinstance(column_types(days)[BLOCK], DateType) for days in inputs.values()}) > 1:
+            raise ValueError(f"Cannot compare dates with other values in {', '.join(inputs)}")
+        parts, totals, carried = [], [], []
         for number, days in enumerate(inputs.values()):
             parts.append(days.withColumn("_table", F.lit(number)))
-            aggregates.append(F.expr(f"bit_or(if(_table = {number}, {DAYS}, 0)) AS {DAYS}{number}"))
+            totals.append((F.bit_or, f"if(_table = {number}, {DAYS}, 0)", f"{DAYS}{number}"))
             if _REACH in days.columns:
-                aggregates.append(F.expr(f"max(if(_table = {number}, {_REACH}, NULL)) AS {_REACH}{number}"))
+                totals.append((F.max, f"if(_table = {number}, {_REACH}, NULL)", f"{_REACH}{number}"))
                 carried.append((f"{DAYS}{number}", f"{_REACH}{number}"))
-        frame = stack(parts).groupBy(*map(quoted, keys), BLOCK).agg(*aggregates)
+        by_block = stack(parts).groupBy(*map(quoted, keys), BLOCK)
+        frame = by_block.agg(*[total(F.expr(value)).alias(name) for total, value, name in totals])
+        if grains:
+            cases = [
+                {"grain": name, **{key: F.col(quoted(key)) if key in kept else None for key in keys}}
+                for name, kept in grains.items()
+            ]
+            copies, keys = frame.select(BLOCK, *[name for *_, name in totals], one_row_each(cases)), ["grain", *keys]
+            by_block = copies.groupBy(*map(quoted, keys), BLOCK)
+            frame = by_block.agg(*[total(name).alias(name) for total, _, name in totals])
         if carried:
             earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
             frame = frame.withColumns({reach: F.max(reach).over(earlier) for _, reach in carried})
@@ -106,15 +125,6 @@ class Calendar:
         unions = [F.bit_or(self.column(table)).alias(self.column(table)) for table in self.tables]
         return Calendar(self.frame.groupBy(*map(quoted, keys), BLOCK).agg(*unions), tuple(keys), self.tables)
 
-    def at_grains(self, grains: Mapping[str, Sequence[str]]) -> Calendar:
-        """The calendar at several named subsets of its keys at once, told apart by ``grain``; other keys are null."""
-        cases = [
-            {"grain": name, **{key: F.col(key) if key in kept else None for key in self.keys}}
-            for name, kept in grains.items()
-        ]
-        copies = self.frame.select(BLOCK, *map(self.column, self.tables), one_row_each(cases))
-        return replace(self, frame=copies).regrouped(["grain", *self.keys])
-
     def compare(self, pairs: Iterable[tuple[str, str]]) -> DataFrame:
         """Per directed pair (``input_table``), key and block: the first table's ``DAYS``, and those ``MISSING``."""
         cases = [

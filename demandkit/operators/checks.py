@@ -1,9 +1,9 @@
-"""The three kinds of quality check, and the rules that find their key and date columns by name."""
+"""The kinds of quality check, and the rules that find their key and date columns by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import permutations
 from typing import ClassVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from demandkit.functions.columns import column_types
-from demandkit.model import LEAF_IDS
+from demandkit.model import GRAINS, LEAF_IDS
 
 
 class CheckError(ValueError):
@@ -137,7 +137,44 @@ class TimeCheck:
         return replace(self, keys=keys, dates=dates, max_periods=max_periods)
 
 
-Check = RangeCheck | KeyCheck | TimeCheck
+@dataclass(frozen=True)
+class CoverageCheck:
+    """Days of ``table`` that ``other`` does not cover, however the two name their dates, at several grains.
+
+    ``other_dates`` is one column of days, or the first and last day of intervals, where a null end is open. At each
+    grain, the missing days are reported, all or none, if they exceed ``threshold`` percent of the table's.
+    """
+
+    table: str
+    other: str
+    threshold: float
+    date: str = "period_dt"
+    other_dates: Sequence[str] = field(default=("period_dt",), hash=False)
+    grains: Mapping[str, Sequence[str]] = field(default_factory=GRAINS.copy, hash=False)
+
+    warning_type: ClassVar[str] = TimeCheck.warning_type
+
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.table, self.other)
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that any of the grains uses."""
+        return tuple(dict.fromkeys(key for keys in self.grains.values() for key in keys))
+
+    def resolve(self, tables: Mapping[str, DataFrame]) -> CoverageCheck:
+        """This check, if it can run."""
+        if len(self.other_dates) not in (1, 2) or not self.keys:
+            raise CheckError("bad_setting", "Coverage needs a grain, and either one date or two of the other table")
+        for name, dates in ((self.table, [self.date]), (self.other, self.other_dates)):
+            present = column_types(tables[name])
+            if absent := [column for column in (*self.keys, *dates) if column.lower() not in present]:
+                raise CheckError("missing_column", f"{name} lacks the columns {', '.join(absent)}")
+        return self
+
+
+Check = RangeCheck | KeyCheck | TimeCheck | CoverageCheck
 
 # In the order in which the stages of a run are reported.
 WARNING_TYPES = (RangeCheck.warning_type, KeyCheck.warning_type, TimeCheck.warning_type)

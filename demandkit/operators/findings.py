@@ -14,13 +14,13 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 from demandkit.execution import concurrently
 from demandkit.functions.columns import column_types, quoted
 from demandkit.functions.periods import period_start
-from demandkit.functions.text_dates import as_date, parse_date
+from demandkit.functions.text_dates import as_date, parse_any_date
 from demandkit.model import Dimension
-from demandkit.operators.checks import Check, CheckError, KeyCheck, RangeCheck, TimeCheck
+from demandkit.operators.checks import Check, CheckError, CoverageCheck, KeyCheck, RangeCheck, TimeCheck
 from demandkit.operators.frames import conform, empty_table, stack
 from demandkit.operators.keys import key_findings
 from demandkit.operators.ranges import range_findings
-from demandkit.operators.time_checks import time_findings
+from demandkit.operators.time_checks import coverage_findings, time_findings
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +108,8 @@ def _shared_work(check: Check) -> Hashable:
             return KeyCheck
         case TimeCheck():
             return TimeCheck, frozenset(check.tables), frozenset(check.keys), check.dates
+        case CoverageCheck():
+            return CoverageCheck, repr(check.grains)
 
 
 def _evaluate_batch(tables: Mapping[str, DataFrame], batch: Mapping[int, Check]) -> list[DataFrame]:
@@ -118,13 +120,14 @@ def _evaluate_batch(tables: Mapping[str, DataFrame], batch: Mapping[int, Check])
             return [key_findings(tables, batch)]
         case TimeCheck():
             return time_findings(tables, batch)
+        case CoverageCheck():
+            return [coverage_findings(tables, batch)]
 
 
 def select_findings(findings: DataFrame, schema: str) -> DataFrame:
     """Findings in the layout of a DDL schema, whichever checks ran. Date text, as CSV tables have it, is parsed."""
     if isinstance(column_types(findings).get("period_dt"), StringType):
-        iso_date = F.when(F.col("period_dt").rlike(r"\A[0-9]{4}-"), F.col("period_dt").try_cast("date"))
-        findings = findings.withColumn("period_dt", F.coalesce(parse_date("period_dt"), iso_date))
+        findings = findings.withColumn("period_dt", parse_any_date("period_dt"))
     return conform(findings, schema)
 
 

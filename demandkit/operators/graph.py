@@ -1,25 +1,29 @@
 """Walks over a table of directed links, with the ``bigint`` columns ``source`` and ``target``.
 
-No algorithm here builds the transitive closure, which is quadratic for long chains, big loops and hubs. Instead, a link
+Only ``reachable_pairs`` builds the transitive closure, which is quadratic for long chains. Elsewhere, a link
 jumps over its target whenever only one way leads on from there. The number of links never grows, and every pass
-shortens a chain fivefold, so a thousand links in a row take five passes. Only forks are passed one at a time.
+shortens a chain fivefold, so a thousand links in a row take five passes. Forks cannot be jumped over; a pass crosses
+several of them, one after the other.
 
-Every pass is stored in the shared folder, so a lost executor repeats part of one pass at most.
+Every pass is stored in the shared folder, so a lost executor repeats part of one pass at most. It holds what is still
+open and what has just been settled; what was settled earlier is not written again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import stash, stash_flagged
+from demandkit.execution import release, stash, stash_flagged
 from demandkit.operators.frames import stack
-from demandkit.operators.joins import join_on
+from demandkit.operators.joins import look_up
 
 # More jumps mean more joins in a pass, but fewer passes to store.
 _JUMPS_PER_PASS = 4
+_FORKS_PER_PASS = 4
+_DOUBLINGS_PER_PASS = 3
 
 # No shortest path is longer than this. Links that circle a loop grow longer with every pass and get dropped.
 _MAX_HOPS = 2**31 - 1
@@ -27,69 +31,91 @@ _MAX_HOPS = 2**31 - 1
 _ONE_WAY_ON = "min(target) = max(target)"
 
 
-def _until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until it marks no row as ``changed``."""
-    changed = True
-    while changed:
-        state, changed = stash_flagged(step(state), "changed")
-    return state
-
-
 def _shortcuts(links: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Where a link to ``target`` may point ``next``: at that node's only successor, or at the node if it forks."""
     onward = F.expr(f"CASE WHEN {_ONE_WAY_ON} THEN min(target) WHEN count(target) > 0 THEN source END AS next")
     return links.groupBy(*by, "source").agg(onward, *aggregates).withColumnRenamed("source", "target")
 
 
+def reachable_pairs(links: DataFrame) -> DataFrame:
+    """A stored table of each ``source`` with every ``target`` that it leads to, itself too, and the fewest ``hops``."""
+    pairs = links.selectExpr("source", "stack(2, source, 0L, target, 1L) AS (target, hops)")
+    longest, may_grow = 1, True
+    while may_grow:
+        before = pairs
+        for _ in range(_DOUBLINGS_PER_PASS):
+            onward = pairs.selectExpr("source AS target", "target AS next", "hops AS further")
+            joined = look_up(pairs, onward, ["target"], "left", keyed_like=before)
+            by_pair = joined.groupBy("source", F.coalesce("next", "target").alias("target"))
+            pairs, longest = by_pair.agg(F.expr("min(hops + coalesce(further, 0)) AS hops")), 2 * longest
+        pairs, may_grow = stash_flagged(pairs.withColumn("farthest", F.col("hops") == longest), "farthest")
+        release(before)
+    return pairs
+
+
 def reachable_ends(links: DataFrame) -> DataFrame:
     """For every node with a link, each end that it reaches (``target``) and the fewest ``hops`` to it.
 
     An end is a node that no link leaves. A node that reaches none gets one row of nulls.
     """
     sources = links.select("source").distinct()
-    marked = join_on(links, sources.selectExpr("source AS target", "true AS goes_on"), ["target"], "left")
-    single_links = stash(marked.selectExpr("source", "target", "goes_on IS NULL AS complete", "1L AS hops"))
-    paths = _until_settled(single_links, _extend_paths)
-    return sources.join(paths.where("complete"), "source", "left").selectExpr("source", "target", "int(hops) AS hops")
+    marked = look_up(links, sources.selectExpr("source AS target", "true AS goes_on"), ["target"], "left")
+    state = stash(marked.selectExpr("source", "target", "goes_on IS NULL AS complete", "1L AS hops"))
+    known, any_new = state.where("complete"), True
+    while any_new:
+        partial = state.where("NOT complete AND source <> target")
+        state, any_new = stash_flagged(_extend_paths(partial, known), "complete")
+        known = known.unionByName(state.where("complete"))
+    shortest = known.groupBy("source", "target").agg(F.min("hops").cast("int").alias("hops"))
+    return sources.join(shortest, "source", "left")
 
 
-def _extend_paths(paths: DataFrame) -> DataFrame:
-    """Let each partial path take over the complete paths of its target, and jump on if it can."""
-    complete, partial = paths.where("complete"), paths.where("NOT complete AND source <> target")
+def _extend_paths(partial: DataFrame, known: DataFrame) -> DataFrame:
+    """The partial paths that remain, after their jumps, and the complete paths that are new or shorter than before.
+
+    A partial path takes over the complete paths of each node that it comes to, and ends where no partial one goes on.
+    """
     shortcuts = _shortcuts(partial, [], F.expr(f"if({_ONE_WAY_ON}, min(hops), 0) AS further"))
-    arrivals = complete.selectExpr("source AS target", "target AS next", "hops AS further", "true AS arrives")
+    arrivals = known.selectExpr("source AS target", "target AS next", "hops AS further", "true AS arrives")
     ways_on = arrivals.unionByName(shortcuts.withColumn("arrives", F.lit(False)))
-
     longer = partial
     for _ in range(_JUMPS_PER_PASS):
-        longer = join_on(longer, ways_on, ["target"], "left").selectExpr(
+        longer = look_up(longer, ways_on, ["target"], "left", keyed_like=partial).selectExpr(
             "source",
             "coalesce(next, target) AS target",
             "coalesce(arrives, complete) AS complete",
             "hops + coalesce(further, 0) AS hops",
         )
-    known = complete.selectExpr("source", "target", "complete", "hops", "hops AS before")
-    return (
-        longer.where(f"hops <= {_MAX_HOPS}")
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("source", "target", "complete")
-        .agg(F.min("hops").alias("hops"), F.expr("complete AND NOT min(hops) <=> min(before) AS changed"))
-    )
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        by_path = paths.where(f"hops <= {_MAX_HOPS}").groupBy("source", "target", "complete")
+        return by_path.agg(F.min("hops").alias("hops"))
+
+    # Complete paths are also handed back to the forks before, while a step of length 0 keeps them where they are.
+    forks = shortcuts.where("next = target").selectExpr("target AS source")
+    to_forks = look_up(partial, forks, ["source"], "left_semi").select("target", "source", "hops")
+    steps_back = to_forks.union(shortcuts.selectExpr("target", "target", "0L")).toDF("source", "before", "further")
+    for _ in range(_FORKS_PER_PASS - 1):
+        longer = look_up(shortest(longer), steps_back, ["source"], "left", F.col("complete"), partial).selectExpr(
+            "coalesce(before, source) AS source", "target", "complete", "hops + coalesce(further, 0) AS hops"
+        )
+    earlier = known.selectExpr("source", "target", "hops AS before")
+    return look_up(shortest(longer), earlier, ["source", "target"], "left_anti", F.expr("before <= hops"), partial)
 
 
 def _spread_labels(state: DataFrame) -> DataFrame:
     """Let each link take over the smallest label that its target has seen, and jump on. At a dead end it closes."""
     shortcuts = _shortcuts(state, ["forward"], F.min("label").alias("next_label"))
-    state = state.withColumn("changed", F.lit(False))
+    moved = state.withColumn("changed", F.lit(False))
     for _ in range(_JUMPS_PER_PASS):
-        state = join_on(state, shortcuts, ["forward", "target"], "left").selectExpr(
+        moved = look_up(moved, shortcuts, ["forward", "target"], "left", keyed_like=state).selectExpr(
             "forward",
             "source",
             "next AS target",
             "least(label, next_label) AS label",
             "changed OR (next_label < label) IS TRUE OR (target IS NOT NULL AND next IS NULL) AS changed",
         )
-    return state
+    return moved
 
 
 def _landmarks(links: DataFrame) -> DataFrame:
@@ -99,12 +125,15 @@ def _landmarks(links: DataFrame) -> DataFrame:
     from making the search slow.
     """
     label = "least(xxhash64(source), xxhash64(target)) AS label"
-    both_ways = links.selectExpr("true AS forward", "source", "target", label).union(
+    state = links.selectExpr("true AS forward", "source", "target", label).union(
         links.selectExpr("false", "target", "source", label)
     )
+    changed = True
+    while changed:
+        before, (state, changed) = state, stash_flagged(_spread_labels(state), "changed")
+        release(before)
     return (
-        _until_settled(both_ways, _spread_labels)
-        .groupBy(F.col("source").alias("node"))
+        state.groupBy(F.col("source").alias("node"))
         .agg(
             F.expr("min(label) FILTER (WHERE forward) AS ahead"),
             F.expr("min(label) FILTER (WHERE NOT forward) AS behind"),
@@ -127,8 +156,9 @@ def links_on_loops(links: DataFrame) -> DataFrame:
     undecided, any_undecided = links.select("source", "target").where("source <> target"), True
     while any_undecided:
         marks = _landmarks(undecided)
-        marked = join_on(undecided, marks.withColumnRenamed("node", "source"), ["source"])
-        alike = join_on(marked, marks.withColumnRenamed("node", "target"), ["target", "ahead", "behind"])
+        marked = look_up(undecided, marks.withColumnRenamed("node", "source"), ["source"])
+        targets, same = marks.toDF("target", "_ahead", "_behind"), F.expr("least(ahead = _ahead, behind = _behind)")
+        alike = look_up(marked, targets, ["target"], "left_semi", same, keyed_like=undecided)
         alike, any_undecided = stash_flagged(alike.withColumn("undecided", F.expr("ahead <> behind")), "undecided")
         found.append(alike.where("NOT undecided").selectExpr("source", "target", "ahead AS loop"))
         undecided = alike.where("undecided").select("source", "target")
@@ -141,7 +171,7 @@ def loop_groups(links: DataFrame) -> DataFrame:
     self_linked = links.where("source = target").selectExpr("source AS node")
     members = stack([on_loops, self_linked]).groupBy("node").agg(F.expr("coalesce(max(loop), xxhash64(node)) AS loop"))
     groups = members.groupBy("loop").agg(F.min("node").alias("cycle_id"), F.count("*").alias("cycle_size"))
-    return join_on(members, groups, ["loop"]).drop("loop")
+    return look_up(members, groups, ["loop"]).drop("loop")
 
 
 def without_loops(links: DataFrame) -> DataFrame:
@@ -155,23 +185,30 @@ def flow_to_ends(parcels: DataFrame, links: DataFrame) -> DataFrame:
     Parcels and the result have ``origin`` (any ``bigint`` tag, or null), ``node`` and ``amount``. Links have a
     ``share``, which adds up to 1 per source. Parcels of one origin that meet in a node travel on as one.
     """
-    start = parcels.selectExpr("true AS parcel", "bigint(origin) AS source", "node AS target", "amount").union(
+    state = parcels.selectExpr("true AS parcel", "bigint(origin) AS source", "node AS target", "amount").union(
         links.selectExpr("false", "source", "target", "share")
     )
-    return _until_settled(start, _pass_on).where("parcel").selectExpr("source AS origin", "target AS node", "amount")
+    arrived, any_under_way = [], True
+    while any_under_way:
+        stored, any_under_way = stash_flagged(_pass_on(state), "under_way")
+        arrived.append(stored.where("parcel AND NOT under_way"))
+        state = stored.where("under_way OR NOT parcel").drop("under_way")
+    by_end = stack(arrived).groupBy(F.col("source").alias("origin"), F.col("target").alias("node"))
+    return by_end.agg(F.sum("amount").alias("amount"))
 
 
 def _pass_on(state: DataFrame) -> DataFrame:
-    """Divide each parcel among the links that leave its node, then let parcels and links jump on alike."""
+    """Divide each parcel among the links that leave its node, several times over; then parcels and links jump on."""
     links = state.where("NOT parcel")
-    branches = links.selectExpr("true AS parcel", "source AS target", "target AS next", "amount AS share")
-    moved = join_on(state, branches, ["parcel", "target"], "left").selectExpr(
-        "parcel", "source", "coalesce(next, target) AS target", "amount * coalesce(share, 1) AS amount"
-    )
+    branches = links.selectExpr("source AS target", "target AS next", "amount AS share")
+    moved = state
+    for _ in range(_FORKS_PER_PASS):
+        divided = look_up(moved, branches, ["target"], "left", F.col("parcel"), keyed_like=state)
+        merged = divided.groupBy("parcel", "source", F.coalesce("next", "target").alias("target"))
+        moved = merged.agg(F.expr("sum(amount * coalesce(share, 1)) AS amount"))
     shortcuts = _shortcuts(links, [])
     for _ in range(_JUMPS_PER_PASS):
-        moved = join_on(moved, shortcuts, ["target"], "left").selectExpr(
+        moved = look_up(moved, shortcuts, ["target"], "left", keyed_like=state).selectExpr(
             "parcel", "source", "coalesce(next, target) AS target", "amount", "parcel AND next IS NOT NULL AS under_way"
         )
-    merged = moved.groupBy("parcel", "source", "target")
-    return merged.agg(F.sum("amount").alias("amount"), F.bool_or("under_way").alias("changed"))
+    return moved

@@ -81,7 +81,8 @@ def match_scopes(
             matched = join_on(matched, rules.select(*keys).distinct(), keys, "left_semi")
         levels = dimension.level_columns(hierarchy)
         scopes = F.array_distinct(F.array(F.lit(None), dimension.leaf, *levels))
-        placed = matched.join(hierarchy.select(dimension.leaf, *levels), dimension.leaf, "left")
+        ancestors = hierarchy.select(dimension.leaf, *levels)
+        placed = look_up(matched, ancestors, [dimension.leaf], "left", keyed_like=members)
         matched = placed.withColumn(dimension.node, F.explode(scopes)).drop(*levels)
         keys.append(dimension.node)
     return join_on(matched, rules, keys).drop(*keys[len(on) :])

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.execution import stash
 from demandkit.functions.columns import column_types, quoted
 from demandkit.functions.periods import date_literal
 from demandkit.functions.text_dates import as_date
@@ -21,6 +22,8 @@ from demandkit.operators.joins import join_on, look_up
 
 FOREVER = dt.date.max
 
+_JOIN_BLOCK_DAYS = 32
+
 
 def valid_intervals(
     table: DataFrame, keep: Sequence[str], start: str, end: str, open_end: dt.date | None = FOREVER
@@ -100,25 +103,45 @@ def subtract_intervals(intervals: DataFrame, removed: DataFrame, keys: Sequence[
     return join_stretches(stretches.where("kept > 0 AND removed = 0"), keys)
 
 
+def join_covering(
+    rows: DataFrame, day: str, intervals: DataFrame, keys: Sequence[str], typical: DataFrame | None = None
+) -> DataFrame:
+    """Pair each row with the intervals of its key that hold its ``day``.
+
+    Both sides are also keyed by a block of days, so a row meets only the intervals that touch its block, however many
+    the key has. Blocks are told apart only within the bulk of the days, which is read from ``typical`` (by default the
+    rows); all earlier or later days share the outermost block. An open end thus costs no more than that span.
+    """
+    typical = rows if typical is None else typical
+    bulk = typical.agg(F.percentile_approx(F.unix_date(quoted(day)), [0.01, 0.99], 1000)).first()[0] or (0, 0)
+
+    def block(name: str) -> Column:
+        return F.expr(f"least(greatest(unix_date({quoted(name)}), {bulk[0]}), {bulk[1]}) DIV {_JOIN_BLOCK_DAYS}")
+
+    per_block = intervals.withColumn("_block", F.explode(F.sequence(block("first_dt"), block("last_dt"))))
+    rows, typical = (table.withColumn("_block", block(day)) for table in (rows, typical))
+    return look_up(rows, stash(per_block), [*keys, "_block"], where=covers(day), keyed_like=typical).drop("_block")
+
+
 def value_in_force(intervals: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Disjoint stretches with the value that rules them: that of the latest start, and among those the lowest.
 
-    When a short interval ends, the longer one that it interrupted rules again. The ruling start is settled first and
-    the value second, so both joins pair dates with dates, never intervals with intervals.
+    When a short interval ends, the longer one that it interrupted rules again. Intervals with a common start or a
+    common end, such as all open ones, are first cut so that they no longer overlap. Each stretch then meets few.
     """
-    spans = intervals.withColumnsRenamed({"first_dt": "_start", "last_dt": "_end"})
-    offers = spans.groupBy(*keys, "_start", "_end").agg(F.min(value).alias(value))
-    starts = spans.groupBy(*keys, "_start").agg(F.max("_end").alias("_reach"))
-    stretches = depth_timeline({"depth": intervals}, keys).where("depth > 0")
-    ruled = (
-        join_on(stretches, starts, keys, where=F.expr("first_dt BETWEEN _start AND _reach"))
-        .groupBy(*keys, "first_dt", "last_dt")
-        .agg(F.max("_start").alias("_start"))
-    )
+    offers = intervals.groupBy(*keys, F.col("first_dt").alias("_start"), "last_dt").agg(F.min(value).alias(value))
+    longest_first = Window.partitionBy(*keys, "_start").orderBy(F.desc("last_dt"))
+    after_shorter = F.coalesce(F.date_add(F.lead("last_dt").over(longest_first), 1), "_start")
+    before_later = F.date_sub(F.lead("_start").over(Window.partitionBy(*keys, "last_dt").orderBy("_start")), 1)
+    parts = offers.withColumns({"first_dt": after_shorter, value: F.min(value).over(longest_first)})
+    parts = parts.withColumn("last_dt", F.least("last_dt", before_later)).where("first_dt <= last_dt")
+
+    renamed = {"first_dt": "_from", "last_dt": "_to"}
+    stretches = depth_timeline({"depth": intervals}, keys).where("depth > 0").withColumnsRenamed(renamed)
     return (
-        join_on(ruled, offers, [*keys, "_start"], where=F.expr("last_dt <= _end"))
-        .groupBy(*keys, "first_dt", "last_dt")
-        .agg(F.min(value).alias(value))
+        join_covering(stretches, "_from", parts, keys, typical=intervals.withColumnsRenamed(renamed))
+        .groupBy(*keys, F.col("_from").alias("first_dt"), F.col("_to").alias("last_dt"))
+        .agg(F.max_by(value, "_start").alias(value))
     )
 
 

@@ -50,17 +50,15 @@ def _only(kept: Collection[str], keys: Sequence[str]) -> list[str]:
     return [quoted(key) if key in kept else f"NULL AS {quoted(key)}" for key in keys]
 
 
-def _presence_by_grain(finest: DataFrame, keys: Sequence[str], grains: Mapping[frozenset[str], set[str]]) -> DataFrame:
-    """Regroup a key presence at each subset of its keys, numbered by ``_grain``, for the tables compared there."""
-    if len(grains) == 1:
-        return finest.withColumn("_grain", F.lit(0))
+def _presence_by_grain(flagged: DataFrame, keys: Sequence[str], grains: Mapping[frozenset[str], set[str]]) -> DataFrame:
+    """Group keys with their flags at each subset of the keys, numbered by ``_grain``, for the tables compared there."""
     flags = [_flag(name) for name in sorted(set().union(*grains.values()))]
     copies = []
     for number, (grain, names) in enumerate(grains.items()):
         is_needed = " OR ".join(map(_flag, sorted(names)))
         copies.append(f"struct(if({is_needed}, {number}, NULL) AS _grain, {', '.join(_only(grain, keys))})")
     return (
-        finest.selectExpr(*flags, f"inline(array({', '.join(copies)}))")
+        flagged.selectExpr(*flags, f"inline(array({', '.join(copies)}))")
         .where("_grain IS NOT NULL")
         .groupBy("_grain", *map(quoted, keys))
         .agg(*[F.expr(f"bool_or({flag}) AS {flag}") for flag in flags])
@@ -71,7 +69,8 @@ def key_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, KeyCheck]
     """The orphans of resolved checks, with tags and ``check_no``. Key columns that a check does not use are null.
 
     Each table is scanned and shuffled once, at the finest key that any check asks of it. Checks on fewer columns are
-    answered by grouping those distinct keys once more, all in one further shuffle.
+    answered by grouping those distinct keys once more, all in one further shuffle. If every check is on a single id,
+    the tuples are of no use, and only that second shuffle takes place.
     """
     keys = list(dict.fromkeys(key for check in checks.values() for key in check.keys))
     asked_of: dict[str, set[str]] = defaultdict(set)
@@ -81,8 +80,14 @@ def key_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, KeyCheck]
         for name in check.tables:
             asked_of[name].update(check.keys)
 
-    finest = key_presence({name: tables[name].selectExpr(*_only(own, keys)) for name, own in asked_of.items()}, keys)
-    presence = _presence_by_grain(finest, keys, grains)
+    asked = {name: tables[name].selectExpr(*_only(own, keys)) for name, own in asked_of.items()}
+    if len(grains) == 1:
+        presence = key_presence(asked, keys).withColumn("_grain", F.lit(0))
+    elif all(len(grain) == 1 for grain in grains):
+        flags = {name: [f"{other == name} AS {_flag(other)}" for other in asked] for name in asked}
+        presence = _presence_by_grain(stack(asked[name].selectExpr("*", *flags[name]) for name in asked), keys, grains)
+    else:
+        presence = _presence_by_grain(key_presence(asked, keys), keys, grains)
     verdicts = [
         f"_grain = {list(grains).index(frozenset(check.keys))} AND {_is_orphan(*check.tables)}"
         for check in checks.values()

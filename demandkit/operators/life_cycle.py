@@ -6,17 +6,19 @@ changes and says in ``life_cycle`` what became of each part. :func:`deliverable`
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import concurrently, stash
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
-from demandkit.model import CHANNEL, CUSTOMER, FORECAST_IDS, FORECAST_MEASURES, LOCATION, Dimension
+from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, FORECAST_MEASURES, LOCATION, Dimension
 from demandkit.operators.frames import one_row_each
+from demandkit.operators.handovers import CASE, CUSTOMER_RULES, LOCATION_RULES, PRODUCT_RULES, Handovers, LifeRules
 from demandkit.operators.joins import look_up
-from demandkit.operators.product_life import GROUP, SERIES, volume_plan
 from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -34,21 +36,31 @@ class LifeCycle:
     customer: Stage | None = None
 
     @classmethod
-    def from_tables(
-        cls, product_life: DataFrame, hierarchies: Mapping[Dimension, DataFrame], forecast: DataFrame | None = None
-    ) -> LifeCycle:
-        """The standard stages. The customer stage also looks after the channel through which a customer buys.
+    def from_tables(cls, tables: Mapping[str, DataFrame], forecast: DataFrame | None = None) -> LifeCycle:
+        """The standard stages, from the four hierarchies, ``product_life`` and the other life-cycle tables if present.
 
-        Given the source ``forecast``, later stages find its hot keys there, without running the earlier ones twice.
+        The location and customer stages first hand volume over, and then withhold it outside the opening time of
+        whoever has it. The customer stage also looks after the channel through which a customer buys. Given the source
+        ``forecast``, later stages find its hot keys there, without running the earlier ones twice.
         """
+        hierarchies = {dimension: tables[dimension.table] for dimension in DIMENSIONS}
 
-        def closures(pieces: DataFrame, dimension: Dimension) -> DataFrame:
-            return withhold_closed_days(pieces, dimension, hierarchies[dimension], keyed_like=forecast)
+        def prepare(rules: LifeRules) -> Handovers | None:
+            name = rules.dimension.life_table
+            return Handovers(tables[name], rules, hierarchies) if rules == PRODUCT_RULES or name in tables else None
 
+        def stage(handovers: Handovers | None, opening: Sequence[Dimension], pieces: DataFrame) -> DataFrame:
+            pieces = hand_over(pieces, handovers, forecast) if handovers else pieces
+            for dimension in opening:
+                pieces = withhold_closed_days(pieces, dimension, hierarchies[dimension], forecast)
+            return pieces
+
+        spark = hierarchies[LOCATION].sparkSession
+        products, locations, customers = concurrently(spark, prepare, [PRODUCT_RULES, LOCATION_RULES, CUSTOMER_RULES])
         return cls(
-            product=lambda pieces: apply_product_life(pieces, product_life, hierarchies),
-            location=lambda pieces: closures(pieces, LOCATION),
-            customer=lambda pieces: closures(closures(pieces, CUSTOMER), CHANNEL),
+            product=partial(stage, products, []),
+            location=partial(stage, locations, [LOCATION]),
+            customer=partial(stage, customers, [CUSTOMER, CHANNEL]),
         )
 
     @property
@@ -99,22 +111,22 @@ def withhold_closed_days(
     return allocate_by_days(labelled.where(f"{PIECE_START} <= {PIECE_END}").drop("_open"))
 
 
-def apply_product_life(pieces: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Withhold the volume of blocked products and hand that of retired products to their successors.
+def hand_over(pieces: DataFrame, handovers: Handovers, keyed_like: DataFrame | None = None) -> DataFrame:
+    """Withhold the volume of one dimension's stopped members, or hand it to their successors.
 
-    ``operators.product_life`` has the rules. ``source_product_lvl_id6`` names the group that a row was forecast for.
+    ``operators.handovers`` has the rules. The id that a row was forecast for stays in a column prefixed ``source_``.
     """
-    series = pieces.groupBy(*FORECAST_IDS).agg(F.min(START), F.max(END)).toDF(*SERIES, "first_dt", "last_dt")
-    plan = volume_plan(series, life, hierarchies)
-    plan = plan.toDF(*FORECAST_IDS, "_first", "_last", "_status", "_heir_group", "_part")
+    unit, cased = handovers.unit, stash(handovers.with_cases(pieces, keyed_like))
+    names = {"first_dt": "_first", "last_dt": "_last", "status": "_status", "heir": "_heir", "part": "_part"}
+    plan = handovers.volume_plan(cased).withColumnsRenamed(names)
     applies = F.expr(f"_first <= {END} AND _last >= {START}") & _status(pieces).isin(*DELIVERABLE_STATUSES)
     changes = {
         PIECE_START: F.greatest(START, "_first"),
         PIECE_END: F.least(END, "_last"),
-        STATUS: F.coalesce("_status", _status(pieces)),
-        f"source_{GROUP}": F.col(GROUP),
-        GROUP: F.coalesce("_heir_group", GROUP),
+        STATUS: F.coalesce(F.nullif("_status", F.lit("active")), _status(pieces)),
+        f"source_{unit}": F.col(unit),
+        unit: F.coalesce("_heir", unit),
         **{measure: F.expr(f"{measure} * coalesce(_part, 1)") for measure in FORECAST_MEASURES},
     }
-    parts = look_up(pieces, plan, FORECAST_IDS, "left", applies).withColumns(changes)
-    return allocate_by_days(parts.drop(*plan.drop(*FORECAST_IDS).columns))
+    parts = look_up(cased, plan, [unit, CASE], "left", applies).withColumns(changes)
+    return allocate_by_days(parts.drop(CASE, *names.values()))

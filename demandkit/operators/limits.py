@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandkit.execution import stash
 from demandkit.operators.frames import small_table, stack
-from demandkit.operators.joins import join_on
+from demandkit.operators.joins import look_up
 
 # A key's own history outweighs the common values once it has more rows than this.
 _PRIOR_ROWS = 20
@@ -52,7 +52,7 @@ def learn_upper_limits(history: DataFrame, key: str, coverage: float = 0.99) ->
     prior_squares = _PRIOR_ROWS * max(common_variance, _MIN_VARIANCE)
     shapes = moments.withColumn("spread", F.sqrt((F.col("squares") + prior_squares) / (F.col("total") + _PRIOR_ROWS)))
     quantiles = _quantile(F.expr("(log - mean) / spread"), coverage), _quantile(F.col("log"), coverage)
-    deviations, common_limit = join_on(logs, shapes, [key]).agg(*quantiles).first()
+    deviations, common_limit = look_up(logs, shapes, [key]).agg(*quantiles).first()
 
     trust = F.col("total") / (F.col("total") + _PRIOR_ROWS)
     limit = F.exp(trust * (F.col("mean") + deviations * F.col("spread")) + (1 - trust) * common_limit)
@@ -63,4 +63,4 @@ def learn_upper_limits(history: DataFrame, key: str, coverage: float = 0.99) ->
 def with_upper_limit(rows: DataFrame, limits: DataFrame, key: str) -> DataFrame:
     """Add each row's ``upper_limit`` from learned limits: that of its key, or else the common one."""
     common = limits.where(F.col(key).isNull()).select("upper_limit").scalar()
-    return join_on(rows, limits, [key], "left").withColumn("upper_limit", F.coalesce("upper_limit", common))
+    return look_up(rows, limits, [key], "left").withColumn("upper_limit", F.coalesce("upper_limit", common))

@@ -9,19 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from demandkit.execution import concurrently
 from demandkit.functions.columns import column_types, fingerprint, pick, quoted
-from demandkit.operators.calendars import Calendar
+from demandkit.functions.text_dates import with_dates
 from demandkit.operators.checks import pair_label
 from demandkit.operators.frames import one_row_each, small_table, stack
-from demandkit.operators.time_checks import missing_totals
 
 # 2**16 buckets give distinct counts a standard error of 0.4%.
 _DISTINCT_SKETCH_BITS = 16
 
-# A set sketch keeps the 2**17 smallest hashes. If 30,000 of them belong to the table in question, its missing share
-# has a standard error below a fifth of a point, or below a fiftieth of the share if that is more.
-_SET_SKETCH_BITS = 17
-_MIN_SKETCHED_KEYS = 30_000
+# With this many keys tested, a missing share has a standard error below 0.15 points or a seventieth of itself.
+_TESTED_KEYS = 50_000
 
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 4_000
@@ -79,35 +77,28 @@ def approximate_missing_shares(
 ) -> DataFrame:
     """For every ordered pair of tables, about what percentage of the first one's key-days the second lacks.
 
-    Each table is reduced to a theta sketch, and sketches can be subtracted. Against a far larger table, too few keys
-    of the smaller one survive the subtraction; such a pair is counted exactly instead.
+    The key-days with the smallest fingerprints are a fair sample of fixed size, and all of them if there are fewer.
+    That sample is broadcast, and every row of the other tables is tested against it, whatever their size.
     """
     names = list(tables)
-    pairs = list(permutations(names, 2))
     hashed = stack(
-        table.select(*keys, date, F.lit(number).alias("_table")) for number, table in enumerate(tables.values())
-    ).select("_table", fingerprint([*keys, date]).alias("_hash"))
-    sketch = {
-        name: F.theta_sketch_agg(F.when(F.col("_table") == number, F.col("_hash")), _SET_SKETCH_BITS)
-        for number, name in enumerate(names)
-    }
-    sizes, differences = hashed.agg(
-        F.array(*[F.theta_sketch_estimate(sketch[name]) for name in names]),
-        F.array(*[F.theta_sketch_estimate(F.theta_difference(sketch[table], sketch[other])) for table, other in pairs]),
-    ).first()
-
-    size = dict(zip(names, sizes))
-    counts = {pair: (difference, size[pair[0]]) for pair, difference in zip(pairs, differences)}
-    capacity = 2**_SET_SKETCH_BITS
-    lopsided = [
-        (table, other)
-        for table, other in pairs
-        if size[other] > capacity and 0 < size[table] * capacity < _MIN_SKETCHED_KEYS * size[other]
-    ]
-    if lopsided:
-        counts |= missing_totals(Calendar.of_facts(tables, keys, date), lopsided)
-
-    shares = {pair: min(missing / total * 100, 100.0) if total else 0.0 for pair, (missing, total) in counts.items()}
+        with_dates(table, [date]).select(*keys, date, F.lit(number).alias("_table"))
+        for number, table in enumerate(tables.values())
+    ).select("_table", F.shiftrightunsigned(fingerprint([*keys, date]), 1).alias("_hash"))
+    sizes = dict(hashed.groupBy("_table").agg(F.hll_sketch_estimate(F.hll_sketch_agg("_hash"))).collect())
+
+    def found_in_each_table(number: int) -> dict[int, int]:
+        # The sample lies below this bound, so the rows above it need neither a shuffle nor a lookup.
+        bound = min(3 * _TESTED_KEYS * 2**62 // sizes.get(number, 1), 2**63 - 1)
+        small = hashed.where(F.col("_hash") <= bound)
+        sample = small.where(F.col("_table") == number).select("_hash").distinct().orderBy("_hash").limit(_TESTED_KEYS)
+        return dict(small.join(F.broadcast(sample), "_hash").groupBy("_table").agg(F.count_distinct("_hash")).collect())
+
+    found = concurrently(hashed.sparkSession, found_in_each_table, range(len(names)))
+    shares = {}
+    for own, other in permutations(range(len(names)), 2):
+        tested = found[own].get(own, 0)
+        shares[names[own], names[other]] = (tested - found[own].get(other, 0)) / tested * 100 if tested else 0.0
     rows = [(pair_label(*pair), share, share > threshold) for pair, share in shares.items()]
     schema = "input_table string, approx_missing_pct double, over_threshold boolean"
     return small_table(hashed.sparkSession, rows, schema)

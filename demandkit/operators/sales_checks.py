@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.execution import stash
-from demandkit.model import LEAF_IDS, PRODUCT, PRODUCT_LOCATION, Dimension
+from demandkit.model import BLOCKED, END_OF_LIFE, LEAF_IDS, MARKET, PRODUCT, PRODUCT_LOCATION, Dimension
 from demandkit.operators.calendars import MISSING, Calendar, covered_days, list_days, recorded_days
 from demandkit.operators.frames import stack_named
 from demandkit.operators.hierarchies import match_scopes
-from demandkit.operators.intervals import covers, merge_intervals, valid_intervals, value_in_force
+from demandkit.operators.intervals import covers, join_covering, merge_intervals, valid_intervals, value_in_force
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.life_cycle import opening_days
-from demandkit.operators.product_life import stop_periods
 
 
 def promotion_problems(sales: DataFrame, promos: DataFrame) -> DataFrame:
@@ -36,11 +35,11 @@ def mispriced_invoices(sales: DataFrame, prices: DataFrame, tolerance: float = 0
     Prices are first reduced to disjoint stretches, so every sales row meets at most one. Rows without a price pass.
     """
     offers = valid_intervals(prices.where("price > 0"), [*LEAF_IDS, "price"], "period_start_dt", "period_end_dt")
-    in_force = stash(value_in_force(offers.dropna(subset=LEAF_IDS), LEAF_IDS, "price"))
+    in_force = value_in_force(offers.dropna(subset=LEAF_IDS), LEAF_IDS, "price")
     invoices = sales.select(*LEAF_IDS, "period_dt", "invoice_qty", "invoice_amount").where("invoice_qty > 0")
     expected = F.col("invoice_qty") * F.col("price")
     return (
-        look_up(invoices, in_force, LEAF_IDS, where=covers("period_dt"))
+        join_covering(invoices, "period_dt", in_force, LEAF_IDS)
         .where(F.abs(F.col("invoice_amount") - expected) > tolerance * expected)
         .select(*invoices.columns, "price", expected.alias("expected_amount"))
     )
@@ -64,13 +63,22 @@ def activity_outside_opening(sales: DataFrame, hierarchies: Mapping[Dimension, D
     return stack_named({each.name: offenders(each, hierarchy) for each, hierarchy in hierarchies.items()}, "dimension")
 
 
+def stop_periods(life: DataFrame) -> DataFrame:
+    """The blocked and end-of-life periods per product and scope, merged, with a normalised type."""
+    rule = [PRODUCT.leaf, *[dimension.node for dimension in MARKET], "period_type"]
+    typed = life.withColumn("period_type", F.lower(F.trim("period_type")))
+    stops = typed.where(F.col("period_type").isin(BLOCKED, END_OF_LIFE) & F.col(PRODUCT.leaf).isNotNull())
+    return stash(merge_intervals(valid_intervals(stops, rule, "period_start_dt", "period_end_dt"), rule))
+
+
 def sales_during_stops(sales: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Per product, location and ``period_type``: the sales rows that fall into a blocked or end-of-life period.
 
     Scopes are resolved for the distinct sales keys, not for the rows. The periods of each key and type are then
     merged, so a row is counted once however many periods hit it.
     """
-    applicable = match_scopes(sales.select(*LEAF_IDS).distinct(), stop_periods(life), [PRODUCT.leaf], hierarchies)
+    sold = stash(sales.select(*LEAF_IDS).distinct())
+    applicable = match_scopes(sold, stop_periods(life), [PRODUCT.leaf], hierarchies)
     stops = stash(merge_intervals(applicable, [*LEAF_IDS, "period_type"]))
     hits = look_up(sales.select(*LEAF_IDS, "period_dt"), stops, LEAF_IDS, where=covers("period_dt"))
     return hits.groupBy(*PRODUCT_LOCATION, "period_type").agg(

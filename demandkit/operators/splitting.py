@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.periods import date_literal, periods_between, time_level
+from demandkit.functions.text_dates import with_dates
 from demandkit.model import FORECAST_ATTRIBUTES, FORECAST_MEASURES
 from demandkit.operators.frames import one_row_each
 from demandkit.operators.ordering import ascending, number_rows
@@ -47,7 +48,7 @@ def split_intervals(
     """
     if on_invalid not in get_args(OnInvalid):
         raise ValueError(f"on_invalid must be one of {get_args(OnInvalid)}, not {on_invalid!r}")
-    periods = time_level(level)
+    periods, table = time_level(level), with_dates(table, [start, end])
     first, last = F.to_date(start), F.to_date(end)
     if horizon is not None:
         table = table.where(first.isNull() | (first <= date_literal(horizon)))
@@ -77,7 +78,8 @@ def cut_to_window(table: DataFrame, first: dt.date, last: dt.date, start: str =
         PIECE_END: F.least(F.to_date(end), date_literal(last)),
     }
     touches = (F.to_date(start) <= date_literal(last)) & (F.to_date(end) >= date_literal(first))
-    return table.where(touches).withColumns(bounds).where(F.col(PIECE_START) <= F.col(PIECE_END))
+    touching = with_dates(table, [start, end]).where(touches)
+    return touching.withColumns(bounds).where(F.col(PIECE_START) <= F.col(PIECE_END))
 
 
 def allocate_by_days(
@@ -113,6 +115,7 @@ def in_delivery_order(forecast: DataFrame) -> DataFrame:
 
 def granularity(table: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Per level: the rows that start and end in different periods, and whether there are none (``delivered``)."""
+    table = with_dates(table, [START, END])
     crossing = table.agg(*[F.count_if(periods_between(START, END, level) != 0) for level in levels])
     crossing = crossing.toDF(*[f"_level{number}" for number in range(len(levels))])
     cases = [{"time_lvl": level, "crossing_rows": F.col(name)} for level, name in zip(levels, crossing.columns)]
@@ -122,7 +125,7 @@ def granularity(table: DataFrame, levels: Sequence[str]) -> DataFrame:
 def split_profile(table: DataFrame, levels: Sequence[str]) -> DataFrame:
     """What a split at each level would do. Pieces are counted by arithmetic in one scan, without making them."""
     valid = has_valid_interval()
-    totals = table.agg(
+    totals = with_dates(table, [START, END]).agg(
         F.count("*").alias("rows_in"),
         F.expr(f"count_if({START} IS NULL OR {END} IS NULL) AS undated_rows"),
         F.expr(f"count_if(to_date({END}) < to_date({START})) AS reversed_rows"),

@@ -35,13 +35,6 @@ def handover_shares(life: DataFrame) -> DataFrame:
     return stash(join_on(links, totals, ["source"]).selectExpr("source", "target", "weight / total AS share"))
 
 
-def heirs(life: DataFrame) -> DataFrame:
-    """For each replaced product, the chain ends that inherit its volume (``heir_id``) and the ``share`` of each."""
-    links = handover_shares(life)
-    first_steps = links.selectExpr("source AS origin", "target AS node", "share AS amount")
-    return graph.flow_to_ends(first_steps, links).toDF("product_id", "heir_id", "share")
-
-
 def transfer_demand(life: DataFrame, sales: DataFrame, quantity: str = "shipments_qty") -> DataFrame:
     """Each product that keeps its demand, with its ``own_qty`` of positive sales and the ``inherited_qty``."""
     links = handover_shares(life)

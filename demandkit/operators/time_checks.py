@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions import day_sets
-from demandkit.functions.columns import any_null, column_types, quoted
-from demandkit.functions.text_dates import as_date
+from demandkit.functions.columns import any_null, quoted
+from demandkit.functions.text_dates import with_dates
 from demandkit.functions.wording import percentage
-from demandkit.operators.calendars import BLOCK, DAYS, MISSING, Calendar, list_days, list_runs
-from demandkit.operators.checks import TimeCheck, pair_label
+from demandkit.operators.calendars import (
+    BLOCK,
+    DAYS,
+    MISSING,
+    Calendar,
+    covered_days,
+    list_days,
+    list_runs,
+    recorded_days,
+)
+from demandkit.operators.checks import CoverageCheck, TimeCheck, pair_label
 from demandkit.operators.frames import one_row_each
+from demandkit.operators.intervals import valid_intervals
 
 Pair = tuple[str, str]
 
@@ -26,11 +36,7 @@ def missing_periods(calendar: Calendar, pairs: Iterable[Pair]) -> DataFrame:
 def missing_totals(calendar: Calendar, pairs: Iterable[Pair]) -> dict[Pair, tuple[int, int]]:
     """Per directed pair: how many of the first table's distinct key-days the second lacks, and how many there are."""
     pairs = list(dict.fromkeys(pairs))
-    counts = [
-        F.array(day_sets.day_count(calendar.missing(table, other)), day_sets.day_count(calendar.column(table)))
-        for table, other in pairs
-    ]
-    totals = calendar.frame.agg(*counts).first()
+    totals = calendar.frame.agg(*_missing_and_all(calendar, pairs)).first()
     return {pair: (missing or 0, total or 0) for pair, (missing, total) in zip(pairs, totals)}
 
 
@@ -50,7 +56,7 @@ def missing_share_findings(calendar: Calendar, checks: Mapping[int, TimeCheck],
                 "input_table": pair_label(*check.tables),
                 "input_value": float(check.threshold),
                 "warning_type": check.warning_type,
-                "warning": f"{missing} records ({share:.1f}%) from {check.table} missing in {check.other}",
+                "warning": _missing_warning(check, missing, share),
                 "check_no": number,
             }
         )
@@ -87,19 +93,62 @@ def time_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, TimeChec
     """Missing days and sparse keys of resolved checks that compare the same two tables on the same columns."""
     first = next(iter(checks.values()))
     date, *further_dates = first.dates
-    compared = _with_comparable_dates({name: tables[name] for name in first.tables}, first.dates)
+    compared = {name: with_dates(tables[name], first.dates) for name in first.tables}
     calendar = Calendar.of_facts(compared, [*first.keys, *further_dates], date).checkpointed()
     return [missing_share_findings(calendar, checks, date), sparse_findings(calendar.regrouped(first.keys), checks)]
 
 
-def _with_comparable_dates(tables: dict[str, DataFrame], dates: Sequence[str]) -> dict[str, DataFrame]:
-    """Where the tables disagree on a date column's type, such as CSV text against Parquet dates, compare days."""
-    types = {name: column_types(table) for name, table in tables.items()}
-    for date in dates:
-        if len({own[date] for own in types.values()}) > 1:
-            day = F.col(quoted(date))
-            tables = {name: table.withColumn(date, as_date(day, types[name][date])) for name, table in tables.items()}
-    return tables
+def coverage_findings(tables: Mapping[str, DataFrame], checks: Mapping[int, CoverageCheck]) -> DataFrame:
+    """The uncovered days of resolved checks with equal grains, with ``grain``, ``missing_pct``, tags and ``check_no``.
+
+    All tables go into one calendar. Its totals are counted at once, and days are unpacked only where a check fails.
+    """
+    first = next(iter(checks.values()))
+    inputs: dict[str, DataFrame] = {}
+
+    def side(name: str, *dates: str) -> str:
+        table, keys, label = with_dates(tables[name], dates), first.keys, " ".join([name, *dates])
+        if len(dates) == 1:
+            inputs[label] = recorded_days(table, keys, *dates)
+        else:
+            inputs[label] = covered_days(valid_intervals(table, keys, *dates), keys)
+        return label
+
+    pairs = [(side(check.table, check.date), side(check.other, *check.other_dates)) for check in checks.values()]
+    calendar = Calendar.of(inputs, first.keys, first.grains).checkpointed()
+    totals = dict(calendar.frame.groupBy("grain").agg(F.array(*_missing_and_all(calendar, pairs))).collect())
+
+    cases = []
+    for place, ((number, check), pair) in enumerate(zip(checks.items(), pairs)):
+        for grain in first.grains:
+            missing, total = totals[grain][place] if totals else (0, 0)
+            share = missing / total * 100 if total else 0.0
+            fails = F.lit(share > check.threshold) & (F.col("grain") == grain)
+            cases.append(
+                {
+                    MISSING: F.when(fails, calendar.missing(*pair)),
+                    "missing_pct": share,
+                    "input_table": pair_label(*check.tables),
+                    "input_value": float(check.threshold),
+                    "warning_type": check.warning_type,
+                    "warning": _missing_warning(check, missing, share),
+                    "check_no": number,
+                }
+            )
+    keys = [quoted(key) for key in calendar.keys]
+    days = list_days(calendar.frame.select(*keys, BLOCK, one_row_each(cases)), MISSING)
+    return days.select(*keys, "period_dt", *list(cases[0])[1:])
+
+
+def _missing_and_all(calendar: Calendar, pairs: Iterable[Pair]) -> list[Column]:
+    return [
+        F.array(day_sets.day_count(calendar.missing(table, other)), day_sets.day_count(calendar.column(table)))
+        for table, other in pairs
+    ]
+
+
+def _missing_warning(check: TimeCheck | CoverageCheck, missing: int, share: float) -> str:
+    return f"{missing} records ({share:.1f}%) from {check.table} missing in {check.other}"
 
 
 def missing_share_by_key(calendar: Calendar, pairs: Iterable[Pair], threshold: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,21 @@ SOURCE_OF_REQUIRED = {
 }
 
 _RANGE_COLUMNS = (("prices", "price"), ("promos", "promo_price"), ("sell_out", "shipments_qty"), ("stock", "stock_qty"))
+# Not every warehouse has these facts, and it may hold them under their plain name or their required one.
+_FURTHER_RANGE_COLUMNS = tuple(
+    (prefix + table, column)
+    for table, column in (("sales", "sales_qty"), ("sell_in", "shipments_qty"))
+    for prefix in ("", "in_")
+)
 _KEY_TABLES = ("sell_out", "stock", "prices", *[dimension.table for dimension in DIMENSIONS])
 
 
+def range_checks(tables: Container[str], threshold: float = 0) -> list[RangeCheck]:
+    """The audit's range checks on those of its fact tables that are among ``tables``."""
+    columns = (*_RANGE_COLUMNS, *_FURTHER_RANGE_COLUMNS)
+    return [RangeCheck(table, column, threshold) for table, column in columns if table in tables]
+
+
 def audit_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -49,8 +62,9 @@ def audit_warehouse(
     ensure_tables(store, {name: schema for name, schema in REQUIRED_TABLES.items() if name not in supplied})
 
     stand_ins = {name: store[required] for required, name in SOURCE_OF_REQUIRED.items() if required not in supplied}
-    tables = stand_ins | source.tables(*{*_KEY_TABLES, *INTERVAL_COLUMNS, "promos"} - set(stand_ins))
-    ranges = [RangeCheck(table, column, range_threshold) for table, column in _RANGE_COLUMNS]
+    further = [table for table, _ in _FURTHER_RANGE_COLUMNS if table in source]
+    tables = stand_ins | source.tables(*{*_KEY_TABLES, *INTERVAL_COLUMNS, "promos", *further} - set(stand_ins))
+    ranges = range_checks(tables, range_threshold)
     results = evaluate_checks(spark, tables, [*ranges, *leaf_key_checks(tables, permutations(_KEY_TABLES, 2))])
 
     calendar = coverage_calendar(tables, DAILY_TABLES, PRODUCT_LOCATION).checkpointed()

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandkit.execution import spread, stash
+from demandkit.execution import stash
 from demandkit.functions.columns import require_columns
+from demandkit.functions.text_dates import with_dates
 from demandkit.model import Dimension
 from demandkit.operators.frames import stack
 from demandkit.operators.life_cycle import LifeCycle, deliverable
 from demandkit.operators.reconciliation import SplitCounts, SplitError, validate_split
 from demandkit.operators.screening import PUBLISHED, judge_forecast
-from demandkit.operators.splitting import disaccumulate, has_valid_interval
+from demandkit.operators.splitting import END, START, disaccumulate, has_valid_interval
 from demandkit.sources import schemas
 from demandkit.sources.versions import VersionedTable
 from demandkit.sources.warehouse import Warehouse
@@ -36,8 +37,9 @@ class Delivery:
     counts: SplitCounts
 
 
-def _require_forecast_columns(forecast: DataFrame) -> None:
+def _complete_and_dated(forecast: DataFrame) -> DataFrame:
     require_columns(forecast, StructType.fromDDL(schemas.FORECAST).names, "The forecast")
+    return with_dates(forecast, [START, END])
 
 
 def deliver_forecast(
@@ -49,8 +51,8 @@ def deliver_forecast(
     failure, the previous delivery stays in place. Stages may move or withhold volume on purpose, so where there are
     any, volumes are reconciled before them and the dates are checked once more after them.
     """
-    _require_forecast_columns(forecast)
-    pieces = disaccumulate(spread(forecast), level)
+    forecast = _complete_and_dated(forecast)
+    pieces = disaccumulate(forecast, level)
     version = target.stage(deliverable(life_cycle.apply(pieces)) if life_cycle.stages else pieces)
     written = target.read(version)
 
@@ -63,7 +65,7 @@ def deliver_forecast(
 
     target.commit(version, level=level, **vars(counts))
     log.info("Published the forecast at level %s: %s", level, counts)
-    return Delivery(written, counts)
+    return Delivery(target.read(version), counts)
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def deliver_checked_forecast(
     forecast: DataFrame, hierarchies: Mapping[Dimension, DataFrame], level: str, store: Warehouse
 ) -> CheckedDelivery:
     """Deliver the forecast rows that pass the quality checks, and quarantine the others whole, with their outcome."""
-    _require_forecast_columns(forecast)
+    forecast = _complete_and_dated(forecast)
     judged = stash(judge_forecast(forecast, hierarchies))
     passed = F.col("outcome") == PUBLISHED
 

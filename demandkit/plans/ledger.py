@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import quoted
+from demandkit.functions.columns import fingerprint, quoted
+from demandkit.operators.frames import stack
 from demandkit.sources.versions import VersionedTable
 
 
@@ -16,6 +18,13 @@ def loaded_before(table: DataFrame, moment: dt.datetime) -> DataFrame:
     return table.where(F.col("modified_dttm") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
 
 
+def content_id(tables: Iterable[DataFrame]) -> str:
+    """A name for a run that depends on the rows of its tables, and not on their order or their files."""
+    hashes = stack(table.select(fingerprint(table.columns).cast("decimal(28, 0)").alias("hash")) for table in tables)
+    count, total = hashes.agg(F.count("*"), F.sum("hash")).first()
+    return f"{count}-rows-{int(total or 0) % 2**64:016x}"
+
+
 def merge_into_ledger(ledger: VersionedTable, run_id: str, findings: DataFrame) -> DataFrame:
     """Merge a run, whose findings are identified by all their columns, into the stored ledger and return that.
 

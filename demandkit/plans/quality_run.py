@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.execution import checkpoint, concurrently
-from demandkit.model import DIMENSIONS, Dimension
-from demandkit.operators.checks import Check, RangeCheck, TimeCheck, key_checks
+from demandkit.model import DIMENSIONS, INTERVAL_COLUMNS, Dimension
+from demandkit.operators.checks import Check, CoverageCheck, RangeCheck, TimeCheck, key_checks
 from demandkit.operators.findings import SkippedCheck, evaluate_checks, label_hierarchy_levels
 from demandkit.operators.reports import count_issues
 from demandkit.sources.warehouse import Warehouse
@@ -35,6 +36,8 @@ class QualityConfig:
     """Both the tolerated percentage of missing days, and the number of days up to which a key is sparse."""
     hierarchy_tables: Mapping[str, str] = field(default_factory=dict)
     """The table of each dimension (product, location, customer, distr_channel) whose ids are to be labelled."""
+    coverage_pairs: Sequence[Mapping[str, Any]] = ()
+    """Time checks between daily or interval tables with dates of any name, each as the fields of ``CoverageCheck``."""
 
     def checks(self) -> list[Check]:
         """The checks of the configured stages, in order."""
@@ -44,7 +47,7 @@ class QualityConfig:
         checks += key_checks(self.key_tables)
         if self.time_threshold is not None:
             checks += [TimeCheck(table, other, self.time_threshold) for table, other in self.time_pairs]
-        return checks
+        return checks + [CoverageCheck(**pair) for pair in self.coverage_pairs]
 
     def dimensions(self) -> dict[Dimension, str]:
         """``hierarchy_tables`` by dimension; an unknown dimension raises."""
@@ -53,6 +56,15 @@ class QualityConfig:
             raise ValueError(f"Unknown dimensions {', '.join(unknown)}; use {', '.join(known)}")
         return {known[name.lower()]: table for name, table in self.hierarchy_tables.items()}
 
+    def hierarchy(self, source: Warehouse, dimension: Dimension) -> DataFrame:
+        """A dimension's configured table, or else its standard one."""
+        return source[self.dimensions().get(dimension, dimension.table)]
+
+    def hierarchies(self, source: Warehouse) -> dict[Dimension, DataFrame]:
+        """The tables of the configured dimensions."""
+        tables = source.tables(*self.hierarchy_tables.values())
+        return {dimension: tables[name] for dimension, name in self.dimensions().items()}
+
 
 STANDARD_RUN = QualityConfig(
     range_columns=(("prices", "price"), ("promos", "promo_price")),
@@ -63,6 +75,21 @@ STANDARD_RUN = QualityConfig(
     hierarchy_tables={dimension.name: dimension.table for dimension in DIMENSIONS},
 )
 
+_COVERING_DATES = {"sell_out": ("period_dt",), "stock": ("period_dt",), **INTERVAL_COLUMNS}
+
+# Sales and stock against each other, the listings and the prices; and the first days of prices against stock.
+COVERAGE_RUN = QualityConfig(
+    coverage_pairs=(
+        *(
+            {"table": table, "other": other, "threshold": 2, "other_dates": dates}
+            for table in ("sell_out", "stock")
+            for other, dates in _COVERING_DATES.items()
+            if other != table
+        ),
+        {"table": "prices", "other": "stock", "threshold": 2, "date": "period_start_dt"},
+    )
+)
+
 
 @dataclass(frozen=True)
 class QualityRun:

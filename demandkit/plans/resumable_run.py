@@ -17,7 +17,7 @@ from demandkit.operators.checks import Check
 from demandkit.operators.findings import evaluate_checks
 from demandkit.operators.frames import small_table, stack
 from demandkit.sources.files import Folder
-from demandkit.sources.versions import VersionedTable
+from demandkit.sources.versions import VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ class ResumableRun:
     def __init__(self, spark: SparkSession, folder: str, checks: Iterable[Check]) -> None:
         self._spark = spark
         self._checks = {repr(check): check for check in checks}
-        self._findings = VersionedTable(spark, f"{folder}/findings")
+        self._findings = VersionLog(spark, f"{folder}/findings")
         self._journal = Folder(spark, f"{folder}/attempts")
 
     def attempts(self) -> list[Attempt]:

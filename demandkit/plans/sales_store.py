@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.columns import any_null, require_columns
-from demandkit.model import LEAF_IDS, Dimension
+from demandkit.model import LEAF_IDS, SALES_TIE_BREAKERS, Dimension
 from demandkit.operators.corrections import is_deletion, latest_versions
 from demandkit.operators.frames import stack
 from demandkit.operators.screening import SALES_FLAGS, judge_sales
 from demandkit.sources.versions import PartitionedTable, VersionedTable
 
 SALES_KEY = (*LEAF_IDS, "period_dt")
-_TIE_BREAKERS = ("shipments_qty", "shipments_amount")
 _REJECTED = "rejected-"
 
 
@@ -30,6 +29,17 @@ def _values_of(rows: DataFrame, monthly: Column) -> list:
     return sorted(value for (value,) in rows.select(monthly).distinct().collect())
 
 
+def loaded_in(history: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The rows loaded from the first to the last of the months, as a range that the scan can skip files by."""
+    loaded, dated = F.col("modified_dttm"), [month for month in months if month]
+    chosen = loaded.isNull() & (0 in months)
+    if dated:
+        kind = history.select(loaded).schema[0].dataType
+        first, last = (F.make_date(*map(F.lit, divmod(month, 100)), F.lit(1)) for month in (dated[0], dated[-1]))
+        chosen |= (loaded >= first.cast(kind)) & (loaded < F.add_months(last, 1).cast(kind))
+    return history.where(chosen)
+
+
 class SalesStore:
     """A stored table with one current row, in all its columns, per product, location, customer, channel and day.
 
@@ -44,7 +54,7 @@ class SalesStore:
     def merge(self, *deliveries: DataFrame) -> None:
         """Merge one or more deliveries in one step. Their order does not matter, and neither does a replay."""
         for delivery in deliveries:
-            require_columns(delivery, [*SALES_KEY, *_TIE_BREAKERS, "modified_dttm", "delete_flg"], "A delivery")
+            require_columns(delivery, [*SALES_KEY, *SALES_TIE_BREAKERS, "modified_dttm", "delete_flg"], "A delivery")
         rows, keyless = stack(deliveries), any_null(SALES_KEY)
         quarantine = F.concat(F.lit(_REJECTED), _month_of("modified_dttm").cast("string"))
         partition = F.when(keyless, quarantine).otherwise(_month_of("period_dt").cast("string"))
@@ -53,15 +63,15 @@ class SalesStore:
 
         # A row without a key competes only with its exact copies.
         keyed = rows.withColumn("_keyless", F.when(keyless, F.struct(*rows.columns)))
-        winners = latest_versions(keyed, [*SALES_KEY, "_keyless"], _TIE_BREAKERS).drop("_keyless")
-        self._table.replace(winners.withColumn("month", partition), "month")
+        winners = latest_versions(keyed, [*SALES_KEY, "_keyless"], SALES_TIE_BREAKERS).drop("_keyless")
+        # Rebalancing gives a month as many files as its size needs, instead of one from every task.
+        self._table.replace(winners.withColumn("month", partition).hint("rebalance", "month"), "month")
 
     def backfill(self, history: DataFrame, months_per_merge: int = 12) -> None:
         """Merge a history as its deliveries, one per month of ``modified_dttm`` and one for rows without that time."""
-        delivery = _month_of("modified_dttm")
-        months = _values_of(history, delivery)
+        months = _values_of(history, _month_of("modified_dttm"))
         for first in range(0, max(len(months), 1), months_per_merge):
-            self.merge(history.where(delivery.isin(months[first : first + months_per_merge])))
+            self.merge(loaded_in(history, months[first : first + months_per_merge]))
 
     def current(self) -> DataFrame:
         """The current rows."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.model import LOCATION, PRODUCT, PRODUCT_LOCATION
+from demandkit.model import GRAINS, PRODUCT_LOCATION
 from demandkit.operators import time_checks
 from demandkit.operators.calendars import Calendar, recorded_days
 from demandkit.operators.checks import TimeCheck
@@ -29,7 +29,6 @@ __all__ = [
 ]
 
 BOTH_WAYS = (("sell_out", "stock"), ("stock", "sell_out"))
-GRAINS = {"product": (PRODUCT.leaf,), "location": (LOCATION.leaf,), "product_location": PRODUCT_LOCATION}
 
 
 def _calendar(spark: SparkSession, data_dir: str, pairs: Sequence[Pair]) -> Calendar:
@@ -76,7 +75,9 @@ def sparse_keys(
 
 def missing_periods_by_grain(spark: SparkSession, data_dir: str, pairs: Sequence[Pair] = BOTH_WAYS) -> DataFrame:
     """List missing days per product, per location and per pair of the two, to tell outages from single holes."""
-    return time_checks.missing_periods(_calendar(spark, data_dir, pairs).at_grains(GRAINS), pairs)
+    tables = Warehouse(spark, data_dir).tables(*[name for pair in pairs for name in pair])
+    days = {name: recorded_days(table, PRODUCT_LOCATION) for name, table in tables.items()}
+    return time_checks.missing_periods(Calendar.of(days, PRODUCT_LOCATION, GRAINS), pairs)
 
 
 def missing_periods_aligned(spark: SparkSession, data_dir: str) -> DataFrame:

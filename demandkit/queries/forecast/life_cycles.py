@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.periods import MONDAY_WEEKS, period_start
-from demandkit.model import FORECAST_MEASURES
+from demandkit.model import DIMENSIONS, FORECAST_MEASURES, LIVING
 from demandkit.operators import succession
+from demandkit.operators.life_audit import audit_life_cycles
 from demandkit.operators.life_cycle import STATUS, LifeCycle, deliverable
 from demandkit.operators.splitting import START, disaccumulate, has_valid_interval
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = [
+    "life_cycle_audit",
     "life_cycle_stages",
     "life_cycle_bridge",
     "final_successors",
@@ -24,15 +26,22 @@ __all__ = [
 def _adjusted_pieces(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     """The stages and the split both share volume by days, so their order is free; before the split, rows are fewer."""
     source = Warehouse(spark, data_dir)
-    forecast, life = source.tables("forecast", "product_life").values()
-    stages = LifeCycle.from_tables(life, source.hierarchies(), forecast)
+    forecast = source.tables("forecast", "product_life", *[dimension.table for dimension in DIMENSIONS])["forecast"]
+    stages = LifeCycle.from_tables(source, forecast)
     return disaccumulate(stages.apply(forecast.where(has_valid_interval())), level)
 
 
+def life_cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find life-cycle rows with unknown ids, bad periods or shares, or that call a member both active and retired."""
+    source = Warehouse(spark, data_dir)
+    lives = source.tables(*[dimension.life_table for dimension in LIVING])
+    return audit_life_cycles(dict(zip(LIVING, lives.values())), source.hierarchies())
+
+
 def life_cycle_stages(spark: SparkSession, data_dir: str, level: str = MONDAY_WEEKS) -> DataFrame:
     """Give the split forecast as it can be sold: without blocked products and closed days, and with handovers.
 
-    ``life_cycle`` is ``active``, or ``inherited`` for volume of a retired product of ``source_product_lvl_id6``.
+    ``life_cycle`` is ``active``, or ``inherited`` from the product group, location or customer in the ``source_`` ids.
     """
     return deliverable(_adjusted_pieces(spark, data_dir, level))
 

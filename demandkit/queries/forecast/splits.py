@@ -15,6 +15,7 @@ from demandkit.model import FORECAST_ATTRIBUTES, FORECAST_IDS, FORECAST_MEASURES
 from demandkit.operators import splitting
 from demandkit.operators.hierarchies import roll_up
 from demandkit.operators.intervals import gaps_and_overlaps, valid_intervals
+from demandkit.operators.life_cycle import LifeCycle
 from demandkit.operators.reconciliation import reconcile_volumes
 from demandkit.operators.splitting import END, START
 from demandkit.plans.forecast_delivery import FORECAST_OUTPUT, deliver_checked_forecast, deliver_forecast
@@ -57,10 +58,16 @@ def disaccumulate(
     level: str = MONDAY_WEEKS,
     input_table: str = "forecast",
     output_table: str = FORECAST_OUTPUT,
+    life_cycles: bool = False,
 ) -> DataFrame:
-    """Restate the forecast at a time level, by default in Monday weeks, then validate and publish it."""
+    """Restate the forecast at a time level, by default in Monday weeks, then validate and publish it.
+
+    With ``life_cycles``, what is published has passed the product, location and customer stages.
+    """
+    source = Warehouse(spark, data_dir)
+    stages = LifeCycle.from_tables(source, source[input_table]) if life_cycles else LifeCycle()
     target = Warehouse(spark, output_dir or fresh_folder(spark, "forecast")).target(output_table)
-    return deliver_forecast(Warehouse(spark, data_dir)[input_table], level, target).forecast
+    return deliver_forecast(source[input_table], level, target, stages).forecast
 
 
 def disaccumulate_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

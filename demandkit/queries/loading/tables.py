@@ -32,7 +32,7 @@ def read_typed_table(
     Returns all rows typed; those in quarantine name their faults in ``bad_columns``.
     """
     schema = schema or DECLARED_TABLES[table]
-    load = load_typed_table(Warehouse(spark, data_dir)[table], schema, _store(spark, output_dir), table)
+    load = load_typed_table(Warehouse(spark, data_dir).as_stored(table), schema, _store(spark, output_dir), table)
     return stack([load.table, apply_schema(load.quarantine, schema)])
 
 

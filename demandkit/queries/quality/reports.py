@@ -75,10 +75,11 @@ def preview_findings(
 
 def findings_by_hierarchy(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
     """Roll a run's findings up the product hierarchy, to see which branches have the problems."""
-    products = Warehouse(spark, data_dir)[PRODUCT.table]
+    products = config.hierarchy(Warehouse(spark, data_dir), PRODUCT)
     return reports.issues_by_level(_findings(spark, data_dir, config), PRODUCT, products)
 
 
 def location_scorecard(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
     """Grade the data of every location, including those without findings."""
-    return reports.scorecard(_findings(spark, data_dir, config), LOCATION, Warehouse(spark, data_dir)[LOCATION.table])
+    locations = config.hierarchy(Warehouse(spark, data_dir), LOCATION)
+    return reports.scorecard(_findings(spark, data_dir, config), LOCATION, locations)

@@ -14,13 +14,21 @@ from demandkit.operators.calendars import Calendar
 from demandkit.operators.findings import TAG_COLUMNS, CheckResults, evaluate_checks, select_findings
 from demandkit.plans.audit import audit_warehouse
 from demandkit.plans.control_table import CONTROL_TABLE, checkable_tables, plan_checks, run_client_checks
-from demandkit.plans.ledger import loaded_before, merge_into_ledger
-from demandkit.plans.quality_run import STANDARD_RUN, QualityConfig, export_findings, run_quality_checks
+from demandkit.plans.ledger import content_id, loaded_before, merge_into_ledger
+from demandkit.plans.quality_run import (
+    COVERAGE_RUN,
+    OUTPUT_TABLE,
+    STANDARD_RUN,
+    QualityConfig,
+    export_findings,
+    run_quality_checks,
+)
 from demandkit.sources.warehouse import Warehouse
 
 __all__ = [
     "run_checks",
     "warehouse_audit",
+    "time_coverage_audit",
     "check_plan",
     "run_checks_from_parameters",
     "write_findings",
@@ -38,10 +46,10 @@ _EXPORTED_COLUMNS = """
 
 
 def configured_results(spark: SparkSession, data_dir: str, config: QualityConfig) -> CheckResults:
-    """The results of a run's checks, unstored. A missing table raises here, or a report on it would look clean."""
+    """The results of a run's checks, unstored. One that cannot run raises, or a report would look clean."""
     checks = config.checks()
     tables = Warehouse(spark, data_dir).tables(*[name for check in checks for name in check.tables])
-    return evaluate_checks(spark, tables, checks)
+    return evaluate_checks(spark, tables, checks, strict=True)
 
 
 def run_checks(
@@ -71,6 +79,21 @@ def warehouse_audit(
     return audit_warehouse(spark, data_dir, store_dir, range_threshold, time_threshold, level)
 
 
+def time_coverage_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: QualityConfig = COVERAGE_RUN
+) -> DataFrame:
+    """Find the days that daily or interval tables fail to cover, per product, location and pair, and store them.
+
+    Only the configuration's ``coverage_pairs`` are checked. One whose table or column is missing is logged and skipped.
+    """
+    checks = QualityConfig(coverage_pairs=config.coverage_pairs).checks()
+    found = evaluate_checks(spark, Warehouse(spark, data_dir), checks).findings()
+    stored = Warehouse(spark, output_dir or fresh_folder(spark, "coverage")).target(OUTPUT_TABLE).publish(found)
+    ids = dict.fromkeys([*PRODUCT_LOCATION, *(key for check in checks for key in check.keys)])
+    keys = ", ".join(f"{key} bigint" for key in ids)
+    return select_findings(stored, f"input_table string, grain string, {keys}, period_dt date, missing_pct double")
+
+
 def check_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each check in the control table whether it is ready, or why it cannot run."""
     source = Warehouse(spark, data_dir)
@@ -99,7 +122,7 @@ def union_findings(spark: SparkSession, data_dir: str, config: QualityConfig = S
 
 def label_hierarchy_levels(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
     """Give a run's findings with all their columns, each leaf id named after its hierarchy level."""
-    hierarchies = Warehouse(spark, data_dir).hierarchies()
+    hierarchies = config.hierarchies(Warehouse(spark, data_dir))
     return findings.label_hierarchy_levels(union_findings(spark, data_dir, config), hierarchies)
 
 
@@ -108,20 +131,20 @@ def standard_report(
 ) -> DataFrame:
     """Give a run's findings in the standard 14 columns, with dates at a time level."""
     results = configured_results(spark, data_dir, config)
-    return findings.standard_report(results, Warehouse(spark, data_dir).hierarchies(), level)
+    return findings.standard_report(results, config.hierarchies(Warehouse(spark, data_dir)), level)
 
 
 def findings_ledger_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = "latest",
+    run_id: str | None = None,
     earlier_runs: Sequence[str] = ("2024-04-01",),
 ) -> DataFrame:
     """Merge the sales days without stock into a ledger that shows which are new, still open or resolved.
 
     ``earlier_runs`` are moments, oldest first, for which a run is replayed from the rows loaded by then. The run on all
-    rows follows under ``run_id``. Runs that the ledger already has are passed over, so give each new one its own id.
+    rows follows under ``run_id``, which by default changes with the rows. Runs that the ledger has are passed over.
     """
     tables = Warehouse(spark, data_dir).tables("sell_out", "stock")
     ledger = Warehouse(spark, output_dir or fresh_folder(spark, "ledger")).target("findings_ledger")
@@ -129,7 +152,7 @@ def findings_ledger_merge(
         moment: {name: loaded_before(table, dt.datetime.fromisoformat(moment)) for name, table in tables.items()}
         for moment in earlier_runs
     }
-    for name, seen in {**runs, run_id: tables}.items():
+    for name, seen in {**runs, run_id or content_id(tables.values()): tables}.items():
         missing = time_checks.missing_periods(Calendar.of_facts(seen, PRODUCT_LOCATION), [("sell_out", "stock")])
         merge_into_ledger(ledger, name, missing.drop("input_table"))
     return ledger.read()

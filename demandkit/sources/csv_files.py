@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 from enum import IntFlag, auto
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandkit.functions.columns import quoted
 
+# A quote inside a quoted field is doubled in RFC 4180, and follows a backslash in what Spark writes by default.
+ESCAPES = ('"', "\\")
+
+# What spreadsheets, databases and data-frame libraries write for a missing number.
+MISSING_MARKERS = ("#N/A", "<NA>", "N/A", "n/a", "NA", "NaN", "nan", "None", "NULL", "null")
+
 # RFC 4180 quoting, with outer spaces kept.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _EXPORT_DIALECT = {
@@ -21,29 +27,26 @@ _EXPORT_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_WHOLE_NUMBER = "[+-]?+[0-9]++"
-_REAL_NUMBER = "[+-]?+(?:(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|Infinity|NaN)"
+_INSIDE_QUOTES = {'"': r'(?:[^"]++|"")*+', "\\": r'(?:[^"\\]++|\\[\\"]?+)*+'}
+_NUMBER = " *+[+-]?+(?:(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|Infinity|inf) *+"
 _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# Unquoted fields that certainly fit a type.
-_PLAIN_FIELDS = {
-    "int": "[+-]?+[0-9]{1,8}+",
-    "bigint": "[+-]?+[0-9]{1,18}+",
-    "double": _REAL_NUMBER,
-    "string": '[^,"]++',
-}
-_ROWS_FOR_A_GUESS = 1000
-
 _ID_NAME = re.compile(r"(^|_)id\d*$")
 _FLAG_NAME = re.compile(r"_flg$")
 _MEASURE_NAME = re.compile(r"(^|_)(qty|amount|price|cost|share|forecast_value)$")
 
 
+class MalformedCsvError(ValueError):
+    """A table's quotes are unclosed or misplaced, so that reading it would merge or lose rows."""
+
+
 class _Content(IntFlag):
     """The kinds of value that a column can hold."""
 
+    MISSING = auto()
     INT = auto()
     BIGINT = auto()
+    DECIMAL = auto()
     DOUBLE = auto()
     DATE = auto()
     TEXT = auto()
@@ -59,76 +62,93 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**_EXPORT_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
 
 
-def read_inferred_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with lower-case names and with types that fit all of its content.
-
-    Empty fields are null. Line ends may be LF or CRLF, and the files' headers may differ in case only. Where content
-    leaves a choice, the name decides: ids are ``bigint`` however small and measures are ``double`` even if whole, so a
-    table keeps its types when it is empty. ISO dates become dates; other date text stays as written.
+def read_fields(spark: SparkSession, path: str, escapes: Sequence[str] = ESCAPES) -> DataFrame:
+    """Read a CSV file, or a folder of them, as text columns with lower-case names. Empty fields are null.
 
-    Parsing every field just to learn its type costs several times as much as the read itself. Types are therefore
-    guessed from the first rows, and one pattern then proves the guess on every line. Only if a line does not match,
-    for whatever reason, is each field examined. A row with too few or too many fields then fails the load.
+    Line ends may be LF or CRLF, and the files' headers may differ in case only. The quoting of every line is verified
+    first: the table is read with the first of the ``escapes`` under which all of it is well-formed, and if there is
+    none, :class:`MalformedCsvError` names it. A row with too few or too many fields fails the read. Only those files
+    that have line breaks inside fields are read in one piece each.
     """
-    text, lines = _read_as_text(spark, path), spark.read.text(path)
-    if not text.columns:
-        return text
-    types = _infer_types(spark.createDataFrame(text.limit(_ROWS_FOR_A_GUESS).toArrow(), text.schema))
-    if not lines.where(~F.col("value").rlike(_line_pattern(types))).isEmpty():
-        text = _read_as_text(spark, path, **_quoting(lines), mode="FAILFAST")
-        types = _infer_types(text)
-    return text.select(*[F.col(quoted(name)).cast(kind or "string").alias(name) for name, kind in types.items()])
-
-
-def _read_as_text(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
-    frame = spark.read.options(**_DIALECT | options, enforceSchema=False).csv(path)
-    return frame.toDF(*[name.strip().lower() for name in frame.columns])
+    file = F.col("_metadata.file_path")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains('"'))
+    for escape in escapes:
+        irregular = [name for (name,) in lines.where(~_is_whole_row(escape)).select(file).distinct().collect()]
+        if not irregular:
+            return _read(spark, path, F.lit(True), escape=escape)
+        located = lines.where(file.isin(irregular)).select("value", file.alias("file"), place.alias("place"))
+        verdicts = _verify_quoting(located, escape).collect()
+        if all(verdict.sound for verdict in verdicts):
+            table = _read(spark, path, ~file.isin(irregular), escape=escape)
+            for crlf in {verdict.crlf for verdict in verdicts}:
+                chosen = file.isin([verdict.file for verdict in verdicts if verdict.crlf == crlf])
+                line_end = {} if crlf else {"lineSep": "\n"}
+                table = table.union(_read(spark, path, chosen, escape=escape, multiLine=True, **line_end))
+            return table
+    raise MalformedCsvError(f"Table {path} has a quote that is unclosed or misplaced")
+
+
+def with_inferred_types(fields: DataFrame, keep: Sequence[str] = (), blank: str = "string") -> DataFrame:
+    """Give each text column, except those to ``keep``, the narrowest type that fits all its rows, in any order.
+
+    Among numbers or ISO dates, the ``MISSING_MARKERS`` become null; in text they stay as written. Where content leaves
+    a choice, the name decides: ids are ``bigint`` however small and measures are ``double`` even if whole, so a table
+    keeps its types when it is empty. A column of which neither content nor name says anything gets the type ``blank``.
+    """
+    names = [name for name in fields.columns if name not in keep]
+    found = fields.agg(*map(_content_of, names)).first() if names else []
+    types = {name: _type_for(name, _Content(content or 0)) or blank for name, content in zip(names, found)}
 
+    def typed(name: str) -> Column:
+        value, kind = F.col(quoted(name)), types.get(name, "string")
+        return value if kind == "string" else F.when(~value.isin(*MISSING_MARKERS), value).cast(kind).alias(name)
 
-def _quoting(lines: DataFrame) -> dict[str, bool | str]:
-    """Reader options for how the files escape quotes, and for whether fields span lines.
+    return fields.select(*map(typed, fields.columns))
 
-    A lone quote after a backslash, in the middle of a field, shows Spark's own default of escaping by backslash. Files
-    whose fields span lines cannot be split, so that mode is used only if some line ends inside quotes.
-    """
 
-    def ends_inside_quotes(line: Column) -> Column:
-        return F.bool_or(F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1)
+def _read(spark: SparkSession, path: str, files: Column, **options: bool | str) -> DataFrame:
+    frame = spark.read.options(**_DIALECT | options, enforceSchema=False, mode="FAILFAST").csv(path).where(files)
+    return frame.toDF(*[name.strip().lower() for name in frame.columns])
 
-    line = F.col("value")
-    signs = lines.where(line.contains('"')).agg(
-        F.bool_or(line.rlike(r'\\"[^",]')),
-        ends_inside_quotes(F.regexp_replace(line, r"\\.", "")),
-        ends_inside_quotes(line),
-    )
-    by_backslash, open_if_backslash, open_if_doubled = map(bool, signs.first())
-    return {"escape": "\\", "multiLine": open_if_backslash} if by_backslash else {"multiLine": open_if_doubled}
 
+def _is_whole_row(escape: str) -> Column:
+    """Whether a line closes all its quoted fields. A quote within an unquoted field, as in 12", is plain text."""
+    field = f'(?:"{_INSIDE_QUOTES[escape]}"|[^",][^,]*+|)'
+    return F.col("value").rlike(rf"\A(?![^\r]*+\r[\s\S]){field}(?:,{field})*+\r?\z")
 
-def _line_pattern(types: Mapping[str, str | None]) -> str:
-    """Matches headers, blank lines, and rows that cannot change any of the types."""
-    header = ",".join(map(re.escape, types))
-    row = ",".join(f"(?:{_PLAIN_FIELDS.get(kind, '')})?+" for kind in types.values())
-    return rf"\A(?:{row}|(?i:{header})|)\z"
 
+def _verify_quoting(lines: DataFrame, escape: str) -> DataFrame:
+    """Per file, from its lines with quotes: whether all its fields open and close in order, and if rows end in CRLF."""
+    unescaped = F.col("value") if escape == '"' else F.regexp_replace("value", r'\\[\\"]', "")
+    counted = lines.withColumn("quotes", F.regexp_count(unescaped, F.lit('"')))
+    continues_field = (F.sum("quotes").over(Window.partitionBy("file").orderBy("place")) - F.col("quotes")) % 2 == 1
+    reopened = counted.withColumn("value", F.concat(F.when(continues_field, '"').otherwise(""), "value"))
 
-def _infer_types(text: DataFrame) -> dict[str, str | None]:
-    """The type of each text column; None if neither content nor name says anything."""
-    found = text.agg(*[_content_of(name) for name in text.columns]).first()
-    return {name: _type_for(name, _Content(content or 0)) for name, content in zip(text.columns, found)}
+    opened = f'"{_INSIDE_QUOTES[escape]}'
+    earlier_fields = rf'\A(?:(?:{opened}"|[^",]*+),)*+'
+    ends_row = F.col("value").rlike(rf'{earlier_fields}(?:{opened}"\r?|[^",]*+)\z')
+    ends_in_field = F.col("value").rlike(rf"{earlier_fields}{opened}\z")
+    return reopened.groupBy("file").agg(
+        (F.bool_and(ends_row | ends_in_field) & (F.sum("quotes") % 2 == 0)).alias("sound"),
+        F.bool_or(ends_row & F.col("value").endswith("\r")).alias("crlf"),
+    )
 
 
 def _content_of(name: str) -> Column:
     value = quoted(name)
+    markers = ", ".join(map(repr, MISSING_MARKERS))
     return F.expr(
         rf"""bit_or(CASE
             WHEN {value} IS NULL THEN 0
-            WHEN {value} RLIKE r'\A{_WHOLE_NUMBER}\z' THEN CASE
+            WHEN {value} RLIKE r'\A{_NUMBER}\z' THEN CASE
+                WHEN contains({value}, '.') THEN {_Content.DOUBLE}
                 WHEN try_cast({value} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_Content.INT}
                 WHEN try_cast({value} AS bigint) IS NOT NULL THEN {_Content.BIGINT}
-                ELSE {_Content.TEXT}
+                WHEN {value} RLIKE r'\A *[+-]?[0-9]{{1,38}} *\z' THEN {_Content.DECIMAL}
+                ELSE {_Content.DOUBLE}
             END
-            WHEN {value} RLIKE r'\A{_REAL_NUMBER}\z' THEN {_Content.DOUBLE}
+            WHEN {value} IN ({markers}) THEN {_Content.MISSING}
             WHEN {value} RLIKE r'\A{_ISO_DATE}\z' AND try_cast({value} AS date) IS NOT NULL THEN {_Content.DATE}
             ELSE {_Content.TEXT}
         END)"""
@@ -136,14 +156,16 @@ def _content_of(name: str) -> Column:
 
 
 def _type_for(name: str, content: _Content) -> str | None:
-    if content == _Content.DATE:
+    if content & ~_Content.MISSING == _Content.DATE:
         return "date"
     if content & (_Content.TEXT | _Content.DATE):
         return "string"
     if content & _Content.DOUBLE or _MEASURE_NAME.search(name):
         return "double"
+    if content & _Content.DECIMAL:
+        return "decimal(38, 0)"
     if content & _Content.BIGINT or _ID_NAME.search(name):
         return "bigint"
     if content & _Content.INT or _FLAG_NAME.search(name):
         return "int"
-    return None
+    return "double" if content and not name.endswith(("_dt", "_dttm")) else None

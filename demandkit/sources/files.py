@@ -21,6 +21,20 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the folder itself is there."""
+        return self._system.exists(self._location)
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that is free, and whose parent exists."""
+        target = self._path_class(path)
+        if self._system.exists(target) or not self._system.rename(self._location, target):
+            raise OSError(f"Could not move {self.path} to {path}")
+
+    def remove(self) -> None:
+        """Delete the folder with its content. Only for folders that the caller itself made in this run."""
+        self._system.delete(self._location, True)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._path_class(self.child(name)))

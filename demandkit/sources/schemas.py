@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, LOCATION, MARKET, PRODUCT, Dimension
+from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, LIVING, LOCATION, MARKET, PRODUCT, Dimension
 
 _IDS = "product_id bigint, location_id bigint, customer_id bigint, distr_channel_id bigint"
 _LOAD_MARKS = "modified_dttm timestamp_ntz, delete_flg int"
@@ -54,7 +54,7 @@ def life_cycle_schema(dimension: Dimension) -> str:
     scopes = ", ".join(f"{(PRODUCT if other == dimension else other).node} bigint" for other in MARKET)
     return (
         f"{dimension.leaf} bigint, {scopes}, period_start_dt date, period_end_dt date, "
-        f"{dimension.name}_successor_id bigint, relation_share double, period_type string"
+        f"{dimension.successor} bigint, relation_share double, period_type string"
     )
 
 
@@ -66,14 +66,17 @@ DECLARED_TABLES = {
     "promos": PROMOS,
     "assort_matrix": ASSORT_MATRIX,
     "forecast": FORECAST,
-    "product_life": life_cycle_schema(PRODUCT),
+    **{dimension.life_table: life_cycle_schema(dimension) for dimension in LIVING},
 }
 
+# The standard tables that every job expects to have real dates. Promotions and hierarchies are known to hold bad text.
+DATED_TABLES = frozenset(DECLARED_TABLES) - {"promos"} | {"sales", "sell_in"}
+
 # The sixteen tables that every warehouse must have.
 REQUIRED_TABLES = {
     **{f"in_{dimension.name}_attr": attribute_schema(dimension.name) for dimension in DIMENSIONS},
     "in_promo_attr": attribute_schema("promo"),
-    **{f"in_{dimension.name}_life": life_cycle_schema(dimension) for dimension in (PRODUCT, LOCATION, CUSTOMER)},
+    **{f"in_{dimension.name}_life": life_cycle_schema(dimension) for dimension in LIVING},
     "in_sales": SALES,
     "in_stock": STOCK,
     "in_sell_in": SELL_IN,

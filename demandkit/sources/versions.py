@@ -1,21 +1,25 @@
-"""Stored tables that are replaced in one step and never overwritten in place.
+"""Stored tables that are replaced as a whole and never overwritten in place.
 
-Overwriting a folder deletes the old files before the new ones exist, so a lost cluster leaves no table at all. Here
-every write goes to a new numbered subfolder and counts only once its commit file is there::
+Overwriting a folder deletes the old files before the new ones exist, so a lost cluster leaves no table at all. Here a
+write goes to a numbered folder aside, and takes the table's place only when it is complete::
 
-    weekly_forecast/v000001/part-*.parquet, _commit.json
-    weekly_forecast/v000002/part-*.parquet                  <- stopped half-way; readers still see v000001
+    weekly_forecast/part-*.parquet, _commit.json            <- the table, for any reader
+    _versions/weekly_forecast/v000001/                      <- its predecessor
+    _versions/weekly_forecast/v000003/                      <- a write that stopped half-way
 
-Each table expects one writer at a time. Nothing is deleted: ``superseded()`` lists what a retention job may remove.
+Each table expects one writer at a time. Of the versions that the running process wrote itself, it keeps the current one
+and ``spark.demandkit.keptVersions`` earlier ones. It removes no others; ``superseded()`` lists those for a clean-up.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +31,15 @@ from demandkit.sources.files import Folder
 
 FileFormat = Literal["parquet", "csv"]
 
-_COMMIT_FILE = "_commit.json"
+COMMIT_FILE = "_commit.json"
+KEPT_VERSIONS_SETTING = "spark.demandkit.keptVersions"
+
+_DEFAULT_KEPT_VERSIONS = "2"
 _VERSION_NAME = re.compile(r"v([0-9]+)")
 
+# The folders that this process committed, each with the token in its commit file.
+_own_commits: dict[str, str] = {}
+
 
 class MissingTableError(KeyError):
     """There is no table of the given name."""
@@ -48,33 +58,32 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-class VersionedTable:
-    """A table whose content is its latest committed version."""
+class VersionLog:
+    """Numbered folders, each of which counts once it has its commit file. The note ``builds_on`` keeps earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
 
     def history(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
+        """The committed versions in the numbered folders, newest first."""
         for name in reversed(self._version_names()):
-            if self.folder.has(f"{name}/{_COMMIT_FILE}"):
-                record = json.loads(self.folder.read_text(f"{name}/{_COMMIT_FILE}"))
-                yield Version(name, StructType.fromJson(record["schema"]), record["format"], record["notes"])
+            if version := _committed(Folder(self.spark, self.folder.child(name))):
+                yield version
 
     def current(self) -> Version | None:
         """The version that readers see, if there is one."""
         return next(self.history(), None)
 
     def location(self, version: Version | None = None) -> str:
-        """The plain Parquet or CSV folder of a version, by default the current one, for use by other tools."""
+        """The plain Parquet or CSV folder of a version, by default the current one."""
         return self.folder.child((version or self.require_current()).name)
 
     def require_current(self) -> Version:
         """The version that readers see; :class:`MissingTableError` if nothing was committed yet."""
         version = self.current()
         if version is None:
-            raise MissingTableError(f"No table has been published at {self.folder.path}")
+            raise MissingTableError(f"No version has been committed in {self.folder.path}")
         return version
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -86,37 +95,91 @@ class VersionedTable:
 
     def stage(self, frame: DataFrame, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()) -> Version:
         """Write the next version without showing it to readers, so that it can be validated first."""
-        number = 1 + max((int(name[1:]) for name in self._version_names()), default=0)
-        version = Version(f"v{number:06d}", frame.schema, file_format)
+        taken = [*self._version_names(), *[version.name for version in [self.current()] if version]]
+        version = Version(f"v{1 + max((int(name[1:]) for name in taken), default=0):06d}", frame.schema, file_format)
         if file_format == "csv":
-            csv_files.write_export(frame, self.location(version))
+            csv_files.write_export(frame, self.folder.child(version.name))
         else:
-            frame.write.partitionBy(*partition_by).parquet(self.location(version))
+            frame.write.partitionBy(*partition_by).parquet(self.folder.child(version.name))
         return version
 
     def commit(self, version: Version, **notes: Any) -> None:
         """Make a staged version the current one. The notes, which must be JSON values, are stored in the same step."""
-        record = {"schema": version.schema.jsonValue(), "format": version.file_format, "notes": notes}
-        self.folder.create_text(f"{version.name}/{_COMMIT_FILE}", json.dumps(record))
+        notes["token"] = _own_commits[self.folder.child(version.name)] = uuid.uuid4().hex
+        record = {"name": version.name, "schema": version.schema.jsonValue(), "format": version.file_format}
+        self.folder.create_text(f"{version.name}/{COMMIT_FILE}", json.dumps(record | {"notes": notes}))
+        self._show(version)
+        self._remove_own_superseded()
 
     def publish(
         self, frame: DataFrame, file_format: FileFormat = "parquet", partition_by: Sequence[str] = (), **notes: Any
     ) -> DataFrame:
-        """Replace the table's content with ``frame`` and return it as stored."""
+        """Stage and commit ``frame``, and return it as stored."""
         version = self.stage(frame, file_format, partition_by)
         self.commit(version, **notes)
         return self.read(version)
 
-    def superseded(self) -> list[str]:
-        """The folders older than the current version, except those that its note ``builds_on`` names."""
-        current, names = self.current(), self._version_names()
-        older = names[: names.index(current.name)] if current else []
-        return [self.folder.child(name) for name in older if name not in current.notes.get("builds_on", ())]
+    def superseded(self, kept: int = 0) -> list[str]:
+        """The older folders that neither the current version nor the ``kept`` ones before it need."""
+        if (current := self.current()) is None:
+            return []
+        recent = [current, *islice((version for version in self.history() if version.name != current.name), kept)]
+        needed = {name for version in recent for name in (version.name, *version.notes.get("builds_on", ()))}
+        older = [name for name in self._version_names() if int(name[1:]) < int(current.name[1:])]
+        return [self.folder.child(name) for name in older if name not in needed]
+
+    def _show(self, version: Version) -> None:
+        """In a log, the commit file alone does that."""
+
+    def _remove_own_superseded(self) -> None:
+        for path in self.superseded(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, _DEFAULT_KEPT_VERSIONS))):
+            if token := _own_commits.pop(path, None):
+                folder = Folder(self.spark, path)
+                if (version := _committed(folder)) and version.notes.get("token") == token:
+                    folder.remove()
 
     def _version_names(self) -> list[str]:
         return sorted(filter(_VERSION_NAME.fullmatch, self.folder.names()), key=lambda name: int(name[1:]))
 
 
+class VersionedTable(VersionLog):
+    """A plain Parquet or CSV folder, which a commit exchanges for the new version by two renames.
+
+    Between the two, or after a crash there, this library's readers find the new version where it was staged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = Folder(spark, path)
+        parent, slash, name = self.table.path.rpartition("/")
+        super().__init__(spark, f"{parent}{slash}_versions/{name}")
+
+    def current(self) -> Version | None:
+        return _committed(self.table) or super().current()
+
+    def location(self, version: Version | None = None) -> str:
+        name = (version or self.require_current()).name
+        return self.folder.child(name) if self.folder.has(name) else self.table.path
+
+    def stage(self, frame: DataFrame, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()) -> Version:
+        if not self.table.has(COMMIT_FILE) and any(self.table.names()):
+            raise FileExistsError(f"{self.table.path} holds other files and cannot be replaced")
+        return super().stage(frame, file_format, partition_by)
+
+    def _show(self, version: Version) -> None:
+        if self.table.exists():
+            shown = _committed(self.table)
+            self.table.move_to(self.folder.child(shown.name if shown else f"empty-before-{version.name}"))
+        Folder(self.spark, self.folder.child(version.name)).move_to(self.table.path)
+
+
+def _committed(folder: Folder) -> Version | None:
+    if not folder.has(COMMIT_FILE):
+        return None
+    record = json.loads(folder.read_text(COMMIT_FILE))
+    name = record.get("name", folder.path.rpartition("/")[2])
+    return Version(name, StructType.fromJson(record["schema"]), record["format"], record["notes"])
+
+
 class PartitionedTable:
     """A table that is replaced partition by partition, so a write costs only as much as the partitions it touches.
 
@@ -125,7 +188,7 @@ class PartitionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._versions = VersionedTable(spark, path)
+        self._versions = VersionLog(spark, path)
 
     def partitions(self) -> dict[str, str]:
         """The stored partitions and their folders, relative to the table."""
@@ -164,7 +227,7 @@ class KeyedTable:
     LIVE = "_live"
 
     def __init__(self, spark: SparkSession, path: str, max_layers: int = 8) -> None:
-        self._versions = VersionedTable(spark, path)
+        self._versions = VersionLog(spark, path)
         self._max_layers = max_layers
 
     def exists(self) -> bool:
@@ -212,12 +275,15 @@ class KeyedTable:
         return reduce(lambda newer, older: newer.unionByName(older), aged).groupBy(*keys).agg(newest).select("_row.*")
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether any of the classes in this module has committed a table at this path."""
+    return bool(VersionedTable(spark, path).current() or VersionLog(spark, path).current())
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table written by any of the classes in this module."""
-    table = VersionedTable(spark, path)
-    current = table.require_current()
-    if "partitions" in current.notes:
-        return PartitionedTable(spark, path).read()
-    if "layers" in current.notes:
-        return KeyedTable(spark, path).read()
-    return table.read(current)
+    if current := VersionedTable(spark, path).current():
+        return VersionedTable(spark, path).read(current)
+    notes = VersionLog(spark, path).require_current().notes
+    kind = PartitionedTable if "partitions" in notes else KeyedTable if "layers" in notes else VersionLog
+    return kind(spark, path).read()

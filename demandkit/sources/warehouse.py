@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.execution import concurrently
+from demandkit.functions.text_dates import with_dates
 from demandkit.model import DIMENSIONS, Dimension
 from demandkit.sources import csv_files
 from demandkit.sources.files import Folder
-from demandkit.sources.versions import MissingTableError, VersionedTable, read_stored
+from demandkit.sources.schemas import DATED_TABLES
+from demandkit.sources.versions import COMMIT_FILE, MissingTableError, VersionedTable, is_stored, read_stored
 
 # A data file or a partition folder, as Spark writes them.
 _DATA_ENTRY = re.compile(r"[^._].*(\.parquet|\.csv|=)")
@@ -22,23 +24,26 @@ class Warehouse(Mapping[str, DataFrame]):
 
     The table ``sales`` is ``sales.parquet`` or ``sales.csv``, each a file or a folder of files, or else the folder
     ``sales``, whether Spark wrote it directly or a job of this library did. A table is opened once, so all checks of a
-    run see the same files.
+    run see the same files. Date text in the standard fact tables is parsed, so jobs need not care how these are stored.
+    ``csv_escapes`` are the ways in which CSV files may escape a quote, in order of preference.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, csv_escapes: Sequence[str] = csv_files.ESCAPES) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._csv_escapes = csv_escapes
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            frame = self._open(name)
-            lower_case = [column.lower() for column in frame.columns]
-            self._opened[name] = frame if lower_case == frame.columns else frame.toDF(*lower_case)
+            frame = self.as_stored(name)
+            if name.removeprefix("in_") in DATED_TABLES:
+                frame = with_dates(frame, [day for day in frame.columns if day.endswith("_dt")], ["modified_dttm"])
+            self._opened[name] = frame
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return bool(self._plain_files(str(name)) or VersionedTable(self.spark, self.folder.child(str(name))).current())
+        return bool(self._plain_files(str(name)) or is_stored(self.spark, self.folder.child(str(name))))
 
     def __iter__(self) -> Iterator[str]:
         names = {re.sub(r"\.(parquet|csv)$", "", entry) for entry in self.folder.names()}
@@ -47,6 +52,25 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with its date text as written. The types of a CSV table follow from all of its rows."""
+        fields = self.csv_fields(name)
+        if fields is not None:
+            return csv_files.with_inferred_types(fields)
+        if plain := self._plain_files(name):
+            frame = self.spark.read.parquet(plain[1])
+        elif name in self:
+            frame = read_stored(self.spark, self.folder.child(name))
+        else:
+            raise MissingTableError(f"Table {name} not found in {self.folder.path}")
+        lower_case = [column.lower() for column in frame.columns]
+        return frame if lower_case == frame.columns else frame.toDF(*lower_case)
+
+    def csv_fields(self, name: str) -> DataFrame | None:
+        """A CSV table with all its columns as text, or None for any other table."""
+        file_format, path = self._plain_files(name) or (None, "")
+        return csv_files.read_fields(self.spark, path, self._csv_escapes) if file_format == "csv" else None
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
         concurrently(self.spark, self.__getitem__, set(names) - set(self._opened))
@@ -88,17 +112,7 @@ class Warehouse(Mapping[str, DataFrame]):
         for file_format in ("parquet", "csv"):
             if self.folder.has(f"{name}.{file_format}"):
                 return file_format, f"{path}.{file_format}"
-        for entry in Folder(self.spark, path).names():
+        for entry in [] if self.folder.has(f"{name}/{COMMIT_FILE}") else Folder(self.spark, path).names():
             if _DATA_ENTRY.match(entry):
                 return "csv" if ".csv" in entry else "parquet", path
         return None
-
-    def _open(self, name: str) -> DataFrame:
-        match self._plain_files(name):
-            case "parquet", path:
-                return self.spark.read.parquet(path)
-            case "csv", path:
-                return csv_files.read_inferred_table(self.spark, path)
-        if name not in self:
-            raise MissingTableError(f"Table {name} not found in {self.folder.path}")
-        return read_stored(self.spark, self.folder.child(name))

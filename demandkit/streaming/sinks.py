@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from demandkit.operators.frames import empty_table
+from demandkit.session import STATE_ON_DISK, temporary_settings
 from demandkit.sources.files import Folder
 from demandkit.sources.versions import KeyedTable
 
@@ -79,7 +80,8 @@ def upsert_rows(
     """Keep the table ``name`` equal to a streaming aggregate, writing only the rows that each batch changes.
 
     ``finish`` turns the changed groups into the table's rows; it withdraws a key by setting ``KeyedTable.LIVE`` to
-    false. The rows carry totals, not increments, so a batch that is repeated after a failure does no harm.
+    false. The rows carry totals, not increments, so a batch that is repeated after a failure does no harm. Corrections
+    may come at any time, so the state never expires; it is kept on disk even if the session would keep it in memory.
     """
     spark = aggregate.sparkSession
     table = KeyedTable(spark, destination.table(name))
@@ -90,4 +92,5 @@ def upsert_rows(
             return table.read()
         return finish(empty_table(spark, aggregate.schema.toDDL())).drop(KeyedTable.LIVE)
 
-    return LiveTable([destination.start(writer, name)], read)
+    with temporary_settings(spark, STATE_ON_DISK):
+        return LiveTable([destination.start(writer, name)], read)

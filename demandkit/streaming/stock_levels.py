@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import stash
+from demandkit.execution import release, stash
 from demandkit.functions.columns import any_null
 from demandkit.model import PRODUCT_LOCATION
 from demandkit.operators.corrections import is_deletion, latest_versions
@@ -21,26 +21,30 @@ _READING = ["period_dt", "stock_qty", "modified_dttm"]
 def keep_stock_levels(stock: DataFrame, destination: Destination) -> LiveTable:
     """Keep ``stock_levels``: each pair's latest day that has not been deleted, with the winning row's values.
 
-    The stream's state decides the winner of each pair and day, and ``stock_days`` stores those winners. Rows with a
-    null in their key go to ``stock_rejects``.
+    The stream has no state. Each batch is merged with the stored winners of its days in ``stock_days``, deletions
+    included, so repeating a batch changes nothing. Rows with a null in their key go to ``stock_rejects``.
     """
     spark = stock.sparkSession
     days, levels = (KeyedTable(spark, destination.table(name)) for name in ("stock_days", "stock_levels"))
     keyless = any_null(_DAY)
-    winners = latest_versions(stock.where(~keyless).select(*_PAIR, *_READING, "delete_flg"), _DAY, ["stock_qty"])
 
     def store(batch: DataFrame, _: int) -> None:
-        changed = batch.select(*_PAIR, *_READING, (~is_deletion()).alias(KeyedTable.LIVE)).persist()
+        if days.exists():
+            # The bound reaches the scan of the stored days, which can then skip the files of older ones.
+            recent = batch.where(F.col("period_dt") >= batch.agg(F.min("period_dt")).first()[0])
+            batch = batch.unionByName(days.read(only=recent.select(*_DAY).distinct()))
+        winners = stash(latest_versions(batch, _DAY, ["stock_qty"]))
         try:
-            days.upsert(changed, _DAY)
-            levels.upsert(_changed_levels(changed, days, levels), _PAIR)
+            days.upsert(winners, _DAY)
+            levels.upsert(_changed_levels(winners, days, levels), _PAIR)
         finally:
-            changed.unpersist()
+            release(winners)
 
     def read() -> DataFrame:
         return levels.read() if levels.exists() else empty_table(spark, stock.select(*_PAIR, *_READING).schema.toDDL())
 
-    upserts = destination.start(winners.writeStream.outputMode("update").foreachBatch(store), "stock_levels")
+    keyed = stock.where(~keyless).select(*_PAIR, *_READING, "delete_flg")
+    upserts = destination.start(keyed.writeStream.foreachBatch(store), "stock_levels")
     return LiveTable([upserts, *append_rows(stock.where(keyless), destination, "stock_rejects").queries], read)
 
 
@@ -54,9 +58,9 @@ def _changed_levels(changed: DataFrame, days: KeyedTable, levels: KeyedTable) ->
     if levels.exists():
         stored = levels.read(only=changed.select(*_PAIR).distinct())
         candidates.append(stored.join(changed, _DAY, "left_anti"))
-        deleted = stash(stored.join(changed.where(f"NOT {KeyedTable.LIVE}"), _DAY, "left_semi").select(*_PAIR))
+        deleted = stored.join(changed.where(is_deletion()), _DAY, "left_semi").select(*_PAIR)
         if not deleted.isEmpty():
             candidates.append(days.read(only=deleted))
-    remaining = F.when(F.coalesce(KeyedTable.LIVE, F.lit(True)), F.struct(*_READING))
+    remaining = F.when(~is_deletion(), F.struct(*_READING))
     latest = stack(candidates).groupBy(*_PAIR).agg(F.max(remaining).alias("_latest"))
     return latest.select(*_PAIR, "_latest.*", F.isnotnull("_latest").alias(KeyedTable.LIVE))

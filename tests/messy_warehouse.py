@@ -22,6 +22,7 @@ ROWS = {
     "forecast": 400,
     "product_life": 40,
 }
+MARKET_LIFE_ROWS = {"location_life": 14, "customer_life": 20}
 MEMBERS = {"product": 12, "location": 4, "customer": 3, "distr_channel": 2}
 HIERARCHIES = dict(zip(["product_dim", "location_dim", "customer_dim", "channel_dim"], MEMBERS))
 
@@ -130,16 +131,24 @@ class _Generator:
 
 
 def write_messy_warehouse(folder: Path, schemas_from: Path, seed: int = 7) -> None:
-    """Write all twelve tables to ``folder``, with the schemas that they have in another warehouse."""
+    """Write all fourteen tables to ``folder``, with the schemas that they have in another warehouse."""
     generator = _Generator(seed)
-    for name in [*ROWS, *HIERARCHIES, "dq_parameters"]:
+    for name in [*ROWS, *HIERARCHIES, "dq_parameters", *MARKET_LIFE_ROWS]:
         schema = pq.read_schema(schemas_from / f"{name}.parquet").remove_metadata()
         if name in HIERARCHIES:
             rows = [generator.row(schema) | {schema.names[0]: member} for member in range(MEMBERS[HIERARCHIES[name]])]
         else:
-            rows = [generator.row(schema) for _ in range(ROWS[name])] if name in ROWS else generator.parameters()
+            count = (ROWS | MARKET_LIFE_ROWS).get(name)
+            rows = [generator.row(schema) for _ in range(count)] if count else generator.parameters()
             if name == "product_life":
                 rows[::2] = [row | {"product_id": generator.random.randrange(MEMBERS["product"])} for row in rows[::2]]
                 rows[16:] = [row | {"product_successor_id": None} for row in rows[16:]]
+            if name in MARKET_LIFE_ROWS:
+                anywhere = dict.fromkeys(field for field in schema.names if field.endswith("_lvl_id"))
+                successor = name.replace("life", "successor_id")
+                rows[:6] = [row | anywhere | {successor: place % 3} for place, row in enumerate(rows[:6])]
             rows += generator.random.choices(rows, k=len(rows) // 10)
+            if name == "product_life":
+                retired = {"period_type": "End-of-life", "period_start_dt": _FIRST_DAY + dt.timedelta(9)}
+                rows += [retired | {"product_id": old, "product_successor_id": old + 2} for old in (4, 5, 7)]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

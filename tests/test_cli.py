@@ -34,3 +34,22 @@ def test_an_unknown_parameter_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "order_forecast", "anywhere", "--set", "grain=M"])
     assert "no parameter grain; it has: level" in capsys.readouterr().err
+
+
+def test_a_job_that_stores_tables_needs_a_place_for_them(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "run_checks", "anywhere"])
+    assert "needs --output" in capsys.readouterr().err
+
+
+def test_a_warehouse_is_loaded_completed_and_checked(spark, monkeypatch, tmp_path, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    (tmp_path / "prices.csv").write_text("product_id,price\n1,-1\n2,-2\n")
+    (tmp_path / "run.json").write_text(json.dumps({"range_columns": [["prices", "price"]], "range_threshold": 0}))
+    store = str(tmp_path / "store")
+    cli.main(["load", str(tmp_path), "--output", store])
+    cli.main(["ensure", store])
+    cli.main(["resume", store, "--output", str(tmp_path / "run"), "--config", str(tmp_path / "run.json")])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|prices|price|number|2|" in printed and "|in_sales|true|0|4|" in printed
+    assert "|val_range|prices|NULL|1|2|" in printed

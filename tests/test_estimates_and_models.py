@@ -52,10 +52,12 @@ def test_missing_shares_of_small_tables_are_exact(spark, data_dir):
 
 def test_missing_shares_of_large_lopsided_and_empty_tables(spark):
     spans = {"large": (0, 400_000), "shifted": (40_000, 440_000), "tiny": (-3, 7), "empty": (0, 0)}
+    spans |= {"hundredth": (-400, 3600)}
     columns = "id", "DATE '2024-01-01' AS period_dt"
     tables = {name: spark.range(*span).selectExpr(*columns) for name, span in spans.items()}
     shares = dict(approximate_missing_shares(tables, ["id"], 2).drop("over_threshold").collect())
     assert shares["large && shifted"] == pytest.approx(10, abs=0.5)
+    assert (shares["hundredth && large"], shares["large && hundredth"]) == pytest.approx((10, 99.1), abs=0.5)
     assert (shares["tiny && large"], shares["empty && large"], shares["tiny && empty"]) == (30, 0, 100)
 
 
@@ -106,11 +108,11 @@ def test_planted_anomalies_are_found_and_explained_peaks_are_not(table):
             factor = (5 if 20 <= offset < 25 else 1) * (2 if day.weekday() == 5 else 1) * (0.2 if sold_out else 1)
             noise = math.exp(generator.gauss(0, 0.1))
             quantity = 100 * (product + 1) * factor * noise * planted.get((product, offset), 1)
-            sales.append((product, 1, 1, 1, day, 0, *[quantity] * len(SALES_MEASURES)))
+            sales.append((product, 1, 1, 1, day, None, 0, *[quantity] * len(SALES_MEASURES)))
             stock.append((product, 1, day, 0.0 if sold_out else 9.0, None, 0))
     promos = [(1, product, 1, 1, 1, first + dt.timedelta(20), first + dt.timedelta(24)) for product in range(20)]
 
-    schema = [f"{name} bigint" for name in LEAF_IDS] + ["period_dt date", "delete_flg int"]
+    schema = [f"{name} bigint" for name in LEAF_IDS] + ["period_dt date", "modified_dttm timestamp", "delete_flg int"]
     schema += [f"{name} double" for name in SALES_MEASURES]
     scored = score_sales(table(", ".join(schema), *sales), table(schemas.STOCK, *stock), table(schemas.PROMOS, *promos))
     ranked = sorted(rank_anomalies(scored).collect())
@@ -121,7 +123,11 @@ def test_planted_anomalies_are_found_and_explained_peaks_are_not(table):
 
 def test_anomaly_scores_cope_with_messy_tables(spark, messy_dir):
     ranked = sorted(models.sell_out_anomaly_scores(spark, messy_dir, min_score=0).collect())
-    sound = f"""SELECT count(*) FROM sell_out
+    current = f"""FROM sell_out QUALIFY 1 = row_number() OVER (
+        PARTITION BY {", ".join(LEAF_IDS)}, period_dt
+        ORDER BY modified_dttm DESC, delete_flg IS DISTINCT FROM 1, shipments_qty DESC, shipments_amount DESC,
+            least({", ".join(SALES_MEASURES)}) DESC)"""
+    sound = f"""SELECT count(*) FROM ({current})
         WHERE least({", ".join(SALES_MEASURES)}) >= 0 AND delete_flg IS DISTINCT FROM 1
         AND list_count([{", ".join(LEAF_IDS)}]) = 4 AND period_dt IS NOT NULL AND shipments_qty IS NOT NULL"""
     [(expected,)] = open_duckdb(messy_dir).sql(sound).fetchall()

@@ -3,6 +3,7 @@
 import calendar
 import datetime as dt
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,9 +70,10 @@ def test_stamp_text_keeps_an_hour_that_the_session_zone_skips(table, configure):
 
 def test_two_decimals_equals_python_formatting(table):
     generator = random.Random(1)
-    values = [-2.675, 1e15 + 0.125, -1e13 - 0.998046875, 1e23, 2.0**62]
+    values = [-2.675, 1e15 + 0.125, -1e13 - 0.998046875, 1e23, 2.0**62, 3.4028234663852886e38, -sys.float_info.max]
     values += [number / 1000 for number in range(-3000, 3000, 5)]
     values += [generator.uniform(-1, 1) * 10.0 ** generator.randrange(-5, 36) for _ in range(2000)]
+    values += [generator.uniform(-1, 1) * 10.0**exponent for exponent in range(36, 309)]
     for value, text in table("value double", *zip(values)).select("value", two_decimals("value")).collect():
         assert text == f"{value:.2f}"
 

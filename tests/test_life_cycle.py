@@ -1,18 +1,23 @@
-"""Life-cycle stages, against the same rules applied to every product on every day in Python."""
+"""Life-cycle stages, against the same rules applied to every member on every day in Python."""
 
 import datetime as dt
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 
 import pytest
 
-from demandkit.model import FORECAST_IDS, LOCATION, MARKET, PRODUCT
-from demandkit.operators.life_cycle import apply_product_life, withhold_closed_days
+from demandkit.model import CUSTOMER, DIMENSIONS, FORECAST_IDS, LIVING, LOCATION, MARKET, PRODUCT
+from demandkit.operators.handovers import PRODUCT_RULES, Handovers
+from demandkit.operators.life_cycle import hand_over, withhold_closed_days
 from demandkit.queries.catalogue import equivalent_sql
 from demandkit.queries.forecast.life_cycles import life_cycle_bridge, life_cycle_stages
+from demandkit.queries.forecast.splits import disaccumulate
 from demandkit.sources import schemas
 from tests.comparison import open_duckdb
 
+ENDED = {PRODUCT: "discontinued", LOCATION: "location_closed", CUSTOMER: "customer_closed"}
+SOLD = ("active", "inherited")
+
 
 class DayByDay:
     def __init__(self, data_dir: str) -> None:
@@ -22,85 +27,79 @@ class DayByDay:
             return connection.sql(sql).to_arrow_table().to_pylist()
 
         self.days = [row for row in rows(equivalent_sql("forecast_days")) if row["hybrid_forecast_value"]]
-        self.rules = rows("FROM product_life WHERE period_start_dt IS NOT NULL AND period_type IS NOT NULL")
-        grouped = rows("FROM product_dim WHERE product_lvl_id6 IS NOT NULL")
-        self.groups = {row["product_id"]: row["product_lvl_id6"] for row in grouped}
+        self.rules = defaultdict(list)
+        for each in LIVING:
+            for rule in rows(f"FROM {each.life_table} WHERE period_start_dt IS NOT NULL"):
+                self.rules[each, rule[each.leaf]].append(rule)
         self.members = {(row["dimension"], row["member_id"]): row for row in rows(equivalent_sql("load_dimensions"))}
-        self.ancestors = {
-            (dimension, row[dimension.leaf]): [value for name, value in row.items() if "_lvl_id" in name]
-            for dimension in MARKET
-            for row in rows(f"FROM {dimension.table}")
-        }
-        reaches = {(row["source"], row["target"]) for row in rows(equivalent_sql("successor_paths"))}
-        self.links = defaultdict(dict)
-        for link in rows(equivalent_sql("successor_links")):
-            if (link["target"], link["source"]) not in reaches:
-                self.links[link["source"]][link["target"]] = link["weight"]
-        self.in_force = cache(self._in_force)
-
-    def _in_force(self, kind, product, market, day):
-        return [
-            rule
-            for rule in self.rules
-            if (rule["period_type"].strip().lower(), rule["product_id"]) == (kind, product)
-            and rule["period_start_dt"] <= day <= (rule["period_end_dt"] or dt.date.max)
-            and all(
-                rule[each.node] in [None, leaf, *self.ancestors.get((each, leaf), [])]
-                for each, leaf in zip(MARKET, market)
+        self.units, self.ancestors = defaultdict(dict), defaultdict(list)
+        for each in DIMENSIONS:
+            for row in rows(f"FROM {each.table}"):
+                if (unit := row["product_lvl_id6" if each == PRODUCT else each.leaf]) is not None:
+                    self.units[each][row[each.leaf]] = unit
+                    self.ancestors[each, unit] += [row.get(f"{each.node}{level}") for level in range(1, 7)]
+        self.fates = cache(self._fates)
+
+    def stops(self, dimension, member, series, day):
+        """The periods in force that hand over, and whether any merely blocks."""
+        kinds = defaultdict(list)
+        for rule in self.rules[dimension, member]:
+            in_time = rule["period_start_dt"] <= day <= (rule["period_end_dt"] or dt.date.max)
+            scopes = (
+                (rule.get(each.node), [None, unit, *self.ancestors[each, unit]])
+                for each, unit in zip(DIMENSIONS, series)
             )
-        ]
+            if in_time and all(scope in holding for scope, holding in scopes):
+                kind = (rule["period_type"] or "").strip().lower()
+                kinds["end-of-life" if dimension == LOCATION else kind].append(rule)
+        return kinds["end-of-life"] + kinds["blocked"] * (dimension == CUSTOMER), bool(kinds["blocked"])
 
-    def receivers(self, product, part, market, day):
+    def follow(self, dimension, member, series, day, passed=()):
+        handing, blocked = self.stops(dimension, member, series, day)
         shares = defaultdict(list)
-        for rule in self.in_force("end-of-life", product, market, day):
-            shares[rule["product_successor_id"]].append(max(rule["relation_share"] or 0, 0))
+        for rule in handing:
+            shares[rule[dimension.successor]].append(max(rule["relation_share"] or 0, 0))
         weights = {successor: max(given) or 1 for successor, given in shares.items() if successor is not None}
-        if not weights:
-            yield None, part
-        for successor, weight in weights.items():
-            share = part * weight / sum(weights.values())
-            passes_on = self.links[successor] and self.in_force("end-of-life", successor, market, day)
-            yield from self.heirs(successor, share) if passes_on else [(successor, share)]
-
-    def heirs(self, product, share):
-        for successor, weight in self.links[product].items():
-            part = share * weight / sum(self.links[product].values())
-            yield from self.heirs(successor, part) if self.links[successor] else [(successor, part)]
-
-    def product_fates(self, group, market, day):
-        products = [product for product in self.groups if self.groups[product] == group]
-        if not products:
-            yield group, "active", 1
-        for product in products:
-            part = 1 / len(products)
-            if not self.in_force("end-of-life", product, market, day):
-                yield group, "blocked" if self.in_force("blocked", product, market, day) else "active", part
-                continue
-            for heir, share in self.receivers(product, part, market, day):
-                if heir not in self.groups or self.in_force("end-of-life", heir, market, day):
-                    yield group, "discontinued", share
-                elif self.in_force("blocked", heir, market, day):
-                    yield group, "blocked", share
-                else:
-                    yield self.groups[heir], "inherited", share
-
-    def closure(self, market, day):
-        for dimension, leaf in zip(MARKET, market):
-            member = self.members.get((dimension.name, leaf), {})
+        if weights and member not in passed:
+            for successor, weight in weights.items():
+                for status, heir, share in self.follow(dimension, successor, series, day, (*passed, member)):
+                    yield status, heir, share * weight / sum(weights.values())
+        elif handing or member not in self.units[dimension]:
+            yield ENDED[dimension], None, 1
+        elif blocked or not passed:
+            yield "blocked" if blocked else None, None, 1
+        else:
+            yield "inherited", self.units[dimension][member], 1
+
+    def _fates(self, dimension, series, day):
+        place = DIMENSIONS.index(dimension)
+        members = [member for member, unit in self.units[dimension].items() if unit == series[place]]
+        return [
+            (status, series if heir is None else (*series[:place], heir, *series[place + 1 :]), share / len(members))
+            for member in members
+            for status, heir, share in self.follow(dimension, member, series, day)
+        ] or [(None, series, 1)]
+
+    def stages(self, series, day, status="active", place=0):
+        if status not in SOLD or place == len(DIMENSIONS):
+            yield status, series, 1
+            return
+        dimension = DIMENSIONS[place]
+        for fate, receiver, share in self.fates(dimension, series, day):
+            member = self.members.get((dimension.name, receiver[place]), {}) if dimension in MARKET else {}
             opens, closes = member.get("open_dttm") or dt.datetime.min, member.get("close_dttm") or dt.datetime.max
-            if not opens.date() <= day <= closes.date():
-                return f"{dimension.name}_closed"
-        return None
+            if (fate or status) in SOLD and not opens.date() <= day <= closes.date():
+                fate = f"{dimension.name}_closed"
+            for last, final, part in self.stages(receiver, day, fate or status, place + 1):
+                yield last, final, share * part
 
     def volumes(self):
-        """Hybrid volume per day, status, receiving group and the four source ids."""
+        """Hybrid volume per day, status, the four receiving ids and the three source ids."""
         totals = defaultdict(float)
         for row in self.days:
-            source, *market = (row[name] for name in FORECAST_IDS)
-            for group, status, share in self.product_fates(source, tuple(market), row["day"]):
-                if status in ("active", "inherited"):
-                    status = self.closure(market, row["day"]) or status
-                totals[row["day"], status, group, source, *market] += row["hybrid_forecast_value"] / row["days"] * share
+            source = tuple(row[name] for name in FORECAST_IDS)
+            for status, receiver, share in self.stages(source, row["day"]):
+                totals[row["day"], status, *receiver, *source[:3]] += row["hybrid_forecast_value"] / row["days"] * share
         return totals
 
 
@@ -113,16 +112,19 @@ def daily_volumes(adjusted):
     totals = defaultdict(float)
     for row in adjusted.where("hybrid_forecast_value <> 0").collect():
         days = (row.period_end_dt - row.period_dt).days + 1
-        key = row.life_cycle, row.product_lvl_id6, row.source_product_lvl_id6, *[row[name] for name in FORECAST_IDS[1:]]
+        sources = [row[f"source_{name}"] for name in FORECAST_IDS[:3]]
+        key = row.life_cycle, *[row[name] for name in FORECAST_IDS], *sources
         for offset in range(days):
             totals[row.period_dt + dt.timedelta(offset), *key] += row.hybrid_forecast_value / days
     return totals
 
 
-def test_the_deliverable_forecast_day_by_day(spark, messy_dir, expected):
+@pytest.mark.parametrize("job", [life_cycle_stages, partial(disaccumulate, life_cycles=True)], ids=["lazy", "stored"])
+def test_the_deliverable_forecast_day_by_day(spark, messy_dir, expected, job):
     sellable = {key: volume for key, volume in expected[messy_dir].items() if key[1] in ("active", "inherited")}
     assert {"inherited", "blocked", "discontinued"} < {key[1] for key in expected[messy_dir]}
-    assert daily_volumes(life_cycle_stages(spark, messy_dir)) == pytest.approx(sellable, abs=1e-7)
+    assert all(any(key[2 + place] != key[6 + place] for key in sellable) for place in range(3))
+    assert daily_volumes(job(spark, messy_dir)) == pytest.approx(sellable, abs=1e-7)
 
 
 def test_the_bridge_accounts_for_all_volume(spark, sample_dir, expected):
@@ -133,24 +135,49 @@ def test_the_bridge_accounts_for_all_volume(spark, sample_dir, expected):
     assert {(row.month_start, row.life_cycle): row.hybrid_forecast_value for row in bridge} == pytest.approx(monthly)
 
 
-def test_a_successor_keeps_the_volume_until_it_retires_itself(table):
-    def january(day):
-        return dt.date(2024, 1, day)
+def january(day):
+    return dt.date(2024, 1, day)
+
+
+@pytest.fixture
+def fate_of_a_week(table):
+    """What some periods make of seven units that product 1 has in the first week of 2024. Product n is in group 10n."""
+
+    def fate(*periods):
+        hierarchies = {each: table(f"{each.leaf} bigint, {each.node}1 bigint", (1, 100)) for each in MARKET}
+        hierarchies[PRODUCT] = table("product_id bigint, product_lvl_id6 bigint", *[(n, 10 * n) for n in range(1, 200)])
+        handovers = Handovers(table(schemas.life_cycle_schema(PRODUCT), *periods), PRODUCT_RULES, hierarchies)
+        week = table(schemas.FORECAST, (10, 1, 1, 1, january(1), january(7), "s", 7.0, 0, "new", 7.0, 7.0))
+        adjusted = hand_over(week, handovers)
+        parts = adjusted.selectExpr("day(period_dt)", "life_cycle", "product_lvl_id6", "vf_forecast_value")
+        return sorted(parts.collect())
+
+    return fate
 
-    hierarchies = {each: table(f"{each.leaf} bigint, {each.node}1 bigint", (1, 100)) for each in MARKET}
-    hierarchies[PRODUCT] = table("product_id bigint, product_lvl_id6 bigint", (1, 10), (2, 20), (3, 30), (4, 40))
-    life = table(
-        schemas.life_cycle_schema(PRODUCT),
+
+def test_a_successor_keeps_the_volume_until_it_retires_itself(fate_of_a_week):
+    assert fate_of_a_week(
         (1, 100, None, None, january(3), None, 2, 0.5, "End-of-life"),
         (1, 999, None, None, january(3), None, 4, 0.5, "End-of-life"),
         (2, None, None, None, january(6), None, 3, 1.0, "End-of-life"),
         (3, None, 1, None, january(7), january(7), None, None, "Blocked"),
-    )
-    week = table(schemas.FORECAST, (10, 1, 1, 1, january(1), january(7), "s", 7.0, 0, "new", 7.0, 7.0))
-    adjusted = apply_product_life(week, life, hierarchies)
-    parts = adjusted.selectExpr("day(period_dt)", "life_cycle", "product_lvl_id6", "vf_forecast_value")
-    expected = [(1, "active", 10, 2), (3, "inherited", 20, 3), (6, "inherited", 30, 1), (7, "blocked", 10, 1)]
-    assert sorted(parts.collect()) == expected
+    ) == [(1, "active", 10, 2), (3, "inherited", 20, 3), (6, "inherited", 30, 1), (7, "blocked", 10, 1)]
+
+
+@pytest.mark.parametrize(("scope", "start"), [(None, dt.date(2030, 1, 1)), (999, dt.date(2023, 9, 1))])
+def test_a_later_link_counts_only_from_its_own_date_and_in_its_own_scope(fate_of_a_week, scope, start):
+    assert fate_of_a_week(
+        (1, None, None, None, dt.date(2023, 1, 1), None, 2, 1.0, "End-of-life"),
+        (2, None, None, None, dt.date(2023, 6, 1), None, 3, 1.0, "End-of-life"),
+        (3, scope, None, None, start, None, 4, 1.0, "End-of-life"),
+    ) == [(1, "inherited", 30, 7)]
+
+
+def test_forks_that_join_again_do_not_multiply_and_a_loop_ends_its_share(fate_of_a_week):
+    diamonds = [(n + a, n + b) for n in range(1, 121, 3) for a, b in [(0, 1), (0, 2), (1, 3), (2, 3)]]
+    links = [*diamonds, (121, 1), (121, 122)]
+    periods = [(a, None, None, None, january(1), None, b, None, "End-of-life") for a, b in links]
+    assert fate_of_a_week(*periods) == [(1, "discontinued", 10, 3.5), (1, "inherited", 1220, 3.5)]
 
 
 def test_a_week_is_cut_at_opening_and_closing(table):

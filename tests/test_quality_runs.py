@@ -19,7 +19,8 @@ from demandkit.plans.audit import audit_warehouse
 from demandkit.plans.ledger import merge_into_ledger
 from demandkit.plans.quality_run import QualityConfig, run_quality_checks
 from demandkit.plans.resumable_run import ResumableRun
-from demandkit.queries.quality.reports import findings_summary
+from demandkit.queries.quality import runs
+from demandkit.queries.quality.reports import findings_by_hierarchy, findings_summary
 from demandkit.queries.quality.runs import run_checks
 from demandkit.sources.versions import MissingTableError, VersionedTable
 from demandkit.sources.warehouse import Warehouse
@@ -85,10 +86,11 @@ def test_a_share_equal_to_the_threshold_is_tolerated(spark, tables):
 
 def test_all_shared_dates_are_compared_even_as_text(spark, table):
     schema = "product_id bigint, start_dt string, end_dt string"
-    plans = table(schema, (1, "a", "x"), (1, "a", "y"), (2, "a", "x"), (2, "b", "x"))
-    named = {"plans": plans, "done": plans.where("end_dt = 'x'")}
+    rows = [(1, "1-Jan-24", "1-Jan-24"), (1, "01-JAN-24", None)]
+    rows += [(2, "1-Jan-24", "1-Jan-24"), (2, "2024-01-02", "1-Jan-24")]
+    named = {"plans": table(schema, *rows), "done": table(schema, *rows).dropna()}
     findings = evaluate_checks(spark, named, [TimeCheck("plans", "done", 1)]).findings()
-    expected = {("plans && done", 1, "a", "y"): 1, ("plans", 1, None, None): 1}
+    expected = {("plans && done", 1, JAN_1, None): 1, ("plans", 1, None, None): 1}
     assert bag(findings, "input_table", "product_id", "start_dt", "end_dt") == expected
 
 
@@ -209,3 +211,43 @@ def test_the_ledger_follows_findings_and_ignores_a_replay(spark, table, tmp_path
     assert merged("tuesday", None, 2) == {1: "resolved", None: "open", 2: "new"}
     assert merged("monday", 1, None) == {1: "resolved", None: "open", 2: "new"}
     assert merged("wednesday", 1, 2) == {1: "new", None: "resolved", 2: "open"}
+
+
+def test_a_later_ledger_run_sees_new_rows_without_being_given_an_id(spark, tmp_path):
+    def states(sales, stock):
+        for name, products in (("sell_out", sales), ("stock", stock)):
+            rows = "".join(f"{product},1,1-Jan-24\n" for product in products)
+            (tmp_path / f"{name}.csv").write_text(f"product_id,location_id,period_dt\n{rows}")
+        ledger = runs.findings_ledger_merge(spark, str(tmp_path), str(tmp_path / "out"), earlier_runs=())
+        return dict(ledger.select("product_id", "state").collect())
+
+    assert states([1], [9]) == states([1], [9]) == {1: "new"}
+    assert states([1, 2], [9, 1]) == {1: "resolved", 2: "new"}
+
+
+def test_reports_use_the_configured_hierarchy_tables(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("product_id,price\n1,-1\n")
+    (tmp_path / "products.csv").write_text("product_id,product_lvl_id1\n1,100\n")
+    config = QualityConfig([("prices", "price")], 0, hierarchy_tables={"product": "products"})
+    assert bag(runs.label_hierarchy_levels(spark, str(tmp_path), config), "product_lvl_id2") == {(1,): 1}
+    report = runs.standard_report(spark, str(tmp_path), config=config)
+    assert bag(report, "product_lvl_id", "product_lvl") == {(1, 2): 1}
+    assert findings_by_hierarchy(spark, str(tmp_path), config).count() == 2
+
+
+def test_coverage_pairs_may_name_any_dates_and_a_broken_pair_is_skipped(spark, tmp_path, caplog):
+    (tmp_path / "orders.csv").write_text("shop_id,order_dt\n1,1-Jan-24\n1,5-Jan-24\n")
+    (tmp_path / "leases.csv").write_text("shop_id,from_dt,to_dt\n1,3-Jan-24,\n")
+    pair = {"table": "orders", "other": "leases", "threshold": 49, "date": "order_dt", "grains": {"shop": ["shop_id"]}}
+    pairs = [pair | {"other_dates": ["from_dt", "to_dt"]}, pair | {"other_dates": ["from_dt"], "threshold": 100}, pair]
+    found = runs.time_coverage_audit(spark, str(tmp_path), config=QualityConfig(coverage_pairs=pairs))
+    assert bag(found, "grain", "shop_id", "period_dt", "missing_pct") == {("shop", 1, JAN_1, 50): 1}
+    assert "leases lacks the columns period_dt" in caplog.text
+
+
+def test_the_audit_checks_sales_and_sell_in_where_a_warehouse_has_them(spark, empty_dir, tmp_path):
+    source = shutil.copytree(empty_dir, tmp_path / "source")
+    (source / "in_sales.csv").write_text("product_id,location_id,period_dt,sales_qty\n1,1,1-Jan-24,-3\n")
+    (source / "sell_in.csv").write_text("product_id,period_dt,shipments_qty\n1,1-Jan-24,-4\n2,1-Jan-24,4\n")
+    report = audit_warehouse(spark, source, tmp_path / "store")
+    assert bag(report, "input_table", "period_dt") == {("in_sales", JAN_1): 1, ("sell_in", JAN_1): 1}

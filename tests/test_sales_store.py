@@ -49,3 +49,9 @@ def test_clean_and_rejected_rows_together_are_the_source(spark, messy_dir, tmp_p
     screened = quarantine_sales(sales, source["stock"], source.hierarchies(), VersionedTable(spark, tmp_path))
     clean = bag(screened.clean)
     assert clean and clean + bag(screened.rejected, *sales.columns) == bag(sales)
+
+
+def test_the_files_of_a_month_do_not_grow_with_the_tasks(spark, configure, sample_dir, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    SalesStore(spark, tmp_path).merge(Warehouse(spark, sample_dir)["sell_out"])
+    assert {len(list(month.glob("*.parquet"))) for month in tmp_path.rglob("month=*")} == {1}

@@ -8,12 +8,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from demandkit import execution
 from demandkit.operators.calendars import Calendar
 from demandkit.operators.intervals import conflicting_overlaps
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.ordering import ascending, number_rows
 from demandkit.operators.reports import examples_by_type
 from demandkit.operators.splitting import disaccumulate
+from demandkit.plans.sales_store import loaded_in
 from demandkit.queries.catalogue import all_queries, equivalent_sql
 from demandkit.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, bag
@@ -37,7 +39,10 @@ def test_range_checks_reach_the_scan(spark, sample_dir):
     assert "Exchange" not in plan and plan.count("FileScan") == 4 and "LessThan(stock_qty,0.0)" in plan
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("cross_consistency", 2), ("missing_periods", 1), ("distinct_keys", 1)])
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("cross_consistency", 2), ("dimension_consistency", 1), ("missing_periods", 1), ("distinct_keys", 1)],
+)
 def test_comparisons_share_their_shuffles_and_read_only_keys(spark, sample_dir, name, shuffles):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert plan.count("Exchange") == shuffles and "Join" not in plan and "_qty" not in plan
@@ -55,9 +60,18 @@ def test_comparisons_share_their_shuffles_and_read_only_keys(spark, sample_dir,
         "orphan_volume",
     ],
 )
-def test_joins_are_on_equal_keys_when_nothing_is_small(spark, configure, sample_dir, name):
+def test_joins_are_on_equal_keys_when_nothing_is_small(spark, configure, monkeypatch, sample_dir, name):
     configure(NO_BROADCASTS)
-    assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan_of(QUERIES[name](spark, sample_dir)))
+    plans, store = [], execution._stash
+    monkeypatch.setattr(execution, "_stash", lambda frame, *by: plans.append(plan_of(frame)) or store(frame, *by))
+    plans.append(plan_of(QUERIES[name](spark, sample_dir)))
+    assert not re.search("Cartesian|Broadcast|SinglePartition|Python", "".join(plans))
+
+
+def test_a_delivery_is_picked_by_a_filter_that_reaches_the_scan(spark, configure, sample_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(loaded_in(Warehouse(spark, sample_dir)["sell_out"], [0, 202401, 202402]))
+    assert re.search(r"PushedFilters: .*LessThan\(modified_dttm,2024-03-01", plan)
 
 
 def test_examples_are_limited_before_the_shuffle(spark):

@@ -2,8 +2,10 @@
 
 import csv
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +13,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from demandkit.execution import shared_folder
+from demandkit.execution import release, shared_folder, stash
 from demandkit.functions.columns import MissingColumnsError
 from demandkit.model import CUSTOMER
+from demandkit.operators.checks import CheckError
+from demandkit.plans.csv_load import load_csv_folder
 from demandkit.plans.loading import describe_tables, ensure_tables, load_typed_table
+from demandkit.plans.quality_run import QualityConfig
+from demandkit.queries.quality.runs import union_findings
+from demandkit.sources.csv_files import MalformedCsvError
 from demandkit.sources.schemas import REQUIRED_TABLES
 from demandkit.sources.typed import apply_schema, typed_hierarchy
-from demandkit.sources.versions import KeyedTable, MissingTableError, PartitionedTable, VersionedTable
+from demandkit.sources.versions import KeyedTable, MissingTableError, PartitionedTable, VersionedTable, VersionLog
 from demandkit.sources.warehouse import Warehouse
 from tests.comparison import bag
 from tests.messy_warehouse import AWKWARD_TEXTS
@@ -30,7 +37,7 @@ def test_csv_types_come_from_content_in_files_of_any_line_end_and_header_case(sp
     (tmp_path / "sales.csv/a.csv").write_bytes(f"{header.upper()}\r\n{line}\r\n".encode())
     (tmp_path / "sales.csv/b.csv").write_bytes(f'{header.lower()}\n,,,4,,1e-3,"a, ""b"""\n'.encode())
     (tmp_path / "sales.csv/c.csv").write_bytes(f"{header}\n".encode())
-    sales = Warehouse(spark, tmp_path)["sales"]
+    sales = Warehouse(spark, tmp_path).as_stored("sales")
     assert sales.dtypes == list(zip(header.lower().split(","), "bigint string date double int double string".split()))
     assert set(bag(sales)) == {
         (9007199254740993, "7-Mar-24", dt.date(2024, 3, 8), 3.0, 1, 1.0, "7"),
@@ -43,23 +50,79 @@ def test_csv_types_come_from_content_in_files_of_any_line_end_and_header_case(sp
     [
         ("1,2,", "int int string"),
         ("1.5,12345678901,3", "double bigint int"),
-        ("n/a,99999999999999999999,", "string string string"),
+        ("n/a,99999999999999999999,", "int decimal(38,0) string"),
+        ("many,NA,NULL", "string int double"),
     ],
 )
-def test_the_last_line_of_a_long_file_still_decides_the_types(spark, tmp_path, last_line, types):
-    (tmp_path / "long.csv").write_text("a,b,c\n" + "1,2,\n" * 5000 + last_line)
-    assert [kind for _, kind in Warehouse(spark, tmp_path)["long"].dtypes] == types.split()
+def test_one_line_of_a_long_file_decides_the_types_wherever_it_stands(spark, tmp_path, last_line, types):
+    (tmp_path / "last.csv").write_text("a,b,c\n" + "1,2,\n" * 5000 + last_line)
+    (tmp_path / "first.csv").write_text(f"a,b,c\n{last_line}\n" + "1,2,\n" * 5000)
+    for name in ("first", "last"):
+        assert [kind for _, kind in Warehouse(spark, tmp_path)[name].dtypes] == types.split()
+
+
+def test_missing_value_markers_hide_no_findings_and_stay_in_text(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("price,country\n-5.0,NA\nNA,DE\n-1,FR\n")
+    config = QualityConfig(range_columns=[("prices", "price")], range_threshold=0)
+    assert bag(union_findings(spark, str(tmp_path), config), "price", "country") == {(-5, "NA"): 1, (-1, "FR"): 1}
+    with pytest.raises(CheckError, match="country"):
+        union_findings(spark, str(tmp_path), replace(config, range_columns=[("prices", "country")]))
+
+
+@pytest.mark.parametrize("field", ['pipe 12"', '"pipe 12"""', '"pipe 12\\""'])
+def test_a_quote_at_the_end_of_a_field_loses_no_row(spark, tmp_path, field):
+    (tmp_path / "parts.csv").write_text(f"id,name,size\n1,{field},5\n2,nut,6\n3,{field},7\n4,bolt,8\n")
+    assert bag(Warehouse(spark, tmp_path)["parts"], "name") == {('pipe 12"',): 2, ("nut",): 1, ("bolt",): 1}
+
+
+# The broken rows are made up for the test.
+@pytest.mark.parametrize("rows", ['-1,"open\n-2,b\n-3,c\n', '-1,"open\n-2,b\n-3,"again\n-4,d\n', '-1,"a"b\n'])
+def test_an_unclosed_or_misplaced_quote_fails_by_table_name(spark, tmp_path, rows):
+    (tmp_path / "prices.csv").write_text(f"price,note\n{rows}")
+    with pytest.raises(MalformedCsvError, match="prices"):
+        Warehouse(spark, tmp_path).tables("prices")
+
+
+def test_unreadable_date_text_in_a_fact_table_raises(spark, tmp_path):
+    # The impossible day is made up for the test.
+    (tmp_path / "stock.csv").write_text("product_id,period_dt\n1,7-Mar-24\n2,31-Feb-24\n")
+    with pytest.raises(PySparkException, match="period_dt: 31-Feb-24"):
+        Warehouse(spark, tmp_path)["stock"].collect()
+
+
+def test_a_folder_of_exports_becomes_a_typed_and_checked_warehouse(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(
+        'PRODUCT_ID,PERIOD_DT,SALES_QTY,MODIFIED_DTTM,NOTE\n9007199254740993,7-Mar-24,-2,07MAR2024:02:15:09,"a\r\nb"\n'
+        'NA,5999-01-01,nan,tbd,NA\n9007199254740992,2024-03-07,-0.0,,""\n',
+        newline="",
+    )
+    (tmp_path / "stock.csv").write_text("stock_qty\n")
+    store = Warehouse(spark, tmp_path / "_store")
+    assert set(bag(load_csv_folder(Warehouse(spark, tmp_path), store))) == {
+        ("sales", "product_id", "number", 3, 1, 2, 0, None),
+        ("sales", "period_dt", "date", 3, 0, 2, None, None),
+        ("sales", "sales_qty", "number", 3, 1, 2, 1, None),
+        ("sales", "modified_dttm", "timestamp", 3, 2, 1, None, None),
+        ("sales", "note", "text", 3, 1, 2, None, 6),
+        ("stock", "stock_qty", "number", 0, 0, 0, 0, None),
+    }
+    assert len(store) == 17 and bag(store["data_quality_output"], "input_table", "sales_qty") == {("sales", -2): 1}
 
 
 def test_a_header_only_file_is_an_empty_table_with_fitting_types(spark, tmp_path):
     (tmp_path / "stock.csv").write_bytes(b"PRODUCT_ID,PERIOD_DT,STOCK_QTY,DELETE_FLG\r\n")
     stock = Warehouse(spark, tmp_path)["stock"]
-    assert [kind for _, kind in stock.dtypes] == ["bigint", "string", "double", "int"] and stock.isEmpty()
+    assert [kind for _, kind in stock.dtypes] == ["bigint", "date", "double", "int"] and stock.isEmpty()
 
 
-def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
-    (tmp_path / "notes.csv").write_bytes(b'id,note\r\n1,"two\nlines"\r\n2,one\r\n')
-    assert dict(Warehouse(spark, tmp_path)["notes"].collect()) == {1: "two\nlines", 2: "one"}
+def test_quoted_line_breaks_stay_in_their_field_and_other_files_stay_splittable(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "notes.csv").mkdir()
+    (tmp_path / "notes.csv/with breaks.csv").write_bytes(b'id,note\r\n1,"two\nlines"\r\n2,one\r\n')
+    (tmp_path / "notes.csv/plain.csv").write_text("id,note\n" + '3,"a, b"\n' * 1000)
+    notes = Warehouse(spark, tmp_path)["notes"]
+    assert bag(notes) == {(1, "two\nlines"): 1, (2, "one"): 1, (3, "a, b"): 1000}
+    assert len(bag(notes.where("id = 3").select(F.spark_partition_id()))) > 3
 
 
 def test_folders_that_spark_wrote_directly_are_tables_too(spark, table, tmp_path):
@@ -136,13 +199,42 @@ def test_ensure_tables_creates_only_what_is_missing(spark, table, tmp_path):
     assert ensure_tables(store) == dict.fromkeys(REQUIRED_TABLES, True) and sorted(tmp_path.rglob("*")) == files
 
 
-def test_a_write_that_fails_half_way_leaves_the_previous_version(spark, tmp_path):
-    stored = VersionedTable(spark, tmp_path)
+def test_any_reader_sees_one_copy_after_a_rerun_and_the_old_one_after_a_failure(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    stored = VersionedTable(spark, path)
     stored.publish(spark.range(3))
     with pytest.raises(PySparkException):
         stored.publish(spark.range(100).where(F.assert_true(F.col("id") < 90).isNull()))
-    assert stored.read().count() == 3 and stored.superseded() == []
+    assert stored.read().count() == pq.read_table(path).num_rows == 3 and stored.superseded() == []
     assert stored.publish(spark.range(5)).count() == 5 and Path(stored.superseded()[0]).name == "v000001"
+    assert spark.read.parquet(path).count() == pq.read_table(path).num_rows == 5
+
+
+def test_a_crash_between_the_two_renames_loses_nothing(spark, tmp_path):
+    store = Warehouse(spark, tmp_path)
+    store.publish({"numbers": spark.range(3)})
+    (tmp_path / "numbers").rename(tmp_path / "_versions/numbers/v000001")
+    assert store["numbers"].count() == 3
+    store.publish({"numbers": spark.range(4)})
+    assert pq.read_table(tmp_path / "numbers").num_rows == 4
+
+
+def test_many_upserts_leave_few_folders_and_spare_those_of_other_runs(spark, table, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, tmp_path, max_layers=3)
+    for step in range(20):
+        stored.upsert(table("key int, step int", (step % 2, step)), ["key"])
+        if step == 0:
+            monkeypatch.setattr("demandkit.sources.versions._own_commits", {})
+    assert dict(stored.read().collect()) == {0: 18, 1: 19}
+    assert len(list(tmp_path.iterdir())) <= 7 and (tmp_path / "v000001").exists()
+
+
+def test_only_stashes_can_be_released(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "own"))
+    own, stashed = spark.read.parquet(str(tmp_path / "own")), stash(spark.range(2))
+    folder = Path(urlparse(stashed.inputFiles()[0]).path).parent
+    release(own, stashed)
+    assert own.count() == 2 and not folder.exists()
 
 
 def test_partitions_are_replaced_one_by_one(spark, table, tmp_path):
@@ -151,7 +243,7 @@ def test_partitions_are_replaced_one_by_one(spark, table, tmp_path):
     stored.replace(table(schema, (4, "b")), "part")
     stored.replace(table(schema, (5, "b")), "part", also_clear=["c"])
     assert set(bag(stored.read())) == {(1,), (5,)} and set(bag(stored.read(["a", "c"]))) == {(1,)}
-    assert [Path(folder).name for folder in VersionedTable(spark, tmp_path).superseded()] == ["v000002"]
+    assert [Path(folder).name for folder in VersionLog(spark, tmp_path).superseded()] == ["v000002"]
 
 
 @pytest.mark.parametrize("bulk", [2, 50_000])
@@ -162,8 +254,7 @@ def test_upserts_and_withdrawals_survive_folding_and_leave_a_large_base_alone(sp
         stored.upsert(table(f"key int, step int, {KeyedTable.LIVE} boolean", (key, step, live)), ["key"])
         expected = {other: value for other, value in expected.items() if other != key} | ({key: step} if live else {})
         assert dict(stored.read().where("key IS NULL OR key < 2").collect()) == expected
-    superseded = [Path(folder).name for folder in VersionedTable(spark, tmp_path).superseded()]
-    assert superseded and ("v000001" in superseded) == (bulk == 2)
+    assert ("v000001" in VersionLog(spark, tmp_path).current().notes["layers"]) == (bulk > 2)
 
 
 def test_a_cluster_must_name_its_shared_folder():

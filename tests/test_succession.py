@@ -43,7 +43,9 @@ def test_tangled_chains(spark, tangled_dir, name):
     assert_matches_sql(all_queries()[name](spark, tangled_dir), equivalent_sql(name), tangled_dir)
 
 
-def test_a_long_chain_takes_few_passes_and_no_more_rows_than_links(spark, monkeypatch):
+@pytest.fixture
+def pass_sizes(monkeypatch):
+    """The number of rows in each pass that a walk stores."""
     sizes, store_pass = [], graph.stash_flagged
 
     def counting(frame, flag):
@@ -52,6 +54,17 @@ def test_a_long_chain_takes_few_passes_and_no_more_rows_than_links(spark, monkey
         return stored, flagged
 
     monkeypatch.setattr(graph, "stash_flagged", counting)
+    return sizes
+
+
+def test_a_long_chain_takes_few_passes_and_no_more_rows_than_links(spark, pass_sizes):
     ends = graph.reachable_ends(spark.range(3000).selectExpr("id AS source", "id + 1 AS target"))
     assert ends.where("target = 3000 AND hops = 3000 - source").count() == 3000
-    assert len(sizes) <= 6 and max(sizes) == 3000
+    assert len(pass_sizes) <= 6 and max(pass_sizes) == 3000
+
+
+def test_a_chain_of_forks_takes_few_passes_and_stores_settled_rows_once(table, pass_sizes):
+    ladder = [(2 * level + a, 2 * level + 2 + b) for level in range(24) for a, b in product(range(2), repeat=2)]
+    ends = graph.reachable_ends(table("source bigint, target bigint", *ladder))
+    assert ends.where("target >= 48 AND hops = 24 - source DIV 2").count() == ends.count() == 96
+    assert len(pass_sizes) <= 8 and sum(pass_sizes) <= 96 + 92 * len(pass_sizes)
