@@ -71,5 +71,6 @@ def _with_new_text(wrapped: DataFrame) -> DataFrame:
     row, columns = F.col("row").withField("text", F.col("text")), wrapped.schema["row"].dataType
     if "n_chars" in columns.names:
         length = F.length("text").cast(columns["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        changed = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
     return wrapped.select(row.alias("row")).select("row.*")
