@@ -138,14 +138,15 @@ def _furniture(page: Page, prose: list[float], headline: int | None) -> set[Elem
         share = (before[element.end] - before[element.first]) / (before[-1] or 1)
         # A mark is void on an article's own header, and on a wrapper around the bulk of the page.
         is_own_header = has_headline and marks == {"header"} and (element in articles or opening == page.title)
-        is_wrapper = element.end - element.first > 1 and (share > 0.5 if has_headline else headline is None and share > 0.95)
+        holds_page = share > 0.5 if has_headline else headline is None and share > 0.95
+        is_wrapper = holds_page and element.end - element.first > 1
         if marks and not (is_own_header or is_wrapper):
             furniture.add(element)
     return furniture
 
 
 def _comment_like(page: Page, headline: int | None) -> set[Element]:
-    """Unmarked comments and teasers: like siblings after some prose, each opening with a short line that is no heading."""
+    """Unmarked comments and teasers: like siblings after some prose, each opening with a short label."""
     headings = {element.first for element in page.elements if element.tag in HEADINGS}
     sentences = (number for number, block in enumerate(page.blocks) if _SENTENCE_END.search(block.text))
     first_prose = next((number for number in sentences if headline is None or number > headline), len(page.blocks))

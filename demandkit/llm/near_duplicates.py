@@ -19,7 +19,7 @@ from demandkit.llm.tasks import Columns, map_slices, with_computed
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``percent`` or more."""
+    """Links documents whose shingles of ``shingle_words`` words have a Jaccard similarity of at least ``percent``."""
 
     percent: int = 80
     shingle_words: int = 5

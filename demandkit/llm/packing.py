@@ -60,7 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share
         raise ValueError(f"{histogram[None]} pieces have a length that is not between 1 and {capacity}")
 
     # The number of slots is bounded by the capacity and the number of groups.
-    slots = small_table(pieces.sparkSession, list(_slots(plan_layouts(histogram, capacity, groups, small_share))), _SLOT)
+    layouts = plan_layouts(histogram, capacity, groups, small_share)
+    slots = small_table(pieces.sparkSession, _slots(layouts), _SLOT)
     rank = F.col("rank")
     placed = _rank_in_length(stored).join(F.broadcast(slots), "length")
     return placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank"))).select(

@@ -49,7 +49,8 @@ class PieceLattice:
         for place in range(self._longest):
             keys = np.where(place < lengths, _extend(keys, padded[:, place]), keys)
         self._keys, self._ids = np.sort(keys), ids[np.argsort(keys)]
-        self._pairs = np.unique(_pair_keys(padded[:, :-1], padded[:, 1:])[np.arange(1, self._longest) < lengths[:, None]])
+        is_inside = np.arange(1, self._longest) < lengths[:, None]
+        self._pairs = np.unique(_pair_keys(padded[:, :-1], padded[:, 1:])[is_inside])
 
     def can_join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether any piece has these two characters side by side. Where none has, every path has a border."""

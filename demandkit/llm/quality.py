@@ -68,7 +68,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))
-    verdict = _let(lines, lambda judged: _let(_measure(text, judged, rules), lambda sizes: _decide(judged, sizes, rules)))
+    verdict = _let(
+        lines, lambda judged: _let(_measure(text, judged, rules), lambda sizes: _decide(judged, sizes, rules))
+    )
     # A generator keeps later filters from copying the whole expression once per column that they use.
     return docs.drop(*_ADDED).select("*", F.inline(F.array(verdict)))
 

@@ -59,7 +59,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "evidence")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "evidence"
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.execution import shuffle_partitions, stash
+from demandkit.session import temporary_settings
 
 # Tables of a few fixed-width columns may be broadcast up to this many rows, which is some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -23,13 +24,8 @@ def settle(frame: DataFrame) -> DataFrame:
 
     A job then needs the disk of its largest phase instead of their sum, and a lost executor repeats one phase at most.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, "false")
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with temporary_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return stash(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

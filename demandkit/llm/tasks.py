@@ -28,7 +28,9 @@ SLICE_BYTES = 1 << 20
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
-def map_partitions(frame: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_partitions(
+    frame: DataFrame, step: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields plain lists of columns in the order of ``schema``."""
     _supply_package(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.arrays import list_sizes
-from demandkit.llm.tables import ids_and_texts, look_up, settle
+from demandkit.llm.tables import BROADCAST_ROWS, ids_and_texts, look_up, settle
 from demandkit.llm.tasks import Columns, map_slices
 from demandkit.llm.tokenizing import ENCODING_SLICE_BYTES, TokenizerFile
 from demandkit.operators.frames import empty_table
@@ -52,11 +52,18 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     keyed = normalised.withColumn("digest", F.unhex(F.sha2("text", 256)))
     keys = settle(keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
 
-    # Copies are merged on the map side first, so a large group of them reaches the join as one row.
-    misses = keyed.select("digest", "text").dropDuplicates(["digest"]).join(cache.entries(), "digest", "left_anti")
     wanted = keys.select("digest").distinct()
-    if not wanted.join(cache.entries(), "digest", "left_anti").isEmpty():
-        cache.append(map_slices(misses, count, _ENTRY, size=ENCODING_SLICE_BYTES))
+    missing = settle(wanted.join(cache.entries(), "digest", "left_anti"))
+    if not missing.isEmpty():
+        cache.append(map_slices(_texts_of(missing, keyed), count, _ENTRY, size=ENCODING_SLICE_BYTES))
 
     counts = cache.entries().join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
     return look_up(keys, settle(counts), "digest").select("doc_id", "n_bytes", "n_tokens")
+
+
+def _texts_of(digests: DataFrame, keyed: DataFrame) -> DataFrame:
+    """One text per digest. If the digests are few, no other text is shuffled; copies merge before they are."""
+    texts = keyed.select("digest", "text")
+    if digests.count() <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(digests), "digest", "left_semi").dropDuplicates(["digest"])
+    return texts.dropDuplicates(["digest"]).join(digests, "digest", "left_semi")

@@ -145,7 +145,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> Columns:
         keys = ShingleSets.of(batch["text"], 5).minhashes(_COPY_HASHES).view(np.int64)
-        return [np.repeat(batch["doc_id"].to_numpy(), _COPY_HASHES), (keys ^ batch["label"].to_numpy()[:, None]).ravel()]
+        keys ^= batch["label"].to_numpy()[:, None]
+        return [np.repeat(batch["doc_id"].to_numpy(), _COPY_HASHES), keys.ravel()]
 
     firsts = map_slices(examples, sign, "doc_id long, key long").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     originals = firsts.groupBy("doc_id").count().where(F.col("count") == _COPY_HASHES).select("doc_id").collect()

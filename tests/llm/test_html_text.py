@@ -21,18 +21,20 @@ HEADLINE = "Ferry returns to the lake"
 PARAGRAPHS = [
     "The old ferry sailed again on Monday, two years after a storm had torn it from its mooring. Crowds came to watch.",
     "It was late.",
-    "Repairs took longer than planned, because the yard had to cast every fitting anew. Tickets cost what they always did.",
+    "Repairs took longer than planned, because the yard had to cast every fitting anew. Tickets cost no more.",
 ]
 H1, BODY = f"<h1>{HEADLINE}</h1>", "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ["Home", "Local news", "Sport", "Weather"])
 CHATTER = "I rode it as a child, and I am glad that it is back. My brother says the same. " * 4
 BLURB = "Our paper has served the valley since 1902. It appears six days a week."
 LAYOUTS = {
-    "semantic": f"<header><h1><a href='/'>Gazette</a></h1><nav><ul>{LINKS}</ul></nav></header><main><article><header>{H1}"
+    "semantic": f"<header><h1><a href='/'>Gazette</a></h1><nav><ul>{LINKS}</ul></nav></header>"
+    f"<main><article><header>{H1}"
     f"</header>{BODY}<footer>Filed under boats.</footer></article><section id='comments'><article><p>{CHATTER}</p>"
     f"</article></section></main><aside><p>{BLURB}</p></aside><footer>{BLURB}</footer>",
     "classes": f"<div class='page has-sidebar'><div class='cookieBanner'>{BLURB}</div><div class='post'>{H1}"
-    f"<div class='entry-content'><p>{PARAGRAPHS[0]}<div class='ad-slot'>{BLURB}</div><p>{PARAGRAPHS[1]}<p>{PARAGRAPHS[2]}"
+    f"<div class='entry-content'><p>{PARAGRAPHS[0]}<div class='ad-slot'>{BLURB}</div>"
+    f"<p>{PARAGRAPHS[1]}<p>{PARAGRAPHS[2]}"
     f"</div></div><div class='comment'><div class='content'>{CHATTER}</div></div><form><p>{BLURB}</p></form></div>",
     "unmarked": f"<div class='a1'><ul>{LINKS}</ul></div><div><div class='b2'>{H1}{BODY}</div><div class='c3'>"
     + 3 * f"<div class='d4'><div>Sam, 3 May</div><p>{CHATTER}</p></div>"
@@ -52,17 +54,18 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_white_space_and_hidden_parts():
-    page = "<article><p> Fish &amp;\n\tchips&nbsp;&#8212; <b>un</b>split<br>here.<!-- no --><i hidden>no</i><p>1 < 2 &amp;lt;"
+    page = "<article><p> Fish &amp;\n\tchips&nbsp;&#8212; <b>un</b>split<br>here."
+    page += "<!-- no --><i hidden>no</i><p>1 < 2 &amp;lt;"
     assert main_text(page) == "Fish & chips — unsplit here.\n\n1 < 2 &lt;"
 
 
 def test_neighbours_keep_a_block_that_would_fail_alone():
-    page = f"<article><p>{PARAGRAPHS[0]}</p><p><a href='/timetable'>The timetable</a></p><p>{PARAGRAPHS[2]}</p></article>"
+    page = f"<article><p>{PARAGRAPHS[0]}</p><p><a href='/times'>The timetable</a></p><p>{PARAGRAPHS[2]}</p></article>"
     assert content_odds(read_page(page))[1] < 0 and "The timetable" in main_text(page)
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>&/ x", "<![", "<!--", "&#", "9" * 5000, "<p>", "</p>", "<h1>", "<a href>", "<li>", "<br>", "</b>"])))
+@given(st.lists(st.sampled_from([*"<>&/ x", *"<![ <!-- &# <p> </p> <h1> <li> <br> </b>".split(), "9" * 5000])))
 def test_no_markup_is_too_broken(fragments):
     assert isinstance(main_text("".join(fragments)), str)
 

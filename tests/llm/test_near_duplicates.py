@@ -49,7 +49,7 @@ def test_the_query_on_the_sample_documents_without_any_broadcast(spark, sample_d
 
 
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(table):
-    rows = [(2, "same text", "a"), (2, "same text", "a"), (3, "Same  text", "b"), (None, "same text", "c"), (4, None, "d")]
+    rows = [(2, "a text", "a"), (2, "a text", "a"), (3, "A  text", "b"), (None, "a text", "c"), (4, None, "d")]
     assert bag(drop_near_duplicates(table(f"{DOCUMENT}, kept string", *rows))) == Counter([rows[0], *rows[3:]])
 
 
@@ -66,12 +66,14 @@ def test_components_contract_over_several_rounds(table):
 def test_the_overlap_index_is_exact(sets, percent):
     index = OverlapIndex(ShingleSets.of(pa.array([" ".join(one) for one in sets]), 1))
     for row, one in enumerate(sets):
-        assert index.reaches(row, percent).tolist() == [100 * len(one & two) >= percent * len(one | two) for two in sets]
+        expected = [100 * len(one & two) >= percent * len(one | two) for two in sets]
+        assert index.reaches(row, percent).tolist() == expected
 
 
 def test_minhash_values_agree_like_independent_draws():
     rng = random.Random(2)
-    texts = [text for original in (prose(rng, 300) for _ in range(300)) for text in (original, edited(rng, original, 6))]
+    originals = [prose(rng, 300) for _ in range(300)]
+    texts = [text for original in originals for text in (original, edited(rng, original, 6))]
     values, sets = ShingleSets.of(pa.array(texts), 5).minhashes(256), list(map(shingles_of, texts))
     exact = np.array([len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])])
     errors = ((values[::2] == values[1::2]).mean(axis=1) - exact) / np.sqrt(exact * (1 - exact) / 256)

@@ -68,7 +68,8 @@ def test_plans_are_near_the_volume_bound_and_stay_small(scale):
 
 
 def test_odd_rows_are_packed_and_can_be_read_back_from_the_sequences(table):
-    rows = [(number % 4 or None, text) for number, text in enumerate(2 * ODD_TEXTS + [" the" * 15, " the" * 16, "go " * 9000])]
+    texts = 2 * ODD_TEXTS + [" the" * 15, " the" * 16, "go " * 9000]
+    rows = [(number % 4 or None, text) for number, text in enumerate(texts)]
     docs = table(f"{DOCUMENT}, length string", *[(*row, "clash") for row in rows])
     pieces = cut_pieces(docs, TokenizerFile.read(BYTE_BPE_FILE), 16, 2)
     packed = pack_pieces(pieces.selectExpr("*", "1 AS rank", "2 AS row", "3 AS offset"), 16)

@@ -33,7 +33,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
 def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, table, tmp_path):
     rng = random.Random(6)
     passage = prose(rng, 63)
-    clean = {number: prose(rng, 90) for number in range(150)} | {150: f"{prose(rng, 45)} {passage}", 151: prose(rng, 40_000)}
+    clean = {number: prose(rng, 90) for number in range(150)}
+    clean |= {150: f"{prose(rng, 45)} {passage}", 151: prose(rng, 40_000)}
     # The insults are made up for the test.
     toxic = {number: f"{prose(rng, 45)} blorf snarg." for number in range(200, 230)}
     junk = dict(enumerate([*ODD_TEXTS, " | ".join(prose(rng, 40).split())], 300))

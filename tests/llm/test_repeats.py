@@ -27,7 +27,8 @@ def corpus():
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(rng, long, 40), passage, passage.replace(" ", "\n\t")]
     texts += [f"{prose(rng, rng.randrange(60))} {passage} {prose(rng, rng.randrange(3) * 20)}" for _ in range(20)]
     texts += [f"{prose(rng, 40)} {line} {prose(rng, 40)}" for _ in range(20)]
-    texts += [" ".join(passage.split()[:size]) for size in (49, 50)] + [passage[:49], passage[:50], "é" * 60, "è" + "é" * 30]
+    texts += [" ".join(passage.split()[:size]) for size in (49, 50)]
+    texts += [passage[:49], passage[:50], "é" * 60, "è" + "é" * 30]
     rows = list(zip(rng.sample(range(-40, 900), len(texts)), texts))
     return [*rows, rows[-9], (rows[-10][0], passage + " under a used id"), (None, passage)]
 
@@ -54,7 +55,8 @@ def test_passages_match_brute_force(table, hot_segments):
     rows = corpus()
     removed = repeated_positions([(doc_id, words_of(text)) for doc_id, text in rows], 50)
     found = remove_repeated_passages(table(DOCUMENT, *rows).repartition(3), hot_segments=hot_segments).collect()
-    assert Counter((r.doc_id, words_of(r.text), r.n_words, r.n_removed, tuple(r.removed_spans)) for r in found) == Counter(
+    results = [(row.doc_id, words_of(row.text), row.n_words, row.n_removed, tuple(row.removed_spans)) for row in found]
+    assert Counter(results) == Counter(
         (doc_id, without(words_of(text), cut), len(words_of(text)), len(cut), spans_of(cut))
         for (doc_id, text), cut in zip(rows, removed)
     )
@@ -65,12 +67,19 @@ def test_passages_match_brute_force(table, hot_segments):
 def test_bytes_match_brute_force(table, hot_segments):
     rows = [(doc_id, (text or "").encode()) for doc_id, text in corpus()]
     found = remove_repeated_bytes(table(DOCUMENT, *corpus()).repartition(3), hot_segments=hot_segments).collect()
-    assert Counter((r.doc_id, tuple(r.kept_bytes), r.n_bytes, r.n_removed, tuple(r.removed_spans)) for r in found) == Counter(
+    results = [(row.doc_id, tuple(row.kept_bytes), *row[2:4], tuple(row.removed_spans)) for row in found]
+    assert Counter(results) == Counter(
         (doc_id, without(data, cut), len(data), len(cut), spans_of(cut))
         for (doc_id, data), cut in zip(rows, repeated_positions(rows, 50))
     )
 
 
+def test_a_group_of_copies_larger_than_a_shard_loses_all_but_its_first(table):
+    docs = table(DOCUMENT, *[(doc_id, "to and fro " * 2000) for doc_id in range(60)]).repartition(4)
+    losses = remove_repeated_passages(docs).selectExpr("doc_id = 0", "n_removed")
+    assert bag(losses) == {(True, 0): 1, (False, 6000): 59}
+
+
 def test_what_stays_keeps_its_spacing_and_other_columns_come_along(table):
     docs = table(
         f"{DOCUMENT}, owner string, version int, n_words string, `a.b` int",

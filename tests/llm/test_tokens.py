@@ -62,23 +62,27 @@ def test_viterbi_finds_the_best_path_of_a_unigram_model(piece_bpe, sample_dir):
     words = sorted({word for (text,) in stored_rows(sample_dir, "documents", "text")[:30] for word in text.split()})
     found = piece_codec(file).encode(pa.array(words)).to_pylist()
     assert library.decode(found) == words
-    assert all(sum(map(library.get_score, a)) >= sum(map(library.get_score, b)) for a, b in zip(found, library.encode(words)))
+    for own, other in zip(found, library.encode(words)):
+        assert sum(map(library.get_score, own)) >= sum(map(library.get_score, other))
     assert sum(a == b for a, b in zip(found, library.encode(words))) > 0.99 * len(words)
 
 
 def test_pieces_of_odd_and_long_texts_make_the_round_trip(table, piece_bpe):
     file, library = piece_bpe
     texts = [*ODD_TEXTS, "one", "a long text " * 100_000]
-    encoded = encode_pieces(table(f"{DOCUMENT}, ids string", *[(None, text, "stale") for text in texts]), file, verify=True)
+    docs = table(f"{DOCUMENT}, ids string", *[(None, text, "stale") for text in texts])
+    encoded = encode_pieces(docs, file, verify=True)
     rows = decode_pieces(encoded.withColumnRenamed("text", "source"), file).collect()
     assert Counter(row.source for row in rows) == Counter(texts)
     for row in rows:
         assert row.ids == library.encode(row.source or "")
-        assert row.text == (row.source or "").replace("▁", " ") and row.round_trip == ("▁" not in (row.source or ""))
+        assert row.text == (row.source or "").replace("▁", " ")
+        assert row.round_trip == ("▁" not in (row.source or ""))
 
 
 def test_null_and_unknown_ids_decode(table, piece_bpe):
-    decoded = decode_pieces(table("ids array<int>", (None,), ([],), ([1, 2],), ([None],), ([-1],), ([10**6],)), piece_bpe[0])
+    lists = [None, [], [1, 2], [None], [-1], [10**6]]
+    decoded = decode_pieces(table("ids array<int>", *zip(lists)), piece_bpe[0])
     assert bag(decoded, "text") == Counter({("",): 3, (" ⁇ ",): 3})
 
 
@@ -110,6 +114,7 @@ def test_the_queries_on_the_sample_documents(spark, sample_dir, byte_bpe, piece_
     assert bag(queries.token_counts(spark, sample_dir)) == Counter(
         (doc, len(texts[doc].encode()), size, size > 1024) for doc, size in sizes.items()
     )
-    assert {row.doc_id: (row.ids, row.round_trip) for row in queries.sentencepiece_ids(spark, sample_dir).collect()} == {
+    encoded = queries.sentencepiece_ids(spark, sample_dir).collect()
+    assert {row.doc_id: (row.ids, row.round_trip) for row in encoded} == {
         doc: (piece_bpe[1].encode(text), True) for doc, text in texts.items()
     }

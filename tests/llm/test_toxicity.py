@@ -33,7 +33,8 @@ def test_insults_are_found_anywhere_and_copies_do_not_taint_harmless_words(table
     copied = " ".join(f"topic{number}" for number in range(200))
     texts = [prose(rng, 60) + " " + " ".join(rng.sample(INSULTS, 2) * (number < 40)) for number in range(300)]
     texts += [edited(rng, copied, 1) + " blorf snarg" for _ in range(60)]
-    labels = [(number, int(not 40 <= number < 300)) for number in range(360)] + [(None, 1), (50, None), (0, 0), (999, 1)]
+    labels = [(number, int(not 40 <= number < 300)) for number in range(360)]
+    labels += [(None, 1), (50, None), (0, 0), (999, 1)]
     model = fit_toxicity(table(DOCUMENT, *enumerate(texts), (0, texts[0]), (None, None)), table(LABEL, *labels))
 
     long = prose(rng, 200_000)
@@ -52,7 +53,8 @@ def test_without_labels_nothing_is_toxic(table):
 
 
 def test_held_out_accuracy_and_calibration(spark, largest_sample_dir):
-    scores = dict(queries.toxicity_scores(spark, largest_sample_dir).where("held_out").select("doc_id", "score").collect())
+    held_out = queries.toxicity_scores(spark, largest_sample_dir).where("held_out")
+    scores = dict(held_out.select("doc_id", "score").collect())
     labels = stored_rows(largest_sample_dir, "labels", "doc_id", "toxic")
     score, toxic = np.array([(scores[doc], label) for doc, label in labels if doc in scores]).T
     assert (score[toxic == 1] >= 0.5).mean() > 0.9 and (score[toxic == 0] < 0.5).mean() > 0.98

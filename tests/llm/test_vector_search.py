@@ -32,7 +32,7 @@ def brute_force(vectors, asked, k, metric="inner_product"):
 def test_search_matches_brute_force_with_ties_and_odd_rows(table, metric, k):
     rng = random.Random(k)
     vectors = [(vec_id, [rng.randint(-3, 3) for _ in range(3)]) for vec_id in range(200)]
-    vectors += [(vec_id, [3, 3, 3]) for vec_id in range(200, 300)] + [(300, []), (310, [1]), (320, [0, 0, 0]), (201, [3, 3, 3])]
+    vectors += [(vec_id, [3, 3, 3]) for vec_id in [*range(200, 300), 201]] + [(300, []), (310, [1]), (320, [0, 0, 0])]
     asked = [row for row in vectors if row[0] % 10 == 0] + [(400, [1, 2, 3, 4, 5])]
     unusable = [(None, [9, 9, 9]), (500, None), (510, [9, None, 9])]
     schema = "vec_id long, embedding array<int>"
@@ -63,4 +63,5 @@ def test_boxes_and_floors_spare_most_leaves(monkeypatch):
 def test_the_query_on_the_sample_embeddings(spark, sample_dir):
     rows = stored_rows(sample_dir, "embeddings", "vec_id", "embedding")
     vectors = [(vec_id, [math.floor(64 * component) for component in vector]) for vec_id, vector in rows]
-    assert bag(queries.nearest_vectors(spark, sample_dir)) == brute_force(vectors, [v for v in vectors if v[0] % 20 == 0], 20)
+    asked = [row for row in vectors if row[0] % 20 == 0]
+    assert bag(queries.nearest_vectors(spark, sample_dir)) == brute_force(vectors, asked, 20)
