@@ -14,9 +14,9 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
     "byline comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion "
-    "disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice overlay "
-    "pager pagination popup promo promoted recommended related replies reply respond responses search share sharing "
-    "side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
+    "disqus foot footer gdpr header login masthead menu menubar meta modal nav navbar navigation newsletter notice "
+    "overlay pager pagination popup promo promoted recommended related replies reply respond responses search share "
+    "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 # Elements that structure an article from within, and so are never its container.
@@ -25,7 +25,8 @@ _INNER_TAGS = HEADINGS | frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+# Names that say nothing about the element itself: states such as "has-sidebar", and generated ones such as "3ad9f".
+_IDLE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]|\S*?[0-9][A-Za-z])\S*")
 _SENTENCE_END = re.compile(r"[.!?。！？][\"'”’»)]?(?: |$)")
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|our newsletter|^(?:advertisement|sponsored|share this)\b",
@@ -45,7 +46,9 @@ _WEIGHTS = {
     "length": 2.5,
     "sentence": 0.5,
     "links": -5.0,
-    "notice": -3.5,
+    "notice": -6.0,
+    "inset": -2.0,
+    "linked_inset": -6.5,
     "furniture": -14.0,
     "in_article": 7.0,
     "before_article": 4.0,
@@ -63,14 +66,20 @@ def content_odds(page: Page) -> list[float]:
         headline = None
     article = _article(page, [0 if marked else amount for amount, marked in zip(prose, is_furniture)], headline)
 
+    in_paragraphs = sum(prose[number] for number in article if page.blocks[number].box().tag == "p")
+    has_paragraphs = 2 * in_paragraphs > sum(prose[number] for number in article)
+
     odds = []
     for number, block in enumerate(page.blocks):
+        is_inset = has_paragraphs and block.box().tag == "div"
         features = {
             "bias": 1,
             "length": min(prose[number] / _LONG_BLOCK, 1),
             "sentence": bool(_SENTENCE_END.search(block.text)),
             "links": block.link_share**2,
             "notice": len(block.text) < 3 * _SHORT_BLOCK and bool(_NOTICE.search(block.text)),
+            "inset": is_inset,
+            "linked_inset": is_inset and block.link_share > 0,
             "furniture": is_furniture[number],
             "in_article": number in article,
             "before_article": headline is not None and headline < number < article.start,
@@ -88,7 +97,7 @@ def _is_plain_paragraph(block: Block) -> bool:
 
 @lru_cache(maxsize=4096)
 def _name_words(names: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names)))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(_IDLE_NAME.sub("", names)))
 
 
 def _names(element: Element) -> frozenset[str]:
@@ -97,8 +106,18 @@ def _names(element: Element) -> frozenset[str]:
     return _name_words(" ".join(element.attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")))
 
 
-def _is_marked_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or bool(_names(element) & _ARTICLE_NAMES)
+def _within_marked_articles(page: Page) -> set[Element]:
+    within: set[Element] = set()
+    for element in page.elements:
+        if element.parent in within or element.tag in ("article", "main") or _names(element) & _ARTICLE_NAMES:
+            within.add(element)
+    return within
+
+
+def _enclosing(element: Element | None, *tags: str) -> Element | None:
+    while element is not None and element.tag not in tags:
+        element = element.parent
+    return element
 
 
 def _headline(page: Page) -> int | None:
@@ -121,10 +140,9 @@ def _headline(page: Page) -> int | None:
 def _furniture(page: Page, prose: list[float], headline: int | None) -> set[Element]:
     """The elements that are, or lie within, menus, notices, comments and the like."""
     before = list(accumulate(prose, initial=0))
-    furniture, articles = _comment_like(page, headline), set()
+    furniture, articles = _comment_like(page, headline), _within_marked_articles(page)
+    headed = None if headline is None else _enclosing(page.blocks[headline].element, "article", "main")
     for element in page.elements[1:]:
-        if element.parent in articles or _is_marked_article(element):
-            articles.add(element)
         if element.parent in furniture:
             furniture.add(element)
         if element in furniture or element.first >= element.end or element.tag in ("html", "body", "main"):
@@ -136,10 +154,12 @@ def _furniture(page: Page, prose: list[float], headline: int | None) -> set[Elem
             marks |= {"heading"}
         has_headline = headline is not None and element.first <= headline < element.end
         share = (before[element.end] - before[element.first]) / (before[-1] or 1)
-        # A mark is void on an article's own header, and on a wrapper around the bulk of the page.
+        # A mark is void on an article's own header, and on a wrapper around the article or the bulk of the page.
         is_own_header = has_headline and marks == {"header"} and (element in articles or opening == page.title)
-        holds_page = share > 0.5 if has_headline else headline is None and share > 0.95
-        is_wrapper = holds_page and element.end - element.first > 1
+        if has_headline:
+            is_wrapper = share > 0.5 and element.end - element.first > 1 or headed and element.depth <= headed.depth
+        else:
+            is_wrapper = headline is None and share > 0.95 and marks == {"form"} and before[-1] > _LONG_BLOCK
         if marks and not (is_own_header or is_wrapper):
             furniture.add(element)
     return furniture
@@ -182,16 +202,19 @@ def _article(page: Page, prose: list[float], headline: int | None) -> range:
                 break
     if not merits:
         return range(0)
-    best = max(merits, key=lambda element: merits[element] * (1.5 if _is_marked_article(element) else 1))
-
-    whole = best
-    while whole is not None and whole.tag != "article":
-        whole = whole.parent
-    if whole is not None:
+    if headline is not None and (home := container[page.blocks[headline].element]).end > headline + 2:
+        merits[home] *= 1.5
+    marked = _within_marked_articles(page)
+    best = max(merits, key=lambda element: merits[element] * (1.5 if element in marked else 1))
+    if whole := _enclosing(best, "article"):
         return range(whole.first, whole.end)
-    # An article may be cut into sections that look alike.
+
+    # An article may be cut into sections that look alike. The little that comes before its headline is not part of it.
     parts = [element for element in page.elements if element is best or _are_sections(element, best)]
-    return range(parts[0].first, parts[-1].end)
+    first, end = parts[0].first, parts[-1].end
+    if headline in range(first, end) and 3 * sum(prose[first:headline]) < sum(prose[headline:end]):
+        first = headline
+    return range(first, end)
 
 
 def _are_sections(one: Element, other: Element) -> bool:

@@ -42,7 +42,11 @@ LAYOUTS = {
     "comment heading": f"<div>{H1}{BODY}<div><h3>1 Comment</h3><p>{CHATTER}</p></div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{H1}{'<br><br>'.join(PARAGRAPHS)}<tr><td>{BLURB}</table>",
     "form around all": f"<form><div id='menu'><ul>{LINKS}</ul></div><div>{H1}{BODY}</div></form>",
-    "paragraphs as divs": f"<ul>{LINKS}</ul><div>{H1}{''.join(f'<div><div>{text}</div></div>' for text in PARAGRAPHS)}</div>",
+    "paragraphs as divs": f"<ul>{LINKS}</ul><div>{H1}" + "".join(f"<div><div>{p}</div></div>" for p in PARAGRAPHS),
+    "bare comments": f"<main><div class='css-3ad9'>{H1}{BODY}</div><div><p>{CHATTER[:250]}</p></div></main>",
+    "no container": f"<ul>{LINKS}</ul>{H1}{BODY}<hr><small>© Gazette. {BLURB}</small>",
+    "unmarked advert": f"<article>{H1}<div>{BLURB} <a href='/buy'>Subscribe</a></div>{BODY}</article>",
+    "marked wrapper": f"<div class='sidebar-right'><article>{H1}{BODY}</article></div><p id='comments'>{CHATTER * 5}",
     "headline apart": f"<div>{H1}</div><div class='x'>{BODY}</div><div class='y'><ul>{LINKS}</ul><p>{BLURB}</p></div>",
 }
 
@@ -83,7 +87,7 @@ def test_the_cut_is_the_cheapest_labelling(preferences, edges):
 
 
 def test_odd_rows_and_very_large_pages(table):
-    pages = {None: "", "": "", f"<nav>{LINKS}</nav>": "", "<div>" * 20_000 + BODY: "\n\n".join(PARAGRAPHS)}
+    pages = {None: "", "": "", f"<footer>{BODY}</footer>": "", "<div>" * 20_000 + BODY: "\n\n".join(PARAGRAPHS)}
     pages[BODY * 5000] = "\n\n".join(PARAGRAPHS * 5000)
     found = extract_main_text(table("page_id long, html string, text int", *[(None, page, 0) for page in pages]))
     assert bag(found) == Counter((None, text) for text in pages.values())
