@@ -53,7 +53,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         return [sets.sizes, sets.to_arrow()]
 
     signed = settle(map_slices(texts, sign, f"doc_id long, n_shingles long, digest binary, signature {SIGNATURE}"))
-    distinct_sets = signed.dropna().groupBy("digest").agg(
+    distinct_sets = signed.dropna(subset=["doc_id", "digest"]).groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
     candidates = similarity.forest.candidate_links(distinct_sets, similarity.percent / 100)
