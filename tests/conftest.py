@@ -53,16 +53,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     change(before)
 
 
+def sample_warehouse(name: str) -> str:
+    """A folder of sample tables. Tests that need one are skipped where none is configured."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample warehouses")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample warehouse."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample warehouse with enough rows to measure estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")

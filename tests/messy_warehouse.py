@@ -150,5 +150,5 @@ def write_messy_warehouse(folder: Path, schemas_from: Path, seed: int = 7) -> No
             rows += generator.random.choices(rows, k=len(rows) // 10)
             if name == "product_life":
                 retired = {"period_type": "End-of-life", "period_start_dt": _FIRST_DAY + dt.timedelta(9)}
-                rows += [retired | {"product_id": old, "product_successor_id": old + 2} for old in (4, 5, 7)]
+                rows += [retired | {"product_id": old, "product_successor_id": old + 3} for old in (2, 5, 7)]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
