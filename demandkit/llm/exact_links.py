@@ -88,7 +88,9 @@ def _links(percent: int, batches: Batches) -> Iterator[Columns]:
                 apart = groups != groups[row]
                 if not apart.any():
                     break
-                groups[np.isin(groups, groups[apart & index.reaches(row, percent)])] = groups[row]
+                # The least label wins, so a task that is run again reports the same links whatever its rows' order.
+                joined = np.append(groups[apart & index.reaches(row, percent)], groups[row])
+                groups[np.isin(groups, joined)] = joined.min()
         yield [labels[labels != merged], merged[labels != merged]]
 
 
