@@ -100,6 +100,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a table with few partitions out to all cores, before a step that multiplies its rows.
+
+    A table that already fills half the cores, as any large one does, is returned as it is.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, under the caller's job group, and return their results."""
     items = list(items)

@@ -104,18 +104,25 @@ def _extend_paths(partial: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _spread_labels(state: DataFrame) -> DataFrame:
-    """Let each link take over the smallest label that its target has seen, and jump on. At a dead end it closes."""
-    shortcuts = _shortcuts(state, ["forward"], F.min("label").alias("next_label"))
-    moved = state.withColumn("changed", F.lit(False))
-    for _ in range(_JUMPS_PER_PASS):
-        moved = look_up(moved, shortcuts, ["forward", "target"], "left", keyed_like=state).selectExpr(
+    """Let each link take over the smallest label that its target has seen, and jump on. At a dead end it closes.
+
+    What each node offers is first worked out several links ahead, which carries labels and dead ends across forks.
+    """
+
+    def jump(links: DataFrame, ahead: DataFrame) -> DataFrame:
+        shortcuts = _shortcuts(ahead, ["forward"], F.min("label").alias("next_label"))
+        return look_up(links, shortcuts, ["forward", "target"], "left", keyed_like=state).selectExpr(
             "forward",
             "source",
             "next AS target",
             "least(label, next_label) AS label",
             "changed OR (next_label < label) IS TRUE OR (target IS NOT NULL AND next IS NULL) AS changed",
         )
-    return moved
+
+    unmoved = ahead = state.withColumn("changed", F.lit(False))
+    for _ in range(_FORKS_PER_PASS - 1):
+        ahead = jump(unmoved, ahead)
+    return jump(jump(unmoved, ahead), ahead)
 
 
 def _landmarks(links: DataFrame) -> DataFrame:

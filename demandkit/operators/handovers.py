@@ -24,11 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import release, stash
+from demandkit.execution import release, shuffle_partitions, stash
 from demandkit.model import BLOCKED, CUSTOMER, END_OF_LIFE, LOCATION, PRODUCT, Dimension
 from demandkit.operators.graph import reachable_pairs
 from demandkit.operators.intervals import join_stretches, valid_intervals
 from demandkit.operators.joins import look_up
+from demandkit.operators.splitting import END, START
 
 CASE = "_case"
 
@@ -57,9 +58,10 @@ class Handovers:
         self.unit = rules.dimension.forecast_column
         self._rules, self._hierarchies = rules, hierarchies
         members = _members(rules.dimension, hierarchies[rules.dimension])
-        periods = look_up(_stop_periods(life, rules), members.toDF("heir", "heir_unit"), ["heir"], "left")
+        stops = _stop_periods(life, rules)
+        periods = look_up(stops, members.toDF("heir", "heir_unit"), ["heir"], "left")
 
-        reach = reachable_pairs(periods.selectExpr("holder AS source", "coalesce(heir, holder) AS target"))
+        reach = reachable_pairs(stops.selectExpr("holder AS source", "coalesce(heir, holder) AS target"))
         reached = (
             members.join(reach, F.col("holder") == F.col("source"))
             .groupBy(self.unit, F.col("target").alias("holder"))
@@ -90,10 +92,13 @@ class Handovers:
         """A stored table of what becomes of the volume of each forecast id and ``CASE`` that the rows have.
 
         Each row is a stretch from ``first_dt`` to ``last_dt`` with a ``status``, the ``heir`` if inherited, and the
-        ``part`` of the volume concerned. A case's parts add up to 1 on every day.
+        ``part`` of the volume concerned. A case's parts add up to 1 on every day that its rows span.
         """
         case = [self.unit, CASE]
-        cases = cased.select(*case).where(F.array_contains(CASE, True)).distinct()
+        span = F.min(START).alias("_from"), F.max(END).alias("_to")
+        cases = cased.where(F.array_contains(CASE, True)).groupBy(*case).agg(*span)
+        # Cases are tiny rows that make much work, which adaptive execution would give to a single task.
+        cases = cases.repartition(shuffle_partitions(cased.sparkSession), *case)
         stretches = _stretches(look_up(cases, self._bundles, [self.unit], keyed_like=cased), [*case, "_members"])
         stretch = [*case, "_members", "first_dt", "last_dt"]
 
@@ -107,7 +112,7 @@ class Handovers:
             ELSE 'inherited'
         END"""
         parts = (
-            origins.selectExpr("*", f"inline({_follow_links('_origin', self.unit, '_links')})")
+            origins.selectExpr("*", f"inline({_follow_links('_origin', self.unit)})")
             .withColumn("share", F.expr("nvl2(_origin, share, _members - size(_stopped))"))
             .selectExpr(*stretch, f"{status} AS status", "unit", "share")
             .groupBy(*stretch, "status", F.expr("if(status = 'inherited', unit, NULL) AS heir"))
@@ -146,33 +151,39 @@ def _stop_periods(life: DataFrame, rules: LifeRules) -> DataFrame:
 
 
 def _stretches(cases: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """All time of each case, in stretches with the periods ``_held``, the own members ``_stopped``, and ``_links``."""
-    cuts = "concat(array(DATE '0001-01-01'), _periods.first_dt, transform(_periods.last_dt, day -> date_add(day, 1)))"
-    weight = "array_max(filter(_held, other -> other.holder = stop.holder AND other.heir = stop.heir).weight)"
-    link = f"struct(stop.holder, stop.heir, stop.heir_unit, coalesce({weight}, 1D) AS weight)"
+    """The span of each case, in stretches with the periods ``_held`` and the own members ``_stopped``.
+
+    ``_leaving`` lists the members that hand over, and ``_ways`` has, for each of them, its heirs with their weights.
+    """
+    in_force = f"{CASE}[array_position(_tests, stop.scope) - 1] AND stop.first_dt <= _to AND stop.last_dt >= _from"
+    cuts = "concat(array(_from), _periods.first_dt, transform(_periods.last_dt, day -> date_add(day, 1)))"
+    weight = "coalesce(array_max(filter(links, other -> other.heir = link.heir).weight), 1D)"
+    ways = f"array_distinct(transform(links, link -> struct(link.heir, link.heir_unit, {weight} AS weight)))"
+    links = "transform(_leaving, member -> filter(_held, stop -> stop.holder = member AND stop.heir IS NOT NULL))"
     return (
-        cases.selectExpr(*keep, f"filter(_periods, stop -> {CASE}[array_position(_tests, stop.scope) - 1]) AS _periods")
-        .withColumn("_cuts", F.expr(f"filter(sort_array(array_distinct({cuts})), day -> day <= DATE '9999-12-31')"))
+        cases.selectExpr(*keep, "_from", "_to", f"filter(_periods, stop -> {in_force}) AS _periods")
+        .withColumn("_cuts", F.expr(f"filter(sort_array(array_distinct({cuts})), day -> day >= _from AND day <= _to)"))
         .select("*", F.posexplode("_cuts").alias("_place", "first_dt"))
         .selectExpr(
             *keep,
             "first_dt",
-            "coalesce(date_sub(get(_cuts, _place + 1), 1), DATE '9999-12-31') AS last_dt",
+            "coalesce(date_sub(get(_cuts, _place + 1), 1), _to) AS last_dt",
             "filter(_periods, stop -> first_dt >= stop.first_dt AND first_dt <= stop.last_dt) AS _held",
         )
         .selectExpr(
             "*",
             "array_distinct(filter(_held, stop -> stop.own).holder) AS _stopped",
-            f"array_distinct(transform(filter(_held, stop -> stop.heir IS NOT NULL), stop -> {link})) AS _links",
+            "array_distinct(filter(_held, stop -> stop.heir IS NOT NULL).holder) AS _leaving",
         )
+        .withColumn("_ways", F.expr(f"transform({links}, links -> {ways})"))
     )
 
 
-def _follow_links(origin: str, origin_unit: str, links: str) -> str:
+def _follow_links(origin: str, origin_unit: str) -> str:
     """SQL for where one member's volume comes to rest: an array of ``member``, its ``unit`` and the ``share``.
 
-    In every step, each parcel that can move divides among the links that leave its member. Parcels that meet travel
-    on as one, so that forks which join again do not multiply them.
+    In every step, each parcel that can move divides among the ways that leave its member. Parcels that meet travel on
+    as one, so that forks which join again do not multiply them.
     """
 
     def total(numbers: str) -> str:
@@ -182,9 +193,9 @@ def _follow_links(origin: str, origin_unit: str, links: str) -> str:
         return f"struct({member} AS member, {unit} AS unit, {share} AS share, {passed} AS passed, {moves} AS moves)"
 
     def leads_on(member: str) -> str:
-        return f"coalesce(array_contains({links}.holder, {member}), false)"
+        return f"coalesce(array_contains(_leaving, {member}), false)"
 
-    leaving, passed = f"filter({links}, link -> link.holder = old.member)", "array_append(old.passed, old.member)"
+    leaving, passed = "_ways[array_position(_leaving, old.member) - 1]", "array_append(old.passed, old.member)"
     share = f"old.share * way.weight / {total(f'{leaving}.weight')}"
     moves = f"{leads_on('way.heir')} AND NOT array_contains({passed}, way.heir)"
     divided = f"transform({leaving}, way -> {parcel('way.heir', 'way.heir_unit', share, passed, moves)})"
@@ -194,10 +205,10 @@ def _follow_links(origin: str, origin_unit: str, links: str) -> str:
     meetings = f"array_distinct(transform(new, one -> {together}))"
     history = "array_distinct(flatten(met.passed))"
     joined = parcel("met[0].member", "met[0].unit", total("met.share"), history, "met[0].moves")
-    step = f"transform(array({moved}), new -> transform({meetings}, met -> {joined}))[0]"
+    step = f"transform(array({moved}), new -> if(size(new) = 1, new, transform({meetings}, met -> {joined})))[0]"
 
     nowhere = "CAST(array() AS array<bigint>)"
     start = parcel(f"bigint({origin})", f"bigint({origin_unit})", "1D", nowhere, leads_on(origin))
-    # No parcel takes a link twice, so there are at most as many steps as links.
+    # No parcel leaves a member twice, which bounds the number of steps.
     any_moves = "array_contains(parcels.moves, true)"
-    return f"aggregate({links}, array({start}), (parcels, _) -> if({any_moves}, {step}, parcels))"
+    return f"aggregate(_leaving, array({start}), (parcels, _) -> if({any_moves}, {step}, parcels))"

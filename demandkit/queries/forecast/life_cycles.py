@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.execution import spread
 from demandkit.functions.periods import MONDAY_WEEKS, period_start
 from demandkit.model import DIMENSIONS, FORECAST_MEASURES, LIVING
 from demandkit.operators import succession
@@ -28,7 +29,7 @@ def _adjusted_pieces(spark: SparkSession, data_dir: str, level: str) -> DataFram
     source = Warehouse(spark, data_dir)
     forecast = source.tables("forecast", "product_life", *[dimension.table for dimension in DIMENSIONS])["forecast"]
     stages = LifeCycle.from_tables(source, forecast)
-    return disaccumulate(stages.apply(forecast.where(has_valid_interval())), level)
+    return disaccumulate(stages.apply(spread(forecast.where(has_valid_interval()))), level)
 
 
 def life_cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,5 +92,6 @@ def upsert_rows(
             return table.read()
         return finish(empty_table(spark, aggregate.schema.toDDL())).drop(KeyedTable.LIVE)
 
-    with temporary_settings(spark, STATE_ON_DISK):
+    in_memory = spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+    with temporary_settings(spark, STATE_ON_DISK if in_memory else {}):
         return LiveTable([destination.start(writer, name)], read)

@@ -30,8 +30,11 @@ def plan_of(frame) -> str:
     return printed.getvalue()
 
 
-def test_the_split_needs_no_shuffle(spark, sample_dir):
-    assert "Exchange" not in plan_of(disaccumulate(Warehouse(spark, sample_dir)["forecast"], "D"))
+@pytest.mark.parametrize(("partition_bytes", "shuffles"), [("2k", 0), ("128m", 1)])
+def test_the_split_shuffles_only_a_forecast_of_few_partitions(spark, configure, sample_dir, partition_bytes, shuffles):
+    configure({"spark.sql.files.maxPartitionBytes": partition_bytes})
+    forecast = execution.spread(Warehouse(spark, sample_dir)["forecast"])
+    assert plan_of(disaccumulate(forecast, "D")).count("Exchange") == shuffles
 
 
 def test_range_checks_reach_the_scan(spark, sample_dir):

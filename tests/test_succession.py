@@ -60,7 +60,7 @@ def pass_sizes(monkeypatch):
 def test_a_long_chain_takes_few_passes_and_no_more_rows_than_links(spark, pass_sizes):
     ends = graph.reachable_ends(spark.range(3000).selectExpr("id AS source", "id + 1 AS target"))
     assert ends.where("target = 3000 AND hops = 3000 - source").count() == 3000
-    assert len(pass_sizes) <= 6 and max(pass_sizes) == 3000
+    assert len(pass_sizes) <= 6 and max(pass_sizes) <= 3000
 
 
 def test_a_chain_of_forks_takes_few_passes_and_stores_settled_rows_once(table, pass_sizes):
@@ -68,3 +68,5 @@ def test_a_chain_of_forks_takes_few_passes_and_stores_settled_rows_once(table, p
     ends = graph.reachable_ends(table("source bigint, target bigint", *ladder))
     assert ends.where("target >= 48 AND hops = 24 - source DIV 2").count() == ends.count() == 96
     assert len(pass_sizes) <= 8 and sum(pass_sizes) <= 96 + 92 * len(pass_sizes)
+    pass_sizes.clear()
+    assert graph.loop_groups(table("source bigint, target bigint", *ladder)).isEmpty() and len(pass_sizes) <= 8
