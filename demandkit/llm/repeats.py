@@ -5,7 +5,8 @@ times over, so windows travel under an *anchor*: the least hash among their shor
 and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs and form one *segment*.
 
 1. Anchors are counted. A segment whose anchor occurs once cannot hold a repeat, and goes no further.
-2. The other segments are shuffled by anchor into shards, where a *matcher* finds the repeats exactly.
+2. The other segments are shuffled by anchor into shards, where a *matcher* finds the repeats exactly. Segments overlap,
+   so this may be done in several *waves* of anchors, which bounds the disk that the shuffle needs at any one time.
 3. The repeats return to their documents.
 
 The segments of a very frequent anchor are first matched where they lie, and the windows that remain travel singly under
@@ -28,6 +29,7 @@ from demandkit.llm.hashing import mix, window_hashes
 from demandkit.llm.tables import free_name, ids_and_texts, look_up, settle
 from demandkit.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, map_slices, sliced, whole_groups
 from demandkit.llm.texts import Texts, Words
+from demandkit.operators.frames import stack
 
 # Given segments, their documents' ids and the window size: for each window of each segment, in order, whether a
 # segment with a smaller id has it too.
@@ -76,6 +78,7 @@ class RepeatSearch:
     anchor_width: int
     matcher: Matcher
     hot_segments: int = HOT_ANCHOR_SEGMENTS
+    waves: int = 1
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_width <= self.width:
@@ -96,7 +99,11 @@ def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """``docs`` with ``text`` turned into a struct of the ``text`` and its ``repeats``, for :func:`merged_spans`."""
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    repeats = settle(_match_segments(texts, settle(_recurring_segments(texts, search)), search))
+    recurring = settle(_recurring_segments(texts, search))
+    hot = recurring.where(F.col("total") >= search.hot_segments).select("anchor", F.lit(True).alias("hot"))
+    marked = look_up(recurring, settle(hot.distinct()), "anchor")
+    waves = [marked.where(F.col("anchor") % search.waves == wave) for wave in range(search.waves)]
+    repeats = stack(settle(_match_segments(texts, segments, search)) for segments in waves)
 
     owner, version, places = (free_name(docs, name) for name in ("owner", "version", "places"))
     per_text = repeats.groupBy("doc_id", "version").agg(F.collect_list("place")).toDF(owner, version, places)
@@ -149,9 +156,7 @@ def _anchor_windows(search: RepeatSearch, batch: pa.RecordBatch) -> Columns:
     return [anchors | copy << _ANCHOR_BITS, np.repeat(copies, copies), batch["doc_id"].take(row[first]), place]
 
 
-def _match_segments(texts: DataFrame, recurring: DataFrame, search: RepeatSearch) -> DataFrame:
-    hot = recurring.where(F.col("total") >= search.hot_segments).select("anchor").distinct()
-    marked = look_up(recurring, settle(hot.withColumn("hot", F.lit(True))), "anchor")
+def _match_segments(texts: DataFrame, marked: DataFrame, search: RepeatSearch) -> DataFrame:
     segment = F.struct(F.when(F.col("hot").isNull(), F.col("anchor")).alias("key"), "place")
     per_document = marked.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(segment).alias("segments"))
     # The version tells texts that share an id apart, so that each gets back only its own repeats.

@@ -22,7 +22,9 @@ from demandkit.llm.tasks import Columns, with_computed
 from demandkit.llm.texts import Texts
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 50, hot_segments: int = HOT_ANCHOR_SEGMENTS) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, width: int = 50, hot_segments: int = HOT_ANCHOR_SEGMENTS, waves: int = 3
+) -> DataFrame:
     """Cut every UTF-8 byte that lies in ``width`` consecutive bytes which a document with a smaller id also has.
 
     Matches may overlap, never cross documents, and are all judged on the input. Every row comes back with its other
@@ -30,10 +32,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, hot_segments: int =
     ``n_bytes``, ``n_removed`` and the ``removed_spans`` as half-open byte positions.
 
     A null text is empty. Repeats within a document, or among rows of the same id, are kept. A row without an id
-    neither loses bytes nor makes others lose any. An empty table stays empty. ``hot_segments`` only steers how the
-    work is spread (see :mod:`demandkit.llm.repeats`).
+    neither loses bytes nor makes others lose any. An empty table stays empty. ``hot_segments`` and ``waves`` only
+    steer how the work is spread (see :mod:`demandkit.llm.repeats`).
     """
-    search = RepeatSearch(False, width, -(-2 * width // 5), match_suffixes, hot_segments)
+    search = RepeatSearch(False, width, -(-2 * width // 5), match_suffixes, hot_segments, waves)
     added = f"kept_bytes binary, n_bytes long, n_removed long, removed_spans {SPANS}"
     return with_computed(with_repeats(docs, search), "text", partial(_cut_bytes, width), added, keep_source=False)
 
