@@ -9,8 +9,8 @@ and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mos
    so this may be done in several *waves* of anchors, which bounds the disk that the shuffle needs at any one time.
 3. The repeats return to their documents.
 
-The segments of a very frequent anchor are first matched where they lie, and the windows that remain travel singly under
-their own hash. No shard therefore grows with a group of copies or a common line.
+The segments of a very frequent anchor are first matched where they lie, and each distinct window that remains travels
+once, under its own hash. A group of copies or a common line thus spreads over all shards, and no shard grows with it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from demandkit.llm.arrays import as_lists, list_sizes, offsets_of, owners_of, ranges, runs, window_minima
 from demandkit.llm.hashing import mix, window_hashes
 from demandkit.llm.tables import free_name, ids_and_texts, look_up, settle
-from demandkit.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, map_slices, sliced, whole_groups
+from demandkit.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, map_slices, sliced
 from demandkit.llm.texts import Texts, Words
 from demandkit.operators.frames import stack
 
@@ -140,7 +140,7 @@ def _recurring_segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _anchor_windows(search: RepeatSearch, batch: pa.RecordBatch) -> Columns:
-    """A slice's segments. Each weighs as many as the slice has under its anchor, and only one is routed to the anchor."""
+    """A slice's segments. Each weighs as many as the slice has under its anchor; only one is routed to the anchor."""
     units = search.units(batch["text"])
     starts, row = window_starts(units.offsets, search.width)
     hashes = window_hashes(units.values(), search.anchor_width)
@@ -163,12 +163,17 @@ def _match_segments(texts: DataFrame, marked: DataFrame, search: RepeatSearch) -
     wanted = texts.join(per_document, "doc_id").withColumn("version", F.hash("text"))
 
     repeat = "doc_id long, version int, place long"
-    cut = map_partitions(wanted, partial(_cut_segments, search), f"key long, {repeat}, content binary")
-    return map_partitions(cut.repartition("key").sortWithinPartitions("key"), partial(_match_shards, search), repeat)
+    keyed = f"key long, {repeat}, content binary, twins array<long>"
+    cut = map_partitions(wanted, partial(_cut_segments, search), keyed)
+    shards = cut.repartition("key").sortWithinPartitions("key", "doc_id")
+    return map_partitions(shards, partial(_match_shards, search), repeat)
 
 
 def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
-    """Segments with their content, keyed for the shuffle. Rows without content are repeats that are already known."""
+    """Segments with their content, keyed for the shuffle.
+
+    ``twins`` are further places of the same text with the same content. Rows without content are known repeats.
+    """
     for batch in sliced(batches, "text", SLICE_BYTES):
         units, segments = search.units(batch["text"]), batch["segments"].flatten()
         row = owners_of(list_sizes(batch["segments"]))
@@ -179,7 +184,8 @@ def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
 
         plain, hot = fits & ~is_hot, fits & is_hot
         content = units.content(units.offsets[row[plain]] + first[plain], windows[plain] + search.width - 1)
-        yield [segments.field("key").filter(plain), *_repeats(batch, row[plain], first[plain], windows[plain]), content]
+        located = _repeats(batch, row[plain], first[plain], windows[plain])
+        yield [segments.field("key").filter(plain), *located, content, pa.nulls(len(content))]
         if hot.any():
             yield from _split_hot_segments(search, batch, units, row[hot], first[hot], windows[hot])
 
@@ -193,22 +199,33 @@ def _split_hot_segments(
 
     doc_ids, versions, places = _repeats(batch, *_consecutive(row[repeated], window[repeated]))
     any_key = mix((doc_ids.to_numpy() + places).view(np.uint64)).view(np.int64)
-    yield [any_key, doc_ids, versions, places, pa.nulls(len(places), pa.binary())]
+    yield [any_key, doc_ids, versions, places, *2 * [pa.nulls(len(places))]]
 
-    hashes, open_windows = window_hashes(units.values(), search.width).view(np.int64), np.flatnonzero(~repeated)
-    for part in np.array_split(open_windows, len(open_windows) // _WINDOWS_AT_ONCE + 1):
-        starts = units.offsets[row[part]] + window[part]
-        yield [hashes[starts], *_repeats(batch, row[part], window[part], 1), units.content(starts, search.width)]
+    row, window = row[~repeated], window[~repeated]
+    hashes = window_hashes(units.values(), search.width).view(np.int64)[units.offsets[row] + window]
+    for part in np.array_split(np.lexsort((hashes, row)), len(row) // _WINDOWS_AT_ONCE + 1):
+        content = units.content(units.offsets[row[part]] + window[part], search.width)
+        heads, sizes = runs(row[part], content.dictionary_encode().indices.to_numpy())
+        twins, lead = as_lists(offsets_of(sizes - 1), _pack(window[np.delete(part, heads)], 1)), part[heads]
+        yield [hashes[lead], *_repeats(batch, row[lead], window[lead], 1), content.take(heads), twins]
 
 
 def _match_shards(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
-    for shard in whole_groups(sliced(batches, "content", SHARD_BYTES), "key"):
-        yield shard.filter(shard["content"].is_null()).select(["doc_id", "version", "place"]).columns
-        shard = shard.filter(shard["content"].is_valid())
-        if shard.num_rows:
-            repeated = search.matcher(Texts.of(shard["content"]), shard["doc_id"].to_numpy(), search.width)
-            first, windows = _unpack(shard["place"])
-            yield _repeats(shard, *_consecutive(owners_of(windows)[repeated], ranges(first, windows)[repeated]))
+    """Match rows that are sorted by key and document. A key that spans shards takes its first occurrences along."""
+    carried: list[pa.RecordBatch] = []
+    for rows in sliced(batches, "content", SHARD_BYTES):
+        yield rows.filter(rows["content"].is_null()).select(["doc_id", "version", "place"]).columns
+        shard = pa.concat_batches([*carried, rows.filter(rows["content"].is_valid())])
+        if not shard.num_rows:
+            continue
+        repeated = search.matcher(Texts.of(shard["content"]), shard["doc_id"].to_numpy(), search.width)
+        first, windows = _unpack(shard["place"])
+        yield _repeats(shard, *_consecutive(owners_of(windows)[repeated], ranges(first, windows)[repeated]))
+
+        is_repeat, keys = np.logical_and.reduceat(repeated, offsets_of(windows)[:-1]), shard["key"].to_numpy()
+        twins = shard["twins"].filter(is_repeat)
+        yield _repeats(shard, np.repeat(np.flatnonzero(is_repeat), list_sizes(twins)), *_unpack(twins.flatten()))
+        carried = [shard.filter(~is_repeat & (keys == keys[-1]))]
 
 
 def _consecutive(row: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
