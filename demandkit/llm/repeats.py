@@ -133,7 +133,9 @@ def span_lists(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int)
 
 
 def _recurring_segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    segments = map_slices(texts, partial(_anchor_windows, search), "route long, weight int, doc_id long, place long")
+    # Routes depend on which rows share a slice, so a task that is run again must see its rows in the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    segments = map_slices(ordered, partial(_anchor_windows, search), "route long, weight int, doc_id long, place long")
     counted = segments.withColumn("total", F.sum("weight").over(Window.partitionBy("route")))
     anchor = F.col("route").bitwiseAND((1 << _ANCHOR_BITS) - 1)
     return counted.where("total > 1").select(anchor.alias("anchor"), "total", "doc_id", "place")
@@ -182,11 +184,12 @@ def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
         fits = first + windows + search.width - 1 <= np.diff(units.offsets)[row]
         is_hot = segments.field("key").is_null().to_numpy(zero_copy_only=False)
 
-        plain, hot = fits & ~is_hot, fits & is_hot
+        in_order = np.lexsort((first, row))
+        plain, hot = fits & ~is_hot, in_order[(fits & is_hot)[in_order]]
         content = units.content(units.offsets[row[plain]] + first[plain], windows[plain] + search.width - 1)
         located = _repeats(batch, row[plain], first[plain], windows[plain])
         yield [segments.field("key").filter(plain), *located, content, pa.nulls(len(content))]
-        if hot.any():
+        if len(hot):
             yield from _split_hot_segments(search, batch, units, row[hot], first[hot], windows[hot])
 
 
