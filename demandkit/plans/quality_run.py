@@ -106,6 +106,13 @@ def export_findings(findings: DataFrame, output_dir: str) -> DataFrame:
     return Warehouse(findings.sparkSession, output_dir).target(OUTPUT_TABLE).publish(findings, "csv")
 
 
+def stored_findings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The findings that a run exported, with each labelled id under its plain name again."""
+    exported = Warehouse(spark, output_dir)[OUTPUT_TABLE]
+    labelled = [dimension for dimension in DIMENSIONS if dimension.level in exported.columns]
+    return exported.withColumnsRenamed({each.level_columns(exported)[-1]: each.leaf for each in labelled})
+
+
 def run_quality_checks(
     spark: SparkSession, data_dir: str, output_dir: str, config: QualityConfig = STANDARD_RUN, strict: bool = False
 ) -> QualityRun:

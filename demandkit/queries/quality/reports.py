@@ -1,4 +1,7 @@
-"""Reports on the findings of a quality run."""
+"""Reports on the findings of a quality run.
+
+Each runs the configured checks, unless ``run_dir`` names the output folder of an earlier ``run_checks`` to report on.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandkit.model import LEAF_IDS, LOCATION, PRODUCT
 from demandkit.operators import reports
 from demandkit.operators.findings import select_findings
-from demandkit.plans.quality_run import STANDARD_RUN, QualityConfig
+from demandkit.plans.quality_run import STANDARD_RUN, QualityConfig, stored_findings
 from demandkit.queries.quality.runs import union_findings
 from demandkit.sources.warehouse import Warehouse
 
@@ -30,56 +33,75 @@ _REPORTED_COLUMNS = """
 _SHOWN = ("input_table", *LEAF_IDS, "period_dt", "warning")
 
 
-def _findings(spark: SparkSession, data_dir: str, config: QualityConfig) -> DataFrame:
-    return select_findings(union_findings(spark, data_dir, config), _REPORTED_COLUMNS)
+def _findings(spark: SparkSession, data_dir: str, config: QualityConfig, run_dir: str | None) -> DataFrame:
+    findings = stored_findings(spark, run_dir) if run_dir else union_findings(spark, data_dir, config)
+    return select_findings(findings, _REPORTED_COLUMNS)
 
 
-def findings_summary(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def findings_summary(
+    spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Sum up a run: its graded total, and its findings by warning type and by table or pair."""
-    return reports.summarize(_findings(spark, data_dir, config))
+    return reports.summarize(_findings(spark, data_dir, config, run_dir))
 
 
-def findings_by_type(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def findings_by_type(
+    spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Count a run's findings per warning type."""
-    return reports.count_issues(_findings(spark, data_dir, config), "warning_type")
+    return reports.count_issues(_findings(spark, data_dir, config, run_dir), "warning_type")
 
 
-def findings_by_table(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def findings_by_table(
+    spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Count a run's findings per table, or per directed pair of tables."""
-    return reports.count_issues(_findings(spark, data_dir, config), "input_table")
+    return reports.count_issues(_findings(spark, data_dir, config, run_dir), "input_table")
 
 
-def findings_severity(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def findings_severity(
+    spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Grade a run by its number of findings, in one row."""
-    return reports.graded(reports.count_issues(_findings(spark, data_dir, config)))
+    return reports.graded(reports.count_issues(_findings(spark, data_dir, config, run_dir)))
 
 
-def top_tables(spark: SparkSession, data_dir: str, count: int = 5, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def top_tables(
+    spark: SparkSession, data_dir: str, count: int = 5, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Rank the tables and pairs with the most findings."""
-    return reports.top_tables(_findings(spark, data_dir, config), count)
+    return reports.top_tables(_findings(spark, data_dir, config, run_dir), count)
 
 
 def sample_findings(
-    spark: SparkSession, data_dir: str, count: int = 3, config: QualityConfig = STANDARD_RUN
+    spark: SparkSession, data_dir: str, count: int = 3, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
 ) -> DataFrame:
     """Show a few findings of each warning type, the same ones every time."""
-    return reports.examples_by_type(_findings(spark, data_dir, config), _SHOWN, count)
+    return reports.examples_by_type(_findings(spark, data_dir, config, run_dir), _SHOWN, count)
 
 
 def preview_findings(
-    spark: SparkSession, data_dir: str, count: int = 10, config: QualityConfig = STANDARD_RUN
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    config: QualityConfig = STANDARD_RUN,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Show the first findings of a run, the same ones every time."""
-    return reports.preview(_findings(spark, data_dir, config), _SHOWN, count)
+    return reports.preview(_findings(spark, data_dir, config, run_dir), _SHOWN, count)
 
 
-def findings_by_hierarchy(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def findings_by_hierarchy(
+    spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Roll a run's findings up the product hierarchy, to see which branches have the problems."""
     products = config.hierarchy(Warehouse(spark, data_dir), PRODUCT)
-    return reports.issues_by_level(_findings(spark, data_dir, config), PRODUCT, products)
+    return reports.issues_by_level(_findings(spark, data_dir, config, run_dir), PRODUCT, products)
 
 
-def location_scorecard(spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN) -> DataFrame:
+def location_scorecard(
+    spark: SparkSession, data_dir: str, config: QualityConfig = STANDARD_RUN, run_dir: str | None = None
+) -> DataFrame:
     """Grade the data of every location, including those without findings."""
     locations = config.hierarchy(Warehouse(spark, data_dir), LOCATION)
-    return reports.scorecard(_findings(spark, data_dir, config), LOCATION, locations)
+    return reports.scorecard(_findings(spark, data_dir, config, run_dir), LOCATION, locations)

@@ -97,7 +97,7 @@ def test_limits_from_next_to_no_history(table, history, expected):
     assert dict(with_upper_limit(table("id bigint", (1,), (2,)), limits, "id").collect()) == {1: expected, 2: expected}
 
 
-def test_planted_anomalies_are_found_and_explained_peaks_are_not(table):
+def test_planted_anomalies_are_found_and_explained_or_corrected_peaks_are_not(table):
     generator, first = random.Random(5), dt.date(2024, 1, 1)
     # Made-up typing errors: a factor for some days of some products.
     planted = {(0, 5): 100, (7, 40): 10, (19, 55): 0.02, (12, 22): 0.1}
@@ -110,6 +110,10 @@ def test_planted_anomalies_are_found_and_explained_peaks_are_not(table):
             quantity = 100 * (product + 1) * factor * noise * planted.get((product, offset), 1)
             sales.append((product, 1, 1, 1, day, None, 0, *[quantity] * len(SALES_MEASURES)))
             stock.append((product, 1, day, 0.0 if sold_out else 9.0, None, 0))
+            if (product, offset) == (3, 10):
+                # A further made-up typing error, which a later version of the row corrects.
+                sales[-1] = (*sales[-1][:5], dt.datetime(2024, 6, 1), *sales[-1][6:])
+                sales.append((product, 1, 1, 1, day, None, 0, *[100 * quantity] * len(SALES_MEASURES)))
     promos = [(1, product, 1, 1, 1, first + dt.timedelta(20), first + dt.timedelta(24)) for product in range(20)]
 
     schema = [f"{name} bigint" for name in LEAF_IDS] + ["period_dt date", "modified_dttm timestamp", "delete_flg int"]

@@ -20,7 +20,7 @@ from demandkit.plans.ledger import merge_into_ledger
 from demandkit.plans.quality_run import QualityConfig, run_quality_checks
 from demandkit.plans.resumable_run import ResumableRun
 from demandkit.queries.quality import runs
-from demandkit.queries.quality.reports import findings_by_hierarchy, findings_summary
+from demandkit.queries.quality.reports import findings_by_hierarchy, findings_summary, preview_findings
 from demandkit.queries.quality.runs import run_checks
 from demandkit.sources.versions import MissingTableError, VersionedTable
 from demandkit.sources.warehouse import Warehouse
@@ -251,3 +251,9 @@ def test_the_audit_checks_sales_and_sell_in_where_a_warehouse_has_them(spark, em
     (source / "sell_in.csv").write_text("product_id,period_dt,shipments_qty\n1,1-Jan-24,-4\n2,1-Jan-24,4\n")
     report = audit_warehouse(spark, source, tmp_path / "store")
     assert bag(report, "input_table", "period_dt") == {("in_sales", JAN_1): 1, ("sell_in", JAN_1): 1}
+
+
+def test_a_report_on_a_stored_run_equals_one_on_fresh_checks(spark, data_dir, tmp_path):
+    run_quality_checks(spark, data_dir, tmp_path, CONFIG)
+    stored = preview_findings(spark, "no tables are read", 20, run_dir=str(tmp_path))
+    assert bag(stored) == bag(preview_findings(spark, data_dir, 20, CONFIG))
