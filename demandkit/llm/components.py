@@ -21,22 +21,22 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """A stored table of each linked ``node`` and its ``component``, the smallest node that it can reach.
 
-    ``links`` has the columns ``a`` and ``b``; links from a node to itself are ignored. In each round every task
-    contracts about ``links_per_task`` links, and only the disagreements between tasks are links of the next round.
-    Tasks choose their roots by a hash that changes with the round, so that chains shrink by a constant factor.
+    ``links`` has the columns ``a`` and ``b``; links from a node to itself are ignored. At each level every task
+    contracts about ``links_per_task`` links, and only the disagreements between tasks are links of the next level.
+    Tasks choose their roots by a hash that changes with the level, so that chains shrink by a constant factor.
     """
-    rounds: list[DataFrame] = []
+    levels: list[DataFrame] = []
     links = _tidy(links)
     while (count := links.count()) > links_per_task:
         shares = links.repartitionByRange(-(-count // links_per_task), "a", "b")
-        local = settle(map_partitions(shares, partial(_contract, len(rounds) + 1), "node long, root long"))
-        rounds.append(settle(local.groupBy("node").agg(F.min("root").alias("parent"))))
-        links = _tidy(local.join(rounds[-1], "node").selectExpr("root AS a", "parent AS b"))
+        local = settle(map_partitions(shares, partial(_contract, len(levels) + 1), "node long, root long"))
+        levels.append(settle(local.groupBy("node").agg(F.min("root").alias("parent"))))
+        links = _tidy(local.join(levels[-1], "node").selectExpr("root AS a", "parent AS b"))
 
     labels = settle(map_partitions(links.coalesce(1), partial(_contract, None), "node long, component long"))
-    if not rounds:
+    if not levels:
         return labels
-    for parents in reversed(rounds):
+    for parents in reversed(levels):
         labelled = look_up(parents, labels.withColumnRenamed("node", "parent"), "parent", "node")
         labels = settle(labelled.select("node", F.coalesce("component", "parent").alias("component")))
     smallest = settle(labels.groupBy("component").agg(F.min("node").alias("smallest")))

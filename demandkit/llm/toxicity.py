@@ -96,7 +96,7 @@ def fit_toxicity(
     the model. Near copies count once, so a repeated text cannot make its harmless words look toxic. Document
     frequencies come from all of ``docs``. The curve is fitted on each example's votes from the other examples.
 
-    Null labels and ids are ignored, and an id with both labels is toxic. Without examples, every score is about 0.25.
+    Null labels and ids are ignored, and an id with both labels is toxic. Without examples, every score is below 0.5.
     """
     texts = ids_and_texts(docs)
     examples = _without_copies(_sample(texts, labels, max_examples))

@@ -53,7 +53,7 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(table):
     assert bag(drop_near_duplicates(table(f"{DOCUMENT}, kept string", *rows))) == Counter([rows[0], *rows[3:]])
 
 
-def test_components_contract_over_several_rounds(table):
+def test_components_contract_over_several_levels(table):
     rng = random.Random(1)
     links = [(node, node + 1) for node in range(150)] + [(500, leaf) for leaf in range(400, 460)] + [(9000, 9000)]
     links += [(rng.randrange(1000, 1200), rng.randrange(1200, 1300)) for _ in range(150)]

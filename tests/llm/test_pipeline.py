@@ -43,10 +43,8 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tab
     planted = {500: f"Home | News | Sport\n{trimmed[500]}", 501: f"{passage} {trimmed[501]}"}
 
     texts = clean | toxic | junk | copies | planted | {None: prose(rng, 90)}
-    rows = [(doc, text, None, text and len(text), 0.9, "clash") for doc, text in [*texts.items(), (2, clean[2])]]
-    docs = table("doc_id long, text string, lang string, n_chars long, score double, row string", *[
-        (*row[:3], row[3] or None, *row[4:]) for row in rows
-    ])
+    rows = [(doc, text, None, len(text or ""), 0.9, "clash") for doc, text in [*texts.items(), (2, clean[2])]]
+    docs = table("doc_id long, text string, lang string, n_chars long, score double, row string", *rows)
     labels = [(doc, int(doc in toxic)) for doc in [*range(120), *range(200, 220)]]
     table("doc_id long, toxic int", *labels).write.parquet(str(tmp_path / "labels.parquet"))
 
