@@ -188,7 +188,7 @@ def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
         plain, hot = fits & ~is_hot, in_order[(fits & is_hot)[in_order]]
         content = units.content(units.offsets[row[plain]] + first[plain], windows[plain] + search.width - 1)
         located = _repeats(batch, row[plain], first[plain], windows[plain])
-        yield [segments.field("key").filter(plain), *located, content, pa.nulls(len(content))]
+        yield [segments.field("key").filter(plain), *located, content, _no_twins(len(content))]
         if len(hot):
             yield from _split_hot_segments(search, batch, units, row[hot], first[hot], windows[hot])
 
@@ -202,7 +202,7 @@ def _split_hot_segments(
 
     doc_ids, versions, places = _repeats(batch, *_consecutive(row[repeated], window[repeated]))
     any_key = mix((doc_ids.to_numpy() + places).view(np.uint64)).view(np.int64)
-    yield [any_key, doc_ids, versions, places, *2 * [pa.nulls(len(places))]]
+    yield [any_key, doc_ids, versions, places, pa.nulls(len(places)), _no_twins(len(places))]
 
     row, window = row[~repeated], window[~repeated]
     hashes = window_hashes(units.values(), search.width).view(np.int64)[units.offsets[row] + window]
@@ -231,6 +231,11 @@ def _match_shards(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
         carried = [shard.filter(~is_repeat & (keys == keys[-1]))]
 
 
+def _no_twins(rows: int) -> pa.Array:
+    """Empty lists. Spark takes quadratic time to hand a run of null lists to Python."""
+    return as_lists(np.zeros(rows + 1, np.int32), np.empty(0, np.int64))
+
+
 def _consecutive(row: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Single windows as runs: the row, the first window and the count of each."""
     first, counts = runs(row, window - np.arange(len(window)))
