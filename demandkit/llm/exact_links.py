@@ -22,7 +22,7 @@ from demandkit.llm.shingles import ShingleSets
 from demandkit.llm.tables import look_up, settle
 from demandkit.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, sliced, whole_groups
 
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 300_000
 
 # Every document weighs this much more than its shingles, which bounds the number of short ones in a block.
 _DOCUMENT_WEIGHT = 200
