@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from demandkit.execution import shuffle_partitions, stash
 from demandkit.session import temporary_settings
 
-# Tables of a few fixed-width columns may be broadcast up to this many rows, which is some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# Tables of a few fixed-width columns may be broadcast up to this many rows, which is under 20 MB.
+BROADCAST_ROWS = 100_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
