@@ -25,6 +25,10 @@ _JUMPS_PER_PASS = 4
 _FORKS_PER_PASS = 4
 _DOUBLINGS_PER_PASS = 3
 
+# Most searches for loops end within a few plain passes. One that does not is held up by forks, and looks ahead.
+_PLAIN_PASSES = 4
+_LOOKAHEAD = 10
+
 # No shortest path is longer than this. Links that circle a loop grow longer with every pass and get dropped.
 _MAX_HOPS = 2**31 - 1
 
@@ -103,14 +107,16 @@ def _extend_paths(partial: DataFrame, known: DataFrame) -> DataFrame:
     return look_up(shortest(longer), earlier, ["source", "target"], "left_anti", F.expr("before <= hops"), partial)
 
 
-def _spread_labels(state: DataFrame) -> DataFrame:
+def _spread_labels(state: DataFrame, lookahead: int) -> DataFrame:
     """Let each link take over the smallest label that its target has seen, and jump on. At a dead end it closes.
 
-    What each node offers is first worked out several links ahead, which carries labels and dead ends across forks.
+    What each node offers is first worked out ``lookahead`` links ahead, which carries it across as many forks.
     """
 
-    def jump(links: DataFrame, ahead: DataFrame) -> DataFrame:
-        shortcuts = _shortcuts(ahead, ["forward"], F.min("label").alias("next_label"))
+    def offers(links: DataFrame) -> DataFrame:
+        return _shortcuts(links, ["forward"], F.min("label").alias("next_label"))
+
+    def jump(links: DataFrame, shortcuts: DataFrame) -> DataFrame:
         return look_up(links, shortcuts, ["forward", "target"], "left", keyed_like=state).selectExpr(
             "forward",
             "source",
@@ -119,10 +125,12 @@ def _spread_labels(state: DataFrame) -> DataFrame:
             "changed OR (next_label < label) IS TRUE OR (target IS NOT NULL AND next IS NULL) AS changed",
         )
 
-    unmoved = ahead = state.withColumn("changed", F.lit(False))
-    for _ in range(_FORKS_PER_PASS - 1):
-        ahead = jump(unmoved, ahead)
-    return jump(jump(unmoved, ahead), ahead)
+    moved, shortcuts = state.withColumn("changed", F.lit(False)), offers(state)
+    for _ in range(lookahead):
+        shortcuts = offers(jump(moved, shortcuts))
+    for _ in range(_JUMPS_PER_PASS):
+        moved = jump(moved, shortcuts)
+    return moved
 
 
 def _landmarks(links: DataFrame) -> DataFrame:
@@ -135,9 +143,11 @@ def _landmarks(links: DataFrame) -> DataFrame:
     state = links.selectExpr("true AS forward", "source", "target", label).union(
         links.selectExpr("false", "target", "source", label)
     )
-    changed = True
+    passes, changed = 0, True
     while changed:
-        before, (state, changed) = state, stash_flagged(_spread_labels(state), "changed")
+        before, passes = state, passes + 1
+        lookahead = 0 if passes <= _PLAIN_PASSES else _LOOKAHEAD
+        state, changed = stash_flagged(_spread_labels(state, lookahead), "changed")
         release(before)
     return (
         state.groupBy(F.col("source").alias("node"))
