@@ -15,14 +15,14 @@ from demandkit.llm.tables import settle
 from demandkit.llm.tasks import Columns, map_slices
 from demandkit.llm.texts import Texts, Words
 
-# A longer word also counts as its first so many characters, so that its other forms and compounds match it.
+# A longer word also counts as its first so many characters ("insul-"), so that its other forms and compounds match it.
+# A stem that a text has in several different words is a further term ("insul+"), which one stray word cannot match.
 STEM_LENGTH = 5
 
 _OUTER_PUNCTUATION = "«»“”„‘’‚‹›¿¡…–—。，、！？ "
 # A selected term occurs in this many positive examples at least, and multiplies their odds by this much.
 _MIN_SIGHTINGS = 2
 _MIN_ODDS_RATIO = 8
-_FALSE_DISCOVERY_RATE = 0.2
 
 
 class TermCounts(NamedTuple):
@@ -41,16 +41,23 @@ class TermCounts(NamedTuple):
         words = Words.of(texts, (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 128))
         codes, distinct = words.coded()
         distinct = pc.utf8_trim(pc.utf8_lower(distinct.cast(pa.large_string())), _OUTER_PUNCTUATION)
-        stems = pc.utf8_replace_slice(distinct, STEM_LENGTH, 2**31, "-")
-        forms = pa.concat_arrays([distinct, pc.if_else(pc.greater(pc.utf8_length(distinct), STEM_LENGTH), stems, None)])
+        longer = pc.if_else(pc.greater(pc.utf8_length(distinct), STEM_LENGTH), distinct, None)
+        stems = [pc.utf8_replace_slice(longer, STEM_LENGTH, 2**31, mark) for mark in "-+"]
+        forms = pa.concat_arrays([distinct, *stems])
         if vocabulary is None:
             vocabulary = pc.unique(forms).drop_null()
 
-        terms = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1).take(codes, axis=1).ravel()
-        known = np.flatnonzero(terms >= 0)
-        rows = np.searchsorted(words.offsets, known % max(len(codes), 1), "right") - 1
-        pairs, counts = np.unique(rows << 32 | terms[known], return_counts=True)
-        return cls(*np.divmod(pairs, 1 << 32), counts, vocabulary)
+        terms = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(3, -1).take(codes, axis=1)
+        form, word = np.nonzero(terms >= 0)
+        rows = np.searchsorted(words.offsets, word, "right") - 1
+        pairs, first, pair, counts = np.unique(
+            rows << 32 | terms[form, word], return_index=True, return_inverse=True, return_counts=True
+        )
+
+        spelling = distinct.dictionary_encode().indices.to_numpy()[codes[word]]
+        is_varied = np.bincount(pair, spelling != spelling[first][pair]) > 0
+        present = is_varied | (form[first] < len(stems))
+        return cls(*np.divmod(pairs[present], 1 << 32), counts[present], vocabulary)
 
     def tf_idf(self, idf: np.ndarray, texts: int) -> SparseRows:
         """A vector of length 1 per text, from logarithmic counts; empty for a text without terms."""
@@ -62,7 +69,8 @@ class TermCounts(NamedTuple):
 def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms of ``text`` that are much more common where ``label`` is 1, most significant first.
 
-    Significance is the Chernoff bound on a term's count, and the Benjamini-Hochberg rule decides how many pass.
+    Significance is the Chernoff bound on a term's count. Terms pass down to the last rank at which there are more of
+    them than that bound lets chance produce. This is lenient, since a missed term costs more than a spare one.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -83,7 +91,7 @@ def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     telling = totals.where((hits >= _MIN_SIGHTINGS) & (hits * (1 - rate) >= _MIN_ODDS_RATIO * misses * rate))
     best = telling.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(max_terms)
     chances = np.exp([-row.surprise for row in best])
-    passing = np.flatnonzero(chances * tested <= _FALSE_DISCOVERY_RATE * np.arange(1, len(best) + 1))
+    passing = np.flatnonzero(chances * tested <= np.arange(1, len(best) + 1))
     return pa.array([row.term for row in best[: passing.max(initial=-1) + 1]], pa.large_string())
 
 

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandkit.llm import queries
 from demandkit.llm.arrays import offsets_of
 from demandkit.llm.block_max import BlockMaxIndex, SparseRows
+from demandkit.llm.terms import TermCounts
 from demandkit.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.samples import DOCUMENT, ODD_TEXTS, edited, prose, stored_rows
 
@@ -47,6 +49,20 @@ def test_insults_are_found_anywhere_and_copies_do_not_taint_harmless_words(table
         assert row.text == long or [example.toxic for example in row.evidence] == [1] * 10 * (row.text in toxic)
 
 
+def test_a_stem_is_varied_only_where_one_text_has_it_in_different_words():
+    texts = pa.array(["Blorfing blorfed, BLORFED", "blorfäd “BLORFÄD” blorf", None, "", "blorfing"])
+    rows, terms, counts, vocabulary = TermCounts.of(texts)
+    found = dict(zip(zip(rows.tolist(), vocabulary.take(terms).to_pylist()), counts.tolist()))
+    assert {key: count for key, count in found.items() if key[1][-1] in "-+"} == {
+        (0, "blorf-"): 3,
+        (0, "blorf+"): 3,
+        (1, "blorf-"): 2,
+        (4, "blorf-"): 1,
+    }
+    assert TermCounts.of(texts, pa.array(["blorf+"], pa.large_string())).rows.tolist() == [0]
+    assert TermCounts.of(texts[2:4]).rows.tolist() == []
+
+
 def test_without_labels_nothing_is_toxic(table):
     docs = table(DOCUMENT, (1, "some text"))
     assert 0 < score_toxicity(docs, fit_toxicity(docs, table(LABEL))).first().score < 0.5
