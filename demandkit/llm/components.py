@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import release
 from demandkit.llm.hashing import mix
 from demandkit.llm.tables import look_up, settle
 from demandkit.llm.tasks import Batches, Columns, map_partitions
@@ -31,16 +32,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         shares = links.repartitionByRange(-(-count // links_per_task), "a", "b")
         local = settle(map_partitions(shares, partial(_contract, len(levels) + 1), "node long, root long"))
         levels.append(settle(local.groupBy("node").agg(F.min("root").alias("parent"))))
+        release(links)
         links = _tidy(local.join(levels[-1], "node").selectExpr("root AS a", "parent AS b"))
+        release(local)
 
-    labels = settle(map_partitions(links.coalesce(1), partial(_contract, None), "node long, component long"))
+    labels = settle(map_partitions(links.coalesce(1), partial(_contract, None), "node long, component long"), links)
     if not levels:
         return labels
     for parents in reversed(levels):
         labelled = look_up(parents, labels.withColumnRenamed("node", "parent"), "parent", "node")
-        labels = settle(labelled.select("node", F.coalesce("component", "parent").alias("component")))
+        labels = settle(labelled.select("node", F.coalesce("component", "parent").alias("component")), labels, parents)
     smallest = settle(labels.groupBy("component").agg(F.min("node").alias("smallest")))
-    return settle(look_up(labels, smallest, "component", "node").selectExpr("node", "smallest AS component"))
+    renamed = look_up(labels, smallest, "component", "node").selectExpr("node", "smallest AS component")
+    return settle(renamed, labels, smallest)
 
 
 def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

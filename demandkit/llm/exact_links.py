@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import release
 from demandkit.llm.arrays import offsets_of, owners_of, ranges, runs
 from demandkit.llm.components import LINK, connected_components
 from demandkit.llm.shingles import ShingleSets
@@ -45,16 +46,23 @@ def exact_components(members: DataFrame, percent: int, block_shingles: int = BLO
     visits = dealt.withColumn("block", F.explode(F.array_distinct(F.array("block", above))))
     cells = visits.selectExpr("xxhash64(family, block) AS cell", "doc_id AS label", "true AS asks", "shingles")
     found = connected_components(_link_cells(cells, percent))
-    if large.isEmpty():
-        return found
+    if not large.isEmpty():
+        found = _with_outsider_links(found, dealt.where("blocks > 1"), percent, block_shingles)
+    release(large)
+    return found
 
-    labelled = dealt.where("blocks > 1").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+
+def _with_outsider_links(found: DataFrame, dealt: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The components ``found`` within the blocks of large families, merged by the links that cross blocks."""
+    labelled = dealt.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("label", F.coalesce("component", "doc_id"))
-    divided = settle(_divided_families(labelled, block_shingles))
-    if divided.isEmpty():
-        return found
-    further = _link_cells(_outsider_cells(look_up(labelled, divided, "family").where("parties > 0")), percent)
-    return connected_components(found.toDF("a", "b").union(further))
+    merged, divided = found, settle(_divided_families(labelled, block_shingles))
+    if not divided.isEmpty():
+        further = _link_cells(_outsider_cells(look_up(labelled, divided, "family").where("parties > 0")), percent)
+        merged = connected_components(found.toDF("a", "b").union(further))
+        release(found)
+    release(divided)
+    return merged
 
 
 def _divided_families(labelled: DataFrame, block_shingles: int) -> DataFrame:

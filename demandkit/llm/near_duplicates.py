@@ -57,14 +57,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
     candidates = similarity.forest.candidate_links(distinct_sets, similarity.percent / 100)
-    families = connected_components(candidates).toDF("doc_id", "family")
+    families = connected_components(candidates)
 
-    members = texts.join(broadcast_if_small(families), "doc_id").distinct()
-    members = settle(with_computed(members, "text", full_sets, "n_shingles long, shingles binary", keep_source=False))
-    confirmed = exact_components(members, similarity.percent, similarity.block_shingles).toDF("doc_id", "component")
+    members = texts.join(broadcast_if_small(families.toDF("doc_id", "family")), "doc_id").distinct()
+    members = with_computed(members, "text", full_sets, "n_shingles long, shingles binary", keep_source=False)
+    members = settle(members, families)
+    confirmed = exact_components(members, similarity.percent, similarity.block_shingles)
 
-    grouped = distinct_sets.join(confirmed, "doc_id", "left").where("copies > 1 OR component IS NOT NULL")
-    by_digest = settle(grouped.select("digest", F.coalesce("component", "doc_id").alias("component")))
+    labelled = distinct_sets.join(confirmed.toDF("doc_id", "component"), "doc_id", "left")
+    grouped = labelled.where("copies > 1 OR component IS NOT NULL")
+    by_digest = settle(grouped.selectExpr("digest", "coalesce(component, doc_id) AS component"), members, confirmed)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return look_up(signed.drop("signature"), by_digest, "digest").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.execution import release
 from demandkit.llm.arrays import as_lists, list_sizes, offsets_of, owners_of, ranges, runs, window_minima
 from demandkit.llm.hashing import mix, window_hashes
 from demandkit.llm.tables import free_name, ids_and_texts, look_up, settle
@@ -101,9 +102,11 @@ def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     recurring = settle(_recurring_segments(texts, search))
     hot = recurring.where(F.col("total") >= search.hot_segments).select("anchor", F.lit(True).alias("hot"))
-    marked = look_up(recurring, settle(hot.distinct()), "anchor")
+    hot = settle(hot.distinct())
+    marked = look_up(recurring, hot, "anchor")
     waves = [marked.where(F.col("anchor") % search.waves == wave) for wave in range(search.waves)]
     repeats = stack(settle(_match_segments(texts, segments, search)) for segments in waves)
+    release(recurring, hot)
 
     owner, version, places = (free_name(docs, name) for name in ("owner", "version", "places"))
     per_text = repeats.groupBy("doc_id", "version").agg(F.collect_list("place")).toDF(owner, version, places)

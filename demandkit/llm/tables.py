@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import shuffle_partitions, stash
+from demandkit.execution import release, shuffle_partitions, stash
 from demandkit.session import temporary_settings
 
 # Tables of a few fixed-width columns may be broadcast up to this many rows, which is under 20 MB.
@@ -19,13 +19,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, *spent: DataFrame) -> DataFrame:
     """Store a phase's result in the shared folder and let Spark drop the shuffle files that led to it.
 
     A job then needs the disk of its largest phase instead of their sum, and a lost executor repeats one phase at most.
+    ``spent`` are results of the caller's earlier phases that this one is the last to read; they are removed after it.
     """
     with temporary_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        return stash(frame)
+        stored = stash(frame)
+    release(*spent)
+    return stored
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

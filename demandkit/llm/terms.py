@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import release
 from demandkit.llm.block_max import SparseRows
 from demandkit.llm.tables import settle
 from demandkit.llm.tasks import Columns, map_slices
@@ -81,9 +82,16 @@ def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     counted = map_slices(examples.select("text", "label"), count, "term string, seen long, positive long")
     sums = [F.sum(name).alias(name) for name in ("seen", "positive")]
     totals = settle(counted.groupBy("term").agg(*sums).where(F.col("seen") >= _MIN_SIGHTINGS))
-    seen, positive, tested = totals.agg(*sums, F.count_if(F.col("positive") >= _MIN_SIGHTINGS)).first()
+    terms = _telling_terms(totals, max_terms)
+    release(totals)
+    return pa.array(terms, pa.large_string())
+
+
+def _telling_terms(totals: DataFrame, max_terms: int) -> list[str]:
+    is_tested = F.col("positive") >= _MIN_SIGHTINGS
+    seen, positive, tested = totals.agg(F.sum("seen"), F.sum("positive"), F.count_if(is_tested)).first()
     if not tested:
-        return pa.array([], pa.large_string())
+        return []
 
     rate = positive / (seen + 1)
     hits, misses = F.col("positive"), F.col("seen") - F.col("positive")
@@ -92,7 +100,7 @@ def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     best = telling.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(max_terms)
     chances = np.exp([-row.surprise for row in best])
     passing = np.flatnonzero(chances * tested <= np.arange(1, len(best) + 1))
-    return pa.array([row.term for row in best[: passing.max(initial=-1) + 1]], pa.large_string())
+    return [row.term for row in best[: passing.max(initial=-1) + 1]]
 
 
 def inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:

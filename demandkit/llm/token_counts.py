@@ -58,7 +58,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
         cache.append(map_slices(_texts_of(missing, keyed), count, _ENTRY, size=ENCODING_SLICE_BYTES))
 
     counts = cache.entries().join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
-    return look_up(keys, settle(counts), "digest").select("doc_id", "n_bytes", "n_tokens")
+    return look_up(keys, settle(counts, missing), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def _texts_of(digests: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.execution import release
 from demandkit.llm.arrays import as_lists, list_sizes, offsets_of
 from demandkit.llm.block_max import BlockMaxIndex, SparseRows
 from demandkit.llm.shingles import ShingleSets
@@ -99,7 +100,8 @@ def fit_toxicity(
     Null labels and ids are ignored, and an id with both labels is toxic. Without examples, every score is below 0.5.
     """
     texts = ids_and_texts(docs)
-    examples = _without_copies(_sample(texts, labels, max_examples))
+    sample = _sample(texts, labels, max_examples)
+    examples = _without_copies(sample)
     vocabulary = select_terms(examples, max_terms)
     idf = inverse_frequencies(texts, vocabulary)
 
@@ -109,6 +111,7 @@ def fit_toxicity(
 
     added = "terms array<int>, weights array<double>, density double"
     table = with_computed(examples, "text", vectorise, added, keep_source=False).toArrow().sort_by("doc_id")
+    release(sample)
     terms, weights = table["terms"].combine_chunks(), table["weights"].combine_chunks()
     vectors = SparseRows(terms.flatten().to_numpy(), weights.flatten().to_numpy(), offsets_of(list_sizes(terms)))
     ids, classes = table["doc_id"].to_numpy(), table["label"].to_numpy()

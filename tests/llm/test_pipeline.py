@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from demandkit.execution import shared_folder
 from demandkit.llm import queries
 from tests.comparison import bag
 from tests.llm.samples import ODD_TEXTS, edited, prose
@@ -30,6 +32,14 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("query", QUERIES[:-1], ids=lambda query: query.__name__)
+def test_only_tables_that_the_result_reads_stay_in_the_shared_folder(spark, sample_dir, query):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("stash-*"))
+    read = "\n".join(query(spark, sample_dir).inputFiles())
+    assert [path.name for path in set(shared.glob("stash-*")) - before if path.name not in read] == []
+
+
 def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, table, tmp_path):
     rng = random.Random(6)
     passage = prose(rng, 63)
