@@ -55,10 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back by the next."""
-    docs = Warehouse(spark, sf_dir)["documents"]
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written as Parquet, read back by the next stage and then removed, so that the shared folder holds
+    two versions of the corpus at most.
+    """
+    docs, spent = Warehouse(spark, sf_dir)["documents"], []
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle(stage(spark, docs, sf_dir), *spent)
+        spent = [docs]
     return docs
 
 
