@@ -24,6 +24,9 @@ _OUTER_PUNCTUATION = "«»“”„‘’‚‹›¿¡…–—。，、！？ 
 # A selected term occurs in this many positive examples at least, and multiplies their odds by this much.
 _MIN_SIGHTINGS = 2
 _MIN_ODDS_RATIO = 8
+# The share of chance finds allowed among the selected terms. Varied stems rarely match by accident, so more may pass.
+_FALSE_DISCOVERY_RATE = 0.2
+_VARIED_FALSE_DISCOVERY_RATE = 0.5
 
 
 class TermCounts(NamedTuple):
@@ -70,8 +73,8 @@ class TermCounts(NamedTuple):
 def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms of ``text`` that are much more common where ``label`` is 1, most significant first.
 
-    Significance is the Chernoff bound on a term's count. Terms pass down to the last rank at which there are more of
-    them than that bound lets chance produce. This is lenient, since a missed term costs more than a spare one.
+    Significance is the Chernoff bound on a term's count, and the Benjamini-Hochberg rule decides how many pass. Varied
+    stems are few and are tested on their own, so that a handful of examples can establish one.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -88,19 +91,23 @@ def select_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _telling_terms(totals: DataFrame, max_terms: int) -> list[str]:
-    is_tested = F.col("positive") >= _MIN_SIGHTINGS
-    seen, positive, tested = totals.agg(F.sum("seen"), F.sum("positive"), F.count_if(is_tested)).first()
-    if not tested:
+    hits, misses, is_varied = F.col("positive"), F.col("seen") - F.col("positive"), F.col("term").endswith("+")
+    families = [(~is_varied, _FALSE_DISCOVERY_RATE), (is_varied, _VARIED_FALSE_DISCOVERY_RATE)]
+    counts = [F.count_if(member & (hits >= _MIN_SIGHTINGS)) for member, _ in families]
+    seen, positive, *family_sizes = totals.agg(F.sum("seen"), F.sum("positive"), *counts).first()
+    if not any(family_sizes):
         return []
 
     rate = positive / (seen + 1)
-    hits, misses = F.col("positive"), F.col("seen") - F.col("positive")
     surprise = _divergence(hits, F.col("seen") * rate) + _divergence(misses, F.col("seen") * (1 - rate))
     telling = totals.where((hits >= _MIN_SIGHTINGS) & (hits * (1 - rate) >= _MIN_ODDS_RATIO * misses * rate))
-    best = telling.select("term", surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(max_terms)
-    chances = np.exp([-row.surprise for row in best])
-    passing = np.flatnonzero(chances * tested <= np.arange(1, len(best) + 1))
-    return [row.term for row in best[: passing.max(initial=-1) + 1]]
+    ranked, selected = telling.select((-surprise).alias("log_chance"), "term"), []
+    for (member, allowed), tested in zip(families, family_sizes):
+        best = ranked.where(member).orderBy("log_chance", "term").take(max_terms)
+        by_chance = np.exp([row.log_chance for row in best]) * tested
+        passing = np.flatnonzero(by_chance <= allowed * np.arange(1, len(best) + 1))
+        selected += best[: passing.max(initial=-1) + 1]
+    return [row.term for row in sorted(selected)[:max_terms]]
 
 
 def inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
