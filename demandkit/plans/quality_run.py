@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.execution import checkpoint, concurrently
+from demandkit.execution import concurrently
 from demandkit.model import DIMENSIONS, INTERVAL_COLUMNS, Dimension
 from demandkit.operators.checks import Check, CoverageCheck, RangeCheck, TimeCheck, key_checks
 from demandkit.operators.findings import SkippedCheck, evaluate_checks, label_hierarchy_levels
@@ -119,7 +119,8 @@ def run_quality_checks(
     """Check the Parquet or CSV tables in ``data_dir`` and export all findings, with every source column.
 
     Each run starts from nothing and replaces the previous export. Checks that cannot run are skipped and reported,
-    or raise with ``strict``. The ids of a dimension whose table is missing keep their plain name.
+    or raise with ``strict``. The ids of a dimension whose table is missing keep their plain name. The findings are
+    written once, and the result reads them from the export, so it is valid until the next run replaces that.
     """
     source, checks, dimensions = Warehouse(spark, data_dir), config.checks(), config.dimensions()
     hierarchies = {}
@@ -130,8 +131,7 @@ def run_quality_checks(
             hierarchies[dimension] = table
 
     results = evaluate_checks(spark, source, checks, strict)
-    findings = checkpoint(label_hierarchy_levels(results.findings(), hierarchies))
-    export_findings(findings, output_dir)
+    findings = export_findings(label_hierarchy_levels(results.findings(), hierarchies), output_dir)
 
     counts = {check.warning_type: 0 for check in checks} | dict(count_issues(findings, "warning_type").collect())
     for stage, count in counts.items():
