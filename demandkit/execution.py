@@ -8,8 +8,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.sources.files import Folder
 
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,6 +26,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 _stash_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# For each running operator that tidies up, outermost first: the stashes made since it was called.
+_stash_logs: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("stash_logs", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,6 +83,8 @@ def _stash(frame: DataFrame, *partition_by: str) -> DataFrame:
     frame.write.partitionBy(*partition_by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _stash_folders[stored] = path
+    for made in _stash_logs.get():
+        made.append(stored)
     return stored
 
 
@@ -89,6 +95,29 @@ def release(*frames: DataFrame) -> None:
             Folder(frame.sparkSession, path).remove()
 
 
+def tidies_up(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Let an operator release the stashes that it made and its result does not read, or all of them if it fails.
+
+    Stashes from before the call are left alone. The operator must hand out none of its own, except through its result.
+    """
+
+    @wraps(operator)
+    def tidily(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        made: list[DataFrame] = []
+        read: set[str] = set()
+        outer = _stash_logs.set((*_stash_logs.get(), made))
+        try:
+            result = operator(*arguments, **options)
+            if made:
+                read = {folder for file in result.inputFiles() for folder in file.split("/")[:-1]}
+            return result
+        finally:
+            _stash_logs.reset(outer)
+            release(*[stored for stored in made if _stash_folders.get(stored, "").rpartition("/")[2] not in read])
+
+    return tidily
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -115,5 +144,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

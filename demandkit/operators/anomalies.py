@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.execution import checkpoint, stash
+from demandkit.execution import checkpoint, stash, tidies_up
 from demandkit.functions import day_sets
 from demandkit.functions.columns import pick
 from demandkit.model import LEAF_IDS, PRODUCT_LOCATION, SALES_MEASURES, SALES_TIE_BREAKERS
@@ -84,6 +84,7 @@ def _situation_effects(rows: DataFrame) -> list[float]:
     return (design @ effects).tolist()
 
 
+@tidies_up
 def score_sales(sales: DataFrame, stock: DataFrame, promos: DataFrame) -> DataFrame:
     """Every current, fully keyed sales row without negative measures, with ``expected_qty`` and signed ``score``."""
     observed = stash(_in_situation(sales, stock, promos))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import stash
+from demandkit.execution import stash, tidies_up
 from demandkit.model import DIMENSIONS, END_OF_LIFE, Dimension
 from demandkit.operators.frames import conform, stack, stack_named
 from demandkit.operators.intervals import merge_intervals, valid_intervals
@@ -63,6 +63,7 @@ def audit_life_cycles(lives: Mapping[Dimension, DataFrame], hierarchies: Mapping
     ).where(" OR ".join(FLAGS))
 
 
+@tidies_up
 def _conflicting_periods(rows: DataFrame, placed: DataFrame) -> DataFrame:
     """The distinct periods that overlap one of the opposite type. Those are merged per scope first, so few are met."""
     kind = F.lower(F.trim("period_type"))

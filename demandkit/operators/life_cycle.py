@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import concurrently, stash
+from demandkit.execution import concurrently, stash, tidies_up
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
 from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, FORECAST_MEASURES, LOCATION, Dimension
 from demandkit.operators.frames import one_row_each
@@ -69,10 +69,13 @@ class LifeCycle:
         return [stage for stage in (self.product, self.location, self.customer) if stage is not None]
 
     def apply(self, pieces: DataFrame) -> DataFrame:
-        """Pass the pieces through the stages."""
-        for stage in self.stages:
-            pieces = pieces.transform(stage)
-        return pieces
+        """Pass the pieces through the stages, with two stored copies of them at most, and one at the end."""
+        return _through(self.stages, pieces)
+
+
+@tidies_up
+def _through(stages: Sequence[Stage], pieces: DataFrame) -> DataFrame:
+    return _through(stages[:-1], pieces).transform(stages[-1]) if stages else pieces
 
 
 def opening_days(dimension: Dimension, hierarchy: DataFrame) -> DataFrame:

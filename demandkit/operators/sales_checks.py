@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import stash
+from demandkit.execution import stash, tidies_up
 from demandkit.model import BLOCKED, END_OF_LIFE, LEAF_IDS, MARKET, PRODUCT, PRODUCT_LOCATION, Dimension
 from demandkit.operators.calendars import MISSING, Calendar, covered_days, list_days, recorded_days
 from demandkit.operators.frames import stack_named
@@ -71,6 +71,7 @@ def stop_periods(life: DataFrame) -> DataFrame:
     return stash(merge_intervals(valid_intervals(stops, rule, "period_start_dt", "period_end_dt"), rule))
 
 
+@tidies_up
 def sales_during_stops(sales: DataFrame, life: DataFrame, hierarchies: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Per product, location and ``period_type``: the sales rows that fall into a blocked or end-of-life period.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import stash
+from demandkit.execution import concurrently, stash, tidies_up
 from demandkit.operators import graph
 from demandkit.operators.frames import stack
 from demandkit.operators.joins import join_on
@@ -18,11 +21,13 @@ def successor_links(life: DataFrame) -> DataFrame:
     return stash(named.dropna(subset=["source", "target"]).groupBy("source", "target").agg(weight))
 
 
+@tidies_up
 def final_successors(life: DataFrame) -> DataFrame:
     """Each replaced product with every unreplaced product that it leads to, or with null if it only leads to loops."""
     return graph.reachable_ends(successor_links(life)).toDF("product_id", "final_product_id", "hops")
 
 
+@tidies_up
 def successor_cycles(life: DataFrame) -> DataFrame:
     """The products that succeed themselves, grouped with those they can reach and be reached from."""
     return graph.loop_groups(successor_links(life)).withColumnRenamed("node", "product_id")
@@ -35,11 +40,13 @@ def handover_shares(life: DataFrame) -> DataFrame:
     return stash(join_on(links, totals, ["source"]).selectExpr("source", "target", "weight / total AS share"))
 
 
+@tidies_up
 def transfer_demand(life: DataFrame, sales: DataFrame, quantity: str = "shipments_qty") -> DataFrame:
     """Each product that keeps its demand, with its ``own_qty`` of positive sales and the ``inherited_qty``."""
-    links = handover_shares(life)
     positive = F.sum(F.greatest(quantity, F.lit(0.0))).alias("own_qty")
-    own = stash(sales.where("product_id IS NOT NULL").groupBy(F.col("product_id").alias("node")).agg(positive))
+    sold = sales.where("product_id IS NOT NULL").groupBy(F.col("product_id").alias("node")).agg(positive)
+    # The search for loops is a series of small jobs, so the scan of the sales fills the cluster meanwhile.
+    links, own = concurrently(life.sparkSession, call, [partial(handover_shares, life), partial(stash, sold)])
 
     replaced = links.selectExpr("source AS node")
     parcels = own.join(replaced, "node", "left_semi").selectExpr("NULL AS origin", "node", "own_qty AS amount")

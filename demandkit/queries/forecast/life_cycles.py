@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.execution import spread
+from demandkit.execution import spread, tidies_up
 from demandkit.functions.periods import MONDAY_WEEKS, period_start
 from demandkit.model import DIMENSIONS, FORECAST_MEASURES, LIVING
 from demandkit.operators import succession
@@ -24,6 +24,7 @@ __all__ = [
 ]
 
 
+@tidies_up
 def _adjusted_pieces(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     """The stages and the split both share volume by days, so their order is free; before the split, rows are fewer."""
     source = Warehouse(spark, data_dir)
