@@ -1,8 +1,12 @@
 """Candidates for near-duplicates from an LSH forest (Bawa, Condie and Ganesan, 2005).
 
 A tree is the documents sorted by a string of MinHash labels, so that similar ones lie side by side. The first labels
-are hashed into the ``root``, which candidates must share; the others, one byte each, form the ``path``. Where documents
-are sparse, all that share a root are candidates. Where they crowd, the required prefix grows until few are left.
+are hashed into the ``root``; the others, one byte each, form the ``path``. Any two documents that share a root and have
+close sketches end up in one family.
+
+Where documents are sparse, one scan compares all that share a root. Where they crowd, the scan lengthens the required
+prefix until few are left, which connects a crowd of near copies cheaply. Entries that this leaves outside the largest
+family of their root then meet all the others under it, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -17,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.llm.arrays import as_lists, window_minima
-from demandkit.llm.components import LINK, smallest_linked
+from demandkit.execution import release
+from demandkit.llm.arrays import as_lists, runs, window_minima
+from demandkit.llm.components import LINK, connected_components, smallest_linked
 from demandkit.llm.shingles import ShingleSets
-from demandkit.llm.tasks import Batches, Columns, map_partitions
+from demandkit.llm.tables import look_up, settle
+from demandkit.llm.tasks import Batches, Columns, map_partitions, whole_groups
 from demandkit.llm.texts import Texts
 
 SIGNATURE = "struct<keys: array<struct<root: long, path: long>>, sketch: binary>"
@@ -30,6 +36,8 @@ _PATH_LABELS = 8
 _SKETCH_HASHES = 256
 # A candidate is dismissed only if its sketch falls this many standard deviations short of the threshold.
 _SCREEN_DEVIATIONS = 5
+# The entries of a crowded root meet in blocks of about this many.
+_BLOCK_ENTRIES = 4096
 
 
 @dataclass(frozen=True)
@@ -52,36 +60,61 @@ class Forest:
         sketches = Texts(np.hstack(planes).ravel(), rows * (_SKETCH_HASHES // 4)).to_arrow()
         return pa.StructArray.from_arrays([keys, sketches], ["keys", "sketch"])
 
-    def candidate_links(self, signed: DataFrame, similarity: float) -> DataFrame:
-        """Links between the ``doc_id``s of rows whose ``signature`` says that they may reach the similarity.
+    def families(self, signed: DataFrame, similarity: float, block_entries: int = _BLOCK_ENTRIES) -> DataFrame:
+        """A stored table of each ``node`` that has a candidate, with the ``component`` that all candidate pairs give.
 
-        The links connect the same documents as all candidate pairs would, but there is only about one per document
-        and tree. The trees are cut into ranges, so a crowded region spreads over as many tasks as it fills.
+        Candidates are the ``doc_id``s of rows whose ``signature`` says that they may reach the similarity. The trees
+        are cut into ranges, so a crowded region spreads over as many tasks as it fills.
         """
+        max_mismatches = _max_mismatches(similarity)
         entries = signed.select(F.inline("signature.keys"), "doc_id", "signature.sketch")
         # Ties fall differently in each tree, so that a crowd of equal keys has other neighbours each time.
         order = ["root", "path", F.xxhash64("root", "doc_id")]
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-        return map_partitions(ordered, partial(self._scan, _max_mismatches(similarity)), LINK)
+        scanned = settle(map_partitions(ordered, partial(self._scan, max_mismatches), f"{LINK}, root long"))
+        found = connected_components(scanned.where("root IS NULL"))
+
+        open_roots = settle(scanned.where("root IS NOT NULL").selectExpr("root", "true AS open").distinct(), scanned)
+        members = look_up(look_up(entries, open_roots, "root").where("open"), found.toDF("doc_id", "label"), "doc_id")
+        members = settle(members.selectExpr("root", "doc_id", "coalesce(label, doc_id) AS label", "sketch"), open_roots)
+        merged, divided = found, settle(_divided_roots(members, block_entries))
+        if not divided.isEmpty():
+            cells = _outsider_cells(look_up(members, divided, "root").where("parties > 0"))
+            cells = cells.repartition("cell").sortWithinPartitions("cell")
+            further = map_partitions(cells, partial(_outsider_links, max_mismatches), LINK)
+            merged = connected_components(found.toDF("a", "b").union(further))
+            release(found)
+        release(members, divided)
+        return merged
 
     def _scan(self, max_mismatches: float, batches: Batches) -> Iterator[Columns]:
+        """Links between close neighbours, and in rows of their own the roots under which pairs may be left to compare.
+
+        Those are the crowded roots, and the first and the last, which may go on in another task's range.
+        """
+        size = self.region_size
         before: list[pa.RecordBatch] = []
         for batch in batches:
             entries = pa.concat_batches([*before, batch])
-            before = [entries[-2 * self.region_size :]]
-            sketches = Texts.of(entries["sketch"]).data.view(np.uint64).reshape(len(entries), 2, -1)
-            a, b = self._neighbours(_common_prefixes(entries["root"].to_numpy(), entries["path"].to_numpy()))
-            differing = (sketches[a, 0] ^ sketches[b, 0]) | (sketches[a, 1] ^ sketches[b, 1])
-            close = np.bitwise_count(differing).sum(axis=1) <= max_mismatches
+            roots, sketches = entries["root"].to_numpy(), _sketches(entries)
+            if not before:
+                yield _open_roots(roots[:1])
+            yield _open_roots(np.unique(roots[size:][roots[size:] == roots[:-size]]))
+            before = [entries[-2 * size :]]
+            a, b = self._neighbours(_common_prefixes(roots, entries["path"].to_numpy()))
+            close = _mismatches(sketches[a], sketches[b]) <= max_mismatches
             label = smallest_linked(len(entries), a[close], b[close])
             linked = np.flatnonzero(label != np.arange(len(label)))
-            yield [entries["doc_id"].take(label[linked]), entries["doc_id"].take(linked)]
+            ids = entries["doc_id"]
+            yield [ids.take(label[linked]), ids.take(linked), pa.nulls(len(linked), pa.int64())]
+        if before:
+            yield _open_roots(before[0]["root"].to_numpy()[-1:])
 
     def _neighbours(self, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The candidate pairs among sorted entries, given how deep each agrees with the next.
+        """The pairs to compare first among sorted entries, given how deep each agrees with the next.
 
         An entry's depth is that of the deepest node above it with more than ``region_size`` entries, or else the
-        root's. Its candidates are its nearest neighbours below that node.
+        root's. It is paired with its nearest neighbours below that node.
         """
         size = self.region_size
         crowded = window_minima(np.pad(common, size), size)
@@ -93,6 +126,57 @@ class Forest:
         return np.concatenate(firsts), np.concatenate([first + gap for gap, first in enumerate(firsts, 1)])
 
 
+def _open_roots(roots: np.ndarray) -> Columns:
+    no_link = pa.nulls(len(roots), pa.int64())
+    return [no_link, no_link, roots]
+
+
+def _divided_roots(members: DataFrame, block_entries: int) -> DataFrame:
+    """For each root of several families: the ``largest``, the ``blocks`` of all entries, the rest's ``parties``."""
+    by_root = members.groupBy("root", "label").agg(F.count("*").alias("entries")).groupBy("root")
+    return by_root.agg(
+        F.max(F.struct("entries", "label"))["label"].alias("largest"),
+        F.ceil(F.sum("entries") / block_entries).alias("blocks"),
+        F.ceil((F.sum("entries") - F.max("entries")) / block_entries).alias("parties"),
+    ).where("parties > 0")
+
+
+def _outsider_cells(members: DataFrame) -> DataFrame:
+    """One cell for each party of outsiders and each block of their root."""
+    hosts = members.selectExpr(
+        "*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0L, parties - 1)) AS party", "false AS asks"
+    )
+    guests = members.where("label != largest").selectExpr(
+        "*", "explode(sequence(0L, blocks - 1)) AS block", "pmod(xxhash64(doc_id), parties) AS party", "true AS asks"
+    )
+    return hosts.unionByName(guests).selectExpr("xxhash64(root, block, party) AS cell", "label", "asks", "sketch")
+
+
+def _outsider_links(max_mismatches: float, batches: Batches) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "cell"):
+        labels, asks = batch["label"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+        merged, sketches = labels.copy(), _sketches(batch)
+        for start, size in zip(*runs(batch["cell"].to_numpy())):
+            groups, hosts = merged[start : start + size], np.flatnonzero(~asks[start : start + size])
+            # With the entries along the fastest axis, each word is compared in one long run.
+            offered = np.asfortranarray(sketches[start + hosts])
+            for row in np.flatnonzero(asks[start : start + size]):
+                close = groups[hosts[_mismatches(offered, sketches[start + row]) <= max_mismatches]]
+                if (close != groups[row]).any():
+                    joined = np.append(close, groups[row])
+                    groups[np.isin(groups, joined)] = joined.min()
+        yield [labels[labels != merged], merged[labels != merged]]
+
+
+def _sketches(entries: pa.RecordBatch) -> np.ndarray:
+    return Texts.of(entries["sketch"]).data.view(np.uint64).reshape(len(entries), 2, _SKETCH_HASHES // 64)
+
+
+def _mismatches(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    differing = (one[..., 0, :] ^ other[..., 0, :]) | (one[..., 1, :] ^ other[..., 1, :])
+    return np.bitwise_count(differing).sum(axis=-1)
+
+
 def _common_prefixes(roots: np.ndarray, paths: np.ndarray) -> np.ndarray:
     """For each entry and the next: 0 under different roots, else 1 and the number of path labels they start with."""
     difference = (paths[1:] ^ paths[:-1]).view(np.uint64)

@@ -9,7 +9,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.llm.components import connected_components
 from demandkit.llm.exact_links import BLOCK_SHINGLES, exact_components
 from demandkit.llm.lsh_forest import SIGNATURE, Forest
 from demandkit.llm.shingles import ShingleSets
@@ -56,8 +55,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     distinct_sets = signed.dropna(subset=["doc_id", "digest"]).groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
-    candidates = similarity.forest.candidate_links(distinct_sets, similarity.percent / 100)
-    families = connected_components(candidates)
+    families = similarity.forest.families(distinct_sets, similarity.percent / 100)
 
     members = texts.join(broadcast_if_small(families.toDF("doc_id", "family")), "doc_id").distinct()
     members = with_computed(members, "text", full_sets, "n_shingles long, shingles binary", keep_source=False)

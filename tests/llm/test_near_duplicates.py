@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from demandkit.llm import queries, tables
 from demandkit.llm.components import LINK, connected_components
 from demandkit.llm.exact_links import OverlapIndex
+from demandkit.llm.lsh_forest import SIGNATURE, Forest
 from demandkit.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from demandkit.llm.shingles import ShingleSets
 from tests.comparison import bag
@@ -42,6 +43,37 @@ def test_groups_match_brute_force(table, block_shingles):
     assert bag(found) == expected_groups(corpus(), 85)
 
 
+def tight_crowd(words):
+    """Forty made-up pages that differ in a closing serial number, and yet have the same key in every tree."""
+    texts = [" ".join(words), *[" ".join([*words, f"serial{number}"]) for number in range(200)]]
+    keys = Forest().sign(ShingleSets.of(pa.array(texts), 5)).field("keys")
+    return [text for text, key in zip(texts[1:], keys[1:]) if key == keys[0]][:40]
+
+
+@pytest.mark.parametrize(("percent", "changed"), [(80, 21), (85, 15)])
+def test_two_tight_crowds_just_above_the_threshold_are_one_group(table, percent, changed):
+    rows, expected = [], Counter()
+    for page in range(40):
+        words = [f"p{page}w{number}" for number in range(203)]
+        revised = [f"new{word}" for word in words[:changed]] + words[changed:]
+        crowds = list(enumerate(tight_crowd(words) + tight_crowd(revised), 100 * page))
+        rows += crowds
+        expected += expected_groups(crowds, percent)
+    assert len(rows) == 40 * 80 and sum(kept for *_, kept in expected) == 40
+    found = bag(group_near_duplicates(table(DOCUMENT, *rows), Similarity(percent)))
+    assert sum(kept for *_, kept in found) == 40
+    assert found == expected
+
+
+@pytest.mark.parametrize("pairs", [10, 150])
+def test_close_sketches_under_one_root_meet_across_ranges_and_blocks(spark, configure, pairs):
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(doc, ([(7, doc)], random.Random(doc % pairs).randbytes(64))) for doc in range(2 * pairs)]
+    signed = spark.createDataFrame(rows, f"doc_id long, signature {SIGNATURE}")
+    families = Forest().families(signed, 0.8, block_entries=50)
+    assert dict(families.collect()) == {doc: doc % pairs for doc, _ in rows}
+
+
 def test_the_query_on_the_sample_documents_without_any_broadcast(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", -1)
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
