@@ -182,8 +182,9 @@ def _stretches(cases: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _follow_links(origin: str, origin_unit: str) -> str:
     """SQL for where one member's volume comes to rest: an array of ``member``, its ``unit`` and the ``share``.
 
-    In every step, each parcel that can move divides among the ways that leave its member. Parcels that meet travel on
-    as one, so that forks which join again do not multiply them.
+    In every step, each parcel that can move divides among the ways that leave its member. Parcels that meet forget the
+    members that they can no longer come back to, and travel on as one if the same ones remain. Forks that join again
+    thus do not multiply them, and yet volume only ends at a member that it has passed itself.
     """
 
     def total(numbers: str) -> str:
@@ -195,19 +196,36 @@ def _follow_links(origin: str, origin_unit: str) -> str:
     def leads_on(member: str) -> str:
         return f"coalesce(array_contains(_leaving, {member}), false)"
 
-    leaving, passed = "_ways[array_position(_leaving, old.member) - 1]", "array_append(old.passed, old.member)"
+    def ways_from(member: str) -> str:
+        return f"_ways[array_position(_leaving, {member}) - 1]"
+
+    def let(name: str, value: str, body: str) -> str:
+        return f"transform(array({value}), {name} -> {body})[0]"
+
+    nowhere = "CAST(array() AS array<bigint>)"
+    leaving, passed = ways_from("old.member"), "array_append(old.passed, old.member)"
     share = f"old.share * way.weight / {total(f'{leaving}.weight')}"
     moves = f"{leads_on('way.heir')} AND NOT array_contains({passed}, way.heir)"
     divided = f"transform({leaving}, way -> {parcel('way.heir', 'way.heir_unit', share, passed, moves)})"
     moved = f"flatten(transform(parcels, old -> if(old.moves, {divided}, array(old))))"
 
-    together = "filter(new, two -> two.member = one.member AND two.moves = one.moves)"
-    meetings = f"array_distinct(transform(new, one -> {together}))"
-    history = "array_distinct(flatten(met.passed))"
-    joined = parcel("met[0].member", "met[0].unit", total("met.share"), history, "met[0].moves")
-    step = f"transform(array({moved}), new -> if(size(new) = 1, new, transform({meetings}, met -> {joined})))[0]"
+    # The search ahead stops at the members already passed, as the parcel would.
+    found = f"array_except(flatten(transform(search.edge, node -> {ways_from('node')}.heir)), search.seen)"
+    edge = "array_except(array_intersect(found, _leaving), one.passed)"
+    wider = let("found", found, f"struct(concat(search.seen, found) AS seen, {edge} AS edge)")
+    search = f"struct({nowhere} AS seen, array(one.member) AS edge)"
+    ahead = f"aggregate(_leaving, {search}, (search, _) -> if(size(search.edge) = 0, search, {wider})).seen"
+    history = f"if(one.moves, sort_array(array_intersect(one.passed, {ahead})), {nowhere})"
+    kind = f"struct(one.member AS member, one.unit AS unit, {history} AS passed, one.moves AS moves)"
+    by_kind = f"sort_array(transform(new, one -> struct({kind} AS kind, one.share AS share)))"
+
+    firsts = "filter(sequence(0, size(met) - 1), place -> NOT met[place].kind <=> get(met, place - 1).kind)"
+    alike = "slice(met, place + 1, coalesce(get(firsts, run + 1), size(met)) - place)"
+    first = "met[place].kind"
+    joined = parcel(f"{first}.member", f"{first}.unit", total(f"{alike}.share"), f"{first}.passed", f"{first}.moves")
+    merged = let("met", by_kind, let("firsts", firsts, f"transform(firsts, (place, run) -> {joined})"))
+    step = let("new", moved, f"if(size(array_distinct(new.member)) = size(new), new, {merged})")
 
-    nowhere = "CAST(array() AS array<bigint>)"
     start = parcel(f"bigint({origin})", f"bigint({origin_unit})", "1D", nowhere, leads_on(origin))
     # No parcel leaves a member twice, which bounds the number of steps.
     any_moves = "array_contains(parcels.moves, true)"

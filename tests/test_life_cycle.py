@@ -180,6 +180,12 @@ def test_forks_that_join_again_do_not_multiply_and_a_loop_ends_its_share(fate_of
     assert fate_of_a_week(*periods) == [(1, "discontinued", 10, 3.5), (1, "inherited", 1220, 3.5)]
 
 
+def test_volume_ends_only_at_a_member_that_it_has_passed_itself(fate_of_a_week):
+    links = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 2), (2, 5)]
+    periods = [(a, None, None, None, january(1), None, b, None, "End-of-life") for a, b in links]
+    assert fate_of_a_week(*periods) == [(1, "discontinued", 10, 3.5), (1, "inherited", 50, 3.5)]
+
+
 def test_a_week_is_cut_at_opening_and_closing(table):
     days = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
     week = [(1, location, 1, 1, *days, "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]
