@@ -13,27 +13,29 @@ product scope holds a series only if it is the group or one of its ancestors.
 
 The work is done on the life-cycle table, not on the forecast. Each forecast id gets the periods of all members that its
 volume could ever reach. Its rows fall into a few *cases*, by which of those periods' scopes hold them, and the links
-are followed once per case and stretch of days.
+are followed once per case and stretch of days. Each stopped member has its own row there, and volume moves by joins, so
+a large product group spreads over many tasks. Only members on one loop share a row, to find the ways out of that loop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.execution import release, shuffle_partitions, stash
-from demandkit.model import BLOCKED, CUSTOMER, END_OF_LIFE, LOCATION, PRODUCT, Dimension
-from demandkit.operators.graph import reachable_pairs
+from demandkit.execution import release, shuffle_partitions, stash, stash_flagged, tidies_up
+from demandkit.model import BLOCKED, CUSTOMER, END_OF_LIFE, FORECAST_IDS, LOCATION, PRODUCT, Dimension
+from demandkit.operators.graph import flow_to_ends, reachable_pairs
 from demandkit.operators.intervals import join_stretches, valid_intervals
-from demandkit.operators.joins import look_up
+from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import END, START
 
 CASE = "_case"
 
 _SCOPES = ("_scopes0", "_scopes1", "_scopes2")
+_STRETCH = ("_case_id", "first_dt")
 
 
 @dataclass(frozen=True)
@@ -61,64 +63,121 @@ class Handovers:
         stops = _stop_periods(life, rules)
         periods = look_up(stops, members.toDF("heir", "heir_unit"), ["heir"], "left")
 
-        reach = reachable_pairs(stops.selectExpr("holder AS source", "coalesce(heir, holder) AS target"))
+        links = stops.selectExpr("holder AS source", "coalesce(heir, holder) AS target")
+        reach = reachable_pairs(links)
         reached = (
             members.join(reach, F.col("holder") == F.col("source"))
             .groupBy(self.unit, F.col("target").alias("holder"))
             .agg((F.min("hops") == 0).alias("own"))
         )
-        bundles = look_up(reached, periods, ["holder"], keyed_like=reach.selectExpr("target AS holder"))
-        bundles = bundles.groupBy(self.unit).agg(
-            F.collect_set(F.struct("own", *periods.columns)).alias("_periods"),
-            F.sort_array(F.collect_set("scope")).alias("_tests"),
-        )
-        self._bundles = stash(bundles.join(members.groupBy(self.unit).agg(F.count("*").alias("_members")), self.unit))
+        periods = look_up(reached, periods, ["holder"], keyed_like=reach.selectExpr("target AS holder"))
+        periods = join_on(periods, _loop_members(links, reach), ["holder"], "left").distinct()
+        self._periods, self._any_loop = stash_flagged(periods.selectExpr("*", "loop IS NOT NULL AS on_loop"), "on_loop")
+        self._sizes = members.groupBy(self.unit).agg(F.count("*").alias("_members"))
         release(reach)
 
     def with_cases(self, pieces: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
-        """Add each forecast row's ``CASE``; null where no period could matter."""
-        scoped = pieces
-        for name, other in zip(_SCOPES, self._rules.dimension.others()):
-            scopes = _scopes(other, self._hierarchies[other], name)
-            scoped = look_up(scoped, scopes, [other.forecast_column], "left", keyed_like=keyed_like)
-        tested = look_up(scoped, self._bundles.select(self.unit, "_tests"), [self.unit], "left", keyed_like=keyed_like)
-        holds = " AND ".join(
-            f"(test.{name} IS NULL OR test.{name} = {other.forecast_column} OR array_contains({name}, test.{name}))"
-            for name, other in zip(_SCOPES, self._rules.dimension.others())
-        )
-        return tested.withColumn(CASE, F.expr(f"transform(_tests, test -> ({holds}) IS TRUE)")).drop("_tests", *_SCOPES)
+        """Add each forecast row's ``CASE``, the list of the scopes that hold it; null where no period could matter.
 
+        The depth of the hierarchies bounds that list, however many scopes the periods name.
+        """
+        series, keys = pieces.select(*FORECAST_IDS).distinct(), [self.unit]
+        for name, other in zip(_SCOPES, self._rules.dimension.others()):
+            scopes, keys = _scopes(other, self._hierarchies[other], name), [*keys, name]
+            series = look_up(series, scopes, [other.forecast_column], "left", keyed_like=keyed_like)
+            nodes = F.expr(f"explode(array_union(array(NULL, {other.forecast_column}), coalesce({name}, array())))")
+            series = join_on(series.withColumn(name, nodes), self._periods.select(*keys).distinct(), keys, "left_semi")
+        cases = series.groupBy(*FORECAST_IDS).agg(F.sort_array(F.collect_set(F.struct(*_SCOPES))).alias(CASE))
+        return look_up(pieces, stash(cases), FORECAST_IDS, "left", keyed_like=keyed_like)
+
+    @tidies_up
     def volume_plan(self, cased: DataFrame) -> DataFrame:
         """A stored table of what becomes of the volume of each forecast id and ``CASE`` that the rows have.
 
         Each row is a stretch from ``first_dt`` to ``last_dt`` with a ``status``, the ``heir`` if inherited, and the
         ``part`` of the volume concerned. A case's parts add up to 1 on every day that its rows span.
         """
+        cases = self._cut_cases(cased)
+        stops = self._stops(cases)
+        links, any_onward = stash_flagged(self._links(stops), "onward")
+        origins = stops.where("own")
+        ends = links.where("NOT onward")
+        if any_onward:
+            parcels = origins.selectExpr("NULL AS origin", "node", "1D AS amount")
+            arrived = flow_to_ends(parcels, links).selectExpr("node AS target", "amount AS share")
+            ends = ends.drop("share").join(arrived, "target")
+        else:
+            ends = ends.join(origins.selectExpr("node AS source"), "source")
+
         case = [self.unit, CASE]
-        span = F.min(START).alias("_from"), F.max(END).alias("_to")
-        cases = cased.where(F.array_contains(CASE, True)).groupBy(*case).agg(*span)
-        # Cases are tiny rows that make much work, which adaptive execution would give to a single task.
-        cases = cases.repartition(shuffle_partitions(cased.sparkSession), *case)
-        stretches = _stretches(look_up(cases, self._bundles, [self.unit], keyed_like=cased), [*case, "_members"])
-        stretch = [*case, "_members", "first_dt", "last_dt"]
-
-        # A null origin stands for all the members that are not stopped.
-        origins = stretches.selectExpr("*", "explode(array_append(_stopped, NULL)) AS _origin")
+        stretches = cases.select("*", F.posexplode("_cuts").alias("_place", "first_dt")).selectExpr(
+            *_STRETCH, *case, "_members", "coalesce(date_sub(get(_cuts, _place + 1), 1), _to) AS last_dt"
+        )
+        # All members are active, less those that are stopped.
+        shares = (
+            ends.select(*_STRETCH, "status", "heir", "share")
+            .union(stretches.selectExpr(*_STRETCH, "'active'", "NULL", "_members"))
+            .union(origins.selectExpr(*_STRETCH, "'active'", "NULL", "-1"))
+            .groupBy(*_STRETCH, "status", "heir")
+            .agg(F.sum("share").alias("share"))
+        )
+        parts = join_on(shares.where("share > 0"), stretches, _STRETCH).selectExpr("*", "share / _members AS part")
+        # The order of a sum moves its last digits, which must not keep equal stretches apart.
+        parts = parts.withColumn("_rounded", F.format_string("%.11e", "part"))
+        joined = join_stretches(parts, [*case, "status", "heir", "_rounded"], F.min("part").alias("part"))
+        return stash(joined.drop("_rounded"))
+
+    def _cut_cases(self, cased: DataFrame) -> DataFrame:
+        """A stored table of the cases, each with a ``_case_id`` and the days ``_cuts`` on which its stretches start."""
+        scope, span = [self.unit, *_SCOPES], (F.min(START).alias("_from"), F.max(END).alias("_to"))
+        cases = cased.where(F.col(CASE).isNotNull()).groupBy(self.unit, CASE).agg(*span)
+        changes = self._periods.selectExpr(*scope, "explode(array(first_dt, date_add(last_dt, 1))) AS day").distinct()
+        days = join_on(cases.select("*", F.inline(CASE)), changes, scope, "left", F.expr("day > _from AND day <= _to"))
+        cuts = days.groupBy(*cases.columns).agg(F.expr("concat(array(_from), sort_array(collect_set(day))) AS _cuts"))
+        return stash(join_on(cuts, self._sizes, [self.unit]).withColumn("_case_id", F.monotonically_increasing_id()))
+
+    def _stops(self, cases: DataFrame) -> DataFrame:
+        """A stored table with a ``node`` per case, stretch and stopped member. Its ``ways`` are heirs with weights."""
+        # Periods are tiny rows that make much work, which would otherwise go to a single task.
+        periods = self._periods.repartition(shuffle_partitions(cases.sparkSession), self.unit, "holder")
+        scoped = cases.select("_case_id", "_cuts", self.unit, F.inline(CASE))
+        covered = F.expr("explode(filter(_cuts, day -> day >= first_dt AND day <= last_dt))")
+        member = [*_STRETCH, self.unit, "holder", "own", "loop", "entered"]
+        ways = F.expr("collect_list(struct(heir, heir_unit, weight)) FILTER (WHERE heir IS NOT NULL)")
+        return stash(
+            look_up(periods, scoped, [self.unit, *_SCOPES], keyed_like=self._periods)
+            .withColumn("first_dt", covered)
+            .groupBy(*member, "heir", "heir_unit")
+            .agg(F.max("hands_over").alias("hands_over"), F.expr("coalesce(max(weight), 1D) AS weight"))
+            .groupBy(*member)
+            .agg(F.max("hands_over").alias("hands_over"), F.sort_array(ways).alias("ways"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+
+    def _links(self, stops: DataFrame) -> DataFrame:
+        """Loop-free links that lead ``onward`` to another node, or to an end of their own with a ``status``."""
+        exits = _direct_exits(stops.where("loop IS NULL OR size(ways) = 0"), self.unit)
+        if self._any_loop:
+            exits = exits.unionByName(_loop_exits(stops.where("loop IS NOT NULL AND size(ways) > 0"), self.unit))
+        heirs = stops.selectExpr(*_STRETCH, "holder AS member", "hands_over", "if(size(ways) > 0, node, NULL) AS next")
         status = f"""CASE
-            WHEN _origin IS NULL THEN 'active'
-            WHEN unit IS NULL OR exists(_held, stop -> stop.holder = member AND stop.hands_over)
-                THEN '{self._rules.ended_status}'
-            WHEN array_contains(_held.holder, member) THEN '{BLOCKED}'
+            WHEN unit IS NULL OR hands_over THEN '{self._rules.ended_status}'
+            WHEN NOT hands_over THEN '{BLOCKED}'
             ELSE 'inherited'
         END"""
-        parts = (
-            origins.selectExpr("*", f"inline({_follow_links('_origin', self.unit)})")
-            .withColumn("share", F.expr("nvl2(_origin, share, _members - size(_stopped))"))
-            .selectExpr(*stretch, f"{status} AS status", "unit", "share")
-            .groupBy(*stretch, "status", F.expr("if(status = 'inherited', unit, NULL) AS heir"))
-            .agg(F.expr("sum(share) / _members AS part"))
+        return (
+            join_on(exits, heirs, [*_STRETCH, "member"], "left")
+            .selectExpr("*", f"{status} AS status", "next IS NOT NULL AND NOT rests AS onward")
+            .selectExpr(
+                *_STRETCH,
+                "node AS source",
+                "if(onward, next, -1 - monotonically_increasing_id()) AS target",
+                "share",
+                "status",
+                "if(status = 'inherited', bigint(unit), NULL) AS heir",
+                "onward",
+            )
         )
-        return stash(join_stretches(parts.where("part > 0"), [*case, "status", "heir", "part"]))
 
 
 def _members(dimension: Dimension, hierarchy: DataFrame) -> DataFrame:
@@ -141,7 +200,7 @@ def _stop_periods(life: DataFrame, rules: LifeRules) -> DataFrame:
     hands_over = F.lit(True) if rules.hand_over is None else kind.isin(*rules.hand_over)
     terms = [
         F.col(dimension.leaf).alias("holder"),
-        F.struct(*[F.col(other.node).alias(name) for name, other in zip(_SCOPES, dimension.others())]).alias("scope"),
+        *[F.col(other.node).alias(name) for name, other in zip(_SCOPES, dimension.others())],
         hands_over.alias("hands_over"),
         F.when(hands_over, F.col(dimension.successor)).alias("heir"),
         F.when(F.col("relation_share") > 0, F.col("relation_share")).alias("weight"),
@@ -150,46 +209,56 @@ def _stop_periods(life: DataFrame, rules: LifeRules) -> DataFrame:
     return valid_intervals(stops, terms, "period_start_dt", "period_end_dt")
 
 
-def _stretches(cases: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The span of each case, in stretches with the periods ``_held`` and the own members ``_stopped``.
+def _loop_members(links: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each ``holder`` that shares a ``loop`` with others, and whether a link from outside has ``entered`` it there."""
+    mutual = reach.where("source <> target").select("source", "target").intersect(reach.select("target", "source"))
+    loops = mutual.groupBy("source").agg(F.expr("least(source, min(target)) AS loop"))
+    arriving = join_on(links, loops.toDF("target", "loop"), ["target"])
+    arriving = join_on(arriving, loops.toDF("source", "source_loop"), ["source"], "left")
+    by_member = arriving.groupBy(F.col("target").alias("holder"), "loop")
+    return by_member.agg(F.expr("any(NOT source_loop <=> loop) AS entered"))
+
+
+def _direct_exits(stops: DataFrame, unit: str) -> DataFrame:
+    """The ``share`` of each node that goes to a ``member``. It ``rests`` there if that is the node's own member."""
+    ways = stops.selectExpr("*", f"{_total('ways.weight')} AS _weights").selectExpr("*", "inline_outer(ways)")
+    return ways.selectExpr(
+        *_STRETCH,
+        "node",
+        "coalesce(heir, holder) AS member",
+        f"nvl2(heir, heir_unit, {unit}) AS unit",
+        "nvl2(heir, weight / _weights, 1D) AS share",
+        "coalesce(heir, holder) = holder AS rests",
+    )
 
-    ``_leaving`` lists the members that hand over, and ``_ways`` has, for each of them, its heirs with their weights.
-    """
-    in_force = f"{CASE}[array_position(_tests, stop.scope) - 1] AND stop.first_dt <= _to AND stop.last_dt >= _from"
-    cuts = "concat(array(_from), _periods.first_dt, transform(_periods.last_dt, day -> date_add(day, 1)))"
-    weight = "coalesce(array_max(filter(links, other -> other.heir = link.heir).weight), 1D)"
-    ways = f"array_distinct(transform(links, link -> struct(link.heir, link.heir_unit, {weight} AS weight)))"
-    links = "transform(_leaving, member -> filter(_held, stop -> stop.holder = member AND stop.heir IS NOT NULL))"
+
+def _loop_exits(stops: DataFrame, unit: str) -> DataFrame:
+    """Like :func:`_direct_exits`, from each node where volume can enter a loop to where it leaves or comes round."""
+    loop = [*_STRETCH, "loop"]
+    members = F.expr(f"collect_list(struct(node, holder, {unit}, ways, own OR entered AS starts)) AS _stops")
+    loops = stops.repartition(shuffle_partitions(stops.sparkSession), *loop).groupBy(*loop).agg(members)
+    starts = "inline(filter(_stops, stop -> stop.starts))"
     return (
-        cases.selectExpr(*keep, "_from", "_to", f"filter(_periods, stop -> {in_force}) AS _periods")
-        .withColumn("_cuts", F.expr(f"filter(sort_array(array_distinct({cuts})), day -> day >= _from AND day <= _to)"))
-        .select("*", F.posexplode("_cuts").alias("_place", "first_dt"))
-        .selectExpr(
-            *keep,
-            "first_dt",
-            "coalesce(date_sub(get(_cuts, _place + 1), 1), _to) AS last_dt",
-            "filter(_periods, stop -> first_dt >= stop.first_dt AND first_dt <= stop.last_dt) AS _held",
-        )
-        .selectExpr(
-            "*",
-            "array_distinct(filter(_held, stop -> stop.own).holder) AS _stopped",
-            "array_distinct(filter(_held, stop -> stop.heir IS NOT NULL).holder) AS _leaving",
-        )
-        .withColumn("_ways", F.expr(f"transform({links}, links -> {ways})"))
+        loops.selectExpr(*_STRETCH, "_stops.holder AS _leaving", "_stops.ways AS _ways", starts)
+        .selectExpr(*_STRETCH, "node", "_leaving", f"inline({_follow_links('holder', unit)})")
+        .selectExpr(*_STRETCH, "node", "member", "unit", "share", "array_contains(_leaving, member) AS rests")
     )
 
 
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (sum, number) -> sum + number)"
+
+
 def _follow_links(origin: str, origin_unit: str) -> str:
     """SQL for where one member's volume comes to rest: an array of ``member``, its ``unit`` and the ``share``.
 
+    ``_leaving`` lists the members that hand over, and ``_ways`` has, for each of them, its heirs with their weights.
+
     In every step, each parcel that can move divides among the ways that leave its member. Parcels that meet forget the
     members that they can no longer come back to, and travel on as one if the same ones remain. Forks that join again
     thus do not multiply them, and yet volume only ends at a member that it has passed itself.
     """
 
-    def total(numbers: str) -> str:
-        return f"aggregate({numbers}, 0D, (sum, number) -> sum + number)"
-
     def parcel(member: str, unit: str, share: str, passed: str, moves: str) -> str:
         return f"struct({member} AS member, {unit} AS unit, {share} AS share, {passed} AS passed, {moves} AS moves)"
 
@@ -204,7 +273,7 @@ def _follow_links(origin: str, origin_unit: str) -> str:
 
     nowhere = "CAST(array() AS array<bigint>)"
     leaving, passed = ways_from("old.member"), "array_append(old.passed, old.member)"
-    share = f"old.share * way.weight / {total(f'{leaving}.weight')}"
+    share = f"old.share * way.weight / {_total(f'{leaving}.weight')}"
     moves = f"{leads_on('way.heir')} AND NOT array_contains({passed}, way.heir)"
     divided = f"transform({leaving}, way -> {parcel('way.heir', 'way.heir_unit', share, passed, moves)})"
     moved = f"flatten(transform(parcels, old -> if(old.moves, {divided}, array(old))))"
@@ -222,7 +291,7 @@ def _follow_links(origin: str, origin_unit: str) -> str:
     firsts = "filter(sequence(0, size(met) - 1), place -> NOT met[place].kind <=> get(met, place - 1).kind)"
     alike = "slice(met, place + 1, coalesce(get(firsts, run + 1), size(met)) - place)"
     first = "met[place].kind"
-    joined = parcel(f"{first}.member", f"{first}.unit", total(f"{alike}.share"), f"{first}.passed", f"{first}.moves")
+    joined = parcel(f"{first}.member", f"{first}.unit", _total(f"{alike}.share"), f"{first}.passed", f"{first}.moves")
     merged = let("met", by_kind, let("firsts", firsts, f"transform(firsts, (place, run) -> {joined})"))
     step = let("new", moved, f"if(size(array_distinct(new.member)) = size(new), new, {merged})")
 

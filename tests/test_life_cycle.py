@@ -6,6 +6,7 @@ from functools import cache, partial
 
 import pytest
 
+from demandkit.execution import stash
 from demandkit.model import CUSTOMER, DIMENSIONS, FORECAST_IDS, LIVING, LOCATION, MARKET, PRODUCT
 from demandkit.operators.handovers import PRODUCT_RULES, Handovers
 from demandkit.operators.life_cycle import hand_over, withhold_closed_days
@@ -186,6 +187,35 @@ def test_volume_ends_only_at_a_member_that_it_has_passed_itself(fate_of_a_week):
     assert fate_of_a_week(*periods) == [(1, "discontinued", 10, 3.5), (1, "inherited", 50, 3.5)]
 
 
+def test_volume_passes_from_one_loop_into_the_next(fate_of_a_week):
+    links = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 3), (4, 5), (5, 5), (5, 6)]
+    periods = [(a, None, None, None, january(1), None, b, None, "End-of-life") for a, b in links]
+    assert fate_of_a_week(*periods) == [(1, "discontinued", 10, 6.125), (1, "inherited", 60, 0.875)]
+
+
+def test_no_stored_row_grows_with_a_product_group(table, monkeypatch):
+    widths = []
+
+    def measured(frame):
+        stored = stash(frame)
+        widths.extend(len(str(row)) for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr("demandkit.operators.handovers.stash", measured)
+    group = range(1, 201)
+    hierarchies = {each: table(f"{each.leaf} bigint, {each.node}1 bigint", (1, 100)) for each in MARKET}
+    products = [*[(n, 10) for n in group], (300, 20), (301, 30)]
+    hierarchies[PRODUCT] = table("product_id bigint, product_lvl_id6 bigint", *products)
+    periods = [(n, 1000 + n if n % 2 else 100, None, None, january(1), None, 300, None, "End-of-life") for n in group]
+    periods.append((300, None, None, None, january(5), None, 301, None, "End-of-life"))
+    handovers = Handovers(table(schemas.life_cycle_schema(PRODUCT), *periods), PRODUCT_RULES, hierarchies)
+    week = table(schemas.FORECAST, (10, 1, 1, 1, january(1), january(7), "s", 7.0, 0, "new", 7.0, 7.0))
+    adjusted = hand_over(week, handovers)
+    parts = adjusted.selectExpr("day(period_dt)", "life_cycle", "product_lvl_id6", "vf_forecast_value")
+    assert sorted(parts.collect()) == [(1, "active", 10, 3.5), (1, "inherited", 20, 2), (5, "inherited", 30, 1.5)]
+    assert max(widths) < 1000
+
+
 def test_a_week_is_cut_at_opening_and_closing(table):
     days = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
     week = [(1, location, 1, 1, *days, "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]
