@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from demandkit.sources.schemas import REQUIRED_TABLES
 from demandkit.sources.warehouse import Warehouse
 
 _PARSERS = {"_dt": parse_any_date, "_dttm": parse_stamp}
+_COUNTS = ("row_count", "null_count", "distinct_count", "_negatives", "_length")
 
 
 def load_csv_folder(exports: Warehouse, store: Warehouse) -> DataFrame:
@@ -32,7 +34,7 @@ def load_csv_folder(exports: Warehouse, store: Warehouse) -> DataFrame:
     and the audit's range findings are published as ``data_quality_output``.
     """
     spark, names = exports.spark, list(exports)
-    typed = concurrently(spark, lambda name: _typed(exports.csv_fields(name)), names)
+    typed = concurrently(spark, lambda name: _typed(exports, name), names)
     stored = store.publish({name: table for name, table in zip(names, typed) if table is not None})
 
     def is_supplied(required: str) -> bool:
@@ -46,34 +48,27 @@ def load_csv_folder(exports: Warehouse, store: Warehouse) -> DataFrame:
 def describe_columns(store: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its ``kind``, its rows, nulls and distinct values, and its negatives or its text's length.
 
-    All columns share one scan per table and one count by value, in which a frequent value shrinks before the shuffle.
+    Values are counted in their own type. The columns of a type share one count by value, in which a frequent value
+    shrinks before the shuffle, and each column is read once.
     """
-    columns = [(table, *column) for table, frame in tables.items() for column in column_types(frame).items()]
-    kinds = [_kind(data_type) for *_, data_type in columns]
-    # Each column enters once without any weight, so that the columns of an empty table are described too.
-    weightless = [(number, 0) for number in range(len(columns))]
-    cells = [small_table(store.spark, weightless, "_column int, _rows long, _value string")]
-    for name, frame in tables.items():
-        first = [table for table, *_ in columns].index(name)
-        # Adding zero makes -0.0 and 0.0 the same text.
-        values = [F.col(quoted(column)) for column in frame.columns]
-        values = [value + 0 if kind == "number" else value for value, kind in zip(values, kinds[first:])]
-        unpivoted = frame.select(F.posexplode(F.array(*[value.cast("string") for value in values])))
-        cells.append(unpivoted.selectExpr(f"pos + {first} AS _column", "1L AS _rows", "col AS _value"))
-
-    kind = pick("_column", kinds).cast("string")
+    columns: list[tuple[str, str, DataType]] = []
+    cells: dict[DataType, list[DataFrame]] = defaultdict(list)
+    for table, frame in tables.items():
+        types = column_types(frame)
+        for data_type in dict.fromkeys(types.values()):
+            names = [name for name in types if types[name] == data_type]
+            unpivoted = frame.select(F.posexplode(F.array(*map(quoted, names))))
+            cells[data_type].append(unpivoted.selectExpr(f"pos + {len(columns)} AS _column", "col AS _value"))
+            columns += [(table, name, data_type) for name in names]
+
+    # Each column enters once with zeros, so that the columns of an empty table are described too.
+    numbered = small_table(store.spark, zip(range(len(columns))), "_column int")
+    zeros = numbered.withColumns(dict.fromkeys(_COUNTS, F.lit(0)))
+    kind = pick("_column", [_kind(data_type) for *_, data_type in columns]).cast("string")
     return (
-        stack(cells)
-        .groupBy("_column", "_value")
-        .agg(F.sum("_rows").alias("_rows"))
+        stack([zeros, *[_counts_by_value(stack(frames), _kind(data_type)) for data_type, frames in cells.items()]])
         .groupBy("_column")
-        .agg(
-            F.expr("sum(_rows) AS row_count"),
-            F.expr("sum(if(_value IS NULL, _rows, 0)) AS null_count"),
-            F.expr("count(_value) AS distinct_count"),
-            F.expr("sum(if(startswith(_value, '-'), _rows, 0)) AS _negatives"),
-            F.expr("sum(coalesce(length(_value), 0) * _rows) AS _length"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
         .select(
             pick("_column", [table for table, *_ in columns]).cast("string").alias("input_table"),
             pick("_column", [name for _, name, _ in columns]).cast("string").alias("input_column"),
@@ -87,7 +82,24 @@ def describe_columns(store: Warehouse, tables: Mapping[str, DataFrame]) -> DataF
     )
 
 
-def _typed(fields: DataFrame | None) -> DataFrame | None:
+def _counts_by_value(cells: DataFrame, kind: str) -> DataFrame:
+    """What each distinct ``_value`` of a ``_column`` adds to its counts."""
+    further = {"number": ["if(_value < 0, count, 0) AS _negatives"], "text": ["length(_value) * count AS _length"]}
+    return (
+        cells.groupBy("_column", "_value")
+        .count()
+        .selectExpr(
+            "_column",
+            "count AS row_count",
+            "if(_value IS NULL, count, 0) AS null_count",
+            "if(_value IS NULL, 0, 1) AS distinct_count",
+            *further.get(kind, []),
+        )
+    )
+
+
+def _typed(exports: Warehouse, table: str) -> DataFrame | None:
+    fields = exports.csv_fields(table)
     if fields is None or not fields.columns:
         return None
     times = {
@@ -96,7 +108,8 @@ def _typed(fields: DataFrame | None) -> DataFrame | None:
         for ending, parse in _PARSERS.items()
         if name.endswith(ending)
     }
-    return with_inferred_types(fields, keep=list(times), blank="double").withColumns(times)
+    typed = with_inferred_types(fields, keep=list(times), blank="double", path=exports.csv_path(table))
+    return typed.withColumns(times)
 
 
 def _kind(data_type: DataType) -> str:

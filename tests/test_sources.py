@@ -21,6 +21,7 @@ from demandkit.plans.csv_load import load_csv_folder
 from demandkit.plans.loading import describe_tables, ensure_tables, load_typed_table
 from demandkit.plans.quality_run import QualityConfig
 from demandkit.queries.quality.runs import union_findings
+from demandkit.sources import csv_files
 from demandkit.sources.csv_files import MalformedCsvError
 from demandkit.sources.schemas import REQUIRED_TABLES
 from demandkit.sources.typed import apply_schema, typed_hierarchy
@@ -61,6 +62,38 @@ def test_one_line_of_a_long_file_decides_the_types_wherever_it_stands(spark, tmp
         assert [kind for _, kind in Warehouse(spark, tmp_path)[name].dtypes] == types.split()
 
 
+def test_a_regular_export_is_not_taken_apart_just_to_find_its_types(spark, tmp_path, monkeypatch):
+    content_of = csv_files._content_of
+    refusal = F.when(F.count("*") >= 5000, F.raise_error("every field was looked at"))
+    monkeypatch.setattr(csv_files, "_content_of", lambda name: refusal.otherwise(content_of(name)))
+    rows = "".join(f'{n},{n % 10 - 2.5 if n % 10 else "NA"},"a, b"\r\n' for n in range(5000))
+    (tmp_path / "parts.csv").write_text(f"ID,Rate,note\r\n{rows}", newline="")
+    assert set(bag(load_csv_folder(Warehouse(spark, tmp_path), Warehouse(spark, tmp_path / "_store")))) == {
+        ("parts", "id", "number", 5000, 0, 5000, 0, None),
+        ("parts", "rate", "number", 5000, 500, 9, 1000, None),
+        ("parts", "note", "text", 5000, 0, 1, None, 20000),
+    }
+
+
+@pytest.mark.parametrize(
+    ("usual", "last", "kind"),
+    [
+        ("NA", "1", "int"),
+        ("", "NA", "double"),
+        ("1", "2147483648", "bigint"),
+        ("2147483648", "9223372036854775808", "decimal(38,0)"),
+        ("1", '"1.5"', "double"),
+        ("1.5", "1d", "string"),
+        ("1", "b", "string"),
+        ("2024-02-29", "2023-02-29", "string"),
+    ],
+)
+def test_a_late_field_overrules_the_type_of_the_leading_rows(spark, tmp_path, usual, last, kind):
+    # The unfit values are made up for the test.
+    (tmp_path / "parts.csv").write_text("a,b\n" + f"a,{usual}\n" * 2000 + f"a,{last}\n")
+    assert Warehouse(spark, tmp_path)["parts"].dtypes == [("a", "string"), ("b", kind)]
+
+
 def test_missing_value_markers_hide_no_findings_and_stay_in_text(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("price,country\n-5.0,NA\nNA,DE\n-1,FR\n")
     config = QualityConfig(range_columns=[("prices", "price")], range_threshold=0)
