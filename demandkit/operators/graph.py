@@ -25,6 +25,9 @@ _JUMPS_PER_PASS = 4
 _FORKS_PER_PASS = 4
 _DOUBLINGS_PER_PASS = 3
 
+# Most parcels arrive within a few links, and cross them before any work is spent on shortening the links themselves.
+_OPENING_STEPS = 6
+
 # Most searches for loops end within a few plain passes. One that does not is held up by forks, and looks ahead.
 _PLAIN_PASSES = 4
 _LOOKAHEAD = 10
@@ -201,11 +204,18 @@ def flow_to_ends(parcels: DataFrame, links: DataFrame) -> DataFrame:
 
     Parcels and the result have ``origin`` (any ``bigint`` tag, or null), ``node`` and ``amount``. Links have a
     ``share``, which adds up to 1 per source. Parcels of one origin that meet in a node travel on as one.
+
+    Where only the parcels of one origin can come to each link, the links may name that ``origin``. They are then set
+    aside if all those parcels arrive in the first pass.
     """
-    state = parcels.selectExpr("true AS parcel", "bigint(origin) AS source", "node AS target", "amount").union(
-        links.selectExpr("false", "source", "target", "share")
-    )
-    arrived, any_under_way = [], True
+    parcels = parcels.selectExpr("true AS parcel", "bigint(origin) AS source", "node AS target", "amount")
+    targets = parcels.select("target").union(links.select("target"))
+    stored, any_under_way = stash_flagged(_divide(parcels, links, _OPENING_STEPS, targets), "under_way")
+    arrived, parcels = [stored.where("NOT under_way")], stored.where("under_way").drop("under_way")
+    if any_under_way and "origin" in links.columns:
+        links = look_up(links, parcels.selectExpr("source AS origin").distinct(), ["origin"], "left_semi")
+        links = stash(links.select("source", "target", "share"))
+    state = parcels.union(links.selectExpr("false", "source", "target", "share"))
     while any_under_way:
         stored, any_under_way = stash_flagged(_pass_on(state), "under_way")
         arrived.append(stored.where("parcel AND NOT under_way"))
@@ -214,16 +224,22 @@ def flow_to_ends(parcels: DataFrame, links: DataFrame) -> DataFrame:
     return by_end.agg(F.sum("amount").alias("amount"))
 
 
+def _divide(parcels: DataFrame, links: DataFrame, steps: int, keyed_like: DataFrame) -> DataFrame:
+    """Divide each parcel among the links from its node, ``steps`` times. Those that moved last are ``under_way``."""
+    branches = links.selectExpr("source AS target", "target AS next", "share")
+    amount = F.expr("sum(amount * coalesce(share, 1)) AS amount")
+    for _ in range(steps):
+        divided = look_up(parcels, branches, ["target"], "left", keyed_like=keyed_like)
+        merged = divided.groupBy("parcel", "source", F.coalesce("next", "target").alias("target"))
+        parcels = merged.agg(amount, F.expr("count(next) > 0 AS under_way"))
+    return parcels
+
+
 def _pass_on(state: DataFrame) -> DataFrame:
-    """Divide each parcel among the links that leave its node, several times over; then parcels and links jump on."""
+    """Divide the parcels among the links several times over; then parcels and links jump on."""
     links = state.where("NOT parcel")
-    branches = links.selectExpr("source AS target", "target AS next", "amount AS share")
-    moved = state
-    for _ in range(_FORKS_PER_PASS):
-        divided = look_up(moved, branches, ["target"], "left", F.col("parcel"), keyed_like=state)
-        merged = divided.groupBy("parcel", "source", F.coalesce("next", "target").alias("target"))
-        moved = merged.agg(F.expr("sum(amount * coalesce(share, 1)) AS amount"))
-    shortcuts = _shortcuts(links, [])
+    parcels = _divide(state.where("parcel"), links.withColumnRenamed("amount", "share"), _FORKS_PER_PASS, state)
+    moved, shortcuts = parcels.drop("under_way").unionByName(links), _shortcuts(links, [])
     for _ in range(_JUMPS_PER_PASS):
         moved = look_up(moved, shortcuts, ["target"], "left", keyed_like=state).selectExpr(
             "parcel", "source", "coalesce(next, target) AS target", "amount", "parcel AND next IS NOT NULL AS under_way"

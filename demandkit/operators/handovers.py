@@ -101,13 +101,14 @@ class Handovers:
         stops = self._stops(cases)
         links, any_onward = stash_flagged(self._links(stops), "onward")
         origins = stops.where("own")
-        ends = links.where("NOT onward")
+        outcome = [*_STRETCH, "status", "heir", "share"]
+        ends = links.where("own AND NOT onward").select(*outcome)
         if any_onward:
-            parcels = origins.selectExpr("NULL AS origin", "node", "1D AS amount")
+            # Volume never leaves its stretch. Stretches that happen to share this tag merely keep their links longer.
+            links = links.withColumn("origin", F.expr("shiftleft(_case_id, 16) ^ unix_date(first_dt)"))
+            parcels = links.where("own AND onward").selectExpr("origin", "target AS node", "share AS amount")
             arrived = flow_to_ends(parcels, links).selectExpr("node AS target", "amount AS share")
-            ends = ends.drop("share").join(arrived, "target")
-        else:
-            ends = ends.join(origins.selectExpr("node AS source"), "source")
+            ends = ends.union(links.where("NOT onward").drop("share").join(arrived, "target").select(*outcome))
 
         case = [self.unit, CASE]
         stretches = cases.select("*", F.posexplode("_cuts").alias("_place", "first_dt")).selectExpr(
@@ -115,8 +116,7 @@ class Handovers:
         )
         # All members are active, less those that are stopped.
         shares = (
-            ends.select(*_STRETCH, "status", "heir", "share")
-            .union(stretches.selectExpr(*_STRETCH, "'active'", "NULL", "_members"))
+            ends.union(stretches.selectExpr(*_STRETCH, "'active'", "NULL", "_members"))
             .union(origins.selectExpr(*_STRETCH, "'active'", "NULL", "-1"))
             .groupBy(*_STRETCH, "status", "heir")
             .agg(F.sum("share").alias("share"))
@@ -170,6 +170,7 @@ class Handovers:
             .selectExpr("*", f"{status} AS status", "next IS NOT NULL AND NOT rests AS onward")
             .selectExpr(
                 *_STRETCH,
+                "own",
                 "node AS source",
                 "if(onward, next, -1 - monotonically_increasing_id()) AS target",
                 "share",
@@ -225,6 +226,7 @@ def _direct_exits(stops: DataFrame, unit: str) -> DataFrame:
     return ways.selectExpr(
         *_STRETCH,
         "node",
+        "own",
         "coalesce(heir, holder) AS member",
         f"nvl2(heir, heir_unit, {unit}) AS unit",
         "nvl2(heir, weight / _weights, 1D) AS share",
@@ -235,13 +237,13 @@ def _direct_exits(stops: DataFrame, unit: str) -> DataFrame:
 def _loop_exits(stops: DataFrame, unit: str) -> DataFrame:
     """Like :func:`_direct_exits`, from each node where volume can enter a loop to where it leaves or comes round."""
     loop = [*_STRETCH, "loop"]
-    members = F.expr(f"collect_list(struct(node, holder, {unit}, ways, own OR entered AS starts)) AS _stops")
+    members = F.expr(f"collect_list(struct(node, own, holder, {unit}, ways, own OR entered AS starts)) AS _stops")
     loops = stops.repartition(shuffle_partitions(stops.sparkSession), *loop).groupBy(*loop).agg(members)
     starts = "inline(filter(_stops, stop -> stop.starts))"
     return (
         loops.selectExpr(*_STRETCH, "_stops.holder AS _leaving", "_stops.ways AS _ways", starts)
-        .selectExpr(*_STRETCH, "node", "_leaving", f"inline({_follow_links('holder', unit)})")
-        .selectExpr(*_STRETCH, "node", "member", "unit", "share", "array_contains(_leaving, member) AS rests")
+        .selectExpr(*_STRETCH, "node", "own", "_leaving", f"inline({_follow_links('holder', unit)})")
+        .selectExpr(*_STRETCH, "node", "own", "member", "unit", "share", "array_contains(_leaving, member) AS rests")
     )
 
 

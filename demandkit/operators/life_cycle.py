@@ -8,28 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.execution import concurrently, stash, tidies_up
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
-from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, FORECAST_MEASURES, LOCATION, Dimension
+from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, FORECAST_IDS, FORECAST_MEASURES, LOCATION, Dimension
 from demandkit.operators.frames import one_row_each
 from demandkit.operators.handovers import CASE, CUSTOMER_RULES, LOCATION_RULES, PRODUCT_RULES, Handovers, LifeRules
 from demandkit.operators.joins import look_up
-from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days
+from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days, has_valid_interval
 
 Stage = Callable[[DataFrame], DataFrame]
 
 STATUS = "life_cycle"
 DELIVERABLE_STATUSES = ("active", "inherited")
 
+# Marks a row that stands for a whole series. In place of volumes, it has a record of each cut that is made in it.
+_SERIES = "_whole_series"
+_CUT = ("_cut_share", "_cut_start", "_cut_end")
+
 
 @dataclass(frozen=True)
 class LifeCycle:
-    """The product, location and customer stages of a forecast job. A stage that is not given changes nothing."""
+    """The product, location and customer stages of a forecast job. A stage that is not given changes nothing.
+
+    The standard stages look only at a row's ids and days. If there are no others, they work on one row per series, and
+    the forecast is joined once, with what came of that row.
+    """
 
     product: Stage | None = None
     location: Stage | None = None
@@ -49,19 +56,12 @@ class LifeCycle:
             name = rules.dimension.life_table
             return Handovers(tables[name], rules, hierarchies) if rules == PRODUCT_RULES or name in tables else None
 
-        def stage(handovers: Handovers | None, opening: Sequence[Dimension], pieces: DataFrame) -> DataFrame:
-            pieces = hand_over(pieces, handovers, forecast) if handovers else pieces
-            for dimension in opening:
-                pieces = withhold_closed_days(pieces, dimension, hierarchies[dimension], forecast)
-            return pieces
+        def stage(handovers: Handovers | None, *opening: Dimension) -> Stage:
+            return _StandardStage(handovers, {dimension: hierarchies[dimension] for dimension in opening}, forecast)
 
         spark = hierarchies[LOCATION].sparkSession
         products, locations, customers = concurrently(spark, prepare, [PRODUCT_RULES, LOCATION_RULES, CUSTOMER_RULES])
-        return cls(
-            product=partial(stage, products, []),
-            location=partial(stage, locations, [LOCATION]),
-            customer=partial(stage, customers, [CUSTOMER, CHANNEL]),
-        )
+        return cls(stage(products), stage(locations, LOCATION), stage(customers, CUSTOMER, CHANNEL))
 
     @property
     def stages(self) -> list[Stage]:
@@ -69,8 +69,59 @@ class LifeCycle:
         return [stage for stage in (self.product, self.location, self.customer) if stage is not None]
 
     def apply(self, pieces: DataFrame) -> DataFrame:
-        """Pass the pieces through the stages, with two stored copies of them at most, and one at the end."""
-        return _through(self.stages, pieces)
+        """Pass the pieces through the stages, with two stored copies of their rows at most, and one at the end."""
+        is_standard = self.stages and all(isinstance(stage, _StandardStage) for stage in self.stages)
+        return (_by_series if is_standard and STATUS not in pieces.columns else _through)(self.stages, pieces)
+
+
+@dataclass(frozen=True)
+class _StandardStage:
+    """A dimension's handovers, if it has any, and then the opening times in some hierarchies."""
+
+    handovers: Handovers | None
+    opening: Mapping[Dimension, DataFrame]
+    keyed_like: DataFrame | None
+
+    def __call__(self, pieces: DataFrame) -> DataFrame:
+        pieces = hand_over(pieces, self.handovers, self.keyed_like) if self.handovers else pieces
+        for dimension, hierarchy in self.opening.items():
+            pieces = withhold_closed_days(pieces, dimension, hierarchy, self.keyed_like)
+        return pieces
+
+
+def _by_series(stages: Sequence[Stage], pieces: DataFrame) -> DataFrame:
+    """Pass each series' span of days through the stages, then cut and share its pieces in the same way."""
+    pieces = pieces.where(has_valid_interval())
+    spans = pieces.groupBy(*FORECAST_IDS).agg(F.min(START).alias(START), F.max(END).alias(END))
+    fates = _through(stages, spans.withColumn(_SERIES, F.lit(True))).drop(_SERIES, START, END)
+
+    heirs = {name: f"_new_{name}" for name in FORECAST_IDS if f"source_{name}" in fates.columns}
+    fates = fates.withColumnsRenamed(heirs).withColumnsRenamed({f"source_{name}": name for name in heirs})
+    cuts = [_cut_columns(number) for number in range(_cuts_made(fates))]
+    _, first, last = cuts[-1]
+    parts = look_up(pieces, fates, FORECAST_IDS, where=F.expr(f"{first} <= {END} AND {last} >= {START}"))
+    # Cut by cut, volumes are rounded just as if each piece had passed through the stages itself.
+    for share, first, last in cuts:
+        days = {PIECE_START: F.greatest(START, first), PIECE_END: F.least(END, last)}
+        parts = _allocate(parts.withColumns(days), F.col(share)).drop(share, first, last)
+    ids = {f"source_{name}": F.col(name) for name in heirs} | {name: F.col(heir) for name, heir in heirs.items()}
+    return parts.withColumns(ids).drop(*heirs.values())
+
+
+def _allocate(parts: DataFrame, share: Column) -> DataFrame:
+    """Give each piece a ``share`` of the volume of its days. The row of a whole series records that cut instead."""
+    if _SERIES not in parts.columns:
+        return allocate_by_days(parts.withColumns({measure: F.col(measure) * share for measure in FORECAST_MEASURES}))
+    record = zip(_cut_columns(_cuts_made(parts)), (share, F.col(PIECE_START), F.col(PIECE_END)))
+    return allocate_by_days(parts.withColumns(dict(record)), measures=())
+
+
+def _cuts_made(series: DataFrame) -> int:
+    return sum(name.startswith(_CUT) for name in series.columns) // len(_CUT)
+
+
+def _cut_columns(number: int) -> list[str]:
+    return [f"{name}{number}" for name in _CUT]
 
 
 @tidies_up
@@ -111,7 +162,7 @@ def withhold_closed_days(
     ]
     cut = limited.select(*pieces.columns, one_row_each(parts))
     labelled = cut.withColumn(STATUS, F.when(F.col("_open"), F.col(STATUS)).otherwise(f"{dimension.name}_closed"))
-    return allocate_by_days(labelled.where(f"{PIECE_START} <= {PIECE_END}").drop("_open"))
+    return _allocate(labelled.where(f"{PIECE_START} <= {PIECE_END}").drop("_open"), F.lit(1))
 
 
 def hand_over(pieces: DataFrame, handovers: Handovers, keyed_like: DataFrame | None = None) -> DataFrame:
@@ -129,7 +180,6 @@ def hand_over(pieces: DataFrame, handovers: Handovers, keyed_like: DataFrame | N
         STATUS: F.coalesce(F.nullif("_status", F.lit("active")), _status(pieces)),
         f"source_{unit}": F.col(unit),
         unit: F.coalesce("_heir", unit),
-        **{measure: F.expr(f"{measure} * coalesce(_part, 1)") for measure in FORECAST_MEASURES},
     }
     parts = look_up(cased, plan, [unit, CASE], "left", applies).withColumns(changes)
-    return allocate_by_days(parts.drop(CASE, *names.values()))
+    return _allocate(parts, F.expr("coalesce(_part, 1)")).drop(CASE, *names.values())

@@ -216,6 +216,49 @@ def test_no_stored_row_grows_with_a_product_group(table, monkeypatch):
     assert max(widths) < 1000
 
 
+@pytest.fixture
+def long_series_dir(table, tmp_path):
+    """Ten forecasts of 2 for each day of January. One of the group's two products hands over from the 11th."""
+    days = [(10, 1, 1, 1, january(day), january(day), "s", 2.0, 0, "new", 2.0, 2.0) for day in range(1, 32)]
+    period = 1, None, None, None, january(11), None, 3, None, "End-of-life"
+    tables = {
+        "forecast": table(schemas.FORECAST, *days * 10),
+        "product_life": table(schemas.life_cycle_schema(PRODUCT), period),
+        "product_dim": table("product_id bigint, product_lvl_id6 bigint", (1, 10), (2, 10), (3, 20)),
+    }
+    for each in MARKET:
+        member = 1, None, "20JAN2024:00:00:00" if each == LOCATION else None
+        tables[each.table] = table(f"{each.leaf} bigint, open_dttm string, close_dttm string", member)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def stored_between_stages(monkeypatch):
+    """The number of rows of each table that a stage stores."""
+    sizes = []
+
+    def measured(frame):
+        stored = stash(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("demandkit.operators.life_cycle.stash", measured)
+    return sizes
+
+
+def test_the_stages_store_one_row_for_a_whole_series(spark, long_series_dir, stored_between_stages):
+    pieces = life_cycle_stages(spark, long_series_dir)
+    counts = pieces.groupBy("life_cycle", "source_product_lvl_id6", "product_lvl_id6", "hybrid_forecast_value").count()
+    assert sorted(counts.collect()) == [
+        ("active", 10, 10, 1, 100),
+        ("active", 10, 10, 2, 100),
+        ("inherited", 10, 20, 1, 100),
+    ]
+    assert stored_between_stages == [1]
+
+
 def test_a_week_is_cut_at_opening_and_closing(table):
     days = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
     week = [(1, location, 1, 1, *days, "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]

@@ -70,3 +70,11 @@ def test_a_chain_of_forks_takes_few_passes_and_stores_settled_rows_once(table, p
     assert len(pass_sizes) <= 8 and sum(pass_sizes) <= 96 + 92 * len(pass_sizes)
     pass_sizes.clear()
     assert graph.loop_groups(table("source bigint, target bigint", *ladder)).isEmpty() and len(pass_sizes) <= 8
+
+
+def test_one_long_way_does_not_keep_the_links_of_other_origins_in_every_pass(spark, pass_sizes):
+    short = spark.range(1000, 3000).selectExpr("id AS origin", "id AS source", "-id AS target", "1D AS share")
+    links = short.union(spark.range(60).selectExpr("0L", "id", "id + 1", "1D"))
+    parcels = links.where("source IN (0, 1000)").selectExpr("origin", "source AS node", "2D AS amount")
+    assert sorted(graph.flow_to_ends(parcels, links).collect()) == [(0, 60, 2), (1000, -1000, 2)]
+    assert len(pass_sizes) <= 4 and max(pass_sizes) <= 61
