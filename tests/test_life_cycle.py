@@ -259,6 +259,16 @@ def test_the_stages_store_one_row_for_a_whole_series(spark, long_series_dir, sto
     assert stored_between_stages == [1]
 
 
+def test_the_bridge_finds_withheld_volume_from_one_row_per_series(spark, long_series_dir, stored_between_stages):
+    bridge = life_cycle_bridge(spark, long_series_dir).select("month_start", "life_cycle", "hybrid_forecast_value")
+    assert sorted(bridge.collect()) == [
+        (january(1), "active", 300),
+        (january(1), "inherited", 100),
+        (january(1), "location_closed", 220),
+    ]
+    assert stored_between_stages == [1]
+
+
 def test_a_week_is_cut_at_opening_and_closing(table):
     days = dt.date(2024, 1, 1), dt.date(2024, 1, 7)
     week = [(1, location, 1, 1, *days, "s", 7.0, 0, "new", 7.0, 7.0) for location in (1, 2, 3)]
