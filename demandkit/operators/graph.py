@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from demandkit.execution import release, stash, stash_flagged
 from demandkit.operators.frames import stack
+from demandkit.operators.intervals import merge_intervals
 from demandkit.operators.joins import look_up
 
 # More jumps mean more joins in a pass, but fewer passes to store.
@@ -245,3 +246,63 @@ def _pass_on(state: DataFrame) -> DataFrame:
             "parcel", "source", "coalesce(next, target) AS target", "amount", "parcel AND next IS NOT NULL AS under_way"
         )
     return moved
+
+
+def dated_flow_to_ends(parcels: DataFrame, links: DataFrame) -> DataFrame:
+    """Like :func:`flow_to_ends`, where each ``origin`` has links of its own, and they change over time.
+
+    Parcels and links last from ``first_dt`` to ``last_dt`` and have a ``target``, a ``share`` and a ``label``. Where a
+    source has links, their shares add up to 1 on every day, and ``forks`` is true on the days that have several.
+
+    A parcel is cut only where a link that it crosses starts or ends, and takes that link's label unless it is null. It
+    arrives at a node without links or by a link without a target. The result has the parcels as they arrived.
+    """
+    alike = ["origin", "target", "label", "first_dt", "last_dt"]
+    arrived, any_under_way = [], True
+    while any_under_way:
+        if arrived:
+            links = _shorten_dated(links, parcels)
+        moved = parcels
+        for _ in range(_FORKS_PER_PASS):
+            moved = _cross_dated(moved, links, parcels).groupBy(*alike).agg(F.sum("share").alias("share"))
+        stored, any_under_way = stash_flagged(moved.withColumn("under_way", F.isnotnull("target")), "under_way")
+        arrived.append(stored.where("NOT under_way"))
+        parcels = stored.where("under_way")
+    return stack(arrived).drop("target", "under_way")
+
+
+def _shorten_dated(links: DataFrame, parcels: DataFrame) -> DataFrame:
+    """A stored table of the links that the parcels may still need, after their jumps. A jump halts at a fork."""
+    days = parcels.groupBy("origin").agg(F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
+    moved = needed = stash(_on_shared_days(links, days, ["origin"], "inner", links))
+    halts = merge_intervals(needed.where("forks"), ["origin", "source"]).withColumn("target", F.col("source"))
+    shortcuts = stash(needed.where("NOT forks").unionByName(halts, allowMissingColumns=True))
+    for _ in range(_JUMPS_PER_PASS):
+        moved = _cross_dated(moved, shortcuts, needed)
+    shortened = stash(moved)
+    release(needed, shortcuts)
+    return shortened
+
+
+def _cross_dated(rows: DataFrame, links: DataFrame, keyed_like: DataFrame) -> DataFrame:
+    """Lead parcels or links on along the links that leave their targets."""
+    onward = links.selectExpr(
+        "origin", "source AS target", "first_dt", "last_dt", "target AS _next", "share AS _share", "label AS _label"
+    )
+    changes = {
+        "target": F.col("_next"),
+        "share": F.expr("share * coalesce(_share, 1)"),
+        "label": F.coalesce("_label", "label"),
+    }
+    crossed = _on_shared_days(rows, onward, ["origin", "target"], "left", keyed_like)
+    return crossed.withColumns(changes).drop("_next", "_share", "_label")
+
+
+def _on_shared_days(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keyed_like: DataFrame
+) -> DataFrame:
+    """Join intervals that overlap, and cut each pair down to the days that both cover."""
+    table = table.withColumnsRenamed({"first_dt": "_first", "last_dt": "_last"})
+    pairs = look_up(rows, table, keys, how, F.expr("_first <= last_dt AND _last >= first_dt"), keyed_like)
+    shared = {"first_dt": F.greatest("first_dt", "_first"), "last_dt": F.least("last_dt", "_last")}
+    return pairs.withColumns(shared).drop("_first", "_last")

@@ -13,29 +13,32 @@ product scope holds a series only if it is the group or one of its ancestors.
 
 The work is done on the life-cycle table, not on the forecast. Each forecast id gets the periods of all members that its
 volume could ever reach. Its rows fall into a few *cases*, by which of those periods' scopes hold them, and the links
-are followed once per case and stretch of days. Each stopped member has its own row there, and volume moves by joins, so
-a large product group spreads over many tasks. Only members on one loop share a row, to find the ways out of that loop.
+are followed once per case. A member has one row per stretch of days in which its own periods do not change, and volume
+moves by joins, so a large product group spreads over many tasks. Only members on one loop share their stretches and a
+row, to find the ways out of that loop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.execution import release, shuffle_partitions, stash, stash_flagged, tidies_up
 from demandkit.model import BLOCKED, CUSTOMER, END_OF_LIFE, FORECAST_IDS, LOCATION, PRODUCT, Dimension
-from demandkit.operators.graph import flow_to_ends, reachable_pairs
+from demandkit.operators.graph import dated_flow_to_ends, reachable_pairs
+from demandkit.operators.hierarchies import mark_known
 from demandkit.operators.intervals import join_stretches, valid_intervals
 from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.splitting import END, START
 
 CASE = "_case"
+EXPOSED = "_exposed"
 
 _SCOPES = ("_scopes0", "_scopes1", "_scopes2")
-_STRETCH = ("_case_id", "first_dt")
+_STRETCH = ("_case_id", "first_dt", "last_dt")
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,9 @@ class Handovers:
         members = _members(rules.dimension, hierarchies[rules.dimension])
         stops = _stop_periods(life, rules)
         periods = look_up(stops, members.toDF("heir", "heir_unit"), ["heir"], "left")
+        # Volume that is held up at an unknown member ends there, as if that member named no successor.
+        periods = mark_known(periods, "holder", members.select("holder"), "_known", stops)
+        periods = periods.withColumn("hands_over", F.expr("hands_over OR NOT _known")).drop("_known")
 
         links = stops.selectExpr("holder AS source", "coalesce(heir, holder) AS target")
         reach = reachable_pairs(links)
@@ -74,110 +80,103 @@ class Handovers:
         periods = join_on(periods, _loop_members(links, reach), ["holder"], "left").distinct()
         self._periods, self._any_loop = stash_flagged(periods.selectExpr("*", "loop IS NOT NULL AS on_loop"), "on_loop")
         self._sizes = members.groupBy(self.unit).agg(F.count("*").alias("_members"))
+        days = F.min("first_dt").alias("_first"), F.max("last_dt").alias("_last")
+        self._stopped_days = stash(self._periods.where("own").groupBy(self.unit).agg(*days))
         release(reach)
 
-    def with_cases(self, pieces: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
-        """Add each forecast row's ``CASE``, the list of the scopes that hold it; null where no period could matter.
+    def mark_exposed(self, pieces: DataFrame, where: Column, keyed_like: DataFrame | None = None) -> DataFrame:
+        """Add ``EXPOSED``: whether a row meets ``where`` and has a day from its id's first stop to its last."""
+        meets = where & F.expr(f"_first <= {END} AND _last >= {START}")
+        marked = look_up(pieces, self._stopped_days, [self.unit], "left", meets, keyed_like)
+        return marked.withColumn(EXPOSED, F.isnotnull("_first")).drop("_first", "_last")
 
-        The depth of the hierarchies bounds that list, however many scopes the periods name.
+    def series_cases(self, pieces: DataFrame) -> DataFrame:
+        """A stored table of the series for which a period could matter, with their span of days and their ``CASE``.
+
+        That is the list of the scopes that hold the series. The depth of the hierarchies bounds it, however many scopes
+        the periods name.
         """
-        series, keys = pieces.select(*FORECAST_IDS).distinct(), [self.unit]
+        series, keys = pieces.groupBy(*FORECAST_IDS).agg(F.min(START).alias(START), F.max(END).alias(END)), [self.unit]
         for name, other in zip(_SCOPES, self._rules.dimension.others()):
             scopes, keys = _scopes(other, self._hierarchies[other], name), [*keys, name]
-            series = look_up(series, scopes, [other.forecast_column], "left", keyed_like=keyed_like)
+            series = look_up(series, scopes, [other.forecast_column], "left", keyed_like=pieces)
             nodes = F.expr(f"explode(array_union(array(NULL, {other.forecast_column}), coalesce({name}, array())))")
             series = join_on(series.withColumn(name, nodes), self._periods.select(*keys).distinct(), keys, "left_semi")
-        cases = series.groupBy(*FORECAST_IDS).agg(F.sort_array(F.collect_set(F.struct(*_SCOPES))).alias(CASE))
-        return look_up(pieces, stash(cases), FORECAST_IDS, "left", keyed_like=keyed_like)
+        holding = F.sort_array(F.collect_set(F.struct(*_SCOPES)))
+        return stash(series.groupBy(*FORECAST_IDS, START, END).agg(holding.alias(CASE)))
 
     @tidies_up
-    def volume_plan(self, cased: DataFrame) -> DataFrame:
-        """A stored table of what becomes of the volume of each forecast id and ``CASE`` that the rows have.
+    def volume_plan(self, series: DataFrame) -> DataFrame:
+        """A stored table of what becomes of the volume of each forecast id and ``CASE`` that the series have.
 
         Each row is a stretch from ``first_dt`` to ``last_dt`` with a ``status``, the ``heir`` if inherited, and the
-        ``part`` of the volume concerned. A case's parts add up to 1 on every day that its rows span.
+        ``part`` of the volume concerned. A case's parts add up to 1 on every day that its series span.
         """
-        cases = self._cut_cases(cased)
+        spans = series.groupBy(self.unit, CASE).agg(F.min(START).alias("_from"), F.max(END).alias("_to"))
+        cases = stash(join_on(spans, self._sizes, [self.unit]).withColumn("_case_id", F.monotonically_increasing_id()))
         stops = self._stops(cases)
         links, any_onward = stash_flagged(self._links(stops), "onward")
-        origins = stops.where("own")
-        outcome = [*_STRETCH, "status", "heir", "share"]
-        ends = links.where("own AND NOT onward").select(*outcome)
+
+        outcome = ["origin AS _case_id", "first_dt", "last_dt", "label.status", "label.heir", "share"]
+        ends = links.where("own AND NOT onward AND label IS NOT NULL").selectExpr(*outcome)
         if any_onward:
-            # Volume never leaves its stretch. Stretches that happen to share this tag merely keep their links longer.
-            links = links.withColumn("origin", F.expr("shiftleft(_case_id, 16) ^ unix_date(first_dt)"))
-            parcels = links.where("own AND onward").selectExpr("origin", "target AS node", "share AS amount")
-            arrived = flow_to_ends(parcels, links).selectExpr("node AS target", "amount AS share")
-            ends = ends.union(links.where("NOT onward").drop("share").join(arrived, "target").select(*outcome))
-
-        case = [self.unit, CASE]
-        stretches = cases.select("*", F.posexplode("_cuts").alias("_place", "first_dt")).selectExpr(
-            *_STRETCH, *case, "_members", "coalesce(date_sub(get(_cuts, _place + 1), 1), _to) AS last_dt"
-        )
+            ends = ends.union(dated_flow_to_ends(links.where("own AND onward"), links).selectExpr(*outcome))
         # All members are active, less those that are stopped.
-        shares = (
-            ends.union(stretches.selectExpr(*_STRETCH, "'active'", "NULL", "_members"))
-            .union(origins.selectExpr(*_STRETCH, "'active'", "NULL", "-1"))
-            .groupBy(*_STRETCH, "status", "heir")
-            .agg(F.sum("share").alias("share"))
-        )
-        parts = join_on(shares.where("share > 0"), stretches, _STRETCH).selectExpr("*", "share / _members AS part")
-        # The order of a sum moves its last digits, which must not keep equal stretches apart.
-        parts = parts.withColumn("_rounded", F.format_string("%.11e", "part"))
-        joined = join_stretches(parts, [*case, "status", "heir", "_rounded"], F.min("part").alias("part"))
-        return stash(joined.drop("_rounded"))
-
-    def _cut_cases(self, cased: DataFrame) -> DataFrame:
-        """A stored table of the cases, each with a ``_case_id`` and the days ``_cuts`` on which its stretches start."""
-        scope, span = [self.unit, *_SCOPES], (F.min(START).alias("_from"), F.max(END).alias("_to"))
-        cases = cased.where(F.col(CASE).isNotNull()).groupBy(self.unit, CASE).agg(*span)
-        changes = self._periods.selectExpr(*scope, "explode(array(first_dt, date_add(last_dt, 1))) AS day").distinct()
-        days = join_on(cases.select("*", F.inline(CASE)), changes, scope, "left", F.expr("day > _from AND day <= _to"))
-        cuts = days.groupBy(*cases.columns).agg(F.expr("concat(array(_from), sort_array(collect_set(day))) AS _cuts"))
-        return stash(join_on(cuts, self._sizes, [self.unit]).withColumn("_case_id", F.monotonically_increasing_id()))
+        members = cases.selectExpr("_case_id", "_from", "_to", "'active'", "NULL", "_members")
+        stopped = stops.where("own AND hands_over IS NOT NULL").selectExpr(*_STRETCH, "'active'", "NULL", "-1")
+        totals = _add_up_shares(ends.union(members).union(stopped), ["_case_id", "status", "heir"])
+        plan = [self.unit, CASE, "status", "heir", "first_dt", "last_dt", "share / _members AS part"]
+        return stash(join_on(totals, cases, ["_case_id"]).selectExpr(*plan))
 
     def _stops(self, cases: DataFrame) -> DataFrame:
-        """A stored table with a ``node`` per case, stretch and stopped member. Its ``ways`` are heirs with weights."""
-        # Periods are tiny rows that make much work, which would otherwise go to a single task.
-        periods = self._periods.repartition(shuffle_partitions(cases.sparkSession), self.unit, "holder")
-        scoped = cases.select("_case_id", "_cuts", self.unit, F.inline(CASE))
-        covered = F.expr("explode(filter(_cuts, day -> day >= first_dt AND day <= last_dt))")
-        member = [*_STRETCH, self.unit, "holder", "own", "loop", "entered"]
+        """A stored table of the stretches that make up a case's span, for each member that is stopped in any of them.
+
+        ``hands_over`` is null while the member is not stopped. Its ``ways`` are heirs with weights.
+        """
+        scoped = cases.select("_case_id", "_from", "_to", self.unit, F.inline(CASE))
+        in_span = F.expr("first_dt <= _to AND last_dt >= _from")
+        periods = look_up(self._periods, scoped, [self.unit, *_SCOPES], where=in_span).withColumns(
+            {"first_dt": F.greatest("first_dt", "_from"), "_cut_with": F.coalesce("loop", "holder")}
+        )
+        together = ["_case_id", "_cut_with"]
+        member = [*together, "holder", "own", "loop", "entered", "_to", "day"]
         ways = F.expr("collect_list(struct(heir, heir_unit, weight)) FILTER (WHERE heir IS NOT NULL)")
-        return stash(
-            look_up(periods, scoped, [self.unit, *_SCOPES], keyed_like=self._periods)
-            .withColumn("first_dt", covered)
+        in_force = F.expr("day BETWEEN first_dt AND last_dt")
+        changes = (
+            _with_change_days(periods, together)
+            .withColumn("day", F.expr("explode(array_union(array(_from), _days))"))
+            .where("day <= _to")
+            .withColumns({name: F.when(in_force, F.col(name)) for name in ("hands_over", "heir")})
             .groupBy(*member, "heir", "heir_unit")
             .agg(F.max("hands_over").alias("hands_over"), F.expr("coalesce(max(weight), 1D) AS weight"))
             .groupBy(*member)
             .agg(F.max("hands_over").alias("hands_over"), F.sort_array(ways).alias("ways"))
-            .withColumn("node", F.monotonically_increasing_id())
         )
+        days = {"first_dt": F.col("day"), "last_dt": F.coalesce(_eve_of_next_day([*together, "holder"]), "_to")}
+        return stash(changes.withColumns(days).drop("_cut_with", "_to", "day"))
 
     def _links(self, stops: DataFrame) -> DataFrame:
-        """Loop-free links that lead ``onward`` to another node, or to an end of their own with a ``status``."""
-        exits = _direct_exits(stops.where("loop IS NULL OR size(ways) = 0"), self.unit)
+        """Loop-free links that end or lead ``onward``. Their ``label`` is the fate of volume that gets no further."""
+        exits = _direct_exits(stops.where("loop IS NULL OR size(ways) = 0"))
         if self._any_loop:
-            exits = exits.unionByName(_loop_exits(stops.where("loop IS NOT NULL AND size(ways) > 0"), self.unit))
-        heirs = stops.selectExpr(*_STRETCH, "holder AS member", "hands_over", "if(size(ways) > 0, node, NULL) AS next")
-        status = f"""CASE
-            WHEN unit IS NULL OR hands_over THEN '{self._rules.ended_status}'
-            WHEN NOT hands_over THEN '{BLOCKED}'
-            ELSE 'inherited'
+            exits = exits.unionByName(_loop_exits(stops.where("loop IS NOT NULL AND size(ways) > 0")))
+        label = f"""CASE
+            WHEN hands_over IS NULL THEN NULL
+            WHEN NOT hands_over THEN struct('{BLOCKED}' AS status, bigint(NULL) AS heir)
+            WHEN rests OR unit IS NULL THEN struct('{self._rules.ended_status}' AS status, bigint(NULL) AS heir)
+            ELSE struct('inherited' AS status, bigint(unit) AS heir)
         END"""
-        return (
-            join_on(exits, heirs, [*_STRETCH, "member"], "left")
-            .selectExpr("*", f"{status} AS status", "next IS NOT NULL AND NOT rests AS onward")
-            .selectExpr(
-                *_STRETCH,
-                "own",
-                "node AS source",
-                "if(onward, next, -1 - monotonically_increasing_id()) AS target",
-                "share",
-                "status",
-                "if(status = 'inherited', bigint(unit), NULL) AS heir",
-                "onward",
-            )
+        return exits.selectExpr(
+            "_case_id AS origin",
+            "first_dt",
+            "last_dt",
+            "own",
+            "bigint(holder) AS source",
+            "if(rests, NULL, bigint(member)) AS target",
+            "share",
+            f"{label} AS label",
+            "forks",
+            "NOT rests AS onward",
         )
 
 
@@ -220,30 +219,64 @@ def _loop_members(links: DataFrame, reach: DataFrame) -> DataFrame:
     return by_member.agg(F.expr("any(NOT source_loop <=> loop) AS entered"))
 
 
-def _direct_exits(stops: DataFrame, unit: str) -> DataFrame:
-    """The ``share`` of each node that goes to a ``member``. It ``rests`` there if that is the node's own member."""
-    ways = stops.selectExpr("*", f"{_total('ways.weight')} AS _weights").selectExpr("*", "inline_outer(ways)")
-    return ways.selectExpr(
+def _with_change_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_days``: those on which the key's intervals change, from a row's first day to the day after its last."""
+    of_key = Window.partitionBy(*keys)
+    days = F.array_union(F.collect_set("first_dt").over(of_key), F.collect_set(F.date_add("last_dt", 1)).over(of_key))
+    met = F.expr("filter(_days, day -> day >= first_dt AND day <= date_add(last_dt, 1))")
+    return intervals.withColumn("_days", days).withColumn("_days", met)
+
+
+def _eve_of_next_day(keys: Sequence[str]) -> Column:
+    return F.date_sub(F.lead("day").over(Window.partitionBy(*keys).orderBy("day")), 1)
+
+
+def _add_up_shares(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The longest stretches in which the shares of a key's intervals add up to the same positive ``share``.
+
+    Each stretch is summed afresh, since a running total would lose a small share in the rounding of a large one.
+    """
+    intervals = shares.groupBy(*keys, "first_dt", "last_dt").agg(F.sum("share").alias("share"))
+    totals = (
+        _with_change_days(intervals, keys)
+        .withColumn("day", F.explode("_days"))
+        .groupBy(*keys, "day")
+        .agg(F.expr("sum(share) FILTER (WHERE day <= last_dt) AS share"))
+        .withColumns({"first_dt": F.col("day"), "last_dt": _eve_of_next_day(keys)})
+        .where("share > 0")
+    )
+    # The order of a sum moves its last digits, which must not keep equal stretches apart.
+    totals = totals.withColumn("_rounded", F.format_string("%.11e", "share"))
+    return join_stretches(totals, [*keys, "_rounded"], F.min("share").alias("share")).drop("_rounded")
+
+
+def _direct_exits(stops: DataFrame) -> DataFrame:
+    """The ``share`` of each holder that goes to a ``member``. It ``rests`` there if that is the holder itself."""
+    ways = stops.selectExpr("*", f"{_total('ways.weight')} AS _weights", "size(ways) > 1 AS forks")
+    return ways.selectExpr("*", "inline_outer(ways)").selectExpr(
         *_STRETCH,
-        "node",
+        "holder",
         "own",
-        "coalesce(heir, holder) AS member",
-        f"nvl2(heir, heir_unit, {unit}) AS unit",
+        "hands_over",
+        "forks",
+        "heir AS member",
+        "heir_unit AS unit",
         "nvl2(heir, weight / _weights, 1D) AS share",
         "coalesce(heir, holder) = holder AS rests",
     )
 
 
-def _loop_exits(stops: DataFrame, unit: str) -> DataFrame:
-    """Like :func:`_direct_exits`, from each node where volume can enter a loop to where it leaves or comes round."""
+def _loop_exits(stops: DataFrame) -> DataFrame:
+    """Like :func:`_direct_exits`, from each holder where volume can enter a loop to where it leaves or comes round."""
     loop = [*_STRETCH, "loop"]
-    members = F.expr(f"collect_list(struct(node, own, holder, {unit}, ways, own OR entered AS starts)) AS _stops")
+    members = F.expr("collect_list(struct(own, holder, ways, own OR entered AS starts)) AS _stops")
     loops = stops.repartition(shuffle_partitions(stops.sparkSession), *loop).groupBy(*loop).agg(members)
     starts = "inline(filter(_stops, stop -> stop.starts))"
     return (
         loops.selectExpr(*_STRETCH, "_stops.holder AS _leaving", "_stops.ways AS _ways", starts)
-        .selectExpr(*_STRETCH, "node", "own", "_leaving", f"inline({_follow_links('holder', unit)})")
-        .selectExpr(*_STRETCH, "node", "own", "member", "unit", "share", "array_contains(_leaving, member) AS rests")
+        .selectExpr(*_STRETCH, "holder", "own", "_leaving", f"inline({_follow_links('holder')})")
+        .selectExpr(*_STRETCH, "holder", "own", "member", "unit", "share", "array_contains(_leaving, member) AS rests")
+        .selectExpr("*", "true AS hands_over", "true AS forks")
     )
 
 
@@ -251,7 +284,7 @@ def _total(numbers: str) -> str:
     return f"aggregate({numbers}, 0D, (sum, number) -> sum + number)"
 
 
-def _follow_links(origin: str, origin_unit: str) -> str:
+def _follow_links(origin: str) -> str:
     """SQL for where one member's volume comes to rest: an array of ``member``, its ``unit`` and the ``share``.
 
     ``_leaving`` lists the members that hand over, and ``_ways`` has, for each of them, its heirs with their weights.
@@ -297,7 +330,7 @@ def _follow_links(origin: str, origin_unit: str) -> str:
     merged = let("met", by_kind, let("firsts", firsts, f"transform(firsts, (place, run) -> {joined})"))
     step = let("new", moved, f"if(size(array_distinct(new.member)) = size(new), new, {merged})")
 
-    start = parcel(f"bigint({origin})", f"bigint({origin_unit})", "1D", nowhere, leads_on(origin))
+    start = parcel(f"bigint({origin})", "bigint(NULL)", "1D", nowhere, leads_on(origin))
     # No parcel leaves a member twice, which bounds the number of steps.
     any_moves = "array_contains(parcels.moves, true)"
     return f"aggregate(_leaving, array({start}), (parcels, _) -> if({any_moves}, {step}, parcels))"

@@ -16,7 +16,15 @@ from demandkit.execution import concurrently, stash, tidies_up
 from demandkit.functions.text_dates import parse_stamp, unless_open_ended
 from demandkit.model import CHANNEL, CUSTOMER, DIMENSIONS, FORECAST_IDS, FORECAST_MEASURES, LOCATION, Dimension
 from demandkit.operators.frames import one_row_each
-from demandkit.operators.handovers import CASE, CUSTOMER_RULES, LOCATION_RULES, PRODUCT_RULES, Handovers, LifeRules
+from demandkit.operators.handovers import (
+    CASE,
+    CUSTOMER_RULES,
+    EXPOSED,
+    LOCATION_RULES,
+    PRODUCT_RULES,
+    Handovers,
+    LifeRules,
+)
 from demandkit.operators.joins import look_up
 from demandkit.operators.splitting import END, PIECE_END, PIECE_START, START, allocate_by_days, has_valid_interval
 
@@ -26,6 +34,7 @@ STATUS = "life_cycle"
 DELIVERABLE_STATUSES = ("active", "inherited")
 
 # Marks a row that stands for a whole series. In place of volumes, it has a record of each cut that is made in it.
+# The start or end of a cut is null where it stays as it was, which is mostly so and takes next to no space.
 _SERIES = "_whole_series"
 _CUT = ("_cut_share", "_cut_start", "_cut_end")
 
@@ -98,8 +107,8 @@ def _by_series(stages: Sequence[Stage], pieces: DataFrame) -> DataFrame:
     heirs = {name: f"_new_{name}" for name in FORECAST_IDS if f"source_{name}" in fates.columns}
     fates = fates.withColumnsRenamed(heirs).withColumnsRenamed({f"source_{name}": name for name in heirs})
     cuts = [_cut_columns(number) for number in range(_cuts_made(fates))]
-    _, first, last = cuts[-1]
-    parts = look_up(pieces, fates, FORECAST_IDS, where=F.expr(f"{first} <= {END} AND {last} >= {START}"))
+    _, firsts, lasts = zip(*cuts)
+    parts = look_up(pieces, fates, FORECAST_IDS, where=F.greatest(START, *firsts) <= F.least(END, *lasts))
     # Cut by cut, volumes are rounded just as if each piece had passed through the stages itself.
     for share, first, last in cuts:
         days = {PIECE_START: F.greatest(START, first), PIECE_END: F.least(END, last)}
@@ -112,7 +121,7 @@ def _allocate(parts: DataFrame, share: Column) -> DataFrame:
     """Give each piece a ``share`` of the volume of its days. The row of a whole series records that cut instead."""
     if _SERIES not in parts.columns:
         return allocate_by_days(parts.withColumns({measure: F.col(measure) * share for measure in FORECAST_MEASURES}))
-    record = zip(_cut_columns(_cuts_made(parts)), (share, F.col(PIECE_START), F.col(PIECE_END)))
+    record = zip(_cut_columns(_cuts_made(parts)), (share, F.nullif(PIECE_START, START), F.nullif(PIECE_END, END)))
     return allocate_by_days(parts.withColumns(dict(record)), measures=())
 
 
@@ -169,11 +178,16 @@ def hand_over(pieces: DataFrame, handovers: Handovers, keyed_like: DataFrame | N
     """Withhold the volume of one dimension's stopped members, or hand it to their successors.
 
     ``operators.handovers`` has the rules. The id that a row was forecast for stays in a column prefixed ``source_``.
+    Rows that no period can touch pass by the joins that find a row's case and its plan.
     """
-    unit, cased = handovers.unit, stash(handovers.with_cases(pieces, keyed_like))
+    still_sold = _status(pieces).isin(*DELIVERABLE_STATUSES)
+    unit, marked = handovers.unit, stash(handovers.mark_exposed(pieces, still_sold, keyed_like))
+    exposed, untouched = marked.where(EXPOSED), marked.where(f"NOT {EXPOSED}")
+    series = handovers.series_cases(exposed)
     names = {"first_dt": "_first", "last_dt": "_last", "status": "_status", "heir": "_heir", "part": "_part"}
-    plan = handovers.volume_plan(cased).withColumnsRenamed(names)
-    applies = F.expr(f"_first <= {END} AND _last >= {START}") & _status(pieces).isin(*DELIVERABLE_STATUSES)
+    plan = handovers.volume_plan(series).withColumnsRenamed(names)
+    cased = look_up(exposed, series.drop(START, END), FORECAST_IDS, "left")
+    planned = look_up(cased, plan, [unit, CASE], "left", F.expr(f"_first <= {END} AND _last >= {START}"), series)
     changes = {
         PIECE_START: F.greatest(START, "_first"),
         PIECE_END: F.least(END, "_last"),
@@ -181,5 +195,5 @@ def hand_over(pieces: DataFrame, handovers: Handovers, keyed_like: DataFrame | N
         f"source_{unit}": F.col(unit),
         unit: F.coalesce("_heir", unit),
     }
-    parts = look_up(cased, plan, [unit, CASE], "left", applies).withColumns(changes)
-    return _allocate(parts, F.expr("coalesce(_part, 1)")).drop(CASE, *names.values())
+    parts = planned.unionByName(untouched, allowMissingColumns=True).withColumns(changes)
+    return _allocate(parts, F.expr("coalesce(_part, 1)")).drop(CASE, EXPOSED, *names.values())

@@ -216,6 +216,64 @@ def test_no_stored_row_grows_with_a_product_group(table, monkeypatch):
     assert max(widths) < 1000
 
 
+def test_a_long_chain_keeps_the_dates_of_its_links_and_forks(fate_of_a_week):
+    starts = {10: 2, 30: 3, 50: 4}
+    chain = [(n, None, None, None, january(starts.get(n, 1)), None, n + 1, None, "End-of-life") for n in range(1, 60)]
+    assert fate_of_a_week(
+        *chain,
+        (20, None, None, None, january(5), january(6), 999, None, "End-of-life"),
+        (999, None, None, None, january(6), None, None, None, "Blocked"),
+        (60, None, None, None, january(7), None, None, None, "Blocked"),
+    ) == [
+        (1, "inherited", 100, 1),
+        (2, "inherited", 300, 1),
+        (3, "inherited", 500, 1),
+        (4, "inherited", 600, 1),
+        (5, "discontinued", 10, 1),
+        (5, "inherited", 600, 1),
+        (7, "blocked", 10, 1),
+    ]
+
+
+@pytest.fixture
+def stored_for_a_group(table, monkeypatch):
+    """What some periods make of forecasts for products 1 to 64, by status, and the rows of the largest stored table."""
+    sizes = []
+
+    def measured(frame):
+        stored = stash(frame)
+        sizes.append(stored.count())
+        return stored
+
+    def run(periods, forecasts):
+        hierarchies = {each: table(f"{each.leaf} bigint, {each.node}1 bigint", (1, 100)) for each in MARKET}
+        products = [*[(n, 10) for n in range(1, 65)], (300, 20)]
+        hierarchies[PRODUCT] = table("product_id bigint, product_lvl_id6 bigint", *products)
+        handovers = Handovers(table(schemas.life_cycle_schema(PRODUCT), *periods), PRODUCT_RULES, hierarchies)
+        adjusted = hand_over(table(schemas.FORECAST, *forecasts), handovers)
+        return dict(adjusted.groupBy("life_cycle").sum("vf_forecast_value").collect()), max(sizes)
+
+    monkeypatch.setattr("demandkit.operators.handovers.stash", measured)
+    return run
+
+
+def test_a_member_is_not_stored_again_whenever_another_of_its_group_retires(stored_for_a_group):
+    days = [january(1) + dt.timedelta(offset) for offset in range(64)]
+    periods = [(n, None, None, None, day, None, 300, None, "End-of-life") for n, day in enumerate(days, start=1)]
+    volumes, most_rows = stored_for_a_group(periods, [(10, 1, 1, 1, days[0], days[-1], "s", 64.0, 0, "new", 0.0, 0.0)])
+    assert volumes == {"active": 31.5, "inherited": 32.5}
+    assert most_rows <= 2 * len(periods)
+
+
+def test_series_that_end_before_any_stop_get_no_case(stored_for_a_group):
+    early = [(10, location, 1, 1, january(1), january(7), "s", 1.0, 0, "new", 0.0, 0.0) for location in range(2, 102)]
+    late = 10, 1, 1, 1, january(8), january(8), "s", 64.0, 0, "new", 0.0, 0.0
+    block = 1, None, None, None, january(8), None, None, None, "Blocked"
+    volumes, most_rows = stored_for_a_group([block], [*early, late])
+    assert volumes == {"active": 163, "blocked": 1}
+    assert most_rows <= 2
+
+
 @pytest.fixture
 def long_series_dir(table, tmp_path):
     """Ten forecasts of 2 for each day of January. One of the group's two products hands over from the 11th."""
