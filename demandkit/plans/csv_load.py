@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType, TimestampNTZType
 
 from demandkit.execution import concurrently
 from demandkit.functions.columns import column_types, pick, quoted
@@ -48,18 +48,21 @@ def load_csv_folder(exports: Warehouse, store: Warehouse) -> DataFrame:
 def describe_columns(store: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its ``kind``, its rows, nulls and distinct values, and its negatives or its text's length.
 
-    Values are counted in their own type. The columns of a type share one count by value, in which a frequent value
-    shrinks before the shuffle, and each column is read once.
+    Whole numbers, dates and timestamps are counted as ``bigint``, and other values in their own type. The columns of
+    such a type share one scan and one count by value, in which a frequent value shrinks before the shuffle. Each column
+    is read once.
     """
     columns: list[tuple[str, str, DataType]] = []
     cells: dict[DataType, list[DataFrame]] = defaultdict(list)
     for table, frame in tables.items():
-        types = column_types(frame)
+        stored_types = column_types(frame)
+        counted = frame.selectExpr(*[_as_counted(name, data_type) for name, data_type in stored_types.items()])
+        types = column_types(counted)
         for data_type in dict.fromkeys(types.values()):
             names = [name for name in types if types[name] == data_type]
-            unpivoted = frame.select(F.posexplode(F.array(*map(quoted, names))))
+            unpivoted = counted.select(F.posexplode(F.array(*map(quoted, names))))
             cells[data_type].append(unpivoted.selectExpr(f"pos + {len(columns)} AS _column", "col AS _value"))
-            columns += [(table, name, data_type) for name in names]
+            columns += [(table, name, stored_types[name]) for name in names]
 
     # Each column enters once with zeros, so that the columns of an empty table are described too.
     numbered = small_table(store.spark, zip(range(len(columns))), "_column int")
@@ -82,6 +85,20 @@ def describe_columns(store: Warehouse, tables: Mapping[str, DataFrame]) -> DataF
     )
 
 
+def _as_counted(name: str, data_type: DataType) -> str:
+    """SQL for a column as ``bigint``, if that keeps all its values apart, and otherwise as it is."""
+    value = quoted(name)
+    match data_type:
+        case IntegralType():
+            return f"bigint({value}) AS {value}"
+        case DateType():
+            return f"bigint(unix_date({value})) AS {value}"
+        case TimestampNTZType():
+            # A cast would go through the session's zone, and merge an hour that it skips with the next.
+            return f"({value} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND AS {value}"
+    return value
+
+
 def _counts_by_value(cells: DataFrame, kind: str) -> DataFrame:
     """What each distinct ``_value`` of a ``_column`` adds to its counts."""
     further = {"number": ["if(_value < 0, count, 0) AS _negatives"], "text": ["length(_value) * count AS _length"]}

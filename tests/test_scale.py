@@ -15,6 +15,7 @@ from demandkit.operators.joins import join_on, look_up
 from demandkit.operators.ordering import ascending, number_rows
 from demandkit.operators.reports import examples_by_type
 from demandkit.operators.splitting import disaccumulate
+from demandkit.plans.csv_load import describe_columns
 from demandkit.plans.sales_store import loaded_in
 from demandkit.queries.catalogue import all_queries, equivalent_sql
 from demandkit.sources.warehouse import Warehouse
@@ -37,6 +38,13 @@ def test_the_split_shuffles_only_a_forecast_of_few_partitions(spark, configure,
     assert plan_of(disaccumulate(forecast, "D")).count("Exchange") == shuffles
 
 
+def test_ids_flags_dates_and_timestamps_are_counted_in_one_scan(spark, table, tmp_path):
+    store = Warehouse(spark, tmp_path)
+    schema = "product_id bigint, promo_flg int, period_dt date, modified_dttm timestamp_ntz"
+    stored = store.publish({"sales": table(schema, (1, 0, None, None))})
+    assert plan_of(describe_columns(store, stored)).count("FileScan") == 1
+
+
 def test_range_checks_reach_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["value_range_suite"](spark, sample_dir))
     assert "Exchange" not in plan and plan.count("FileScan") == 4 and "LessThan(stock_qty,0.0)" in plan

@@ -17,7 +17,7 @@ from demandkit.execution import release, shared_folder, stash
 from demandkit.functions.columns import MissingColumnsError
 from demandkit.model import CUSTOMER
 from demandkit.operators.checks import CheckError
-from demandkit.plans.csv_load import load_csv_folder
+from demandkit.plans.csv_load import describe_columns, load_csv_folder
 from demandkit.plans.loading import describe_tables, ensure_tables, load_typed_table
 from demandkit.plans.quality_run import QualityConfig
 from demandkit.queries.quality.runs import union_findings
@@ -142,6 +142,25 @@ def test_a_folder_of_exports_becomes_a_typed_and_checked_warehouse(spark, tmp_pa
     assert len(store) == 17 and bag(store["data_quality_output"], "input_table", "sales_qty") == {("sales", -2): 1}
 
 
+def test_column_counts_keep_nulls_repeats_and_close_values_apart(spark, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    # The session's zone skips the hour from two to three on that day.
+    sales = spark.sql(
+        """VALUES
+        (9007199254740993, -1, DATE '1969-12-31', TIMESTAMP_NTZ '2024-03-31 02:30:00'),
+        (9007199254740992, -1, DATE '1969-12-31', TIMESTAMP_NTZ '2024-03-31 03:30:00'),
+        (9007199254740992, 0, DATE '9999-12-31', TIMESTAMP_NTZ '2024-03-31 03:30:00.000001'),
+        (-1, NULL, NULL, TIMESTAMP_NTZ '0001-01-01 00:00:00'),
+        (NULL, NULL, NULL, NULL)"""
+    ).toDF("product.id", "promo_flg", "period_dt", "modified_dttm")
+    assert set(bag(describe_columns(Warehouse(spark, tmp_path), {"sales": sales}))) == {
+        ("sales", "product.id", "number", 5, 1, 3, 1, None),
+        ("sales", "promo_flg", "number", 5, 2, 2, 2, None),
+        ("sales", "period_dt", "date", 5, 2, 2, None, None),
+        ("sales", "modified_dttm", "timestamp", 5, 1, 4, None, None),
+    }
+
+
 def test_a_header_only_file_is_an_empty_table_with_fitting_types(spark, tmp_path):
     (tmp_path / "stock.csv").write_bytes(b"PRODUCT_ID,PERIOD_DT,STOCK_QTY,DELETE_FLG\r\n")
     stock = Warehouse(spark, tmp_path)["stock"]
