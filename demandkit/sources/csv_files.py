read_table: verify CSV quoting and types in one scan

Symptom: Opening a CSV table went through all its lines twice before the parse that returns its rows.
Evidence: On tables ten times sf0.1, one stage read 2,663,645 lines to verify the quoting, and another read them again to confirm the types.
Fix: One scan does both, since a line that fits the proposed types is also well quoted. The confirmed types reach the typing step as column metadata. All rows still decide, and irregular files are handled as before.
Effect: at 1 GB of input CPU 477 -> 498 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.36 -> 7.06 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2374 -> 2390 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 63.89 -> 43.53 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 492 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 7.01 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,8 @@ import re
 from collections.abc import Mapping, Sequence
 from enum import IntFlag, auto
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +35,8 @@ _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Types are proposed from this many rows. That only saves work; all rows decide.
 _PROPOSING_ROWS = 1000
+# The entry in a text column's metadata that holds its content, once all lines have confirmed it.
+_CONFIRMED = "csv_content"
 
 # A field that ends at the same place under all ``ESCAPES``.
 _PLAIN_FIELD = r'"[^"\\\r]*+"|[^",\r]*+'
@@ -82,18 +86,23 @@ def read_fields(spark: SparkSession, path: str, escapes: Sequence[str] = ESCAPES
     first: the table is read with the first of the ``escapes`` under which all of it is well-formed, and if there is
     none, :class:`MalformedCsvError` names it. A row with too few or too many fields fails the read. Only those files
     that have line breaks inside fields are read in one piece each.
+
+    The same pass matches every line against the types of the leading rows. If no line might change them, they are noted
+    in the columns' metadata for :func:`with_inferred_types`.
     """
     file = F.col("_metadata.file_path")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains('"'))
+    lines = spark.read.text(path, lineSep="\n")
     for escape in escapes:
-        irregular = [name for (name,) in lines.where(~_is_whole_row(escape)).select(file).distinct().collect()]
+        unverified = spark.read.options(**_DIALECT | {"escape": escape}, enforceSchema=False).csv(path)
+        irregular, contents = _screen_lines(lines, _in_lower_case(unverified), escape)
         if not irregular:
-            return _read(spark, path, F.lit(True), escape=escape)
-        located = lines.where(file.isin(irregular)).select("value", file.alias("file"), place.alias("place"))
+            return _with_contents(_read(spark, path, F.lit(True), unverified.schema, escape=escape), contents)
+        with_quotes = lines.where(file.isin(irregular) & F.col("value").contains('"'))
+        located = with_quotes.select("value", file.alias("file"), place.alias("place"))
         verdicts = _verify_quoting(located, escape).collect()
         if all(verdict.sound for verdict in verdicts):
-            table = _read(spark, path, ~file.isin(irregular), escape=escape)
+            table = _read(spark, path, ~file.isin(irregular), unverified.schema, escape=escape)
             for crlf in {verdict.crlf for verdict in verdicts}:
                 chosen = file.isin([verdict.file for verdict in verdicts if verdict.crlf == crlf])
                 line_end = {} if crlf else {"lineSep": "\n"}
@@ -111,19 +120,22 @@ def with_inferred_types(
     a choice, the name decides: ids are ``bigint`` however small and measures are ``double`` even if whole, so a table
     keeps its types when it is empty. A column of which neither content nor name says anything gets the type ``blank``.
 
-    Given the ``path`` from which :func:`read_fields` read the table, every line is first matched against the types of
-    the leading rows. Only if some line might change them is the table taken apart, to look at each field.
+    A ``path`` says that ``fields`` is the whole table as :func:`read_fields` read it from there. Only the columns whose
+    type its lines did not confirm are then taken apart, to look at each field.
     """
     names = [name for name in fields.columns if name not in keep]
-    contents = _contents(fields.limit(_PROPOSING_ROWS), names) if path else {}
-    if not (contents and _all_lines_fit(fields, path, contents)):
-        contents = _contents(fields, names)
+    noted = {field.name: field.metadata[_CONFIRMED] for field in fields.schema if _CONFIRMED in field.metadata}
+    contents = {name: _Content(noted[name]) for name in names if path and name in noted}
+    contents |= _contents(fields, [name for name in names if name not in contents])
     types = {name: _type_for(name, content) or blank for name, content in contents.items()}
 
     def typed(name: str) -> Column:
         value, kind = F.col(quoted(name)), types.get(name, "string")
+        if kind == "string":
+            # The cast keeps the note out of the result's schema.
+            return value.cast(kind).alias(name) if name in noted else value
         # Beyond ten values, Spark looks a field up in a set instead of comparing it with each.
-        return value if kind == "string" else F.when(~value.isin("", *MISSING_MARKERS), value).cast(kind).alias(name)
+        return F.when(~value.isin("", *MISSING_MARKERS), value).cast(kind).alias(name)
 
     return fields.select(*map(typed, fields.columns))
 
@@ -133,15 +145,43 @@ def _contents(fields: DataFrame, names: Sequence[str]) -> dict[str, _Content]:
     return {name: _Content(content or 0) for name, content in zip(names, found)}
 
 
-def _all_lines_fit(fields: DataFrame, path: str, contents: Mapping[str, _Content]) -> bool:
-    """Whether each file has the header once, and otherwise only whole rows that leave the types as they are."""
-    header = "(?i:" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, fields.columns)) + r")\r?\z"
-    shapes = [_fitting_field(name, contents[name]) if name in contents else _PLAIN_FIELD for name in fields.columns]
+def _with_contents(fields: DataFrame, contents: Mapping[str, _Content]) -> DataFrame:
+    if not contents:
+        return fields
+    notes = {name: {_CONFIRMED: int(content)} for name, content in contents.items()}
+    return fields.select(*[F.col(quoted(name)).alias(name, metadata=notes.get(name)) for name in fields.columns])
+
+
+def _proposed_contents(unverified: DataFrame) -> dict[str, _Content]:
+    """What the leading rows hold, except in columns of dates, which need a calendar to confirm them."""
+    try:
+        contents = _contents(unverified.limit(_PROPOSING_ROWS), unverified.columns)
+    except (PySparkException, Py4JJavaError):
+        # Bad quoting may be the cause, and is reported first. Any other fault comes up again when the fields are read.
+        return {}
+
+    def is_dated(name: str) -> bool:
+        kind = _type_for(name, contents[name])
+        return kind != "string" if name.endswith(("_dt", "_dttm")) else kind == "date"
+
+    return {name: content for name, content in contents.items() if not is_dated(name)}
+
+
+def _screen_lines(lines: DataFrame, unverified: DataFrame, escape: str) -> tuple[list[str], dict[str, _Content]]:
+    """From one scan: the files with a line that is no whole row, and the contents that all lines confirm.
+
+    They are confirmed if each file has the header once, and otherwise only whole rows that leave the types as they are.
+    """
+    names, contents, line = unverified.columns, _proposed_contents(unverified), F.col("value")
+    header = "(?i:" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, names)) + r")\r?\z"
+    shapes = [_fitting_field(name, contents[name]) if name in contents else _PLAIN_FIELD for name in names]
     row = ",".join(f"(?:{shape})" for shape in shapes)
-    lines, files = fields.sparkSession.read.text(path, lineSep="\n"), len(fields.inputFiles())
-    others = lines.where(~F.col("value").rlike(rf"\A(?!{header}){row}\r?\z"))
-    headed = F.when(F.col("value").rlike(rf"\A{header}"), F.col("_metadata.file_path"))
-    return tuple(others.agg(F.count("*"), F.count_distinct(headed)).first()) == (files, files)
+    others = lines.where(~line.rlike(rf"\A(?!{header}){row}\r?\z"))
+    file = F.col("_metadata.file_path")
+    headed = F.count_distinct(F.when(line.rlike(rf"\A{header}"), file))
+    broken = F.collect_set(F.when(line.contains('"') & ~_is_whole_row(escape), file))
+    other_lines, headed_files, irregular = others.agg(F.count("*"), headed, broken).first()
+    return irregular, contents if other_lines == headed_files == len(unverified.inputFiles()) else {}
 
 
 def _fitting_field(name: str, content: _Content) -> str:
@@ -149,7 +189,7 @@ def _fitting_field(name: str, content: _Content) -> str:
     kind = _type_for(name, content)
     if kind == "string":
         return _PLAIN_FIELD
-    # Dates need a calendar, and a column that is blank so far could take any type.
+    # A column that is blank so far could take any type.
     if kind not in _PLAIN_NUMBERS:
         return ""
     # A column of markers alone is ``double`` only until it gets a number.
@@ -157,8 +197,14 @@ def _fitting_field(name: str, content: _Content) -> str:
     return "|".join([*numbers, *MISSING_MARKERS, ""])
 
 
-def _read(spark: SparkSession, path: str, files: Column, **options: bool | str) -> DataFrame:
-    frame = spark.read.options(**_DIALECT | options, enforceSchema=False, mode="FAILFAST").csv(path).where(files)
+def _read(
+    spark: SparkSession, path: str, files: Column, header: StructType | None = None, **options: bool | str
+) -> DataFrame:
+    reader = spark.read.options(**_DIALECT | options, enforceSchema=False, mode="FAILFAST")
+    return _in_lower_case(reader.csv(path, schema=header).where(files))
+
+
+def _in_lower_case(frame: DataFrame) -> DataFrame:
     return frame.toDF(*[name.strip().lower() for name in frame.columns])
 
 

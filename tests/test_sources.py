@@ -12,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandkit.execution import release, shared_folder, stash
 from demandkit.functions.columns import MissingColumnsError
@@ -75,6 +76,36 @@ def test_a_regular_export_is_not_taken_apart_just_to_find_its_types(spark, tmp_p
     }
 
 
+@pytest.mark.parametrize(("day", "kind", "passes"), [("7-Mar-24", "string", 1), ("2024-03-07", "date", 2)])
+def test_one_pass_verifies_the_quoting_and_all_types_but_dates(spark, tmp_path, day, kind, passes):
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    size = (tmp_path / "sales.csv").write_text("id,note,period_dt\n" + f'1,"a, b",{day}\n' * 100_000)
+    exports = Warehouse(spark, tmp_path)
+    before = bytes_read()
+    assert exports.as_stored("sales").dtypes == [("id", "bigint"), ("note", "string"), ("period_dt", kind)]
+    assert round((bytes_read() - before) / size) == passes
+
+
+@pytest.mark.parametrize("last_line", ["", "\n"])
+def test_empty_and_repeated_csv_rows_stay_and_blank_lines_do_not(spark, tmp_path, last_line):
+    (tmp_path / "sales.csv").write_text(f"id,note,period_dt\n1,a,\n1,a,\n,,\n{last_line}")
+    sales = Warehouse(spark, tmp_path).as_stored("sales")
+    assert sales.schema == StructType.fromDDL("id bigint, note string, period_dt string")
+    assert bag(sales) == {(1, "a", None): 2, (None, None, None): 1}
+
+
+# The broken files are made up for the test.
+@pytest.mark.parametrize(("broken", "complaint"), [("1,2\na,b\n", "header"), ('"a,b\n1,2\n', "parts.csv has a quote")])
+def test_a_misplaced_or_unclosed_header_fails_when_the_table_is_opened(spark, tmp_path, broken, complaint):
+    (tmp_path / "parts.csv").mkdir()
+    (tmp_path / "parts.csv/a.csv").write_text("a,b\n" + "1,2\n" * 2000)
+    (tmp_path / "parts.csv/b.csv").write_text(broken)
+    with pytest.raises((MalformedCsvError, PySparkException, Py4JJavaError), match=complaint):
+        Warehouse(spark, tmp_path).as_stored("parts")
+
+
 @pytest.mark.parametrize(
     ("usual", "last", "kind"),
     [
