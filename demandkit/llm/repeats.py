Suffix array dedup: send a copied passage to its shard once

Symptom: Removing repeated bytes (query repeated_bytes) shuffled 10.24 times its input.
Evidence: Of 5,214 MB on 0.51 GB of documents, 1,439 MB were short, overlapping segments. Their bulk needed three waves, so the texts were shuffled four times, which made 2,252 MB.
Fix: Segments are keyed by the stretch of text in which their anchor first occurs, so those of a copied passage can be joined. Further waves are used only if the joined segments outweigh the corpus. Nothing new is broadcast. The word-level dedup shares this code.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 898 -> 802 s, shuffle 7.93 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.85 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10186 -> 7385 s, shuffle 106.05 -> 78.86 GB, spill 0.21 -> 0.00 GB, read 45.76 -> 52.97 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 502 -> 409 s, shuffle 2.13 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.86 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -5,9 +5,11 @@ times over, so windows travel under an *anchor*: the least hash among their shor
 and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs and form one *segment*.
 
 1. Anchors are counted. A segment whose anchor occurs once cannot hold a repeat, and goes no further.
-2. The other segments are shuffled by anchor into shards, where a *matcher* finds the repeats exactly. Segments overlap,
-   so this may be done in several *waves* of anchors, which bounds the disk that the shuffle needs at any one time.
-3. The repeats return to their documents.
+2. The other segments are keyed by the stretch of text in which their anchor first occurs. Those of a copied passage
+   thus share a key, and are joined so that their overlap travels only once.
+3. They are shuffled by key into shards, where a *matcher* finds the repeats exactly. If they still outweigh the corpus,
+   this may be done in several *waves* of keys, which bounds the disk that the shuffle needs at any one time.
+4. The repeats return to their documents.
 
 The segments of a very frequent anchor are first matched where they lie, and each distinct window that remains travels
 once, under its own hash. A group of copies or a common line thus spreads over all shards, and no shard grows with it.
@@ -15,20 +17,21 @@ once, under its own hash. A group of copies or a common line thus spreads over a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from demandkit.execution import release
 from demandkit.llm.arrays import as_lists, list_sizes, offsets_of, owners_of, ranges, runs, window_minima
 from demandkit.llm.hashing import mix, window_hashes
 from demandkit.llm.tables import free_name, ids_and_texts, look_up, settle
-from demandkit.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, map_slices, sliced
+from demandkit.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, map_slices, sliced, whole_groups
 from demandkit.llm.texts import Texts, Words
 from demandkit.operators.frames import stack
 
@@ -85,6 +88,11 @@ class RepeatSearch:
         if not 1 <= self.anchor_width <= self.width:
             raise ValueError("A window needs at least one unit, and at least as many as its anchor")
 
+    @property
+    def stretch(self) -> int:
+        """The units that share a key. More would save little overlap, and a key gathers all copies of its stretch."""
+        return self.width * (2 if self.by_word else 8)
+
     def units(self, column: pa.Array) -> Units:
         """The units of a column of texts."""
         texts = Texts.of(column)
@@ -100,13 +108,17 @@ def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """``docs`` with ``text`` turned into a struct of the ``text`` and its ``repeats``, for :func:`merged_spans`."""
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    recurring = settle(_recurring_segments(texts, search))
+    corpus = Observation()
+    recurring = settle(_recurring_segments(texts.observe(corpus, F.sum(F.octet_length("text")).alias("bytes")), search))
     hot = recurring.where(F.col("total") >= search.hot_segments).select("anchor", F.lit(True).alias("hot"))
     hot = settle(hot.distinct())
-    marked = look_up(recurring, hot, "anchor")
-    waves = [marked.where(F.col("anchor") % search.waves == wave) for wave in range(search.waves)]
-    repeats = stack(settle(_match_segments(texts, segments, search)) for segments in waves)
-    release(recurring, hot)
+    keyed = _keyed(look_up(recurring, hot, "anchor")).repartition("doc_id").sortWithinPartitions("doc_id")
+    segments = settle(map_partitions(keyed, _join_segments, keyed.schema), recurring, hot)
+
+    count = _wave_count(segments, corpus, search)
+    waves = [segments.where(F.pmod("key", F.lit(count)) == wave) for wave in range(count)]
+    repeats = stack(settle(_match_segments(texts, wave, search)) for wave in waves)
+    release(segments)
 
     owner, version, places = (free_name(docs, name) for name in ("owner", "version", "places"))
     per_text = repeats.groupBy("doc_id", "version").agg(F.collect_list("place")).toDF(owner, version, places)
@@ -136,16 +148,21 @@ def span_lists(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int)
 
 
 def _recurring_segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Segments whose anchor recurs. Those that were routed to it know its ``total`` and its first ``stretch``."""
     # Routes depend on which rows share a slice, so a task that is run again must see its rows in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     segments = map_slices(ordered, partial(_anchor_windows, search), "route long, weight int, doc_id long, place long")
-    counted = segments.withColumn("total", F.sum("weight").over(Window.partitionBy("route")))
+    of_route = {"total": F.sum("weight"), "first_doc": F.min("doc_id"), "first_place": F.min_by("place", "doc_id")}
+    counted = segments.withColumns({name: value.over(Window.partitionBy("route")) for name, value in of_route.items()})
+
     anchor = F.col("route").bitwiseAND((1 << _ANCHOR_BITS) - 1)
-    return counted.where("total > 1").select(anchor.alias("anchor"), "total", "doc_id", "place")
+    number = F.floor(F.shiftright("first_place", _COUNT_BITS) / search.stretch)
+    stretch = F.when(F.col("route") == anchor, F.hash("first_doc", number)).alias("stretch")
+    return counted.where("total > 1").select(anchor.alias("anchor"), "weight", "total", stretch, "doc_id", "place")
 
 
 def _anchor_windows(search: RepeatSearch, batch: pa.RecordBatch) -> Columns:
-    """A slice's segments. Each weighs as many as the slice has under its anchor; only one is routed to the anchor."""
+    """A slice's segments. Each weighs as many as the slice has under its anchor; only the first is routed to it."""
     units = search.units(batch["text"])
     starts, row = window_starts(units.offsets, search.width)
     hashes = window_hashes(units.values(), search.anchor_width)
@@ -153,7 +170,7 @@ def _anchor_windows(search: RepeatSearch, batch: pa.RecordBatch) -> Columns:
     first, windows = runs(row, least)
     anchors = (mix(least[first]) >> (64 - _ANCHOR_BITS)).view(np.int64)
 
-    order = np.argsort(anchors)
+    order = np.argsort(anchors, stable=True)
     first, windows, anchors = first[order], windows[order], anchors[order]
     _, copies = runs(anchors)
     copy = ranges(np.zeros_like(copies), copies)
@@ -161,8 +178,42 @@ def _anchor_windows(search: RepeatSearch, batch: pa.RecordBatch) -> Columns:
     return [anchors | copy << _ANCHOR_BITS, np.repeat(copies, copies), batch["doc_id"].take(row[first]), place]
 
 
+def _keyed(marked: DataFrame) -> DataFrame:
+    """Give all segments of an anchor the same ``key``: its first stretch, or the anchor itself if it is hot.
+
+    Further copies in a slice get the stretch from the first. Their anchor is not hot, so these groups are bounded.
+    """
+    has_copies = F.col("hot").isNull() & (F.col("weight") > 1)
+    copies = marked.where(has_copies).withColumn("stretch", F.min("stretch").over(Window.partitionBy("anchor")))
+    return stack([copies, marked.where(~has_copies)]).selectExpr(
+        "doc_id", "if(hot, anchor, stretch) AS key", "if(hot, weight, NULL) AS hot_copies", "place"
+    )
+
+
+def _join_segments(batches: Batches) -> Iterator[Columns]:
+    """Make one segment of those that follow each other in a document and have the same key."""
+    for documents in whole_groups(batches, "doc_id"):
+        batch = documents.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+        first, windows = _unpack(batch["place"])
+        is_hot = batch["hot_copies"].is_valid().to_numpy(zero_copy_only=False)
+        heads, _ = runs(batch["doc_id"].to_numpy(), batch["key"].to_numpy(), is_hot, first - offsets_of(windows)[:-1])
+        yield [*batch.drop_columns("place").take(heads).columns, _pack(first[heads], np.add.reduceat(windows, heads))]
+
+
+def _wave_count(segments: DataFrame, corpus: Observation, search: RepeatSearch) -> int:
+    """Each wave shuffles the texts again, so take only as many as keep a wave within the bytes of the corpus."""
+    # The bytes of a run of words are unknown until it is cut.
+    if search.by_word or search.waves == 1:
+        return search.waves
+    windows = F.col("place") % (1 << _COUNT_BITS)
+    # The windows of a hot segment travel singly, but once for all its copies in a slice.
+    size = F.coalesce(windows * search.width / F.col("hot_copies"), windows + search.width - 1)
+    sent = segments.agg(F.sum(size)).first()[0]
+    return min(search.waves, math.ceil(sent / corpus.get["bytes"])) if sent else 1
+
+
 def _match_segments(texts: DataFrame, marked: DataFrame, search: RepeatSearch) -> DataFrame:
-    segment = F.struct(F.when(F.col("hot").isNull(), F.col("anchor")).alias("key"), "place")
+    segment = F.struct(F.when(F.col("hot_copies").isNull(), F.col("key")).alias("key"), "place")
     per_document = marked.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(segment).alias("segments"))
     # The version tells texts that share an id apart, so that each gets back only its own repeats.
     wanted = texts.join(per_document, "doc_id").withColumn("version", F.hash("text"))
@@ -183,8 +234,9 @@ def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
         units, segments = search.units(batch["text"]), batch["segments"].flatten()
         row = owners_of(list_sizes(batch["segments"]))
         first, windows = _unpack(segments.field("place"))
-        # A segment that overruns this text belongs to another text of the same id.
-        fits = first + windows + search.width - 1 <= np.diff(units.offsets)[row]
+        # Windows that overrun this text belong to another text of the same id.
+        windows = np.minimum(windows, np.diff(units.offsets)[row] - first - search.width + 1)
+        fits = windows > 0
         is_hot = segments.field("key").is_null().to_numpy(zero_copy_only=False)
 
         in_order = np.lexsort((first, row))

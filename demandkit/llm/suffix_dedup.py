@@ -32,8 +32,8 @@ def remove_repeated_bytes(
     ``n_bytes``, ``n_removed`` and the ``removed_spans`` as half-open byte positions.
 
     A null text is empty. Repeats within a document, or among rows of the same id, are kept. A row without an id
-    neither loses bytes nor makes others lose any. An empty table stays empty. ``hot_segments`` and ``waves`` only
-    steer how the work is spread (see :mod:`demandkit.llm.repeats`).
+    neither loses bytes nor makes others lose any. An empty table stays empty. ``hot_segments`` and ``waves``, the
+    most that may be used, only steer how the work is spread (see :mod:`demandkit.llm.repeats`).
     """
     search = RepeatSearch(False, width, -(-2 * width // 5), match_suffixes, hot_segments, waves)
     added = f"kept_bytes binary, n_bytes long, n_removed long, removed_spans {SPANS}"

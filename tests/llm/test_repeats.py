@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandkit.llm import queries
+from demandkit.llm import queries, repeats
 from demandkit.llm.phrase_dedup import match_passages, remove_repeated_passages
 from demandkit.llm.suffix_dedup import match_suffixes, remove_repeated_bytes, tied_suffixes
 from demandkit.llm.texts import Texts
@@ -33,6 +33,28 @@ def corpus():
     return [*rows, rows[-9], (rows[-10][0], passage + " under a used id"), (None, passage)]
 
 
+def assert_bytes_match_brute_force(table, rows, **options):
+    data = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    found = remove_repeated_bytes(table(DOCUMENT, *rows).repartition(3), **options).collect()
+    assert Counter((row.doc_id, tuple(row.kept_bytes), tuple(row.removed_spans)) for row in found) == Counter(
+        (doc_id, without(units, cut), spans_of(cut)) for (doc_id, units), cut in zip(data, repeated_positions(data, 50))
+    )
+
+
+@pytest.fixture
+def wave_bytes(monkeypatch):
+    """The bytes of text that each wave sends to its shards."""
+    sent, map_partitions = [], repeats.map_partitions
+
+    def measured(frame, *arguments):
+        if "content" in frame.columns:
+            sent.append(frame.selectExpr("sum(length(content))").first()[0])
+        return map_partitions(frame, *arguments)
+
+    monkeypatch.setattr(repeats, "map_partitions", measured)
+    return sent
+
+
 @settings(deadline=None)
 @given(SEGMENTS, st.integers(1, 12))
 def test_both_matchers_flag_exactly_the_windows_of_an_earlier_document(segments, width):
@@ -74,6 +96,33 @@ def test_bytes_match_brute_force(table, hot_segments):
     )
 
 
+def test_copied_passages_travel_about_once_and_in_one_wave(table, wave_bytes):
+    rng = random.Random(5)
+    passage = rng.randbytes(2000).hex()
+    rows = [(doc_id, rng.randbytes(1000 + doc_id).hex() + passage) for doc_id in range(10)]
+    assert_bytes_match_brute_force(table, rows)
+    assert len(wave_bytes) == 1 and wave_bytes[0] < 1.5 * len(rows) * len(passage)
+
+
+def test_scattered_repeats_that_outweigh_the_corpus_still_travel_in_waves(table, wave_bytes):
+    rng = random.Random(6)
+    phrases = [rng.randbytes(30).hex() for _ in range(1000)]
+    assert_bytes_match_brute_force(table, [(doc_id, "".join(rng.sample(phrases, 30))) for doc_id in range(150)])
+    assert len(wave_bytes) > 1 and max(wave_bytes) < 150 * 30 * 60
+
+
+def test_texts_of_one_id_lose_their_own_bytes_whichever_is_longer(table):
+    text = random.Random(7).randbytes(500).hex()
+    rows = [(1, text), (None, text), (None, None), (2, text), (2, text), (2, None), (2, "")]
+    rows += [(size, part) for size in range(49, 400, 13) for part in (text, text[:size])]
+    assert_bytes_match_brute_force(table, rows)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "ab" * 50)], [(1, None), (2, ""), (3, "short")], [(1, "ab" * 50)]])
+def test_a_corpus_without_recurring_segments_stays_whole(table, rows):
+    assert_bytes_match_brute_force(table, rows)
+
+
 def test_a_group_of_copies_larger_than_a_shard_loses_all_but_its_first(table):
     docs = table(DOCUMENT, *[(doc_id, "to and fro " * 2000) for doc_id in range(60)]).repartition(4)
     losses = remove_repeated_passages(docs).selectExpr("doc_id = 0", "n_removed")
