Suffix array dedup: keep frequent passages whole in the shuffle

Symptom: In query repeated_bytes, every slice of text sent each 50-byte window of a very frequent passage as a row of its own, and got each repeat back singly.
Evidence: On 0.51 GB of documents, 3.6 million segments became 8.5 million shard rows of 666 MB, and 5.7 million repeat rows came back.
Fix: Such segments first meet those that begin alike, which settles the copies. What remains of an anchor travels whole if it fits into one shard, and window by window only if not, so hot keys still spread. Crowded anchors are broadcast only below the existing counted bound. The word-level dedup shares this code.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 898 -> 802 s, shuffle 7.93 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.85 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10186 -> 7385 s, shuffle 106.05 -> 78.86 GB, spill 0.21 -> 0.00 GB, read 45.76 -> 52.97 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 502 -> 409 s, shuffle 2.13 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.86 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,8 +11,10 @@ and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mos
    this may be done in several *waves* of keys, which bounds the disk that the shuffle needs at any one time.
 4. The repeats return to their documents.
 
-The segments of a very frequent anchor are first matched where they lie, and each distinct window that remains travels
-once, under its own hash. A group of copies or a common line thus spreads over all shards, and no shard grows with it.
+The segments of a very frequent, or *hot*, anchor are first matched where they lie, and then with those that begin
+alike, which leaves little of a common line. What remains of an anchor meets in one shard if it fits there. Otherwise
+each distinct window travels under its own hash. A group of copies or a common line thus spreads over all shards, and
+no shard grows with it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,9 @@ _ANCHOR_BITS = 48
 # A *place* is a run of windows in one number: the first window above these bits, and the count within them.
 _COUNT_BITS = 32
 _WINDOWS_AT_ONCE = 4096
+# A run of windows in one text. Rows without content are known repeats.
+_RUN = "doc_id long, version int, place long, content binary, hot_anchor long"
+_RUN_COLUMNS = ["doc_id", "version", "place", "content", "hot_anchor"]
 
 
 @dataclass(frozen=True)
@@ -117,7 +123,7 @@ def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
     count = _wave_count(segments, corpus, search)
     waves = [segments.where(F.pmod("key", F.lit(count)) == wave) for wave in range(count)]
-    repeats = stack(settle(_match_segments(texts, wave, search)) for wave in waves)
+    repeats = stack(_match_segments(texts, wave, search) for wave in waves)
     release(segments)
 
     owner, version, places = (free_name(docs, name) for name in ("owner", "version", "places"))
@@ -213,67 +219,114 @@ def _wave_count(segments: DataFrame, corpus: Observation, search: RepeatSearch)
 
 
 def _match_segments(texts: DataFrame, marked: DataFrame, search: RepeatSearch) -> DataFrame:
-    segment = F.struct(F.when(F.col("hot_copies").isNull(), F.col("key")).alias("key"), "place")
+    segment = F.struct("key", F.when(F.col("hot_copies").isNotNull(), F.col("key")).alias("hot_anchor"), "place")
     per_document = marked.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(segment).alias("segments"))
     # The version tells texts that share an id apart, so that each gets back only its own repeats.
     wanted = texts.join(per_document, "doc_id").withColumn("version", F.hash("text"))
 
-    repeat = "doc_id long, version int, place long"
-    keyed = f"key long, {repeat}, content binary, twins array<long>"
-    cut = map_partitions(wanted, partial(_cut_segments, search), keyed)
-    shards = cut.repartition("key").sortWithinPartitions("key", "doc_id")
-    return map_partitions(shards, partial(_match_shards, search), repeat)
+    cut = map_partitions(wanted, partial(_cut_segments, search), f"key long, {_RUN}")
+    matched = settle(map_partitions(_without_twins(_sharded(cut)), partial(_match_shards, search), _RUN))
+    remaining = matched.where("content IS NOT NULL")
+    if remaining.isEmpty():
+        return matched
+    return stack([matched.where("content IS NULL"), _match_remaining(remaining, search)])
 
 
-def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
-    """Segments with their content, keyed for the shuffle.
+def _match_remaining(remaining: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Match what remains of hot segments: under their anchor if it fits into a shard, or else window by window."""
+    sizes = remaining.groupBy("hot_anchor").agg((F.sum(F.length("content")) > SHARD_BYTES).alias("crowded"))
+    crowded = settle(sizes.where("crowded"))
+    marked = look_up(remaining, crowded, "hot_anchor")
+    whole = marked.where("crowded IS NULL").drop("crowded").withColumnRenamed("hot_anchor", "key")
+    by_text = marked.where("crowded").sortWithinPartitions("doc_id", "version")
+    single = map_partitions(by_text, partial(_split_hot_segments, search), f"key long, {_RUN}, twins array<long>")
+    shards = _sharded(stack([single, _without_twins(whole)]))
+    return settle(map_partitions(shards, partial(_match_shards, search), _RUN), crowded)
 
-    ``twins`` are further places of the same text with the same content. Rows without content are known repeats.
-    """
+
+def _sharded(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key").sortWithinPartitions("key", "doc_id")
+
+
+def _without_twins(rows: DataFrame) -> DataFrame:
+    """Empty lists. Spark takes quadratic time to hand a run of null lists to Python."""
+    return rows.withColumn("twins", F.array().cast("array<long>"))
+
+
+def _cut_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
+    """Segments with their content, keyed for the shuffle."""
     for batch in sliced(batches, "text", SLICE_BYTES):
         units, segments = search.units(batch["text"]), batch["segments"].flatten()
         row = owners_of(list_sizes(batch["segments"]))
         first, windows = _unpack(segments.field("place"))
         # Windows that overrun this text belong to another text of the same id.
         windows = np.minimum(windows, np.diff(units.offsets)[row] - first - search.width + 1)
-        fits = windows > 0
-        is_hot = segments.field("key").is_null().to_numpy(zero_copy_only=False)
-
-        in_order = np.lexsort((first, row))
-        plain, hot = fits & ~is_hot, in_order[(fits & is_hot)[in_order]]
-        content = units.content(units.offsets[row[plain]] + first[plain], windows[plain] + search.width - 1)
-        located = _repeats(batch, row[plain], first[plain], windows[plain])
-        yield [segments.field("key").filter(plain), *located, content, _no_twins(len(content))]
-        if len(hot):
-            yield from _split_hot_segments(search, batch, units, row[hot], first[hot], windows[hot])
-
-
-def _split_hot_segments(
-    search: RepeatSearch, batch: pa.RecordBatch, units: Units, row: np.ndarray, first: np.ndarray, windows: np.ndarray
-) -> Iterator[Columns]:
-    content = units.content(units.offsets[row] + first, windows + search.width - 1)
-    repeated = search.matcher(Texts.of(content), batch["doc_id"].to_numpy()[row], search.width)
-    row, window = np.repeat(row, windows), ranges(first, windows)
-
-    doc_ids, versions, places = _repeats(batch, *_consecutive(row[repeated], window[repeated]))
+        order = np.lexsort((first, row))
+        kept = order[windows[order] > 0]
+        segments, row, first, windows = segments.take(kept), row[kept], first[kept], windows[kept]
+
+        content = units.content(units.offsets[row] + first, windows + search.width - 1)
+        cut = _runs(_located(batch, row, first, windows), content, segments.field("hot_anchor"))
+        is_plain = cut["hot_anchor"].is_null()
+        yield [segments.field("key").filter(is_plain), *cut.filter(is_plain).columns]
+        if is_plain.false_count:
+            yield from _key_hot_segments(search, cut.filter(pc.invert(is_plain)))
+
+
+def _key_hot_segments(search: RepeatSearch, segments: pa.RecordBatch) -> Iterator[Columns]:
+    """Key what a slice leaves unmatched by its first window. Copies within the slice get keys of their own."""
+    repeats, remaining = _match_locally(search, segments)
+    doc_ids, _, places, *_ = repeats
     any_key = mix((doc_ids.to_numpy() + places).view(np.uint64)).view(np.int64)
-    yield [any_key, doc_ids, versions, places, pa.nulls(len(places)), _no_twins(len(places))]
-
-    row, window = row[~repeated], window[~repeated]
-    hashes = window_hashes(units.values(), search.width).view(np.int64)[units.offsets[row] + window]
-    for part in np.array_split(np.lexsort((hashes, row)), len(row) // _WINDOWS_AT_ONCE + 1):
-        content = units.content(units.offsets[row[part]] + window[part], search.width)
-        heads, sizes = runs(row[part], content.dictionary_encode().indices.to_numpy())
-        twins, lead = as_lists(offsets_of(sizes - 1), _pack(window[np.delete(part, heads)], 1)), part[heads]
-        yield [hashes[lead], *_repeats(batch, row[lead], window[lead], 1), content.take(heads), twins]
+    yield [any_key, *repeats]
+
+    units = search.units(remaining["content"])
+    hashes = window_hashes(units.values(), search.width).view(np.int64)[units.offsets[:-1]]
+    order = np.argsort(hashes)
+    _, copies = runs(hashes[order])
+    yield [hashes[order] + ranges(np.zeros_like(copies), copies), *remaining.take(order).columns]
+
+
+def _match_locally(search: RepeatSearch, segments: pa.RecordBatch) -> tuple[Columns, pa.RecordBatch]:
+    """Match hot segments with each other only: the repeats among them, and the runs of windows that remain."""
+    units, (first, windows) = search.units(segments["content"]), _unpack(segments["place"])
+    repeated = search.matcher(units.texts, segments["doc_id"].to_numpy(), search.width)
+    row, window = owners_of(windows), ranges(first, windows)
+    repeats = _repeats(segments, *_consecutive(_first_of_text(segments)[row[repeated]], window[repeated]))
+
+    row, start, count = _consecutive(row[~repeated], window[~repeated])
+    content = units.content(units.offsets[row] + start - first[row], count + search.width - 1)
+    return repeats, _runs(_located(segments, row, start, count), content, segments["hot_anchor"].take(row))
+
+
+def _split_hot_segments(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
+    """Single windows under their own hash. ``twins`` are further places of the same text with the same content."""
+    for batch in sliced(batches, "content", SHARD_BYTES):
+        units = search.units(batch["content"])
+        starts, segment = window_starts(units.offsets, search.width)
+        row, window = _first_of_text(batch)[segment], ranges(*_unpack(batch["place"]))
+        hashes = window_hashes(units.values(), search.width).view(np.int64)[starts]
+        for part in np.array_split(np.lexsort((hashes, row)), len(row) // _WINDOWS_AT_ONCE + 1):
+            content = units.content(starts[part], search.width)
+            heads, sizes = runs(row[part], content.dictionary_encode().indices.to_numpy())
+            twins, lead = as_lists(offsets_of(sizes - 1), _pack(window[np.delete(part, heads)], 1)), part[heads]
+            located = _located(batch, row[lead], window[lead], 1)
+            yield [hashes[lead], *located, content.take(heads), pa.nulls(len(lead)), twins]
 
 
 def _match_shards(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
-    """Match rows that are sorted by key and document. A key that spans shards takes its first occurrences along."""
+    """Match rows that are sorted by key and document. A key that spans shards takes its first occurrences along.
+
+    The windows of hot rows may recur under other keys, so those that are not found to repeat keep their content.
+    """
     carried: list[pa.RecordBatch] = []
     for rows in sliced(batches, "content", SHARD_BYTES):
-        yield rows.filter(rows["content"].is_null()).select(["doc_id", "version", "place"]).columns
-        shard = pa.concat_batches([*carried, rows.filter(rows["content"].is_valid())])
+        yield rows.filter(rows["content"].is_null()).select(_RUN_COLUMNS).columns
+        is_hot = rows["hot_anchor"].is_valid()
+        if is_hot.true_count:
+            repeats, remaining = _match_locally(search, rows.filter(is_hot))
+            yield from (repeats, remaining.columns)
+        shard = pa.concat_batches([*carried, rows.filter(pc.and_not(rows["content"].is_valid(), is_hot))])
         if not shard.num_rows:
             continue
         repeated = search.matcher(Texts.of(shard["content"]), shard["doc_id"].to_numpy(), search.width)
@@ -286,9 +339,13 @@ def _match_shards(search: RepeatSearch, batches: Batches) -> Iterator[Columns]:
         carried = [shard.filter(~is_repeat & (keys == keys[-1]))]
 
 
-def _no_twins(rows: int) -> pa.Array:
-    """Empty lists. Spark takes quadratic time to hand a run of null lists to Python."""
-    return as_lists(np.zeros(rows + 1, np.int32), np.empty(0, np.int64))
+def _first_of_text(batch: pa.RecordBatch) -> np.ndarray:
+    """For each row, the first of the adjacent rows that come from the same text."""
+    return np.repeat(*runs(batch["doc_id"].to_numpy(), batch["version"].to_numpy()))
+
+
+def _runs(located: Columns, content: pa.Array, hot_anchors: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([*located, content, hot_anchors], names=_RUN_COLUMNS)
 
 
 def _consecutive(row: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -297,7 +354,11 @@ def _consecutive(row: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.nd
     return row[first], window[first], counts
 
 
-def _repeats(batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray, windows: np.ndarray | int) -> Columns:
+def _repeats(batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray, windows: np.ndarray) -> Columns:
+    return [*_located(batch, row, first, windows), pa.nulls(len(row)), pa.nulls(len(row))]
+
+
+def _located(batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray, windows: np.ndarray | int) -> Columns:
     return [batch["doc_id"].take(row), batch["version"].take(row), _pack(first, windows)]
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,16 @@ def assert_bytes_match_brute_force(table, rows, **options):
 
 
 @pytest.fixture
-def wave_bytes(monkeypatch):
-    """The bytes of text that each wave sends to its shards."""
-    sent, map_partitions = [], repeats.map_partitions
+def sent(monkeypatch):
+    """What goes to the shards in each wave: the ``bytes`` of its segments, and of what ``remains`` of hot ones."""
+    sent, sharded = SimpleNamespace(bytes=[], remains=[]), repeats._sharded
 
-    def measured(frame, *arguments):
-        if "content" in frame.columns:
-            sent.append(frame.selectExpr("sum(length(content))").first()[0])
-        return map_partitions(frame, *arguments)
+    def measured(rows):
+        sizes = sent.remains if "twins" in rows.columns else sent.bytes
+        sizes.append(rows.selectExpr("sum(length(content))").first()[0])
+        return sharded(rows)
 
-    monkeypatch.setattr(repeats, "map_partitions", measured)
+    monkeypatch.setattr(repeats, "_sharded", measured)
     return sent
 
 
@@ -96,19 +97,41 @@ def test_bytes_match_brute_force(table, hot_segments):
     )
 
 
-def test_copied_passages_travel_about_once_and_in_one_wave(table, wave_bytes):
+def test_copied_passages_travel_about_once_and_in_one_wave(table, sent):
     rng = random.Random(5)
     passage = rng.randbytes(2000).hex()
     rows = [(doc_id, rng.randbytes(1000 + doc_id).hex() + passage) for doc_id in range(10)]
     assert_bytes_match_brute_force(table, rows)
-    assert len(wave_bytes) == 1 and wave_bytes[0] < 1.5 * len(rows) * len(passage)
+    assert len(sent.bytes) == 1 and sent.bytes[0] < 1.5 * len(rows) * len(passage)
 
 
-def test_scattered_repeats_that_outweigh_the_corpus_still_travel_in_waves(table, wave_bytes):
+def test_scattered_repeats_that_outweigh_the_corpus_still_travel_in_waves(table, sent):
     rng = random.Random(6)
     phrases = [rng.randbytes(30).hex() for _ in range(1000)]
     assert_bytes_match_brute_force(table, [(doc_id, "".join(rng.sample(phrases, 30))) for doc_id in range(150)])
-    assert len(wave_bytes) > 1 and max(wave_bytes) < 150 * 30 * 60
+    assert len(sent.bytes) > 1 and max(sent.bytes) < 150 * 30 * 60
+
+
+def test_a_hot_passage_does_not_travel_window_by_window(table, configure, sent):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
+    passage = random.Random(8).randbytes(500).hex()
+    assert_bytes_match_brute_force(table, [(doc_id, passage) for doc_id in range(40)], hot_segments=4)
+    assert sum(sent.bytes) < 40 * len(passage) and sum(sent.remains) < 5 * len(passage)
+
+
+def test_hot_passages_that_overflow_a_shard_match_brute_force(table, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 300)
+    test_passages_match_brute_force(table, hot_segments=4)
+
+
+@pytest.mark.parametrize("hot_segments", [2, 30, 1024])
+def test_texts_that_repeat_themselves_and_each_other_match_brute_force(table, configure, monkeypatch, hot_segments):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
+    configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
+    rng = random.Random(9)
+    pieces = ["a" * 70, "ab" * 40, *[rng.randbytes(rng.randrange(5, 40)).hex() for _ in range(12)]]
+    rows = [(rng.randrange(60), "".join(rng.choices(pieces, k=rng.randrange(20)))) for _ in range(80)]
+    assert_bytes_match_brute_force(table, rows, hot_segments=hot_segments)
 
 
 def test_texts_of_one_id_lose_their_own_bytes_whichever_is_longer(table):
