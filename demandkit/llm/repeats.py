Substring dedups: never broadcast the lists per document

Symptom: Once segments were joined, Spark chose to broadcast the lists of segments and repeats, although they grow with the corpus.
Evidence: On 0.10 GB, query repeated_passages broadcast 3 MB under a 256 kB threshold. It changed plans on 0.51 GB, so its shuffle grew as the input to the power 1.29.
Fix: Both joins with the texts are sort-merge joins at any size, in repeated_passages and repeated_bytes alike.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 898 -> 802 s, shuffle 7.93 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.85 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10186 -> 7385 s, shuffle 106.05 -> 78.86 GB, spill 0.21 -> 0.00 GB, read 45.76 -> 52.97 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 502 -> 409 s, shuffle 2.13 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.86 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -129,7 +129,8 @@ def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     owner, version, places = (free_name(docs, name) for name in ("owner", "version", "places"))
     per_text = repeats.groupBy("doc_id", "version").agg(F.collect_list("place")).toDF(owner, version, places)
     text = F.col("text").cast("string")
-    joined = docs.join(per_text, (F.col("doc_id") == F.col(owner)) & (F.hash(text) == F.col(version)), "left")
+    same_text = (F.col("doc_id") == F.col(owner)) & (F.hash(text) == F.col(version))
+    joined = docs.join(_never_broadcast(per_text), same_text, "left")
     both = F.struct(text.alias("text"), F.col(places).alias("repeats"))
     return joined.withColumn("text", both).drop(owner, version, places)
 
@@ -222,7 +223,7 @@ def _match_segments(texts: DataFrame, marked: DataFrame, search: RepeatSearch) -
     segment = F.struct("key", F.when(F.col("hot_copies").isNotNull(), F.col("key")).alias("hot_anchor"), "place")
     per_document = marked.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(segment).alias("segments"))
     # The version tells texts that share an id apart, so that each gets back only its own repeats.
-    wanted = texts.join(per_document, "doc_id").withColumn("version", F.hash("text"))
+    wanted = texts.join(_never_broadcast(per_document), "doc_id").withColumn("version", F.hash("text"))
 
     cut = map_partitions(wanted, partial(_cut_segments, search), f"key long, {_RUN}")
     matched = settle(map_partitions(_without_twins(_sharded(cut)), partial(_match_shards, search), _RUN))
@@ -244,6 +245,11 @@ def _match_remaining(remaining: DataFrame, search: RepeatSearch) -> DataFrame:
     return settle(map_partitions(shards, partial(_match_shards, search), _RUN), crowded)
 
 
+def _never_broadcast(lists: DataFrame) -> DataFrame:
+    """Lists per document grow with the corpus, and Spark underestimates them from their compressed files."""
+    return lists.hint("merge")
+
+
 def _sharded(rows: DataFrame) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "doc_id")
 

@@ -146,6 +146,13 @@ def test_a_corpus_without_recurring_segments_stays_whole(table, rows):
     assert_bytes_match_brute_force(table, rows)
 
 
+def test_the_repeats_of_a_corpus_are_not_broadcast(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    spark.range(3000).selectExpr("id AS doc_id", "sha2(string(id % 2900), 256) AS text").write.parquet(f"{tmp_path}/d")
+    remove_repeated_bytes(spark.read.parquet(f"{tmp_path}/d")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_group_of_copies_larger_than_a_shard_loses_all_but_its_first(table):
     docs = table(DOCUMENT, *[(doc_id, "to and fro " * 2000) for doc_id in range(60)]).repartition(4)
     losses = remove_repeated_passages(docs).selectExpr("doc_id = 0", "n_removed")
